@@ -1,0 +1,83 @@
+"""A regression forest for a group that fits in one task.
+
+Spark ML trains one model per job, which cannot serve thousands of small groups at once. This
+module imports nothing of the library, so that it can be sent to executors by value.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+
+_BINS = 32
+
+# Trees are grown together, level by level, in batches of about this many tree-row pairs.
+_BATCH_CELLS = 200_000
+
+
+@dataclass(frozen=True)
+class SmallForest:
+    """All targets share the trees. Each split chooses among a third of the inputs."""
+
+    inputs: Sequence[str]
+    targets: Sequence[str]
+    trees: int
+    max_depth: int
+    min_leaf_rows: int
+    seed: int
+
+    def forecast(self, games: pd.DataFrame) -> pd.DataFrame:
+        """Learn from the rows whose `split` is 'train'; return the others with `pred_` columns."""
+        games = games.sort_values("game_id")
+        is_train = (games["split"] == "train").to_numpy()
+        forecasts = np.full((len(games), len(self.targets)), np.nan)
+        if is_train.any() and not is_train.all():
+            x, y = (games[list(names)].to_numpy(float) for names in (self.inputs, self.targets))
+            forecasts = self._fit_predict(x, y, is_train)
+        columns = {f"pred_{target}": forecasts[:, i] for i, target in enumerate(self.targets)}
+        return games.drop(columns=list(self.inputs)).assign(**columns)[~is_train]
+
+    def _fit_predict(self, x: np.ndarray, y: np.ndarray, is_train: np.ndarray) -> np.ndarray:
+        """Test rows travel down the trees with weight 0, so they shape nothing."""
+        random = np.random.default_rng(self.seed)
+        edges = np.quantile(x[is_train], np.arange(1, _BINS) / _BINS, axis=0)
+        bins = np.stack([np.searchsorted(e, values) for e, values in zip(edges.T, x.T)], axis=1)
+        n, batch = int(is_train.sum()), max(1, _BATCH_CELLS // len(x))
+        total = np.zeros_like(y)
+        for start in range(0, self.trees, batch):
+            weights = np.zeros((min(batch, self.trees - start), len(x)))
+            weights[:, is_train] = random.multinomial(n, np.full(n, 1 / n), len(weights))
+            total += self._grow(bins, y, weights, random).sum(axis=0)
+        return total / self.trees
+
+    def _grow(
+        self, bins: np.ndarray, y: np.ndarray, weights: np.ndarray, random: np.random.Generator
+    ) -> np.ndarray:
+        """Grow one tree per row of `weights`; return each tree's leaf means for every game."""
+        node, game = np.indices(weights.shape).reshape(2, -1)
+        moments = [weights.ravel(), *(weights.ravel() * values[game] for values in y.T)]
+        width = bins.shape[1]
+        for _ in range(self.max_depth):
+            tried = random.random((node.max() + 1, width)).argsort(axis=1)[:, : max(1, width // 3)]
+            column, threshold = self._best_splits(bins[game[:, None], tried[node]], node, moments)
+            goes_right = bins[game, tried[node, column[node]]] > threshold[node]
+            node = np.unique(2 * node + goes_right, return_inverse=True)[1]
+        count, *sums = (np.bincount(node, moment) for moment in moments)
+        return (np.stack(sums, axis=1) / count[:, None])[node].reshape(*weights.shape, -1)
+
+    def _best_splits(
+        self, bins: np.ndarray, node: np.ndarray, moments: list[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per node, the column and bin that remove most squared error; the last bin if none may."""
+        nodes, width = node.max() + 1, bins.shape[1]
+        cell = ((node[:, None] * width + np.arange(width)) * _BINS + bins).ravel()
+        histograms = [np.bincount(cell, m.repeat(width), nodes * width * _BINS) for m in moments]
+        left = np.reshape(histograms, (-1, nodes, width, _BINS)).cumsum(axis=-1)
+        right = left[..., -1:] - left
+        score = sum((side[1:] ** 2).sum(axis=0) / np.maximum(side[0], 1) for side in (left, right))
+        allowed = np.minimum(left[0], right[0]) >= max(1, self.min_leaf_rows)
+        best = np.where(allowed, score, -1).reshape(nodes, -1).argmax(axis=1)
+        return best // _BINS, np.where(allowed.any(axis=(1, 2)), best % _BINS, _BINS - 1)
