@@ -64,7 +64,7 @@ def stream_team_form(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     store = data.working_copy()
     replay(partial(form.start_team_form, store), data.team_games)
-    return store.table(form.LIVE_TEAM_FORM).read().drop("recent")
+    return store.table(form.LIVE_TEAM_FORM).read().drop("last_game_date", "recent")
 
 
 def stream_player_form(
