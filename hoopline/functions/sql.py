@@ -28,3 +28,11 @@ def first_label(conditions: Mapping[str, str], otherwise: str | None = None) ->
 def any_of(conditions: Iterable[str]) -> str:
     """True if one of the conditions holds."""
     return "(" + " OR ".join(f"({condition})" for condition in conditions) + ")"
+
+
+def computed_once(expression: str) -> str:
+    """A costly expression as a one-row generator, which later filters cannot be pushed through.
+
+    Spark moves a filter below a projection by copying the projected expressions into it.
+    """
+    return f"explode(array({expression}))"

@@ -22,13 +22,11 @@ from hoopline.models.forest import (
     predict,
     training_layout,
 )
-from hoopline.models.score_model import train_score_model
+from hoopline.models.score_model import FITTED_TARGETS, train_score_model
 from hoopline.operators.joins import union_all
 from hoopline.session import run_together, summary_frame
 from hoopline.sources.scratch import materialize
 
-STUDIED_TARGETS = ("home_points", "visitor_points", "home_plusminus")
-
 
 def walk_forward(
     games: DataFrame, first_month: date, settings: ForestSettings = DEFAULT_FOREST
@@ -39,15 +37,15 @@ def walk_forward(
 
     def fold(start: date) -> DataFrame:
         known = games.where(f"month_start <= {date_literal(start)}")
-        training = train_score_model(with_time_split(known, start), STUDIED_TARGETS, settings)
+        training = train_score_model(with_time_split(known, start), settings)
         return (
             training.forecasts()
             .where(TEST)
             .select(
                 "game_id",
                 *named(fold_start=date_literal(start), train_rows=f"{training.train_rows}L"),
-                *STUDIED_TARGETS,
-                *(f"pred_{target}" for target in STUDIED_TARGETS),
+                *FITTED_TARGETS,
+                *(f"pred_{target}" for target in FITTED_TARGETS),
             )
         )
 
@@ -114,9 +112,9 @@ def cross_validate(
 def input_importance(games: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Fit on all `games` and rank the inputs of each target by the error that they remove."""
     everything = games.selectExpr("*", "'train' AS split")
-    model = train_score_model(everything, STUDIED_TARGETS, settings).model
+    model = train_score_model(everything, settings).model
     rows = []
-    for target in STUDIED_TARGETS:
+    for target in FITTED_TARGETS:
         shares = sorted(model.importances(target).items(), key=lambda item: (-item[1], item[0]))
         rows += [
             {"target": target, "feature_name": name, "importance": share, "importance_rank": rank}

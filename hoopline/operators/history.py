@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.functions.numbers import random_bucket
-from hoopline.functions.sql import descending, named
+from hoopline.functions.sql import computed_once, descending, named
 from hoopline.operators.ranking import top_per_key
 from hoopline.session import parallelism
 from hoopline.sources.scratch import materialize
@@ -66,7 +66,7 @@ def with_history(
         return rows.select("*", *named(_window_columns([key], order, frames, measures)))
 
     reach = max((frame.farthest for frame in frames.values()), default=0)
-    piece_rows = max(task_rows // _PIECES_PER_TASK, 2 * total // MAX_CUTS)
+    piece_rows = max(1, task_rows // _PIECES_PER_TASK, 2 * total // MAX_CUTS)
     pieces = _cut_into_pieces(rows, key, order, longest, piece_rows, reach)
     windowed = (
         _with_borrowed_rows(pieces, key, order, reach)
@@ -108,27 +108,28 @@ def _cut_into_pieces(
 ) -> DataFrame:
     """Add `_piece`, counted from 0, and `_last_piece`, which is null for a key left whole."""
     # Every piece but a key's last holds `stride` sampled rows, so it can always lend `reach` rows.
-    stride = max(1, reach, min(_SAMPLES_PER_PIECE, piece_rows))
-    sample_rate = max(1, piece_rows // stride)
+    stride = max(reach, min(_SAMPLES_PER_PIECE, piece_rows))
+    sampled = random_bucket(", ".join([key, *order]), max(1, piece_rows // stride), 0, "cut")
+    most_cuts = 2 * longest // piece_rows
     position = f"struct({', '.join(order)})"
     cuts = (
-        rows.where(f"{random_bucket(', '.join([key, *order]), sample_rate, 0, 'cut')} = 0")
+        rows.where(f"{sampled} = 0")
         .selectExpr(key, f"{position} AS _cut")
         .selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY _cut) - 1 AS _sample")
-        .where(f"_sample > 0 AND pmod(_sample, {stride}) = 0")
+        .where(f"pmod(_sample, {stride}) = 0 AND _sample BETWEEN 1 AND {most_cuts * stride}")
         .orderBy("_sample", key)
         .limit(MAX_CUTS)
         .groupBy(key)
         .agg(*named(_cuts="sort_array(collect_list(_cut))"))
     )
-    pieces = rows.join(F.broadcast(materialize(cuts, "cuts")), key, "left").selectExpr(
-        "*", "0 AS _piece", "array_size(_cuts) AS _last_piece"
+    search = rows.join(F.broadcast(materialize(cuts, "cuts")), key, "left").selectExpr(
+        "*", "0 AS _passed", "array_size(_cuts) AS _last_piece"
     )
     # An unrolled binary search for the number of cuts at or before the row.
-    for bit in reversed(range(min(MAX_CUTS, longest // stride).bit_length())):
-        reached = f"get(_cuts, _piece + {(1 << bit) - 1}) <= {position}"
-        pieces = pieces.withColumn("_piece", F.expr(f"_piece + if({reached}, {1 << bit}, 0)"))
-    return pieces.drop("_cuts")
+    for bit in reversed(range(most_cuts.bit_length())):
+        reached = f"get(_cuts, _passed + {(1 << bit) - 1}) <= {position}"
+        search = search.withColumn("_passed", F.expr(f"_passed + if({reached}, {1 << bit}, 0)"))
+    return search.selectExpr("*", f"{computed_once('_passed')} AS _piece").drop("_cuts", "_passed")
 
 
 def _with_borrowed_rows(pieces: DataFrame, key: str, order: Sequence[str], reach: int) -> DataFrame:

@@ -26,37 +26,39 @@ HOME_FLAG = {"home": 1, "visitor": 0}
 RESULT_COLUMNS = ("game_id", "game_date", "home_code", "visitor_code", *TARGETS)
 BOX_SCORE = (*SHOOTING, "tot_reb", "assists", "steals", "turnovers", "blocks")
 
+# Aggregate over the rows of a game.
+ONE_ROW_PER_SIDE = "count_if(home = 1) = 1 AND count_if(home = 0) = 1"
+
 
 def of_side(column: str, side: str) -> str:
     """Aggregate: the value of `column` on the game's one row of that side."""
-    return f"max(CASE WHEN home = {HOME_FLAG[side]} THEN {column} END)"
+    return f"any_value(if(home = {HOME_FLAG[side]}, {column}, NULL), true)"
 
 
-def matchups(
-    team_games: DataFrame, season: int | None = None, carry: Sequence[str] = ()
-) -> DataFrame:
+def matchups(team_games: DataFrame, season: int | None = None, *carry: Sequence[str]) -> DataFrame:
     """One row per matchup of `season`, or of all seasons: league, season and `RESULT_COLUMNS`.
 
-    Each column in `carry` is added twice, prefixed `home_` and `visitor_`. The sides are paired by
-    one aggregation instead of a self-join, so the table is read once and a game with many rows
-    collapses before the shuffle.
+    The columns of each group in `carry` are added twice, prefixed `home_` and `visitor_`. The sides
+    are paired by one aggregation instead of a self-join, so the table is read once and a game with
+    many rows collapses before the shuffle.
     """
-    sources = {"code": "team_code", **{name: name for name in ("points", "plusminus", *carry)}}
-    games = team_games.groupBy("game_id").agg(
-        *named({name: of_side(name, "home") for name in ("league", "season", "game_date")}),
-        *named({f"{s}_{name}": of_side(source, s) for s in SIDES for name, source in sources.items()}),
-        *named(
-            _homes="count_if(home = 1)",
-            _visitors="count_if(home = 0)",
-            _unnamed="count_if(team_name = '')",
-        ),
-    )
-    paired = (
-        games.where("_homes = 1 AND _visitors = 1 AND _unnamed = 0")
-        .drop("_homes", "_visitors", "_unnamed")
+    paired = {name: of_side(name, "home") for name in ("league", "season", "game_date")}
+    carried = []
+    for side in SIDES:
+        paired[f"{side}_code"] = of_side("team_code", side)
+        paired |= {f"{side}_{name}": of_side(name, side) for name in ("points", "plusminus")}
+        for i, group in enumerate(carry):
+            paired[f"_{side}_{i}"] = of_side(f"struct({', '.join(group)})", side)
+            carried += [f"_{side}_{i}.{name} AS {side}_{name}" for name in group]
+    sound = f"{ONE_ROW_PER_SIDE} AND count_if(team_name = '') = 0"
+    games = (
+        team_games.groupBy("game_id")
+        .agg(*named(paired, _sound=sound))
+        .where("_sound")
         .selectExpr("*", "CAST(home_points AS BIGINT) + visitor_points AS total_points")
+        .selectExpr(*RESULT_COLUMNS, "league", "season", *carried)
     )
-    return paired if season is None else paired.where(F.col("season") == season)
+    return games if season is None else games.where(F.col("season") == season)
 
 
 def training_matchups(
@@ -66,7 +68,7 @@ def training_matchups(
 
     Form is rolled before any filter, so other seasons and unpaired rows count towards it.
     """
-    paired = matchups(rolling_form(team_games, games), season, (*BOX_SCORE, *FORM_COLUMNS))
+    paired = matchups(rolling_form(team_games, games), season, BOX_SCORE, FORM_COLUMNS)
     box_scores = (f"{side}_{column}" for side in SIDES for column in BOX_SCORE)
     return paired.select(*RESULT_COLUMNS, *box_scores, *SIDE_FORM_COLUMNS)
 
@@ -100,7 +102,7 @@ def opponent_allowed(team_games: DataFrame, games: int = FORM_GAMES) -> DataFram
         figures = ", ".join(f"{opponent}_{name} AS {name}" for name in ("points", *box))
         return f"struct({side}_code AS team_code, {figures})"
 
-    defences = matchups(team_games, carry=box).selectExpr(
+    defences = matchups(team_games, None, box).selectExpr(
         "game_id",
         "game_date",
         f"inline(array({conceded('home', 'visitor')}, {conceded('visitor', 'home')}))",

@@ -70,8 +70,9 @@ def game_log(player_games: DataFrame, team_games: DataFrame) -> DataFrame:
         *("tot_reb", "assists", "steals", "blocks"),
         *named({name: COMBINED_STATS[name] for name in ("pra", "pa", "pr", "ra")}),
     )
-    # The second term lets the sort spread a game with very many lines over several tasks.
-    return log.orderBy(F.desc("game_id"), F.xxhash64(*log.columns))
+    # The salt lets the sort spread a game with very many lines over several tasks.
+    salted = log.selectExpr("*", "hash(last_name, minutes_played, points, pra) AS _salt")
+    return salted.orderBy(F.desc("game_id"), "_salt").drop("_salt")
 
 
 def trend_games(matchups: DataFrame, today: date, months: int = TREND_MONTHS) -> DataFrame:

@@ -19,7 +19,7 @@ from hoopline.sources.store import Store
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 # Below this size one task parses a feed faster than a shuffle could spread it.
-_WORTH_SPREADING_BYTES = 256 << 10
+_WORTH_SPREADING_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)

@@ -18,9 +18,9 @@ from hoopline.sources.parquet_table import ParquetTable
 
 def read_cursor(load_cursors: DataFrame) -> date | None:
     """The first day that the game load still has to read; None if no cursor was ever saved."""
-    saved = load_cursors.where(F.col("check_name") == CURSOR_NAME)
-    newest = saved.select("check_date").orderBy(F.desc("check_date")).first()
-    return newest and newest.check_date
+    # Compared inside the aggregate, since a database would apply a filter under its own collation.
+    saved = F.when(F.col("check_name") == CURSOR_NAME, F.col("check_date"))
+    return load_cursors.agg(F.max(saved)).first()[0]
 
 
 @dataclass(frozen=True)

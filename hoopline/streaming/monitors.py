@@ -74,18 +74,18 @@ def start_scoreboard(
 ) -> StreamingQuery:
     """Keep each game's newest status and score. A late page is counted but overwrites nothing."""
     pages = once(usable_responses(schedule_feed, SCHEDULE), ["fetch_id"])
-    first_on_page = schedule.entries(pages.selectExpr("*", "records.id AS page_ids")).where(
-        "array_position(page_ids, game_id) = entry_pos + 1"
-    )
     board = (
-        first_on_page.groupBy("game_id")
+        schedule.entries(pages.selectExpr("*", "records.id AS page_ids"))
+        .groupBy("game_id")
         .agg(
             *named(
-                latest=f"max(struct({_AGE}, {', '.join(_GAME_STATE)}))",
-                snapshots="count(*)",
+                latest=f"max(struct({_AGE}, -entry_pos, {', '.join(_GAME_STATE)}))",
+                # A page counts once, through the first of its entries for the game.
+                snapshots="count_if(array_position(page_ids, game_id) = entry_pos + 1)",
                 first_finished_at=f"min(if(game_status = '{FINISHED}', fetched_at, NULL))",
             )
         )
+        .where("game_id IS NOT NULL")
         .selectExpr("*", "latest.*", "latest.fetched_at AS updated_at")
     )
     return upsert_into(board.select(*SCOREBOARD.columns), store, SCOREBOARD, every)

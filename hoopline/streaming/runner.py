@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -20,6 +21,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The settings belong to the session, so queries take turns at starting.
+_STARTING = threading.Lock()
+
 
 def upsert_into(updates: DataFrame, store: Store, spec: TableSpec, every: str | None) -> StreamingQuery:
     """Upsert every updated row of a stream into a table. A replayed batch changes nothing."""
@@ -69,7 +73,7 @@ def _start(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda batch, _: write(batch))
     )
-    with _state_on_disk(store.spark):
+    with _STARTING, _state_on_disk(store.spark):
         return writer.start()
 
 

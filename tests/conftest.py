@@ -3,6 +3,9 @@ import os
 import pytest
 
 from hoopline.session import build_session
+from hoopline.sources.store import Store
+from tests.builders import write_tables
+from tests.hostile import Hostile
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +33,23 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds the sample tables at each scale."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_tables(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def hostile_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("hostile"), **Hostile(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "store"))
