@@ -41,9 +41,10 @@ def numeric_inputs(day: str = "game_date") -> dict[str, str]:
     return calendar | form_inputs()
 
 
-def games_with_history(team_games: DataFrame) -> DataFrame:
-    """The leak-free rows of all seasons in which both sides have played before."""
-    return pregame_matchups(team_games).where("home_prior_games > 0 AND visitor_prior_games > 0")
+def games_with_history(team_games: DataFrame, season: int | None = None) -> DataFrame:
+    """The leak-free rows of `season`, or of all seasons, in which both sides have played before."""
+    games = pregame_matchups(team_games, season)
+    return games.where("home_prior_games > 0 AND visitor_prior_games > 0")
 
 
 def with_random_split(games: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
 from hoopline.functions.outcomes import implied_chance
@@ -21,6 +21,16 @@ from hoopline.sources.scratch import materialize
 PROJECTED_STATS = ("points", "tot_reb", "assists")
 
 
+def _linear_term(
+    model: LinearRegressionModel | LogisticRegressionModel, inputs: Iterable[str]
+) -> str:
+    """A fitted model's weighted sum as SQL, so that scoring needs no vectors."""
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{weight!r}D * {name}" for weight, name in zip(weights, inputs))
+    # The intercept is infinite when all labels are alike.
+    return f"(double('{model.intercept!r}') + {' + '.join(terms)})"
+
+
 def win_chances(games: DataFrame, predictions: DataFrame, ridge: float = 0.05) -> DataFrame:
     """The home side's chance in each decided test game, beside the chance its stored odds imply.
 
@@ -30,18 +40,18 @@ def win_chances(games: DataFrame, predictions: DataFrame, ridge: float = 0.05) -
     decided = games.where("home_plusminus <> 0").select(
         "game_id", "split", *named(inputs, home_won="CAST(home_plusminus > 0 AS INT)")
     )
-    decided = materialize(decided, "decided").select("game_id", "split", "home_won", vector(inputs))
-    train = decided.where(TRAIN)
+    decided = materialize(decided, "decided")
+    train = decided.where(TRAIN).select(vector(inputs), "home_won")
     if train.isEmpty():
-        chances = decided.limit(0).selectExpr("*", "CAST(NULL AS DOUBLE) AS home_win_chance")
+        tests, log_odds = decided.limit(0), "0D"
     else:
         model = LogisticRegression(labelCol="home_won", regParam=ridge, tol=1e-4).fit(train)
-        chance = vector_to_array("probability")[1]
-        chances = model.transform(decided.where(TEST)).withColumn("home_win_chance", chance)
+        tests, log_odds = decided.where(TEST), _linear_term(model, inputs)
     market = predictions.select(
         "game_id", *named(market_chance=implied_chance("home_ml_odds", "visitor_ml_odds"))
     )
-    return chances.select("game_id", "home_won", "home_win_chance").join(market, "game_id", "left")
+    chance = f"1 / (1 + exp(-{log_odds})) AS home_win_chance"
+    return tests.selectExpr("game_id", "home_won", chance).join(market, "game_id", "left")
 
 
 def player_projections(
@@ -59,9 +69,7 @@ def player_projections(
 
     def projection(stat: str) -> str:
         model = LinearRegression(labelCol=stat, regParam=ridge, solver="normal").fit(train)
-        weights = model.coefficients.toArray().tolist()
-        terms = " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights, inputs))
-        return f"greatest(0D, {model.intercept!r}D + {terms})"
+        return f"greatest(0D, {_linear_term(model, inputs)})"
 
     if train.isEmpty():
         tests, formulas = lines.limit(0), ["0D"] * len(PROJECTED_STATS)

@@ -11,7 +11,7 @@ each pass one Spark job: a join along the pairings, a sum per team, and a write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from hoopline.functions.sql import named
 from hoopline.operators.joins import skew_join, union_all
@@ -75,16 +75,13 @@ def _apply_system(state: DataFrame, pairings: DataFrame) -> tuple[DataFrame, dic
         .groupBy("team_code")
         .agg(*named({name: f"max({name})" for name in _STATE}, product="max(residual) - sum(pull)"))
     )
-    sums = Observation()
-    observed = products.observe(
-        sums,
-        *named(
-            fit="sum(residual * residual / diagonal)",
-            curvature="sum(product * residual / diagonal)",
-            worst="coalesce(max(abs(residual)), 0)",
-        ),
+    stored = materialize(products, "ratings")
+    sums = named(
+        fit="sum(residual * residual / diagonal)",
+        curvature="sum(product * residual / diagonal)",
+        worst="coalesce(max(abs(residual)), 0)",
     )
-    return materialize(observed, "ratings"), sums.get
+    return stored, stored.agg(*sums).first().asDict()
 
 
 def _advance(state: DataFrame, step: float, momentum: float) -> DataFrame:

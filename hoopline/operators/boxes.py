@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from hoopline.functions.measures import measure
 from hoopline.functions.sql import named
-from hoopline.operators.joins import skew_join
+from hoopline.operators.joins import matching, skew_join
 from hoopline.schemas import PLAYER_GAMES, TEAM_GAMES
 from hoopline.sources.feeds import (
     ARRIVAL,
@@ -51,14 +51,9 @@ RAW_PLAYER_MEASURES = {
 }
 
 
-def of_games(rows: DataFrame, games: DataFrame) -> DataFrame:
-    """The rows whose `game_id` occurs in `games`."""
-    return skew_join(rows, games.select("game_id").distinct(), ["game_id"], "left_semi")
-
-
 def current_boxes(feed_rows: DataFrame, feed: Feed, games: DataFrame) -> DataFrame:
     """The current box of each of `games`. Other games' bodies are not parsed."""
-    return current_responses(of_games(feed_rows, games), feed)
+    return current_responses(matching(feed_rows, games, ["game_id"]), feed)
 
 
 def box_records(boxes: DataFrame, keep_empty: bool = False) -> DataFrame:

@@ -18,11 +18,18 @@ def skew_join(
     window uses the same key. Joining on the key's hash as well gives the join a partitioning of
     its own. Whether `other` is broadcast instead is left to Spark, which goes by its size.
     """
-    route = f"xxhash64({', '.join(key)}) AS _route"
+    # Equal values hash alike only if they have the same type.
+    typed = (f"try_cast({name} AS {sql_type})" for name, sql_type in rows.select(*key).dtypes)
+    route = f"xxhash64({', '.join(typed)}) AS _route"
     joined = rows.selectExpr("*", route).join(other.selectExpr("*", route), [*key, "_route"], how)
     return joined.drop("_route")
 
 
+def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `wanted`. A key may be hot on either side."""
+    return skew_join(rows, wanted.select(*key).distinct(), key, "left_semi")
+
+
 def not_yet_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `incoming`, which holds each key once, whose key `stored` lacks.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hoopline.operators.form import FORM_COLUMNS, team_form
-from hoopline.operators.joins import skew_join
+from hoopline.operators.joins import matching
 from hoopline.schemas import TableSpec
 from hoopline.sources.store import Store
 
@@ -29,6 +29,5 @@ def rebuild_form(store: Store) -> DataFrame:
 
 def refresh_form(store: Store, changed_rows: DataFrame) -> DataFrame:
     """Rewrite the form of just the teams in `changed_rows`, and return their new form."""
-    teams = changed_rows.select("team_code").distinct()
-    history = skew_join(store.team_games.read(), teams, ["team_code"], "left_semi")
+    history = matching(store.team_games.read(), changed_rows, ["team_code"])
     return store.table(TEAM_FORM).upsert(team_form(history))

@@ -88,12 +88,12 @@ class DatabaseTable:
             )
         return written
 
-    def update(self, matches: DataFrame, values: Mapping[str, int]) -> DataFrame:
-        """Set `values` on all rows that agree with a row of `matches`, and return `matches`."""
+    def update(self, keys: DataFrame, values: Mapping[str, int]) -> DataFrame:
+        """Set `values` on all rows that match one of `keys`, and return `keys`."""
         name = self.spec.name
         assignments = ", ".join(f"{column} = {value:d}" for column, value in values.items())
-        with self._staged(matches) as (stage, written):
-            agree = " AND ".join(f"{stage}.{column} = {name}.{column}" for column in matches.columns)
+        with self._staged(keys) as (stage, written):
+            agree = " AND ".join(f"{stage}.{column} = {name}.{column}" for column in keys.columns)
             self._execute(
                 f"UPDATE {name} SET {assignments} WHERE EXISTS (SELECT 1 FROM {stage} WHERE {agree})"
             )

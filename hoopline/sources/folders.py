@@ -16,17 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def children(spark: SparkSession, folder: str, holding: str | None = None) -> list[str]:
-    """The sorted names in `folder`; with `holding`, only subfolders that contain that file."""
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in `folder`; none if it does not exist."""
     file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
-    paths = (status.getPath() for status in file_system.listStatus(location))
-    return sorted(
-        path.getName()
-        for path in paths
-        if holding is None or file_system.exists(path.suffix(f"/{holding}"))
-    )
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

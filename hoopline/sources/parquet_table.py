@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.functions.sql import named
-from hoopline.operators.joins import skew_join
+from hoopline.operators.joins import matching, skew_join
 from hoopline.operators.ranking import first_per_key
 from hoopline.schemas import TableSpec
 from hoopline.sources import folders
@@ -24,6 +24,9 @@ from hoopline.sources import folders
 # In upserted rows, true in this optional column takes the row's key out of the table.
 WITHDRAWN = "withdrawn"
 
+# An upsert compacts a table that has more batches than this, so that reading stays cheap.
+MAX_BATCHES = 64
+
 _REPLACE, _APPEND, _UPSERT, _PROVISIONAL = "replace", "append", "upsert", "provisional"
 
 
@@ -38,17 +41,20 @@ class ParquetTable:
     path: str
     spec: TableSpec
 
-    def read(self) -> DataFrame:
-        """The table as it stands now; later writes do not show in the returned DataFrame."""
-        return self._resolve(self._live_batches())
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it stands now; later writes do not show in the returned DataFrame.
+
+        With `keys`, whose columns belong to the table's key, only rows that match one of them.
+        """
+        return self._resolve(self._live_batches(), keys)
 
     def settled(self) -> DataFrame:
         """The table as it would stand without its provisional writes."""
         return self._resolve([b for b in self._live_batches() if not b.endswith(_PROVISIONAL)])
 
-    def provisional(self) -> DataFrame:
+    def provisional(self, keys: DataFrame | None = None) -> DataFrame:
         """The rows that provisional writes have added since the last compaction."""
-        return self._resolve([b for b in self._live_batches() if b.endswith(_PROVISIONAL)])
+        return self._resolve([b for b in self._live_batches() if b.endswith(_PROVISIONAL)], keys)
 
     def create(self, rows: DataFrame) -> DataFrame:
         """Write the first rows of a table that does not exist yet."""
@@ -69,57 +75,73 @@ class ParquetTable:
 
         A stream writes `provisional` rows, to tell them from other jobs' rows when it revises them.
         """
-        return self._write(rows, _PROVISIONAL if provisional else _UPSERT)
+        written = self._write(rows, _PROVISIONAL if provisional else _UPSERT)
+        live = self._live_batches()
+        if len(live) > MAX_BATCHES and not any(name.endswith(_PROVISIONAL) for name in live):
+            self.compact()
+        return written
 
-    def update(self, matches: DataFrame, values: Mapping[str, int]) -> DataFrame:
-        """Set `values` on all rows that agree with a row of `matches` in its columns."""
-        rows = skew_join(self.read(), matches, matches.columns, "left_semi")
-        return self.upsert(rows.withColumns({name: F.lit(value) for name, value in values.items()}))
+    def update(self, keys: DataFrame, values: Mapping[str, int]) -> DataFrame:
+        """Set `values` on all rows that match one of `keys`."""
+        constants = {name: F.lit(value) for name, value in values.items()}
+        return self.upsert(self.read(keys).withColumns(constants))
 
     def compact(self) -> None:
-        """Fold all batches into one, so that reading is a plain scan again."""
+        """Fold all batches into one plain scan. This settles the provisional rows."""
         if len(self._live_batches()) > 1:
             self.replace(self.read())
 
     def obsolete_folders(self) -> list[str]:
         """Folders from before the last replacement, for a retention policy to clear."""
         live = self._live_batches()
-        names = folders.children(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if live and "batch=" < name < live[0]]
+        return [f"{self.path}/{name}" for name in self._batches() if live and name < live[0]]
+
+    def _batches(self) -> list[str]:
+        return [n for n in folders.children(self.spark, self.path) if n.startswith("batch=")]
 
     def _live_batches(self) -> list[str]:
         """The complete batches from the last replacement on, oldest first."""
-        complete = folders.children(self.spark, self.path, holding="_SUCCESS")
-        start = max((name for name in complete if name.endswith(_REPLACE)), default="")
-        return [name for name in complete if name.startswith("batch=") and name >= start]
-
-    def _resolve(self, batches: list[str]) -> DataFrame:
+        live = []
+        for name in reversed(self._batches()):
+            if folders.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                live.append(name)
+                if name.endswith(_REPLACE):
+                    break
+        return live[::-1]
+
+    def _resolve(self, batches: list[str], keys: DataFrame | None = None) -> DataFrame:
+        """The batches up to the first upsert as they are, overlaid with each key's last change."""
         columns, key = list(self.spec.columns), self.spec.key
+        if not batches:
+            nulls = {name: f"CAST(NULL AS {type_})" for name, type_ in self.spec.columns.items()}
+            return self.spark.range(1).select(named(nulls)).where("false")
+
         plain = list(takewhile(lambda name: name.endswith((_REPLACE, _APPEND)), batches))
-        base = self._scan(plain, self.spec.ddl).select(*columns) if plain else self._empty()
-        if len(plain) == len(batches):
-            return base
-        changes = self._scan(batches[len(plain) :], f"{self.spec.ddl}, {WITHDRAWN} BOOLEAN")
-        newest = first_per_key(changes, key, ["batch DESC"]).where(f"{WITHDRAWN} IS NOT TRUE")
-        if not plain:
-            return newest.select(*columns)
-        untouched = skew_join(base, changes.select(*key), key, "left_anti")
-        return newest.select(*columns).unionByName(untouched)
-
-    def _scan(self, batches: list[str], ddl: str) -> DataFrame:
-        reader = self.spark.read.schema(ddl).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in batches))
-
-    def _empty(self) -> DataFrame:
-        nulls = {name: f"CAST(NULL AS {sql_type})" for name, sql_type in self.spec.columns.items()}
-        return self.spark.range(1).select(named(nulls)).where("false")
+        if plain == batches:
+            return self._scan(plain, keys).select(*columns)
+
+        changes = self._scan(batches[len(plain) :], keys)
+        rows = first_per_key(changes, key, ["batch DESC"]).where(f"{WITHDRAWN} IS NOT TRUE")
+        if plain:
+            untouched = skew_join(self._scan(plain, keys), changes.select(*key), key, "left_anti")
+            rows = rows.unionByName(untouched)
+        return rows.select(*columns)
+
+    def _scan(self, batches: list[str], keys: DataFrame | None) -> DataFrame:
+        rows = (
+            self.spark.read.schema(f"{self.spec.ddl}, {WITHDRAWN} BOOLEAN")
+            .option("basePath", self.path)
+            .parquet(*(f"{self.path}/{name}" for name in batches))
+        )
+        return rows if keys is None else matching(rows, keys, keys.columns)
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        taken = [name for name in folders.children(self.spark, self.path) if name.startswith("batch=")]
-        number = int(taken[-1].removeprefix("batch=").partition("-")[0]) + 1 if taken else 0
-        folder = f"{self.path}/batch={number:010d}-{kind}"
-        typed = {name: f"CAST(`{name}` AS {type_})" for name, type_ in self.spec.columns.items()}
-        batch = rows.select(*named(typed), *(name for name in rows.columns if name not in typed))
-        marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-        batch.write.option(marker, "true").parquet(folder)
+        numbers = [int(name.removeprefix("batch=").partition("-")[0]) for name in self._batches()]
+        folder = f"{self.path}/batch={max(numbers, default=-1) + 1:010d}-{kind}"
+        own = self.spec.columns
+        batch = rows.selectExpr(
+            *(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in own.items()),
+            *(name for name in rows.columns if name not in own),
+        )
+        batch.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return self.spark.read.schema(batch.schema).parquet(folder)

@@ -19,7 +19,7 @@ from hoopline.sources.feeds import ARRIVAL, SCHEDULE, usable_responses
 from hoopline.sources.parquet_table import WITHDRAWN
 from hoopline.sources.scratch import staged
 from hoopline.sources.store import Store
-from hoopline.streaming.runner import for_each_batch, upsert_into
+from hoopline.streaming.runner import for_each_batch, for_each_staged_batch, upsert_into
 
 _FIXTURE = {"local_day": "DATE", "home_code": "STRING", "visitor_code": "STRING"}
 
@@ -73,14 +73,14 @@ def start_advance_forecasts(
     def forecast(fixtures: DataFrame) -> None:
         table, rejects = store.table(ADVANCE_FORECASTS), store.table(FIXTURE_REJECTS)
         uncovered = not_yet_stored(fixtures, store.predictions.read(), PREDICTIONS.key)
-        due = uncovered.join(table.read(), fixtures.columns, "left_anti")
+        due = uncovered.join(table.read(fixtures.select("game_id")), fixtures.columns, "left_anti")
         with staged(store.spark, forecaster.score(due, "local_day"), "forecasts") as answers:
             scored = "outcome = 'scored'"
             faults = answers.selectExpr(*due.columns, "outcome AS reason", f"{scored} AS {WITHDRAWN}")
             rejects.upsert(faults)
             table.upsert(answers.selectExpr(*table.spec.columns, f"NOT {scored} AS {WITHDRAWN}"))
 
-    return for_each_batch(announced, store, ADVANCE_FORECASTS.name, forecast, every)
+    return for_each_staged_batch(announced, store, ADVANCE_FORECASTS.name, forecast, every)
 
 
 def start_answers(

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hoopline.functions.sql import named
 from hoopline.operators import form, players
-from hoopline.operators.joins import skew_join
 from hoopline.plans.form_table import TEAM_FORM
 from hoopline.schemas import PLAYER_GAMES, TEAM_GAMES, TableSpec, to_ddl
 from hoopline.sources.parquet_table import ParquetTable
@@ -90,5 +89,4 @@ def _remember(columns: Sequence[str]) -> str:
 def _with_remembered(batch: DataFrame, table: ParquetTable) -> DataFrame:
     """The batch, plus the games that the table remembers for the keys in it."""
     key = table.spec.key
-    touched = skew_join(table.read(), batch.select(*key).distinct(), key, "left_semi")
-    return batch.unionByName(touched.selectExpr(*key, "inline(recent)"))
+    return batch.unionByName(table.read(batch.select(*key)).selectExpr(*key, "inline(recent)"))

@@ -7,23 +7,23 @@ row that another job stored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopline.functions.sql import named
 from hoopline.operators import player_rows, schedule, team_rows
-from hoopline.operators.boxes import of_games
 from hoopline.operators.joins import not_yet_stored, union_all
+from hoopline.operators.ranking import first_per_key
 from hoopline.schemas import PLAYER_GAMES, PLAYER_REJECTS, TEAM_GAMES, TEAM_REJECTS
 from hoopline.session import run_together
 from hoopline.settings import FINISHED
 from hoopline.sources.feeds import ARRIVAL, PLAYER_BOX, SCHEDULE, TEAM_BOX, usable_responses
 from hoopline.sources.parquet_table import WITHDRAWN
-from hoopline.sources.scratch import staged
 from hoopline.sources.store import Store
-from hoopline.streaming.runner import for_each_batch
+from hoopline.streaming.runner import for_each_staged_batch
 
 _AGE = ", ".join(ARRIVAL)
 
@@ -52,19 +52,19 @@ def start_game_load(
         .select("game_id", "result.*", "box.records")
     )
 
-    def store_games(checked: DataFrame) -> None:
-        table, rejects = store.team_games, store.table(TEAM_REJECTS)
-        faults = _restated(team_rows.rejected(checked), rejects.read(), checked, TEAM_REJECTS.key)
-        rows = _restated(team_rows.accepted(checked, ()), table.provisional(), checked, TEAM_GAMES.key)
+    def store_rows(checked: DataFrame) -> None:
+        table = store.team_games
+        earlier = table.provisional(checked.select("game_id"))
+        rows = _restated(team_rows.accepted(checked, ()), earlier, TEAM_GAMES.key)
+        table.upsert(not_yet_stored(rows, table.settled(), TEAM_GAMES.key), provisional=True)
 
-        def store_rows() -> None:
-            with staged(store.spark, rows, "team-rows") as changes:
-                own = not_yet_stored(changes, table.settled(), TEAM_GAMES.key)
-                table.upsert(own, provisional=True)
+    def store_rejects(checked: DataFrame) -> None:
+        table = store.table(TEAM_REJECTS)
+        earlier = table.read(checked.select("game_id"))
+        table.upsert(_restated(team_rows.rejected(checked), earlier, TEAM_REJECTS.key))
 
-        run_together(store.spark, [store_rows, lambda: rejects.upsert(faults)])
-
-    return for_each_batch(team_rows.candidates(games, ()), store, "game_load", store_games, every)
+    checked_rows = team_rows.candidates(games, ())
+    return _start(checked_rows, store, "game_load", [store_rows, store_rejects], every)
 
 
 def start_player_load(
@@ -88,17 +88,33 @@ def start_player_load(
     )
 
     def store_lines(checked: DataFrame) -> None:
-        table, rejects = store.player_games, store.table(PLAYER_REJECTS)
-        sound = checked.where("reason IS NULL").select(*PLAYER_GAMES.columns)
-        lines = not_yet_stored(sound, table.settled(), PLAYER_GAMES.key)
-        faults = player_rows.rejected(checked)
-        writes = [lambda: table.upsert(lines, provisional=True), lambda: rejects.upsert(faults)]
-        run_together(store.spark, writes)
+        table = store.player_games
+        lines = checked.where("reason IS NULL").select(*PLAYER_GAMES.columns)
+        table.upsert(not_yet_stored(lines, table.settled(), PLAYER_GAMES.key), provisional=True)
+
+    def store_rejects(checked: DataFrame) -> None:
+        store.table(PLAYER_REJECTS).upsert(player_rows.rejected(checked))
+
+    return _start(oldest, store, "player_load", [store_lines, store_rejects], every)
+
+
+def _start(
+    checked: DataFrame,
+    store: Store,
+    name: str,
+    writes: Sequence[Callable[[DataFrame], None]],
+    every: str | None,
+) -> StreamingQuery:
+    if store.database:
+        raise ValueError("A streaming load revises its rows, which needs Parquet tables")
+
+    def write_all(batch: DataFrame) -> None:
+        run_together(store.spark, [partial(write, batch) for write in writes])
 
-    return for_each_batch(oldest, store, "player_load", store_lines, every)
+    return for_each_staged_batch(checked, store, name, write_all, every)
 
 
-def _restated(rows: DataFrame, earlier: DataFrame, games: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`rows`, plus a withdrawal of each `earlier` row of `games` that is no longer among them."""
-    gone = of_games(earlier.select(*key), games).join(rows, list(key), "left_anti")
-    return union_all([rows, gone.selectExpr("*", f"true AS {WITHDRAWN}")])
+def _restated(rows: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`rows`, plus a withdrawal of each `earlier` row that is no longer among them."""
+    withdrawals = earlier.selectExpr(*key, f"true AS {WITHDRAWN}")
+    return first_per_key(union_all([rows, withdrawals]), key, [f"{WITHDRAWN} NULLS FIRST"])

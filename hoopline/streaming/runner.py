@@ -25,29 +25,49 @@ _STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
-def upsert_into(updates: DataFrame, store: Store, spec: TableSpec, every: str | None) -> StreamingQuery:
-    """Upsert every updated row of a stream into a table. A replayed batch changes nothing."""
-    return _start(updates, store, spec.name, store.table(spec).upsert, every)
+def for_each_batch(
+    updates: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[DataFrame], object],
+    every: str | None,
+) -> StreamingQuery:
+    """Call `apply`, which must be safe to repeat, on each batch of new or updated rows."""
+    writer = (
+        updates.writeStream.outputMode("update")
+        .option("checkpointLocation", store.progress_folder(name))
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .foreachBatch(lambda batch, _: apply(batch))
+    )
+    with _STARTING, _state_on_disk(store.spark):
+        return writer.start()
 
 
-def for_each_batch(
+def for_each_staged_batch(
     updates: DataFrame,
     store: Store,
     name: str,
     apply: Callable[[DataFrame], object],
     every: str | None,
 ) -> StreamingQuery:
-    """Call `apply`, which must be safe to repeat, on each batch of updated rows.
+    """Like `for_each_batch`, for a stateful stream whose batches are joined or used twice.
 
-    The batch is staged and read back through the store's session. It can then be used more than
-    once, and its joins get adaptive execution, which Spark turns off inside a stateful stream.
+    The batch is staged and read back through the store's session. The state is then updated once,
+    and the joins get adaptive execution, which Spark turns off inside a stateful stream.
     """
 
     def apply_staged(batch: DataFrame) -> None:
         with staged(store.spark, batch, name) as rows:
             apply(rows)
 
-    return _start(updates, store, name, apply_staged, every)
+    return for_each_batch(updates, store, name, apply_staged, every)
+
+
+def upsert_into(
+    updates: DataFrame, store: Store, spec: TableSpec, every: str | None
+) -> StreamingQuery:
+    """Upsert every updated row of a stream into a table. A replayed batch changes nothing."""
+    return for_each_batch(updates, store, spec.name, store.table(spec).upsert, every)
 
 
 def once(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -60,23 +80,6 @@ def once(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return thinned.drop("_salt").dropDuplicates(list(key))
 
 
-def _start(
-    updates: DataFrame,
-    store: Store,
-    name: str,
-    write: Callable[[DataFrame], object],
-    every: str | None,
-) -> StreamingQuery:
-    writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", store.progress_folder(name))
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(lambda batch, _: write(batch))
-    )
-    with _STARTING, _state_on_disk(store.spark):
-        return writer.start()
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open; a query copies them as it starts."""

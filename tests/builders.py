@@ -30,7 +30,8 @@ def _arrow(spec, rows):
 
 def frame(spark, spec, rows):
     """`rows` as a DataFrame of the table or feed `spec`."""
-    return spark.createDataFrame(_arrow(getattr(spec, "table", spec), rows))
+    spec = getattr(spec, "table", spec)
+    return spark.createDataFrame(_arrow(spec, rows), spec.ddl)
 
 
 def write_tables(folder, **tables):

@@ -2,6 +2,7 @@
 
 import inspect
 import math
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from pathlib import Path
 
@@ -73,3 +74,17 @@ def assert_matches_statement(frame, folder, statement):
         rows = frame.collect()
         assert_same_rows(rows, expected.fetchall())
     return len(rows)
+
+
+def run_all(checks):
+    """Run independent checks side by side, since small jobs leave most cores idle.
+
+    Returns a future per name, whose `result()` raises what the check raised.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check) for name, check in checks.items()}
+
+
+def plan_of(frame):
+    """The physical plan as text; after an action, as adaptive execution finally ran it."""
+    return frame._jdf.queryExecution().executedPlan().toString()

@@ -1,14 +1,29 @@
-"""Every query that SQL can state, against that statement."""
+"""Every query that SQL can state, against that statement, on ordinary, hostile and empty tables."""
+
+from functools import partial
 
 import pytest
 
-from tests.compare import assert_matches_statement, stated_queries
+from tests.compare import assert_matches_statement, plan_of, run_all, stated_queries
 
 QUERIES = stated_queries()
 
 
+@pytest.fixture(scope="module", params=["sample_tables", "hostile_tables", "empty_tables"])
+def comparisons(request, spark):
+    folder = request.getfixturevalue(request.param)
+
+    def compare(query, statement):
+        result = query(spark, folder)
+        plan = plan_of(result)
+        rows = assert_matches_statement(result, folder, statement)
+        assert rows > 0 or request.param == "empty_tables"
+        for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+            assert operator not in plan
+
+    return run_all({name: partial(compare, *pair) for name, pair in QUERIES.items()})
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables(spark, data_root, name):
-    query, statement = QUERIES[name]
-    folder = f"{data_root}/sf0.01"
-    assert assert_matches_statement(query(spark, folder), folder, statement) > 0
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
