@@ -11,8 +11,8 @@ def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
     """
     scale = 10**places
     half = f"if(({numerator}) < 0, -1, 1) * abs({denominator})"
-    units = f"({2 * scale}L * ({numerator}) + {half}) div nullif(2L * ({denominator}), 0)"
-    return f"({units}) / {scale}D"
+    units = f"({2 * scale}L * ({numerator}) + {half}) div (2L * ({denominator}))"
+    return f"if(({denominator}) = 0, NULL, ({units}) / {scale}D)"
 
 
 def rounded_difference(left: str, right: str, places: int) -> str:

@@ -15,7 +15,8 @@ def start_utc(text: str) -> str:
 
     The feeds give UTC clock times whatever offset they append, so the offset is ignored.
     """
-    return f"CASE WHEN {text} RLIKE r'{_START}' THEN try_cast(left({text}, 19) AS TIMESTAMP_NTZ) END"
+    clock_time = f"try_cast(left({text}, 19) AS TIMESTAMP_NTZ)"
+    return f"CASE WHEN {text} RLIKE r'{_START}' THEN {clock_time} END"
 
 
 def local_time(utc: str, zone: str) -> str:

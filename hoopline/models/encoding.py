@@ -46,7 +46,8 @@ class TeamEncoding:
         learned = f"fold <> {_NO_FOLD}"
         folds = f"if({TRAIN}, array({_OWN_FOLD}, {_NO_FOLD}), array({_NO_FOLD}))"
         deviations = {
-            target: f"sum(if({learned}, {target} - {mean!r}D, 0D))" for target, mean in means.items()
+            target: f"sum(if({learned}, {target} - {mean!r}D, 0D))"
+            for target, mean in means.items()
         }
         sums = (
             games.selectExpr("*", BOTH_CODES)

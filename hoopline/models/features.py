@@ -47,7 +47,9 @@ def games_with_history(team_games: DataFrame, season: int | None = None) -> Data
     return games.where("home_prior_games > 0 AND visitor_prior_games > 0")
 
 
-def with_random_split(games: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def with_random_split(
+    games: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Add `split`, drawn from the game id, so a game keeps its side as the table grows."""
     held_out = f"{random_bucket('game_id', _DRAWS, seed, 'split')} < {round(test_share * _DRAWS)}"
     return games.selectExpr("*", f"if({held_out}, 'test', 'train') AS split")
@@ -81,8 +83,8 @@ def sparse_matrix(games: DataFrame) -> DataFrame:
         )
         games = skew_join(games, side_slots, [code])
         cells.append((f"{side}_slot", f"concat('{code}=', {code})", "1D"))
-    first_average = len(CALENDAR_FIELDS) + codes
-    cells += [(f"{i}L", f"'{name}'", name) for i, name in enumerate(SIDE_FORM_COLUMNS, first_average)]
+    averages = enumerate(SIDE_FORM_COLUMNS, len(CALENDAR_FIELDS) + codes)
+    cells += [(f"{i}L", f"'{name}'", name) for i, name in averages]
     values = ", ".join(value for cell in cells for value in cell)
     return games.selectExpr(
         "game_id", f"stack({len(cells)}, {values}) AS (feature_index, feature_name, feature_value)"

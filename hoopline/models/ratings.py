@@ -88,7 +88,7 @@ def _advance(state: DataFrame, step: float, momentum: float) -> DataFrame:
     direction = f"residual / diagonal + {momentum!r}D * direction"
     response = f"product + {momentum!r}D * response"
     return state.select(
-        *("team_code", "games", "margin_sum", "diagonal"),
+        "team_code", "games", "margin_sum", "diagonal",
         *named(
             strength=f"strength + {step!r}D * ({direction})",
             residual=f"residual - {step!r}D * ({response})",
@@ -102,7 +102,7 @@ def _ratings(state: DataFrame) -> DataFrame:
     """A team's own equation gives the summed strength of its opponents, without another join."""
     opponents = "strength * diagonal - margin_sum + residual"
     return state.select(
-        *("team_code", "games", "margin_sum"),
+        "team_code", "games", "margin_sum",
         *named(
             rating=f"{AVERAGE_RATING} + strength",
             opponent_rating=f"{AVERAGE_RATING} + ({opponents}) / games",

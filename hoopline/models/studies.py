@@ -38,15 +38,11 @@ def walk_forward(
     def fold(start: date) -> DataFrame:
         known = games.where(f"month_start <= {date_literal(start)}")
         training = train_score_model(with_time_split(known, start), settings)
-        return (
-            training.forecasts()
-            .where(TEST)
-            .select(
-                "game_id",
-                *named(fold_start=date_literal(start), train_rows=f"{training.train_rows}L"),
-                *FITTED_TARGETS,
-                *(f"pred_{target}" for target in FITTED_TARGETS),
-            )
+        return training.forecasts.where(TEST).select(
+            "game_id",
+            *named(fold_start=date_literal(start), train_rows=f"{training.train_rows}L"),
+            *FITTED_TARGETS,
+            *(f"pred_{target}" for target in FITTED_TARGETS),
         )
 
     # With no month to test, a fold before all games yields the columns and no rows.

@@ -74,7 +74,7 @@ def team_records(team_box_feed: DataFrame) -> DataFrame:
     boxes = materialize(response_history(team_box_feed, TEAM_BOX), "team-boxes")
     newest = boxes.groupBy("game_id").agg(*named(newest=f"max(struct({', '.join(ARRIVAL)}))"))
     records = box_records(skew_join(boxes, newest, ["game_id"])).select(
-        *("record", "fetch_id", "record_pos", "game_id"),
+        "record", "fetch_id", "record_pos", "game_id",
         *named(is_current="fetch_id = newest.fetch_id", team_id="record.team.id", **TEAM_IDENTITY),
     )
     return _with_measures(records, RAW_TEAM_MEASURES)
@@ -83,7 +83,7 @@ def team_records(team_box_feed: DataFrame) -> DataFrame:
 def player_records(player_box_feed: DataFrame) -> DataFrame:
     """Every record of each game's current player box."""
     records = box_records(current_responses(player_box_feed, PLAYER_BOX)).select(
-        *("record", "game_id", "record_pos", "fetch_id", "season"),
+        "record", "game_id", "record_pos", "fetch_id", "season",
         *named(player_id="record.player.id", **PLAYER_IDENTITY),
     )
     return _with_measures(records, RAW_PLAYER_MEASURES)

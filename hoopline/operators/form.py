@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,21 +28,23 @@ SHOTS = {"fgp": ("fgm", "fga"), "tpp": ("tpm", "tpa"), "ftp": ("ftm", "fta")}
 FORM_MEASURES = ("points", *(stat for stat in FORM_STATS if stat not in SHOTS))
 
 
-def average(stat: str, total: Callable[[str], str], games: str, percent: bool = True) -> str:
-    """One form figure, given SQL for a measure's `total` and for the number of `games`.
+def average(
+    stat: str, total: str = "sum({})", games: str = "count(*)", percent: bool = True
+) -> str:
+    """One form figure, from a template for a measure's `total` and the number of `games`.
 
     Counts become means to four places. Shooting is summed made over summed attempts, never a mean
     of percentages: to two places if `percent`, else as an unrounded fraction.
     """
     if stat not in SHOTS:
-        return rounded_ratio(total(stat), games, 4)
-    made, attempts = map(total, SHOTS[stat])
+        return rounded_ratio(total.format(stat), games, 4)
+    made, attempts = map(total.format, SHOTS[stat])
     if percent:
         return rounded_ratio(f"100 * {made}", attempts, 2)
     return f"try_divide({made}, {attempts})"
 
 
-def _averages(total: Callable[[str], str], games: str, percent: bool = True) -> dict[str, str]:
+def _averages(total: str, games: str, percent: bool = True) -> dict[str, str]:
     stats = {"avg_pts": "points", **dict(zip(FORM_COLUMNS, FORM_STATS))}
     return {column: average(stat, total, games, percent) for column, stat in stats.items()}
 
@@ -55,7 +55,7 @@ def form_aggregates() -> dict[str, str]:
         "games": "CAST(count(*) AS INT)",
         "last_game_id": "max(game_id) FILTER (WHERE game_rank = 1)",
         "last_game_date": "max(game_date)",
-        **_averages("sum({})".format, "count(*)"),
+        **_averages("sum({})", "count(*)"),
     }
 
 
@@ -81,7 +81,7 @@ def rolling_form(
     return with_history(team_games, "team_code", GAME_ORDER, frames, FORM_MEASURES).select(
         *team_games.columns,
         *named(game_rank="rows_after + 1", span_games="CAST(span_rows AS INT)"),
-        *named(_averages("span_{}".format, "span_rows", percent=False)),
+        *named(_averages("span_{}", "span_rows", percent=False)),
     )
 
 
@@ -117,7 +117,8 @@ def form_as_of(questions: DataFrame, team_games: DataFrame, games: int = FORM_GA
         ]
     ).repartition("team_code")
 
-    span = f"OVER (PARTITION BY team_code, is_game ORDER BY day, game_id ROWS {games - 1} PRECEDING)"
+    among_games = "PARTITION BY team_code, is_game ORDER BY day, game_id"
+    span = f"OVER ({among_games} ROWS {games - 1} PRECEDING)"
     totals = ", ".join(f"sum({measure}) {span} AS {measure}" for measure in FORM_MEASURES)
     # A question sorts before the games of its day, so it sees earlier days only.
     so_far = "OVER (PARTITION BY team_code ORDER BY day, is_game, game_id ROWS UNBOUNDED PRECEDING)"
@@ -128,7 +129,7 @@ def form_as_of(questions: DataFrame, team_games: DataFrame, games: int = FORM_GA
         .select(
             "team_code",
             *named(match_date="day", games="known.games", last_game_date="known.game_date"),
-            *named(_averages("known.{}".format, "known.games")),
+            *named(_averages("known.{}", "known.games")),
         )
     )
     answered = skew_join(questions, answers, ["team_code", "match_date"], "left")

@@ -108,7 +108,7 @@ def opponent_allowed(team_games: DataFrame, games: int = FORM_GAMES) -> DataFram
         f"inline(array({conceded('home', 'visitor')}, {conceded('visitor', 'home')}))",
     )
     stats = {"pts": "points", **{s: s for s in ("tot_reb", "assists", "tpm", "fgp", "tpp")}}
-    allowed = {f"allowed_{name}": average(s, "sum({})".format, "count(*)") for name, s in stats.items()}
+    allowed = {f"allowed_{name}": average(stat) for name, stat in stats.items()}
     return (
         recent_games(defences, games)
         .groupBy("team_code")

@@ -65,9 +65,9 @@ def with_opponent(lines: DataFrame, team_games: DataFrame) -> DataFrame:
 def game_log(player_games: DataFrame, team_games: DataFrame) -> DataFrame:
     """Every line with its date, its opponent and its combined figures, newest game id first."""
     log = with_opponent(player_games, team_games).select(
-        *("game_id", "game_date", "team_code", "opp_team", "first_name", "last_name"),
-        *("minutes_played", "points", "tpm", "tpp", "fgm", "fgp", "ftm", "ftp"),
-        *("tot_reb", "assists", "steals", "blocks"),
+        "game_id", "game_date", "team_code", "opp_team", "first_name", "last_name",
+        "minutes_played", "points", "tpm", "tpp", "fgm", "fgp", "ftm", "ftp",
+        "tot_reb", "assists", "steals", "blocks",
         *named({name: COMBINED_STATS[name] for name in ("pra", "pa", "pr", "ra")}),
     )
     # The salt lets the sort spread a game with very many lines over several tasks.
@@ -192,7 +192,7 @@ def versus_opponent(player_games: DataFrame, matchups: DataFrame) -> DataFrame:
         *named(avg_pra_overall=rounded_ratio("sum(pra)", "sum(games)", 2))
     )
     return skew_join(totals, overall, ["player_id"]).select(
-        *("player_id", "opp_team", "games", "last_game_date"),
+        "player_id", "opp_team", "games", "last_game_date",
         *named({f"avg_{name}": rounded_ratio(name, "games", 2) for name in stats}),
         "avg_pra_overall",
     )
@@ -208,6 +208,6 @@ def trend_leaders(fixtures: DataFrame, trends: DataFrame, per_team: int = 3) ->
     both = ", ".join(f"'{side}', {side}_code, {side}_name" for side in SIDES)
     sides = fixtures.selectExpr("game_id", f"stack(2, {both}) AS (side, team_code, team_name)")
     return skew_join(sides, leaders, team).select(
-        *("game_id", "side", "trend_rank", "team_code", "player_id", "first_name", "last_name"),
-        *("avg_pts_short", "avg_pts_long", "pts_change"),
+        "game_id", "side", "trend_rank", "team_code", "player_id", "first_name", "last_name",
+        "avg_pts_short", "avg_pts_long", "pts_change",
     )

@@ -46,7 +46,7 @@ def entries(pages: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         "*", f"{start_utc('entry.`date`.`start`')} AS start_utc"
     )
     return timed.select(
-        *("fetch_id", "fetched_at", "feed_date", "entry_pos", "start_utc"),
+        "fetch_id", "fetched_at", "feed_date", "entry_pos", "start_utc",
         *named(
             page_league="league",
             game_id="entry.id",

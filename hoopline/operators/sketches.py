@@ -50,7 +50,7 @@ def player_percentiles(
         .agg(*named(line_count="count(*)"), *named(summaries))
         .unpivot(["season", "team_code", "line_count"], list(stats), "stat", "summary")
         .selectExpr(
-            *("season", "team_code", "stat", "line_count", "summary.lowest", "summary.highest"),
+            "season", "team_code", "stat", "line_count", "summary.lowest", "summary.highest",
             *(f"CAST(summary.marks[{i}] AS DOUBLE) AS p{p}" for i, p in enumerate(percents)),
         )
     )
@@ -59,19 +59,17 @@ def player_percentiles(
 def distinct_players(player_games: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Estimated distinct players and games per team and season, per season, and overall.
 
-    The lines are sketched once, per team; the totals merge those sketches.
+    The lines are sketched once, per team, and the totals merge those sketches. A theta sketch is
+    exact up to 2 ** `precision_bits` values, and its estimate does not depend on row order.
     """
-    teams = player_games.groupBy("season", "team_code").agg(
-        *named(
-            lines="count(*)",
-            player_ids=f"hll_sketch_agg(player_id, {precision_bits})",
-            game_ids=f"hll_sketch_agg(game_id, {precision_bits})",
-        )
-    )
-    figures = {
-        "line_count": "sum(lines)",
-        "players": "hll_sketch_estimate(hll_union_agg(player_ids))",
-        "games": "hll_sketch_estimate(hll_union_agg(game_ids))",
+    sketches = {
+        "players": f"theta_sketch_agg(player_id, {precision_bits})",
+        "games": f"theta_sketch_agg(game_id, {precision_bits})",
+    }
+    teams = player_games.groupBy("season", "team_code").agg(*named(sketches, lines="count(*)"))
+    figures = {"line_count": "sum(lines)"} | {
+        name: f"theta_sketch_estimate(theta_union_agg({name}, {precision_bits}))"
+        for name in sketches
     }
     return (
         teams.rollup("season", "team_code")

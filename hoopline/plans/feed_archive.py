@@ -43,7 +43,7 @@ def validate_archive(store: Store, root: str) -> DataFrame:
     """
     deliveries = union_all(
         with_outcome(read_landed(store.spark, feed, root), feed).select(
-            *("fetch_id", "fetch_day", "outcome", "http_status"),
+            "fetch_id", "fetch_day", "outcome", "http_status",
             *named(
                 feed=f"'{feed.name}'",
                 records="array_size(records)",

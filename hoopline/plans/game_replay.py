@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from hoopline.functions.sql import descending
 from hoopline.functions.times import date_literal, days_between
 from hoopline.operators import schedule, team_rows
-from hoopline.operators.joins import not_yet_stored, skew_join
+from hoopline.operators.joins import skew_join
 from hoopline.operators.ranking import first_per_key
-from hoopline.plans.game_load import ONE_DAY
+from hoopline.plans.game_load import ONE_DAY, screen_rows
+from hoopline.schemas import TEAM_GAMES
 from hoopline.settings import FINISHED
 from hoopline.sources.feeds import ARRIVAL, SCHEDULE, TEAM_BOX, usable_responses
 from hoopline.sources.scratch import materialize
@@ -45,11 +46,7 @@ def replay_loads(
     finished = materialize(_finished_per_run(schedule_feed, cursor, today, visible), "finished")
     boxes = _boxes_per_run(team_box_feed, finished, visible)
     paired = skew_join(finished, boxes, ["game_id", "stored_on"], "left")
-    incoming = team_rows.accepted(team_rows.candidates(paired, _ORDER), _ORDER)
-
-    table = store.team_games
-    new_rows = not_yet_stored(materialize(incoming, "team-rows"), table.read(), table.spec.key)
-    added = table.append(new_rows)
+    added = store.append_new(TEAM_GAMES, screen_rows(store, paired, _ORDER))
     if cursor is not None and cursor < today - ONE_DAY:
         store.advance_cursor(today - ONE_DAY)
     return added
@@ -77,6 +74,7 @@ def _finished_per_run(
 def _boxes_per_run(team_box_feed: DataFrame, finished: DataFrame, visible: str) -> DataFrame:
     """The team box that was current for each game and run that asks for one."""
     key = ["game_id", "stored_on"]
-    versions = skew_join(team_box_feed, finished.select(*key).distinct(), ["game_id"]).where(visible)
+    asked = finished.select(*key).distinct()
+    versions = skew_join(team_box_feed, asked, ["game_id"]).where(visible)
     current = first_per_key(usable_responses(versions, TEAM_BOX), key, descending(ARRIVAL))
     return current.select(*key, "records")

@@ -148,7 +148,9 @@ TEAM_MEASURES = {
     )
 } | {name: f"(record ->> '$.statistics[0].{name}')" for name in ("steals", "turnovers", "blocks")}
 PLAYER_FIELDS = ["min", "points", *SHOOTING, "totReb", "assists", "steals", "blocks"]
-PLAYER_MEASURES = {column: f"(record ->> '{field}')" for column, field in zip(LINE[5:], PLAYER_FIELDS)}
+PLAYER_MEASURES = {
+    column: f"(record ->> '{field}')" for column, field in zip(LINE[5:], PLAYER_FIELDS)
+}
 
 TEAM_NAMES = "record ->> '$.team.name' AS team_name, record ->> '$.team.code' AS team_code"
 PLAYER_NAMES = f"""
@@ -184,7 +186,9 @@ def odds_events(answers):
 def odds_books(answers):
     """The bookmakers of every event, with the JSON as `book`."""
     books = spread("json_extract(event, '$.bookmakers[*]')", "book")
-    return f"SELECT *, book ->> 'title' AS bookmaker FROM (SELECT *, {books} FROM ({odds_events(answers)}))"
+    return f"""
+    SELECT *, book ->> 'title' AS bookmaker FROM (SELECT *, {books} FROM ({odds_events(answers)}))
+    """
 
 
 def odds_outcomes(answers):
@@ -193,7 +197,8 @@ def odds_outcomes(answers):
     outcomes = spread("json_extract(market, '$.outcomes[*]')", "outcome")
     return f"""
     SELECT *, outcome ->> 'name' AS outcome_name, {number("(outcome ->> 'price')", True)} AS price
-    FROM (SELECT *, {outcomes} FROM (SELECT * EXCLUDE (event), {markets} FROM ({odds_books(answers)})))
+    FROM (SELECT *, {outcomes}
+          FROM (SELECT * EXCLUDE (event), {markets} FROM ({odds_books(answers)})))
     """
 
 

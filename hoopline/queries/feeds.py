@@ -19,9 +19,9 @@ def schedule_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Every entry of every version of the schedule, with start times, points and periods."""
     pages = response_history(Dataset(spark, folder).schedule_feed, SCHEDULE)
     return schedule.entries(pages).select(
-        *("fetch_id", "entry_pos", "game_id", "league", "season", "game_status"),
-        *("start_utc", "start_local", "game_date", "home_code", "visitor_code"),
-        *("home_points", "visitor_points", "home_periods", "visitor_periods"),
+        "fetch_id", "entry_pos", "game_id", "league", "season", "game_status",
+        "start_utc", "start_local", "game_date", "home_code", "visitor_code",
+        "home_points", "visitor_points", "home_periods", "visitor_periods",
     )
 
 
@@ -29,7 +29,7 @@ def day_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """The games of each local day by the current pages, and where each is routed."""
     return schedule.with_route(schedule.listings(Dataset(spark, folder).schedule_feed)).selectExpr(
         *("local_day", "feed_date", "page_league AS league", "entry_pos", "game_id"),
-        *("game_status", "route", "home_name", "home_code", "visitor_name", "visitor_code"),
+        "game_status", "route", "home_name", "home_code", "visitor_name", "visitor_code",
     )
 
 
@@ -81,7 +81,7 @@ def unmatched_odds_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all feeds as dated JSON files, then judge every response from those files."""
+    """Archive all feeds as dated JSON files, then classify every response from those files."""
     data = Dataset(spark, folder)
     store = data.working_copy()
     archive = f"{store.root}/archive"

@@ -53,7 +53,7 @@ def fixture_features(spark: SparkSession, folder: str, today: date = TODAY) -> D
     fixtures = schedule.fixtures(data.schedule_feed, today)
     calendar = {f"cal_{field}": sql for field, sql in calendar_fields("local_day").items()}
     return form.with_current_form(fixtures, form.team_form(data.team_games)).select(
-        "game_id", "home_code", "visitor_code", *named(calendar), *form.SIDE_FORM_COLUMNS, "scorable"
+        "game_id", *features.CODE_INPUTS, *named(calendar), *form.SIDE_FORM_COLUMNS, "scorable"
     )
 
 
@@ -61,16 +61,17 @@ def train_score_model(spark: SparkSession, folder: str, season: int = SEASON) ->
     """Fit the score model on four fifths of the season, and score all of its games."""
     training = _season_training(spark, folder, season)
     training.report_error()
-    return training.forecasts().select("game_id", "split", *TARGETS, *FORECAST_COLUMNS)
+    return training.forecasts.select("game_id", "split", *TARGETS, *FORECAST_COLUMNS)
 
 
 def holdout_error(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
     """The score model's squared error on the held-out fifth, beside that of guessing the mean."""
     training = _season_training(spark, folder, season)
     sizes = {"matchups": training.train_rows + training.test_rows, "test_rows": training.test_rows}
+    errors = training.holdout_errors()
     return summary_frame(
         spark,
-        (errors | sizes for errors in training.holdout_errors()),
+        ({"target": target, **sizes, **error._asdict()} for target, error in errors.items()),
         "target STRING, matchups BIGINT, test_rows BIGINT, mse DOUBLE, baseline_mse DOUBLE",
     )
 
@@ -98,7 +99,7 @@ def train_pregame_model(
     training = score_model.train_score_model(games)
     training.report_error()
     train_rows = f"{training.train_rows}L AS train_rows"
-    tests = training.forecasts().where(features.TEST)
+    tests = training.forecasts.where(features.TEST)
     return tests.selectExpr("game_id", "game_date", train_rows, *TARGETS, *FORECAST_COLUMNS)
 
 

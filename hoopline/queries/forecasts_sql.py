@@ -28,15 +28,18 @@ FEATURE_MATRIX = f"""
 WITH slots AS (
     SELECT unnest(names) AS feature_name, generate_subscripts(names, 1) - 1 AS feature_index
     FROM (SELECT ['year', 'month', 'day']
-                 || list(side || '_code=' || team_code ORDER BY feature_index) || {_AVERAGES} AS names
+                 || list(side || '_code=' || team_code ORDER BY feature_index)
+                 || {_AVERAGES} AS names
           FROM ({TEAM_CODE_ENCODING}))
 ), cells AS (
     SELECT game_id,
-           unnest(['year', 'month', 'day', 'home_code=' || home_code, 'visitor_code=' || visitor_code]
+           unnest(['year', 'month', 'day',
+                   'home_code=' || home_code, 'visitor_code=' || visitor_code]
                   || {_AVERAGES}) AS feature_name,
            unnest([year(game_date), month(game_date), day(game_date), 1, 1,
                    {each("coalesce({}, 0)", _AVERAGES)}]) AS feature_value
     FROM ({TRAINING_MATCHUPS})
 )
-SELECT game_id, feature_index, feature_name, feature_value FROM cells JOIN slots USING (feature_name)
+SELECT game_id, feature_index, feature_name, feature_value
+FROM cells JOIN slots USING (feature_name)
 """

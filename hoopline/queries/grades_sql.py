@@ -19,7 +19,8 @@ def _with_results(join, season="true"):
            strftime(pred_date, '%Y-%m') AS pred_month,
            CAST(CASE sign(p.home_points - p.visitor_points)
                 WHEN 1 THEN home_ml_odds > visitor_ml_odds
-                WHEN -1 THEN visitor_ml_odds > home_ml_odds ELSE false END AS INTEGER) AS underdog_pick
+                WHEN -1 THEN visitor_ml_odds > home_ml_odds
+                ELSE false END AS INTEGER) AS underdog_pick
     FROM predictions p {join} (SELECT * FROM ({MATCHUPS}) WHERE {season}) r ON r.game_id = p.game_id
     """
 
@@ -71,7 +72,8 @@ WITH graded AS ({GRADED}), covered AS (
     FROM (SELECT DISTINCT league, pred_date FROM graded) days
     JOIN graded ON graded.league = days.league AND graded.pred_date <= days.pred_date
     QUALIFY row_number() OVER (
-        PARTITION BY days.league, days.pred_date ORDER BY graded.pred_date DESC, game_id DESC) <= 100
+        PARTITION BY days.league, days.pred_date
+        ORDER BY graded.pred_date DESC, game_id DESC) <= 100
 )
 SELECT league, report_date AS pred_date, {_FIGURES} FROM covered GROUP BY league, report_date
 """
@@ -113,7 +115,8 @@ WITH sides AS (
     FROM ({GRADED}) WHERE least(home_ml_odds, visitor_ml_odds) > 0
 )
 SELECT margin_from, count(*) AS games, count(*) FILTER (model = won) AS model_hits,
-       count(*) FILTER (market = won) AS market_hits, count(*) FILTER (model = market) AS agreements,
+       count(*) FILTER (market = won) AS market_hits,
+       count(*) FILTER (model = market) AS agreements,
        avg(chance) AS mean_implied_chance
 FROM sides WHERE 0 NOT IN (model, market, won) GROUP BY margin_from
 """

@@ -67,8 +67,8 @@ def replay_game_loads(spark: SparkSession, folder: str, today: date = TODAY) ->
     data = Dataset(spark, folder)
     store = data.working_copy(TEAM_GAMES, LOAD_CURSORS)
     return game_replay.replay_loads(store, data.schedule_feed, data.team_box_feed, today).select(
-        *("game_id", "team_code", "stored_on", "game_date"),
-        *("home", "points", "plusminus", "tot_reb", "assists"),
+        "game_id", "team_code", "stored_on", "game_date",
+        "home", "points", "plusminus", "tot_reb", "assists",
     )
 
 
@@ -79,13 +79,9 @@ def team_form_after_ingest(spark: SparkSession, folder: str, today: date = TODAY
     form_table.rebuild_form(store)
     added = game_load.load_games(store, data.schedule_feed, data.team_box_feed, today)
     form_table.refresh_form(store, added)
-    return (
-        store.table(form_table.TEAM_FORM)
-        .read()
-        .join(added.groupBy("team_code").count(), "team_code", "left")
-        .selectExpr(
-            "team_code", "coalesce(count, 0) AS new_games", "last_game_date", "avg_pts", *FORM_COLUMNS
-        )
+    refreshed = store.table(form_table.TEAM_FORM).read()
+    return refreshed.join(added.groupBy("team_code").count(), "team_code", "left").selectExpr(
+        "team_code", "coalesce(count, 0) AS new_games", "last_game_date", "avg_pts", *FORM_COLUMNS
     )
 
 

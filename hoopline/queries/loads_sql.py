@@ -101,7 +101,8 @@ FROM ({unstored_team_rows(team_rows(_REPLAYED, f"stored_on, {LISTING_ORDER}", ",
 
 TEAM_FORM_AFTER_INGEST = f"""
 WITH added AS ({INGEST_GAMES}), enlarged AS (SELECT * FROM team_games UNION ALL SELECT * FROM added)
-SELECT team_code, (SELECT count(*) FROM added WHERE added.team_code = recent.team_code) AS new_games,
+SELECT team_code,
+       (SELECT count(*) FROM added WHERE added.team_code = recent.team_code) AS new_games,
        max(game_date) AS last_game_date, {sql.AVG_PTS}, {sql.form_columns()}
 FROM ({teams_sql.last_five("enlarged")}) recent GROUP BY team_code
 """
@@ -112,7 +113,8 @@ WITH pending AS (
     FROM team_games WHERE player_imported = 0 GROUP BY game_id, season
 )
 SELECT pending.*,
-       (SELECT count(*) FROM player_games line WHERE line.game_id = pending.game_id) AS stored_lines,
+       (SELECT count(*) FROM player_games line WHERE line.game_id = pending.game_id)
+       AS stored_lines,
        CASE WHEN len(records) > 0 THEN 'ready'
             WHEN len(records) = 0 THEN 'empty'
             WHEN game_id IN (SELECT game_id FROM player_box_feed) THEN 'failed'
@@ -129,7 +131,8 @@ _BAD_FIELDS = " ".join(
 def player_records(boxes):
     """The records of player boxes, with the first faulty field as `field_name`."""
     return f"""
-    SELECT *, coalesce(CAST(record ->> '$.player.id' AS BIGINT), 0) AS player_id, {sql.PLAYER_NAMES},
+    SELECT *, coalesce(CAST(record ->> '$.player.id' AS BIGINT), 0) AS player_id,
+           {sql.PLAYER_NAMES},
            CASE WHEN first_name IS NULL THEN 'firstname' WHEN last_name IS NULL THEN 'lastname'
                 WHEN team_name IS NULL THEN 'team.name' WHEN team_code IS NULL THEN 'team.code'
                 {_BAD_FIELDS} END AS field_name
@@ -140,22 +143,23 @@ def player_records(boxes):
 def unstored_lines(boxes):
     """The oldest sound record of each player and game that player_games lacks."""
     return f"""
+    WITH sound AS MATERIALIZED (
+        SELECT * FROM ({player_records(boxes)}) WHERE field_name IS NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY player_id, game_id ORDER BY fetched_at, fetch_id, record_pos) = 1
+    )
     SELECT player_id, game_id, season, first_name, last_name, team_name, team_code,
            {sql.typed(sql.PLAYER_MEASURES, missing=0)}
-    FROM ({player_records(boxes)}) ANTI JOIN player_games USING (player_id, game_id)
-    WHERE field_name IS NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY player_id, game_id ORDER BY fetched_at, fetch_id, record_pos) = 1
+    FROM sound ANTI JOIN player_games USING (player_id, game_id)
     """
 
 
 def pending_boxes(team_table="team_games"):
     """The current player boxes of the pending games, under the games' season."""
     return f"""
-    SELECT boxes.* REPLACE (pending.season AS season)
-    FROM ({sql.current("player_box_feed")}) boxes
-    JOIN (SELECT game_id, min(season) AS season FROM {team_table}
-          WHERE player_imported = 0 GROUP BY game_id) pending ON pending.game_id = boxes.game_id
+    SELECT game_id, fetch_id, fetched_at, records, min(games.season) AS season
+    FROM ({sql.current("player_box_feed")}) JOIN {team_table} games USING (game_id)
+    WHERE player_imported = 0 GROUP BY game_id, fetch_id, fetched_at, records
     """
 
 
@@ -164,7 +168,8 @@ INGEST_PLAYERS = unstored_lines(pending_boxes())
 PLAYER_ROW_REJECTS = f"""
 SELECT game_id, record_pos, player_id,
        if(list_contains({sql.PLAYER_FIELDS}, field_name), 'bad_number', 'missing_field') AS reason,
-       field_name, if(reason = 'bad_number', json_extract_string(record, field_name), NULL) AS raw_value
+       field_name,
+       if(reason = 'bad_number', json_extract_string(record, field_name), NULL) AS raw_value
 FROM ({player_records(pending_boxes())}) WHERE field_name IS NOT NULL
 """
 
@@ -185,7 +190,12 @@ PUBLISH_REPORTS = " UNION ALL ".join(
         ("training_matchups", teams_sql.TRAINING_MATCHUPS, "game_id", "total_points"),
         ("player_game_log", players_sql.PLAYER_GAME_LOG, "game_id", "pra"),
         ("player_trends", players_sql.PLAYER_TRENDS, "player_id", "avg_pra_long"),
-        ("prediction_validation", grades_sql.PREDICTION_VALIDATION, "game_id", "actual_total_points"),
+        (
+            "prediction_validation",
+            grades_sql.PREDICTION_VALIDATION,
+            "game_id",
+            "actual_total_points",
+        ),
         ("model_scorecard", grades_sql.MODEL_SCORECARD, "metric", "metric_value"),
     ]
 )

@@ -36,7 +36,7 @@ def last_ten(lines):
 
 
 def trend_columns(stat, change):
-    """Select list: a statistic's short and long mean over `last_ten`, and maybe their difference."""
+    """Select list: a statistic's short and long mean over `last_ten`, and maybe their change."""
     short, long = _mean(stat, "FILTER (n <= 3)"), _mean(stat)
     difference = f", round({short} - {long}, 2) AS {stat}_change" if change else ""
     return f"{short} AS avg_{stat}_short, {long} AS avg_{stat}_long{difference}"
@@ -76,7 +76,8 @@ WITH dated AS (
     SELECT *, row_number() OVER (
         PARTITION BY player_id ORDER BY game_date DESC NULLS LAST, game_id DESC, {LINE_DESC}) AS n
     FROM player_games
-    LEFT JOIN (SELECT game_id, min(game_date) AS game_date FROM team_games GROUP BY 1) USING (game_id)
+    LEFT JOIN (SELECT game_id, min(game_date) AS game_date FROM team_games GROUP BY 1)
+    USING (game_id)
 )
 SELECT player_id, {each("arg_min({0}, n) AS {0}", ["first_name", "last_name", *_NAMES[:2]])},
        count(DISTINCT game_id) AS games, count(DISTINCT team_code) AS teams,

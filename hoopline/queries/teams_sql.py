@@ -44,7 +44,9 @@ SELECT m.* EXCLUDE (league, season), {both_sides(_BOX)}, {both_sides(_AVERAGES)}
 FROM {_SIDES} WHERE m.season = 2025
 """
 
-LATEST_MATCHUPS = f"SELECT * FROM ({TRAINING_MATCHUPS}) ORDER BY game_date DESC, game_id DESC LIMIT 1000"
+LATEST_MATCHUPS = f"""
+SELECT * FROM ({TRAINING_MATCHUPS}) ORDER BY game_date DESC, game_id DESC LIMIT 1000
+"""
 
 PREGAME_MATCHUPS = f"""
 WITH rolled AS ({_rolled("5 PRECEDING AND 1 PRECEDING")})
@@ -88,20 +90,20 @@ FROM ({last_five("conceded")}) GROUP BY team_code
 """
 
 AUDIT_TEAM_GAMES = """
-WITH judged AS (
+WITH checked AS (
     SELECT *, count(*) OVER game = 2 AND sum(home) OVER game = 1 AS paired,
            sum(points) OVER game - points AS other_points,
            fga = 0 AND fta = 0 AND tot_reb = 0 AS blank
     FROM team_games WINDOW game AS (PARTITION BY game_id)
 ), faults AS (
-    SELECT game_id, 'sides' AS fault FROM judged WHERE NOT paired
-    UNION ALL SELECT game_id, 'blank_name' FROM judged WHERE team_name = ''
-    UNION ALL SELECT game_id, 'no_statistics' FROM judged WHERE blank
-    UNION ALL SELECT game_id, 'points_vs_shots' FROM judged
+    SELECT game_id, 'sides' AS fault FROM checked WHERE NOT paired
+    UNION ALL SELECT game_id, 'blank_name' FROM checked WHERE team_name = ''
+    UNION ALL SELECT game_id, 'no_statistics' FROM checked WHERE blank
+    UNION ALL SELECT game_id, 'points_vs_shots' FROM checked
         WHERE NOT blank AND points <> 2 * CAST(fgm AS BIGINT) + tpm + ftm
-    UNION ALL SELECT game_id, 'quarters' FROM judged
+    UNION ALL SELECT game_id, 'quarters' FROM checked
         WHERE CAST(q1score AS BIGINT) + q2score + q3score + q4score > points
-    UNION ALL SELECT game_id, 'margin' FROM judged
+    UNION ALL SELECT game_id, 'margin' FROM checked
         WHERE paired AND plusminus <> points - other_points
 )
 SELECT game_id, fault, count(*) AS rows_affected FROM faults GROUP BY ALL

@@ -94,9 +94,8 @@ class DatabaseTable:
         assignments = ", ".join(f"{column} = {value:d}" for column, value in values.items())
         with self._staged(keys) as (stage, written):
             agree = " AND ".join(f"{stage}.{column} = {name}.{column}" for column in keys.columns)
-            self._execute(
-                f"UPDATE {name} SET {assignments} WHERE EXISTS (SELECT 1 FROM {stage} WHERE {agree})"
-            )
+            is_staged = f"EXISTS (SELECT 1 FROM {stage} WHERE {agree})"
+            self._execute(f"UPDATE {name} SET {assignments} WHERE {is_staged}")
         return written
 
     @contextmanager

@@ -75,9 +75,9 @@ def start_advance_forecasts(
         uncovered = not_yet_stored(fixtures, store.predictions.read(), PREDICTIONS.key)
         due = uncovered.join(table.read(fixtures.select("game_id")), fixtures.columns, "left_anti")
         with staged(store.spark, forecaster.score(due, "local_day"), "forecasts") as answers:
-            scored = "outcome = 'scored'"
-            faults = answers.selectExpr(*due.columns, "outcome AS reason", f"{scored} AS {WITHDRAWN}")
-            rejects.upsert(faults)
+            # A game is in one of the two tables, so each write withdraws the other's rows.
+            scored, reason = "outcome = 'scored'", "outcome AS reason"
+            rejects.upsert(answers.selectExpr(*due.columns, reason, f"{scored} AS {WITHDRAWN}"))
             table.upsert(answers.selectExpr(*table.spec.columns, f"NOT {scored} AS {WITHDRAWN}"))
 
     return for_each_staged_batch(announced, store, ADVANCE_FORECASTS.name, forecast, every)
@@ -107,9 +107,8 @@ def start_grading(
         "game_id", f"struct({', '.join(PREDICTIONS.value_columns)}) AS forecast"
     )
     team_row = "struct(team_code, team_name, points, plusminus)"
-    results = team_games.select(
-        "game_id", *named({f"{s}_row": f"if(home = {HOME_FLAG[s]}, {team_row}, NULL)" for s in SIDES})
-    )
+    by_side = {f"{side}_row": f"if(home = {HOME_FLAG[side]}, {team_row}, NULL)" for side in SIDES}
+    results = team_games.select("game_id", *named(by_side))
     games = (
         union_all([forecasts, results])
         .groupBy("game_id")

@@ -45,16 +45,19 @@ LIVE_PLAYER_FORM = TableSpec(
 )
 
 
-def start_team_form(store: Store, team_games: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_team_form(
+    store: Store, team_games: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep live_team_form up to date from a stream of team rows."""
     table = store.table(LIVE_TEAM_FORM)
 
     def merge(batch: DataFrame) -> None:
-        games = form.recent_games(_with_remembered(batch, table).dropDuplicates(list(TEAM_GAMES.key)))
+        known = _with_remembered(batch.select("team_code", *_GAME), table)
+        games = form.recent_games(known.dropDuplicates(list(TEAM_GAMES.key)))
         columns = named(form.form_aggregates(), recent=_remember(_GAME))
         table.upsert(games.groupBy("team_code").agg(*columns))
 
-    return for_each_batch(team_games.select("team_code", *_GAME), store, table.spec.name, merge, every)
+    return for_each_batch(team_games, store, table.spec.name, merge, every)
 
 
 def start_player_form(

@@ -35,7 +35,8 @@ def start_game_load(
 
     The state per game is its oldest finished entry and its oldest box with records.
     """
-    finished = schedule.with_status(schedule.entries(usable_responses(schedule_feed, SCHEDULE)), FINISHED)
+    entries = schedule.entries(usable_responses(schedule_feed, SCHEDULE))
+    finished = schedule.with_status(entries, FINISHED)
     results = finished.where("game_id IS NOT NULL AND local_day IS NOT NULL").selectExpr(
         "game_id", f"struct({_AGE}, entry_pos, {', '.join(team_rows.ENTRY_COLUMNS)}) AS result"
     )

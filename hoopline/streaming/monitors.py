@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopline.functions.sql import first_label, named
-from hoopline.functions.times import hour_start, local_day, start_utc
+from hoopline.functions.times import hour_start
 from hoopline.operators import odds, schedule
 from hoopline.operators.joins import union_all
 from hoopline.schemas import TableSpec
-from hoopline.settings import FINISHED, LOCAL_ZONE
+from hoopline.settings import FINISHED
 from hoopline.sources.feeds import ARRIVAL, ODDS, SCHEDULE, Feeds, usable_responses, with_records
 from hoopline.sources.store import Store
 from hoopline.streaming.runner import once, upsert_into
@@ -91,24 +91,12 @@ def start_scoreboard(
     return upsert_into(board.select(*SCOREBOARD.columns), store, SCOREBOARD, every)
 
 
-def start_odds_movement(store: Store, odds_feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Follow each bookmaker's home moneyline for each game, from its opening to its latest price."""
-    line = (
-        f"struct({local_day(start_utc('e.commence_time'), LOCAL_ZONE)} AS local_day,"
-        " e.home_team AS home_team, e.away_team AS away_team, b.title AS bookmaker)"
-    )
-    offer = f"struct({line} AS line, {odds.quote('b', 'e.home_team')} AS price)"
-    offers = f"flatten(array_compact(transform(records, e -> transform(e.bookmakers, b -> {offer}))))"
-    complete = " AND ".join(f"o.line.{name} IS NOT NULL" for name in ODDS_MOVEMENT.key)
-    responses = usable_responses(odds_feed, ODDS).selectExpr(
-        *ARRIVAL, f"filter({offers}, o -> o.price IS NOT NULL AND {complete}) AS offers"
-    )
-    first_of_line = "filter(offers, (o, i) -> array_position(lines, o.line) = i + 1)"
+def start_odds_movement(
+    store: Store, odds_feed: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Follow each bookmaker's home moneyline for each game, from opening to latest price."""
     movement = (
-        once(responses, ["fetch_id"])
-        .selectExpr("*", "offers.line AS lines")
-        .selectExpr(*ARRIVAL, f"inline({first_of_line})")
-        .select(*ARRIVAL, "line.*", "price")
+        odds.home_quotes(once(usable_responses(odds_feed, ODDS), ["fetch_id"]))
         .groupBy(*ODDS_MOVEMENT.key)
         .agg(
             *named(

@@ -15,7 +15,10 @@ from hoopline.sources.scratch import scratch_folder
 
 
 def replay(
-    start_job: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = 3, seed: int = SEED
+    start_job: Callable[..., StreamingQuery],
+    *tables: DataFrame,
+    deliveries: int = 3,
+    seed: int = SEED,
 ) -> None:
     """Deliver every row of `tables`, in random order, to the job that `start_job` starts.
 

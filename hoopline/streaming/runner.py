@@ -76,8 +76,8 @@ def once(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     Streaming deduplication has no map-side step, so a flood of copies would meet in one task. They
     are first thinned to one per input partition.
     """
-    thinned = stream.selectExpr("*", "spark_partition_id() AS _salt").dropDuplicates([*key, "_salt"])
-    return thinned.drop("_salt").dropDuplicates(list(key))
+    salted = stream.selectExpr("*", "spark_partition_id() AS _salt")
+    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
 
 
 @contextmanager

@@ -62,10 +62,10 @@ def team_row(game_id, team_code, home, game_date=date(2026, 1, 15), **values):
 
 def game(game_id, game_date, home, visitor, home_points=100, visitor_points=90, **values):
     """Both team rows of a game."""
-    margin = home_points - visitor_points
+    margin, shared = home_points - visitor_points, {"game_date": game_date, **values}
     return [
-        team_row(game_id, home, 1, game_date, points=home_points, plusminus=margin, **values),
-        team_row(game_id, visitor, 0, game_date, points=visitor_points, plusminus=-margin, **values),
+        team_row(game_id, home, 1, points=home_points, plusminus=margin, **shared),
+        team_row(game_id, visitor, 0, points=visitor_points, plusminus=-margin, **shared),
     ]
 
 
@@ -97,7 +97,7 @@ def team(code):
     return {"id": sum(map(ord, code or "")), "name": f"Team {code}", "code": code}
 
 
-def entry(game_id, start, status="Finished", home="AAA", visitor="BBB", points=(100, 90), periods=4):
+def entry(game_id, start, status="Finished", home="AAA", points=(100, 90), periods=4):
     scores = [{"points": total, "linescore": ["20"] * periods} for total in points]
     return {
         "id": game_id,
@@ -105,7 +105,7 @@ def entry(game_id, start, status="Finished", home="AAA", visitor="BBB", points=(
         "season": 2025,
         "date": {"start": start},
         "status": {"long": status},
-        "teams": {"home": team(home), "visitors": team(visitor)},
+        "teams": {"home": team(home), "visitors": team("BBB")},
         "scores": dict(zip(("home", "visitors"), scores)),
     }
 

@@ -15,11 +15,13 @@ from tests import builders
 CODES = ["AAA", "aaa", "AAA ", "BBB", "CCC", "GST", "GST", "TIE", "", "Ünï", "～", "\U0001f3c0"]
 NAMES = ["Élans", "élans ", "Élans", "O'Hare \"B\" \\", "LA Clippers", "Newts", " ", ""]
 ODDS_NAMES = ["Élans", "ÉLANS", "Los Angeles Clippers", "LA Clippers", "Newts", " newts", "", "X"]
+BOOKMAKERS = ["FanDuel", "FanDuel", "fanduel", "Bét"]
 LEAGUES = ["east", "East", "ALL"]
 STATUSES = ["Finished"] * 5 + ["Scheduled"] * 3 + ["finished", "In Play"]
 BAD_NUMBERS = ["", "--", "34:12", "47.1%", "OFF", " 7", "7\n", "1e3", "5.", 1234567890, True, 2.5]
 FEED_DAYS = [date(2026, 3, day) for day in (1, 2, 3, 4, 5, 8, 9, 30, 31, 31)] + [date(2026, 4, 1)]
-GAME_DAYS = [date(2025, 3, 1), date(2025, 12, 31), date(2026, 1, 1), date(2026, 2, 9), *FEED_DAYS[:3]]
+GAME_DAYS = [date(2025, 3, 1), date(2025, 12, 31), date(2026, 1, 1), date(2026, 2, 9)]
+GAME_DAYS += FEED_DAYS[:3]
 CLOCKS = [
     *("", "T00:00:00Z", "T03:59:59.999Z", "T04:00:00Z", "T04:30:00-05:00", "T05:00:00+09:00"),
     *("T07:00:00", "T19:30:00.000Z", "T20:00:00Z", "T23:00:00.123456789Z", "T23:59:59Z"),
@@ -178,7 +180,7 @@ class Hostile:
 
         def book():
             markets = self.several(lambda: self.patchy(outcomes=self.several(outcome, 4)), 3)
-            return self.patchy(title=self.pick(["FanDuel"] * 2 + ["fanduel", "Bét"]), markets=markets)
+            return self.patchy(title=self.pick(BOOKMAKERS), markets=markets)
 
         return self.patchy(
             commence_time=self.start(day),
@@ -205,14 +207,15 @@ class Hostile:
         rows = []
         for fetch_id in self.random.sample(range(responses), responses):
             body, day, request = make()
-            text = json.dumps(body, ensure_ascii=self.chance(0.5), indent=self.pick([None, None, 1]))
+            layout = {"ensure_ascii": self.chance(0.5), "indent": self.pick([None, None, 1])}
+            text = json.dumps(body, **layout)
             broken = [None, "", " ", "null", "7", "<html>", text[:-1], text[: len(text) // 2]]
             broken += [f"{text} x", f"{text}}}", f"{text},{text}", text.replace('"', "'")]
             broken += ['{"errors": {}}', '{"response": {}}', '{"response": null}', "[]"]
-            hours = self.pick([-3, 2, 17, 18, 18, 42, 43, 66, 200])
+            delay = timedelta(hours=self.pick([-3, 2, 17, 18, 18, 42, 43, 66, 200]))
             row = builders.response(
                 self.pick(broken) if self.chance(0.2) else text,
-                datetime.combine(day, time(microsecond=self.pick([0, 0, 1]))) + timedelta(hours=hours),
+                datetime.combine(day, time(microsecond=self.pick([0, 0, 1]))) + delay,
                 self.pick([200] * 12 + [429, 500]),
                 **request,
             )

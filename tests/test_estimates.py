@@ -71,12 +71,12 @@ def test_error_quantiles_lie_near_their_ranks(spark, folder):
 
 
 def test_player_percentiles_lie_near_their_ranks(spark, folder):
-    played = "FROM player_games WHERE minutes_played > 0 GROUP BY ALL"
+    lists = "SELECT season, team_code, list({}) FROM player_games WHERE minutes_played > 0"
     stats = {"points": "points", "pra": "CAST(points AS BIGINT) + tot_reb + assists"}
     groups = {
         (season, code, stat): values
         for stat, sql in stats.items()
-        for season, code, values in exactly(folder, f"SELECT season, team_code, list({sql}) {played}")
+        for season, code, values in exactly(folder, f"{lists.format(sql)} GROUP BY ALL")
     }
     rows = by(players.approx_player_percentiles(spark, folder), "season", "team_code", "stat")
     assert set(rows) == set(groups)

@@ -29,8 +29,8 @@ def test_only_whole_json_with_its_list_is_usable(spark):
         "null": "no_list",
     }
     rows = frame(spark, feeds.TEAM_BOX, [response(body, game_id=1) for body in outcomes])
-    judged = feeds.with_outcome(rows, feeds.TEAM_BOX).select("body", "outcome")
-    assert dict(judged.collect()) == outcomes
+    classified = feeds.with_outcome(rows, feeds.TEAM_BOX).select("body", "outcome")
+    assert dict(classified.collect()) == outcomes
 
 
 def test_the_newest_usable_response_is_current_even_if_empty(spark):
@@ -62,12 +62,14 @@ def test_prices_are_found_before_names_are_respelled(spark):
     lines = odds.moneylines(feed).select("home_team", "home_odds", "away_odds").collect()
     assert set(map(tuple, lines)) == {("LA Clippers", 1.5, 2.7), ("Hares", None, 3.0)}
     other = odds.moneylines(feed, bookmaker="Other", aliases={"Newts": "O'Newts"}).first()
-    assert (other.home_team, other.away_team, other.away_odds) == ("Los Angeles Clippers", "O'Newts", 9)
+    assert (other.home_team, other.away_team) == ("Los Angeles Clippers", "O'Newts")
+    assert other.away_odds == 9
 
 
 def test_the_archive_keeps_bodies_and_times_and_quarantines_failures(spark, store, tmp_path):
+    late = datetime(2026, 3, 2, 23, 59, 59, 7)
     # The cut-off body is made up for the test.
-    broken = response('{"response": ["é\r\n\u2028\\', datetime(2026, 3, 2, 23, 59, 59, 7), game_id=1)
+    broken = response('{"response": ["é\r\n\u2028\\', late, game_id=1)
     boxes = [box(1, [{}]), broken, broken]
     tables = [frame(spark, feed, boxes if feed is feeds.TEAM_BOX else []) for feed in feeds.FEEDS]
     archive = tmp_path / "archive"
@@ -76,6 +78,6 @@ def test_the_archive_keeps_bodies_and_times_and_quarantines_failures(spark, stor
     assert (archive / "feed=team_box_feed" / "fetch_day=2026-03-02").is_dir()
     landed = read_landed(spark, feeds.TEAM_BOX, str(archive)).drop("fetch_day")
     assert sorted(landed.collect()) == sorted(tables[1].collect())
-    judged = validate_archive(store, str(archive)).select("outcome", "deliveries", "records")
-    assert set(map(tuple, judged.collect())) == {("usable", 1, 1), ("malformed", 2, None)}
+    classified = validate_archive(store, str(archive)).select("outcome", "deliveries", "records")
+    assert set(map(tuple, classified.collect())) == {("usable", 1, 1), ("malformed", 2, None)}
     assert [row.body for row in store.table(RESPONSE_REJECTS).read().collect()] == [broken["body"]]

@@ -135,7 +135,8 @@ def test_rows_are_exact_and_forecasts_finite(request, tables, query):
 
 
 def test_without_games_only_the_fixed_reports_have_rows(spark, empty_tables):
-    sizes = {q.__name__: done.result().num_rows for q, done in compute_all(spark, empty_tables).items()}
+    results = compute_all(spark, empty_tables)
+    sizes = {query.__name__: done.result().num_rows for query, done in results.items()}
     filled = {name: rows for name, rows in sizes.items() if rows}
     assert filled == {"tune_score_model": 6, "holdout_error": 6, "feature_importance": 81}
 
@@ -150,7 +151,8 @@ def test_a_fifth_of_every_month_is_held_out_and_training_uses_that_split(result)
 
 def test_the_reported_holdout_error_is_that_of_the_forecasts_and_beats_the_mean(result):
     games = result(forecasts.train_score_model)
-    tests, means = games.query("split == 'test'"), games.query("split == 'train'")[list(TARGETS)].mean()
+    tests = games.query("split == 'test'")
+    means = games.query("split == 'train'")[list(TARGETS)].mean()
     overall = result(forecasts.holdout_error).set_index("target").loc["all"]
     expected = [len(tests), mse(tests, TARGETS), mse(tests, TARGETS, means)]
     assert [overall.test_rows, overall.mse, overall.baseline_mse] == pytest.approx(expected)
@@ -162,7 +164,8 @@ def test_the_reported_holdout_error_is_that_of_the_forecasts_and_beats_the_mean(
     [(forecasts.train_pregame_model, TARGETS), (forecasts.league_score_models, TARGETS[:2])],
 )
 def test_pregame_models_beat_the_mean_on_later_games(result, stated, query, targets):
-    games, means = result(query), stated(f"SELECT {RESULTS} FROM {PREGAME} WHERE NOT {LATER}").mean()
+    games = result(query)
+    means = stated(f"SELECT {RESULTS} FROM {PREGAME} WHERE NOT {LATER}").mean()
     assert mse(games, targets) < 0.92 * mse(games, targets, means)
 
 
@@ -197,7 +200,8 @@ def test_tuning_chooses_the_lowest_error(result):
 def test_each_side_s_points_lean_on_its_own_form(result):
     shares = result(forecasts.feature_importance)
     assert shares.groupby("target").importance.sum().tolist() == pytest.approx([1, 1, 1])
-    by_side = shares.groupby(["target", shares.feature_name.str.split("_avg_").str[0]]).importance.sum()
+    side = shares.feature_name.str.split("_avg_").str[0]
+    by_side = shares.groupby(["target", side]).importance.sum()
     assert by_side["home_points", "home"] > by_side["home_points", "visitor"]
     assert by_side["visitor_points", "visitor"] > by_side["visitor_points", "home"]
 

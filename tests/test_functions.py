@@ -11,7 +11,8 @@ from hoopline.functions import measures, numbers, outcomes, times
 @pytest.fixture
 def evaluate(spark):
     def run(sql, **columns):
-        return [row[0] for row in spark.createDataFrame(pa.table(columns)).selectExpr(sql).collect()]
+        rows = spark.createDataFrame(pa.table(columns))
+        return [row[0] for row in rows.selectExpr(sql).collect()]
 
     return run
 
@@ -33,7 +34,8 @@ def test_a_ratio_over_nothing_is_null(evaluate):
 
 def test_draws_of_different_purposes_are_independent(spark):
     first, second = (numbers.random_bucket("id", 5, 42, purpose) for purpose in ("split", "folds"))
-    cells = spark.range(25_000).selectExpr(f"{first} AS a", f"{second} AS b").groupBy("a", "b").count()
+    draws = spark.range(25_000).selectExpr(f"{first} AS a", f"{second} AS b")
+    cells = draws.groupBy("a", "b").count()
     sizes = [row["count"] for row in cells.collect()]
     assert len(sizes) == 25 and 850 < min(sizes) and max(sizes) < 1150
 

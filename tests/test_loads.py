@@ -34,13 +34,15 @@ def fill(store, team_games=(), player_games=(), cursor=CURSOR):
     return store
 
 
-def in_process_database():
-    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=3)
+def in_database(store):
+    """The store with its core tables in a database inside Spark's own process."""
+    url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+    return Store(store.spark, store.root, Database(url, connections=3))
 
 
 @pytest.fixture(params=["parquet", "database"])
 def any_store(request, store):
-    return store if request.param == "parquet" else Store(store.spark, store.root, in_process_database())
+    return store if request.param == "parquet" else in_database(store)
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +59,10 @@ def game_feeds(spark):
         6: [make.entry(7, "2026-03-06T01:00:00Z"), make.entry(8, "2026-03-06T17:00:00Z")],
     }
     pages = [make.page(date(2026, 3, day), listed) for day, listed in entries.items()]
-    both = [make.team_record("BBB", plusMinus="-10", fgm=None), make.team_record("AAA", plusMinus="+10")]
+    both = [
+        make.team_record("BBB", plusMinus="-10", fgm=None),
+        make.team_record("AAA", plusMinus="+10"),
+    ]
     boxes = [make.box(game_id, both) for game_id in (1, 2, 3, 6, 7, 8)]
     boxes.append(make.box(4, [make.team_record("AAA", fgp="47.1%"), both[0]]))
     return frame(spark, SCHEDULE, pages), frame(spark, TEAM_BOX, boxes)
@@ -74,12 +79,13 @@ def player_boxes(spark):
         make.player_record(1, points=99),
     ]
     failed = make.box(3, records, http_status=500)
-    return frame(spark, PLAYER_BOX, [make.box(1, records), make.box(2, []), failed, make.box(4, records)])
+    boxes = [make.box(1, records), make.box(2, []), failed, make.box(4, records)]
+    return frame(spark, PLAYER_BOX, boxes)
 
 
 def pending_games():
     marks = {1: 0, 2: 0, 3: 0, 4: None}
-    rows = [make.team_row(i, "AAA", 1, season=2024, player_imported=mark) for i, mark in marks.items()]
+    rows = [make.team_row(i, "AAA", 1, season=2024, player_imported=marks[i]) for i in marks]
     return [*rows, make.team_row(1, "BBB", 0, player_imported=None)]
 
 
@@ -168,7 +174,8 @@ def test_a_replay_equals_loading_day_by_day(spark, tmp_path):
 
     versions = [version(4, 18, 1, 2), version(4, 19, 1, 2, 3), version(5, 19, 1, 2, 3, 4)]
     arrivals = [(1, 4), (1, 5), (2, 5), (2, 6), (3, 4), (4, 4)]
-    feeds = [frame(spark, SCHEDULE, versions), frame(spark, TEAM_BOX, [late_box(*a) for a in arrivals])]
+    boxes = [late_box(game_id, day) for game_id, day in arrivals]
+    feeds = [frame(spark, SCHEDULE, versions), frame(spark, TEAM_BOX, boxes)]
     replayed, looped = (fill(Store(spark, str(tmp_path / name))) for name in ("replay", "loop"))
 
     added = game_replay.replay_loads(replayed, *feeds, TODAY)
@@ -177,7 +184,8 @@ def test_a_replay_equals_loading_day_by_day(spark, tmp_path):
         game_load.load_games(looped, *landed, today)
 
     assert {(row.game_id, row.stored_on.day) for row in added.collect()} == {(1, 4), (2, 5), (3, 5)}
-    assert sorted(replayed.team_games.read().collect()) == sorted(looped.team_games.read().collect())
+    replayed_rows, looped_rows = (store.team_games.read().collect() for store in (replayed, looped))
+    assert sorted(replayed_rows) == sorted(looped_rows)
     assert replayed.cursor() == looped.cursor()
 
 
@@ -186,7 +194,7 @@ def test_the_player_load_stores_lines_once_and_marks_landed_games(any_store, pla
     load = player_load.load_players(store, player_boxes)
 
     lines = load.lines.select("player_id", "season", "last_name", "minutes_played", "points")
-    assert set(map(tuple, lines.collect())) == {(1, 2024, "O'Neil", 0, 10), (0, 2024, "Stone", 34, 10)}
+    assert set(lines.collect()) == {(1, 2024, "O'Neil", 0, 10), (0, 2024, "Stone", 34, 10)}
     assert set(by(load.marked_games, "game_id")) == {1, 2}
     marks = store.team_games.read().orderBy(*TEAM_GAMES.key).select("player_imported").collect()
     assert [row[0] for row in marks] == [1, 1, 1, 0, None]
@@ -194,7 +202,8 @@ def test_the_player_load_stores_lines_once_and_marks_landed_games(any_store, pla
     assert player_load.load_players(store, player_boxes).lines.count() == 0
     assert store.player_games.read().count() == 4
     rejects = by(store.table(PLAYER_REJECTS).read(), "field_name")
-    assert {field: row.raw_value for field, row in rejects.items()} == {"min": "34:12", "lastname": None}
+    raw_values = {field: row.raw_value for field, row in rejects.items()}
+    assert raw_values == {"min": "34:12", "lastname": None}
     assert json.loads(rejects["lastname"].content)["player"]["id"] == 3
 
 
@@ -218,7 +227,7 @@ def test_repair_keeps_the_greatest_whole_line(store):
 
 
 def test_a_database_is_read_in_parallel_and_retried_writes_count_once(store, monkeypatch):
-    table = Store(store.spark, store.root, in_process_database()).player_games
+    table = in_database(store).player_games
     lines = [make.line(1, 5_000_000_000 + i) for i in (0, 0, 10, 20, 30)]
     materialize = database.materialize
 

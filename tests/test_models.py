@@ -17,7 +17,7 @@ from hoopline.models.league_models import league_forecasts
 from hoopline.models.score_model import FORECAST_COLUMNS, train_score_model
 from hoopline.models.small_forest import SmallForest
 from hoopline.schemas import MATCHUP_REQUESTS, PREDICTIONS, TARGETS, TEAM_GAMES
-from tests.builders import by, frame, game
+from tests.builders import frame, game
 
 SMALL = ForestSettings(trees=10)
 FIRST_DAY, TEST_DAY = date(2026, 1, 1), date(2026, 3, 1)
@@ -45,14 +45,15 @@ def split_by_time(spark, rows):
 
 
 def requests(spark, *pairings):
-    rows = [dict(zip(MATCHUP_REQUESTS.columns, (i, *pairing))) for i, pairing in enumerate(pairings)]
+    rows = [dict(zip(MATCHUP_REQUESTS.columns, (i, *asked))) for i, asked in enumerate(pairings)]
     return frame(spark, MATCHUP_REQUESTS, rows)
 
 
 @pytest.fixture(scope="module")
 def forecaster(spark):
     newcomer = game(999, date(2025, 1, 1), "OLD", "AAA", season=2024)
-    return Forecaster.train(frame(spark, TEAM_GAMES, season() + newcomer), 2025, SMALL, pregame=True)
+    team_games = frame(spark, TEAM_GAMES, season() + newcomer)
+    return Forecaster.train(team_games, 2025, SMALL, pregame=True)
 
 
 def test_pairings_are_scored_or_explained(spark, forecaster):
@@ -64,7 +65,7 @@ def test_pairings_are_scored_or_explained(spark, forecaster):
         ("ZZZ", None, TEST_DAY),
         ("AAA", "BBB", None),
     ]
-    answers = forecaster.score(requests(spark, *pairings), "match_date").orderBy("request_id").collect()
+    answers = sorted(forecaster.score(requests(spark, *pairings), "match_date").collect())
     assert [row.outcome for row in answers] == ["scored"] * 3 + ["no_history"] + ["incomplete"] * 2
     assert all((row[t] is None) == (row.outcome != "scored") for row in answers for t in TARGETS)
     assert answers[0][1:] == answers[1][1:]
@@ -75,7 +76,8 @@ def test_a_reloaded_forecaster_gives_the_same_answers(spark, forecaster, tmp_pat
     forecaster.save(str(tmp_path / "model"))
     reloaded = Forecaster.load(spark, str(tmp_path / "model"))
     asked = requests(spark, ("BBB", "aaa", TEST_DAY))
-    assert reloaded.score(asked, "match_date").first() == forecaster.score(asked, "match_date").first()
+    before, after = (model.score(asked, "match_date").first() for model in (forecaster, reloaded))
+    assert before == after
 
 
 def test_an_untrained_forecaster_scores_nothing(spark, tmp_path, caplog):
@@ -90,7 +92,7 @@ def test_an_untrained_forecaster_scores_nothing(spark, tmp_path, caplog):
 
 def test_a_forecast_depends_neither_on_its_own_game_nor_on_row_order(spark):
     def last_forecast(rows):
-        forecasts = train_score_model(split_by_time(spark, rows), SMALL).forecasts()
+        forecasts = train_score_model(split_by_time(spark, rows), SMALL).forecasts
         return forecasts.where("game_id = 239").select(*FORECAST_COLUMNS).first()
 
     rows = season()
@@ -107,12 +109,14 @@ def test_a_training_row_is_not_encoded_from_its_own_result(spark):
     effect = encoding.inputs("home_points")["home_code"]
     seen_in_training = encoding.apply(games.where(features.TRAIN), learned_from=True)
     assert seen_in_training.selectExpr(effect).first()[0] == 0
-    assert dict(encoding.apply(games).selectExpr("home_code", effect).collect()) == {"AAA": 10, "CCC": 0}
+    seen_in_scoring = encoding.apply(games).selectExpr("home_code", effect)
+    assert dict(seen_in_scoring.collect()) == {"AAA": 10, "CCC": 0}
 
 
 def test_a_backtest_skips_the_month_without_earlier_games(spark):
     games = features.games_with_history(frame(spark, TEAM_GAMES, season(days=range(40))))
-    folds = studies.walk_forward(games, FIRST_DAY, SMALL).groupBy("fold_start", "train_rows").count()
+    forecasts = studies.walk_forward(games, FIRST_DAY, SMALL)
+    folds = forecasts.groupBy("fold_start", "train_rows").count()
     january = games.where("month(game_date) = 1").count()
     assert list(map(tuple, folds.collect())) == [(date(2026, 2, 1), january, 27)]
 
@@ -139,7 +143,8 @@ def test_a_small_forest_learns_an_interaction_and_ignores_test_labels():
     forest = SmallForest(["a", "b", "noise"], ["y", "z"], 100, 8, 3, seed=1)
     forecast = forest.forecast(games)
     for target in "yz":
-        assert ((forecast[f"pred_{target}"] - forecast[target]) ** 2).mean() < games[target].var() / 5
+        errors = forecast[f"pred_{target}"] - forecast[target]
+        assert (errors**2).mean() < games[target].var() / 5
     blind = games.assign(y=games.y.where(games.split == "train", -1e6)).iloc[::-1]
     assert forest.forecast(blind).pred_y.tolist() == forecast.pred_y.tolist()
     assert forest.forecast(games.iloc[1:3]).pred_z.tolist() == pytest.approx([games.z[1]])

@@ -117,7 +117,8 @@ def test_listings_come_newest_first(spark, sample_tables, query, order):
 def test_reports_as_views(spark, reports):
     reports.register_views()
     try:
-        assert spark.sql("SELECT max(pra) FROM player_game_log WHERE opp_team = 'BBB'").first()[0] == 52
+        best = spark.sql("SELECT max(pra) FROM player_game_log WHERE opp_team = 'BBB'")
+        assert best.first()[0] == 52
     finally:
         for name in CONTROLS:
             assert spark.catalog.dropTempView(name)

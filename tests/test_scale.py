@@ -16,7 +16,10 @@ from hoopline.operators.matchups import matchups
 from hoopline.sources.dataset import Dataset
 from tests.compare import assert_matches_statement, plan_of, stated_queries
 
-FRAMES = {"with": Frame.last(5, include_current=True), "prior": Frame.last(10, include_current=False)}
+FRAMES = {
+    "with": Frame.last(5, include_current=True),
+    "prior": Frame.last(10, include_current=False),
+}
 
 
 @contextmanager
@@ -75,7 +78,7 @@ def test_a_hot_history_is_spread_over_the_tasks(spark):
 @pytest.mark.parametrize(
     "name", ["team_rolling_stats", "pregame_matchups", "player_trend_history", "feature_matrix"]
 )
-def test_queries_are_unchanged_when_their_histories_are_cut(spark, hostile_tables, monkeypatch, name):
+def test_cutting_histories_changes_no_query(spark, hostile_tables, monkeypatch, name):
     monkeypatch.setattr(history, "SHORT_HISTORY_ROWS", 1)
     monkeypatch.setattr(history, "parallelism", lambda _: 50)
     query, statement = stated_queries()[name]
@@ -116,8 +119,9 @@ def test_recent_rows_are_limited_before_the_shuffle(spark, sample_tables):
 
 
 def test_a_day_of_the_schedule_is_filtered_at_the_scan_and_parsed_once(spark, sample_tables):
+    feed = Dataset(spark, sample_tables).schedule_feed
     with settings(spark, maxMetadataStringLength=10_000):
-        plan = plan_of(schedule.fixtures(Dataset(spark, sample_tables).schedule_feed, date(2026, 3, 31)))
+        plan = plan_of(schedule.fixtures(feed, date(2026, 3, 31)))
     assert "GreaterThanOrEqual(feed_date,2026-03-31)" in plan
     assert "LessThanOrEqual(feed_date,2026-04-01)" in plan
     assert plan.count("from_json") == 1

@@ -104,7 +104,7 @@ def test_a_batch_that_failed_after_its_write_is_not_counted_twice(spark, store,
 
 
 def test_a_running_stream_ranks_late_rows_by_date_and_ignores_repeats(store):
-    rows = {day: make.team_row(day, "AAA", 1, date(2026, 1, day), points=day) for day in range(1, 9)}
+    rows = {d: make.team_row(d, "AAA", 1, date(2026, 1, d), points=d) for d in range(1, 9)}
     inbox = Inbox(store, TEAM_GAMES)
     query = form.start_team_form(store, inbox.stream, every="100 milliseconds")
     try:
