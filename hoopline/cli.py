@@ -21,6 +21,7 @@ from hoopline.sources.dataset import Dataset
 from hoopline.sources.feeds import FEEDS, Feeds
 from hoopline.sources.landing import read_landed
 from hoopline.sources.store import Store
+from hoopline.streaming import loads, monitors
 
 Command = Callable[[Store, argparse.Namespace], DataFrame | None]
 
@@ -73,6 +74,13 @@ def publish(store: Store, args: argparse.Namespace) -> DataFrame:
     return reports.publish_reports(edition, f"{store.root}/reports", args.schema)
 
 
+def stream(store: Store, args: argparse.Namespace) -> None:
+    """Run a streaming job on an archive of landed feeds, resuming where it left off."""
+    feeds = Feeds(*(read_landed(store.spark, feed, args.archive, stream=True) for feed in FEEDS))
+    start, inputs = _STREAMS[args.job]
+    start(store, *inputs(feeds), every=args.every).awaitTermination()
+
+
 def compact(store: Store, args: argparse.Namespace) -> None:
     """Fold each core table into one batch, and list the folders that are no longer read."""
     for table in map(store.table, CORE_TABLES):
@@ -81,6 +89,14 @@ def compact(store: Store, args: argparse.Namespace) -> None:
             print(folder)
 
 
+# Streaming job: how it starts, and which feeds it reads.
+_STREAMS = {
+    "games": (loads.start_game_load, lambda feeds: (feeds.schedule, feeds.team_boxes)),
+    "players": (loads.start_player_load, lambda feeds: (feeds.player_boxes,)),
+    "scoreboard": (monitors.start_scoreboard, lambda feeds: (feeds.schedule,)),
+    "odds": (monitors.start_odds_movement, lambda feeds: (feeds.odds,)),
+    "health": (monitors.start_feed_health, lambda feeds: (feeds,)),
+}
 _OPTIONS = {
     "store": {"required": True, "help": "folder of the stored tables"},
     "master": {"help": "Spark master, if spark-submit does not name one"},
@@ -90,6 +106,9 @@ _OPTIONS = {
     "tables": {"required": True, "help": "folder with one <name>.parquet per table"},
     "feeds": {"required": True, "help": "folder with one <name>.parquet per feed"},
     "landed": {"action": "store_true", "help": "--feeds is an archive of landed JSON files"},
+    "archive": {"required": True, "help": "archive of landed JSON files"},
+    "job": {"required": True, "choices": list(_STREAMS), "help": "the streaming job"},
+    "every": {"help": "keep running at this interval, such as '1 minute'; else catch up and stop"},
     "requests": {"required": True, "help": "Parquet table of pairings"},
     "today": {"required": True, "type": date.fromisoformat, "help": "local day of the run"},
     "season": {"required": True, "type": int, "help": "season to train and report on"},
@@ -111,6 +130,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     repair: ("output",),
     predict: ("requests", *_MODEL, *_JDBC, "output"),
     publish: ("today", "season", "latest", "schema", *_JDBC, "output"),
+    stream: ("job", "archive", "every"),
     compact: (),
 }
 

@@ -12,10 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-_BINS = 32
-
 # Trees are grown together, level by level, in batches of about this many tree-row pairs.
-_BATCH_CELLS = 200_000
+_BATCH_CELLS = 20_000
 
 
 @dataclass(frozen=True)
@@ -43,41 +41,56 @@ class SmallForest:
     def _fit_predict(self, x: np.ndarray, y: np.ndarray, is_train: np.ndarray) -> np.ndarray:
         """Test rows travel down the trees with weight 0, so they shape nothing."""
         random = np.random.default_rng(self.seed)
-        edges = np.quantile(x[is_train], np.arange(1, _BINS) / _BINS, axis=0)
-        bins = np.stack([np.searchsorted(e, values) for e, values in zip(edges.T, x.T)], axis=1)
+        ranks = np.stack([np.searchsorted(np.unique(values[is_train]), values) for values in x.T])
         n, batch = int(is_train.sum()), max(1, _BATCH_CELLS // len(x))
         total = np.zeros_like(y)
         for start in range(0, self.trees, batch):
             weights = np.zeros((min(batch, self.trees - start), len(x)))
             weights[:, is_train] = random.multinomial(n, np.full(n, 1 / n), len(weights))
-            total += self._grow(bins, y, weights, random).sum(axis=0)
+            total += self._grow(ranks, y, weights, random).sum(axis=0)
         return total / self.trees
 
     def _grow(
-        self, bins: np.ndarray, y: np.ndarray, weights: np.ndarray, random: np.random.Generator
+        self, ranks: np.ndarray, y: np.ndarray, weights: np.ndarray, random: np.random.Generator
     ) -> np.ndarray:
         """Grow one tree per row of `weights`; return each tree's leaf means for every game."""
         node, game = np.indices(weights.shape).reshape(2, -1)
-        moments = [weights.ravel(), *(weights.ravel() * values[game] for values in y.T)]
-        width = bins.shape[1]
+        drawn = np.flatnonzero(weights)
+        moments = weights.flat[drawn] * np.vstack([np.ones(len(drawn)), y[game[drawn]].T])
         for _ in range(self.max_depth):
-            tried = random.random((node.max() + 1, width)).argsort(axis=1)[:, : max(1, width // 3)]
-            column, threshold = self._best_splits(bins[game[:, None], tried[node]], node, moments)
-            goes_right = bins[game, tried[node, column[node]]] > threshold[node]
+            shuffled = random.random((node.max() + 1, len(ranks))).argsort(axis=1)
+            tried = shuffled[:, : max(1, len(ranks) // 3)]
+            candidates = ranks[tried.T[:, node[drawn]], game[drawn]]
+            choice, threshold = self._best_splits(candidates, node[drawn], moments)
+            goes_right = ranks[tried[node, choice[node]], game] > threshold[node]
             node = np.unique(2 * node + goes_right, return_inverse=True)[1]
-        count, *sums = (np.bincount(node, moment) for moment in moments)
-        return (np.stack(sums, axis=1) / count[:, None])[node].reshape(*weights.shape, -1)
+        totals = _sums(node[drawn], moments)
+        return (totals[1:] / totals[0]).T[node].reshape(*weights.shape, -1)
 
     def _best_splits(
-        self, bins: np.ndarray, node: np.ndarray, moments: list[np.ndarray]
+        self, candidates: np.ndarray, node: np.ndarray, moments: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Per node, the column and bin that remove most squared error; the last bin if none may."""
-        nodes, width = node.max() + 1, bins.shape[1]
-        cell = ((node[:, None] * width + np.arange(width)) * _BINS + bins).ravel()
-        histograms = [np.bincount(cell, m.repeat(width), nodes * width * _BINS) for m in moments]
-        left = np.reshape(histograms, (-1, nodes, width, _BINS)).cumsum(axis=-1)
-        right = left[..., -1:] - left
-        score = sum((side[1:] ** 2).sum(axis=0) / np.maximum(side[0], 1) for side in (left, right))
-        allowed = np.minimum(left[0], right[0]) >= max(1, self.min_leaf_rows)
-        best = np.where(allowed, score, -1).reshape(nodes, -1).argmax(axis=1)
-        return best // _BINS, np.where(allowed.any(axis=(1, 2)), best % _BINS, _BINS - 1)
+        """Per node, the candidate input and threshold that remove most squared error.
+
+        A node that cannot be split gets an infinite threshold.
+        """
+        order = np.argsort(node * (candidates.max() + 1) + candidates, axis=1)
+        values, totals = np.take_along_axis(candidates, order, axis=1), _sums(node, moments)
+        node, following = node[order[0]], np.roll(values, -1, axis=1)
+        earlier_nodes = totals.cumsum(axis=1) - totals
+        left = moments.take(order, axis=1).cumsum(axis=2) - earlier_nodes[:, None, node]
+        right = totals[:, None, node] - left
+        gain = sum((side[1:] ** 2).sum(axis=0) / np.maximum(side[0], 1) for side in (left, right))
+        too_small = np.minimum(left[0], right[0]) < max(1, self.min_leaf_rows)
+        gain[too_small | (values == following)] = -1
+
+        best_gain = gain.max(axis=0)
+        best = np.lexsort((best_gain, node))[np.bincount(node).cumsum() - 1]
+        choice = gain[:, best].argmax(axis=0)
+        midpoint = (values[choice, best] + following[choice, best]) / 2
+        return choice, np.where(best_gain[best] < 0, np.inf, midpoint)
+
+
+def _sums(node: np.ndarray, moments: np.ndarray) -> np.ndarray:
+    """Per node, the summed weight and the weighted sum of each target."""
+    return np.stack([np.bincount(node, moment) for moment in moments])

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 
 from hoopline.functions.outcomes import implied_chance
 from hoopline.functions.sql import named
+from hoopline.operators.joins import skew_join
+from hoopline.operators.odds import FIXTURE_KEY
+from hoopline.operators.ranking import first_per_key
+from hoopline.operators.schedule import LISTING_ORDER
 
 _PRICED = "home_ml_odds > 0 AND visitor_ml_odds > 0"
 
@@ -62,3 +66,32 @@ def model_vs_market(graded: DataFrame, band_width: int = 5, top_band: int = 20)
             mean_implied_chance="avg(if(model_home, home_chance, visitor_chance))",
         )
     )
+
+
+def closing_line_value(
+    predictions: DataFrame, listings: DataFrame, closing: DataFrame
+) -> DataFrame:
+    """Each priced pick's stored odds beside the closing odds of its game on the forecast day.
+
+    `chance_gain` is how far the market's chance moved towards the pick after the forecast. That
+    shows an edge long before enough results are in.
+    """
+    games = first_per_key(listings, ["game_id", "local_day"], LISTING_ORDER)
+    closed = skew_join(games.select("game_id", *FIXTURE_KEY), closing, FIXTURE_KEY)
+    picks = predictions.where(f"{_PRICED} AND home_points <> visitor_points").join(
+        closed.withColumnRenamed("local_day", "pred_date"), ["game_id", "pred_date"]
+    )
+    on_home = "home_points > visitor_points"
+    home_gain = (
+        f"{implied_chance('home_close', 'visitor_close')}"
+        f" - {implied_chance('home_ml_odds', 'visitor_ml_odds')}"
+    )
+    return picks.select(
+        "game_id", "pred_date", "closed_at",
+        *named(
+            pick_side=f"if({on_home}, 'home', 'visitor')",
+            stored_odds=f"if({on_home}, home_ml_odds, visitor_ml_odds)",
+            closing_odds=f"if({on_home}, home_close, visitor_close)",
+            chance_gain=f"if({on_home}, {home_gain}, 0 - ({home_gain}))",
+        ),
+    )

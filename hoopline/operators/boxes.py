@@ -20,6 +20,7 @@ from hoopline.sources.feeds import (
     Feed,
     current_responses,
     response_history,
+    usable_responses,
 )
 from hoopline.sources.scratch import materialize
 
@@ -69,15 +70,24 @@ def _with_measures(records: DataFrame, measures: Mapping[str, RawMeasure]) -> Da
     return typed.selectExpr("*", f"{' + '.join(bad)} AS bad_measures").drop("record")
 
 
+def _team_measures(boxes: DataFrame) -> DataFrame:
+    identity = named(team_id="record.team.id", **TEAM_IDENTITY)
+    return _with_measures(box_records(boxes).select("*", *identity), RAW_TEAM_MEASURES)
+
+
+def team_versions(team_box_feed: DataFrame) -> DataFrame:
+    """The typed records of every usable delivery, repeated ones included; needs no shuffle."""
+    return _team_measures(usable_responses(team_box_feed, TEAM_BOX))
+
+
 def team_records(team_box_feed: DataFrame) -> DataFrame:
     """Every record of every version of the team boxes; `is_current` marks the newest version."""
     boxes = materialize(response_history(team_box_feed, TEAM_BOX), "team-boxes")
     newest = boxes.groupBy("game_id").agg(*named(newest=f"max(struct({', '.join(ARRIVAL)}))"))
-    records = box_records(skew_join(boxes, newest, ["game_id"])).select(
-        "record", "fetch_id", "record_pos", "game_id",
-        *named(is_current="fetch_id = newest.fetch_id", team_id="record.team.id", **TEAM_IDENTITY),
+    return _team_measures(skew_join(boxes, newest, ["game_id"])).selectExpr(
+        "fetch_id", "record_pos", "game_id", "fetch_id = newest.fetch_id AS is_current",
+        "team_id", *TEAM_IDENTITY, *TEAM_MEASURES, "bad_measures",
     )
-    return _with_measures(records, RAW_TEAM_MEASURES)
 
 
 def player_records(player_box_feed: DataFrame) -> DataFrame:

@@ -11,14 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.functions.sql import named
+from hoopline.functions.numbers import rounded_ratio
+from hoopline.functions.sql import descending, named
 from hoopline.operators.form import (
     FORM_COLUMNS,
+    GAME_ORDER,
     SIDE_FORM_COLUMNS,
     average,
     recent_games,
     rolling_form,
 )
+from hoopline.operators.history import Frame, with_history
+from hoopline.operators.joins import skew_join
+from hoopline.operators.ranking import top_per_key
 from hoopline.schemas import SHOOTING, SIDES, TARGETS
 from hoopline.settings import FORM_GAMES, LATEST_MATCHUPS
 
@@ -114,3 +119,44 @@ def opponent_allowed(team_games: DataFrame, games: int = FORM_GAMES) -> DataFram
         .groupBy("team_code")
         .agg(*named(games="CAST(count(*) AS INT)"), *named(allowed))
     )
+
+
+def with_rest_days(team_games: DataFrame) -> DataFrame:
+    """The matchups with `home_rest` and `visitor_rest`: days since the side's previous game."""
+    dated = team_games.selectExpr("*", "unix_date(game_date) AS day")
+    previous = {"previous": Frame.last(1, include_current=False)}
+    history = with_history(dated, "team_code", GAME_ORDER, previous, ["day"])
+    return matchups(history.selectExpr("*", "day - previous_day AS rest"), None, ["rest"])
+
+
+def head_to_head(fixtures: DataFrame, results: DataFrame, games: int = FORM_GAMES) -> DataFrame:
+    """For each fixture, how its two teams' last meetings went, at either venue.
+
+    Meetings are summed once per pair of teams, so a pair's fixtures never multiply its history.
+    """
+    pair = {
+        "first_code": "if(home_code <= visitor_code, home_code, visitor_code)",
+        "second_code": "if(home_code <= visitor_code, visitor_code, home_code)",
+    }
+    for_first = "if(home_code = first_code, 1, -1)"
+    meetings = results.select("*", *named(pair)).selectExpr(
+        "*", f"{for_first} * (CAST(home_points AS BIGINT) - visitor_points) AS margin"
+    )
+    records = (
+        top_per_key(meetings, list(pair), descending(GAME_ORDER), games)
+        .groupBy(*pair)
+        .agg(
+            *named(played="count(*)", won="count_if(margin > 0)", lost="count_if(margin < 0)"),
+            *named(margin="sum(margin)", total="sum(total_points)", last_meeting="max(game_date)"),
+        )
+    )
+    return skew_join(fixtures.select("*", *named(pair)), records, list(pair), "left").select(
+        "game_id", "home_code", "visitor_code", "last_meeting",
+        *named(
+            meetings="coalesce(played, 0)",
+            home_wins="coalesce(if(home_code = first_code, won, lost), 0)",
+            visitor_wins="coalesce(if(home_code = first_code, lost, won), 0)",
+            avg_home_margin=rounded_ratio(f"{for_first} * margin", "played", 2),
+            avg_total_points=rounded_ratio("total", "played", 2),
+        ),
+    )

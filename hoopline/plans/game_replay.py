@@ -18,14 +18,11 @@ from hoopline.operators.joins import skew_join
 from hoopline.operators.ranking import first_per_key
 from hoopline.plans.game_load import ONE_DAY, screen_rows
 from hoopline.schemas import TEAM_GAMES
-from hoopline.settings import FINISHED
+from hoopline.settings import FINISHED, RUN_HOUR
 from hoopline.sources.feeds import ARRIVAL, SCHEDULE, TEAM_BOX, usable_responses
 from hoopline.sources.scratch import materialize
 from hoopline.sources.store import Store
 
-# The UTC hour at which the daily load starts.
-RUN_HOUR = 18
-
 _ORDER = ("stored_on", *schedule.LISTING_ORDER)
 
 

@@ -202,5 +202,25 @@ def odds_outcomes(answers):
     """
 
 
+def books_and_prices(answers):
+    """WITH clause ending in `lines`: each event's first bookmaker of a title, with both prices."""
+    book_key = "[fetch_id, event_pos, book_pos]"
+    return f"""
+    books AS (
+        SELECT * FROM ({odds_books(answers)}) WHERE bookmaker IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY fetch_id, event_pos, bookmaker ORDER BY book_pos) = 1
+    ), prices AS (
+        SELECT {book_key} AS book_key, outcome_name, price
+        FROM ({odds_outcomes(answers)}) WHERE market_pos = 0
+        QUALIFY row_number() OVER (PARTITION BY book_key, outcome_name ORDER BY outcome_pos) = 1
+    ), lines AS (
+        SELECT books.*, h.price AS home_odds, a.price AS away_odds FROM books
+        LEFT JOIN prices h ON h.book_key = {book_key} AND h.outcome_name = home_team
+        LEFT JOIN prices a ON a.book_key = {book_key} AND a.outcome_name = away_team
+    )
+    """
+
+
 def schedule_name(name):
     return f"CASE {name} WHEN 'Los Angeles Clippers' THEN 'LA Clippers' ELSE {name} END"

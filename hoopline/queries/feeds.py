@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopline.operators import boxes, odds, schedule
+from hoopline.operators import arrivals, boxes, odds, schedule
 from hoopline.operators.ranking import first_per_key
 from hoopline.plans.feed_archive import archive_feeds, validate_archive
 from hoopline.queries import TODAY
@@ -87,3 +87,19 @@ def validate_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     archive = f"{store.root}/archive"
     archive_feeds(Feeds(*(data.read(feed.table) for feed in FEEDS)), archive)
     return validate_archive(store, archive)
+
+
+def bookmaker_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """How large a cut each bookmaker takes, to see whether the chosen one is a good choice."""
+    return odds.bookmaker_margins(Dataset(spark, folder).odds_feed)
+
+
+def result_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per league, how many results reach the feeds in time for the daily load."""
+    data = Dataset(spark, folder)
+    return arrivals.result_delays(data.schedule_feed, data.team_box_feed)
+
+
+def box_score_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The team box measures that the feed changed after it first gave them."""
+    return arrivals.box_revisions(boxes.team_versions(Dataset(spark, folder).team_box_feed))

@@ -69,41 +69,34 @@ SELECT fetch_id, event_pos, book_pos, market_pos, outcome_pos, local_day, home_t
 FROM ({sql.odds_outcomes(sql.usable("odds_feed"))})
 """
 
-# The first bookmaker of each title in each same-day event, and the first price of each name in
-# each bookmaker's first market.
-_BOOKS_AND_PRICES = f"""
-books AS (
-    SELECT * FROM ({sql.odds_books(sql.current("odds_feed"))})
-    WHERE local_day = feed_date AND bookmaker IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY fetch_id, event_pos, bookmaker ORDER BY book_pos) = 1
-), prices AS (
-    SELECT [fetch_id, event_pos, book_pos] AS book_key, outcome_name, price
-    FROM ({sql.odds_outcomes(sql.current("odds_feed"))}) WHERE market_pos = 0
-    QUALIFY row_number() OVER (PARTITION BY book_key, outcome_name ORDER BY outcome_pos) = 1
-)
-"""
+_CURRENT_LINES = sql.books_and_prices(sql.current("odds_feed"))
 
 MONEYLINE_ODDS = f"""
-WITH {_BOOKS_AND_PRICES}
+WITH {_CURRENT_LINES}
 SELECT feed_date, league, event_pos,
        {sql.schedule_name("home_team")} AS home_team, {sql.schedule_name("away_team")} AS away_team,
-       h.price AS home_odds, a.price AS away_odds
-FROM books
-LEFT JOIN prices h ON h.book_key = [fetch_id, event_pos, book_pos] AND h.outcome_name = home_team
-LEFT JOIN prices a ON a.book_key = [fetch_id, event_pos, book_pos] AND a.outcome_name = away_team
-WHERE bookmaker = 'FanDuel'
+       home_odds, away_odds
+FROM lines WHERE bookmaker = 'FanDuel' AND local_day = feed_date
 """
 
 BEST_PRICES = f"""
-WITH {_BOOKS_AND_PRICES}, sides AS (
-    SELECT *, 'home' AS side, home_team AS team_name FROM books
-    UNION ALL SELECT *, 'away', away_team FROM books
+WITH {_CURRENT_LINES}, sides AS (
+    SELECT *, 'home' AS side, home_team AS team_name, home_odds AS price FROM lines
+    UNION ALL SELECT *, 'away', away_team, away_odds FROM lines
 )
 SELECT feed_date, league, event_pos, side, team_name, count(*) AS books, avg(price) AS mean_price,
        max(price) AS best_price, first(bookmaker ORDER BY price DESC, bookmaker) AS best_book,
        max(price) FILTER (bookmaker = 'FanDuel') AS chosen_price
-FROM sides JOIN prices ON book_key = [fetch_id, event_pos, book_pos] AND outcome_name = team_name
-WHERE price IS NOT NULL GROUP BY feed_date, league, event_pos, side, team_name
+FROM sides WHERE price IS NOT NULL AND local_day = feed_date
+GROUP BY feed_date, league, event_pos, side, team_name
+"""
+
+BOOKMAKER_MARGINS = f"""
+WITH {_CURRENT_LINES}
+SELECT bookmaker, count(*) AS lines, avg(margin) AS mean_margin, min(margin) AS lowest_margin,
+       max(margin) AS highest_margin
+FROM (SELECT *, 1 / home_odds + 1 / away_odds - 1 AS margin FROM lines)
+WHERE local_day = feed_date AND home_odds > 0 AND away_odds > 0 GROUP BY bookmaker
 """
 
 FIXTURE_ODDS = f"""
@@ -146,3 +139,46 @@ SELECT feed, fetch_id, CAST(fetched_at AS DATE) AS fetch_day, deliveries,
        CAST(len(records) AS INTEGER) AS records
 FROM ({ALL_RESPONSES})
 """
+
+RESULT_DELAYS = f"""
+WITH results AS (
+    SELECT * FROM ({ALL_ENTRIES}) WHERE game_status = 'Finished' AND {sql.IS_LISTING}
+    QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY fetched_at, fetch_id, entry_pos) = 1
+), boxes AS (
+    SELECT game_id, min(fetched_at) AS box_at FROM ({sql.usable("team_box_feed")})
+    WHERE len(records) > 0 GROUP BY game_id
+), timed AS (
+    SELECT league, if(box_at IS NULL, NULL, greatest(box_at, fetched_at)) AS ready_at,
+           epoch(ready_at - CAST(local_day AS TIMESTAMP)) / 3600 AS hour_of_day,
+           trunc(epoch(ready_at - start_utc) / 60) / 60 AS hours
+    FROM results LEFT JOIN boxes USING (game_id)
+)
+SELECT league, count(*) AS games, count(*) FILTER (hour_of_day <= 42) AS on_time,
+       count(*) FILTER (hour_of_day > 42 AND hour_of_day <= 66) AS second_run,
+       count(*) FILTER (hour_of_day > 66) AS too_late, count(*) - count(ready_at) AS without_box,
+       avg(hours) AS mean_hours, max(hours) AS most_hours
+FROM timed GROUP BY league
+"""
+
+_CHANGES = " UNION ALL ".join(
+    f"""
+    SELECT game_id, team_code, '{name}' AS measure, CAST(oldest.{name} AS DOUBLE) AS first_value,
+           CAST(newest.{name} AS DOUBLE) AS newest_value, newest.fetched_at AS revised_at
+    FROM oldest JOIN newest USING (game_id, team_code)
+    WHERE oldest.{name} IS DISTINCT FROM newest.{name}
+    """
+    for name in sql.TEAM_MEASURES
+)
+BOX_SCORE_REVISIONS = f"""
+WITH versions AS MATERIALIZED (
+    SELECT * FROM ({TEAM_BOX_RECORDS})
+    JOIN (SELECT DISTINCT fetch_id, fetched_at FROM team_box_feed) USING (fetch_id)
+), oldest AS (
+    SELECT * FROM versions QUALIFY row_number() OVER (
+        PARTITION BY game_id, team_code ORDER BY fetched_at, fetch_id, record_pos) = 1
+), newest AS (
+    SELECT * FROM versions QUALIFY row_number() OVER (
+        PARTITION BY game_id, team_code ORDER BY fetched_at DESC, fetch_id DESC, record_pos) = 1
+)
+{_CHANGES}
+"""

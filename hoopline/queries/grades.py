@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopline.operators import betting, grading, sketches
-from hoopline.operators.matchups import matchups
+from hoopline.operators import betting, grading, odds, schedule, sketches
+from hoopline.operators.matchups import matchups, with_rest_days
 from hoopline.queries import SEASON
 from hoopline.sources.dataset import Dataset
+from hoopline.sources.feeds import SCHEDULE, usable_responses
 
 
 def _graded(spark: SparkSession, folder: str, season: int | None = None) -> DataFrame:
@@ -54,3 +55,23 @@ def model_vs_market(spark: SparkSession, folder: str) -> DataFrame:
 def approx_error_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """How far off a forecast tends to be: error percentiles per season and target."""
     return sketches.error_quantiles(_graded(spark, folder))
+
+
+def ungraded_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecasts that have no result to be graded against, and why."""
+    data = Dataset(spark, folder)
+    entries = schedule.entries(usable_responses(data.schedule_feed, SCHEDULE))
+    return grading.ungraded(data.predictions, data.team_games, matchups(data.team_games), entries)
+
+
+def rest_day_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether tired or rested teams do better or worse than they were forecast to."""
+    data = Dataset(spark, folder)
+    return grading.rest_day_effects(data.predictions, with_rest_days(data.team_games))
+
+
+def closing_line_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the market moved towards each pick between the forecast and tip-off."""
+    data = Dataset(spark, folder)
+    listings, closing = schedule.listings(data.schedule_feed), odds.closing_lines(data.odds_feed)
+    return betting.closing_line_value(data.predictions, listings, closing)

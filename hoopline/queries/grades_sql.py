@@ -1,5 +1,6 @@
 """DuckDB statements of the grading queries."""
 
+from hoopline.queries import common_sql as sql
 from hoopline.queries.common_sql import MATCHUPS, exact
 
 
@@ -120,3 +121,60 @@ SELECT margin_from, count(*) AS games, count(*) FILTER (model = won) AS model_hi
        avg(chance) AS mean_implied_chance
 FROM sides WHERE 0 NOT IN (model, market, won) GROUP BY margin_from
 """
+
+UNGRADED_FORECASTS = f"""
+WITH newest AS (
+    SELECT game_id, game_status, local_day, true AS listed FROM ({sql.ALL_ENTRIES})
+    QUALIFY row_number() OVER (
+        PARTITION BY game_id ORDER BY fetched_at DESC, fetch_id DESC, entry_pos) = 1
+)
+SELECT game_id, pred_date, game_status, local_day,
+       (SELECT count(*) FROM team_games t WHERE t.game_id = predictions.game_id) AS team_rows,
+       CASE WHEN game_id IN (SELECT game_id FROM team_games) THEN 'faulty_result'
+            WHEN game_status = 'Finished' THEN 'not_loaded'
+            WHEN listed THEN 'not_finished' ELSE 'unknown_game' END AS reason
+FROM predictions LEFT JOIN newest USING (game_id)
+WHERE game_id NOT IN (SELECT game_id FROM ({MATCHUPS}))
+"""
+
+REST_DAY_EFFECTS = f"""
+WITH rested AS (
+    SELECT game_id, home,
+           game_date - lag(game_date) OVER (PARTITION BY team_code ORDER BY game_date, game_id)
+           AS days
+    FROM team_games QUALIFY days IS NOT NULL
+)
+SELECT CAST(least(h.days, 4) AS INTEGER) AS home_rest,
+       CAST(least(v.days, 4) AS INTEGER) AS visitor_rest,
+       count(*) AS games, count(*) FILTER (actual_plusminus > 0) AS home_wins,
+       avg(actual_plusminus) AS mean_margin, avg(home_plusminus) AS mean_forecast_margin
+FROM ({GRADED}) g
+JOIN rested h ON h.game_id = g.game_id AND h.home = 1
+JOIN rested v ON v.game_id = g.game_id AND v.home = 0
+GROUP BY home_rest, visitor_rest
+"""
+
+CLOSING_LINE_VALUE = f"""
+WITH {sql.books_and_prices(sql.usable("odds_feed"))}, closing AS (
+    SELECT local_day, fetched_at AS closed_at, home_odds, away_odds,
+           {sql.schedule_name("home_team")} AS home_name,
+           {sql.schedule_name("away_team")} AS visitor_name
+    FROM lines
+    WHERE bookmaker = 'FanDuel' AND home_odds > 0 AND away_odds > 0
+      AND fetched_at < {sql.start("(event ->> 'commence_time')")}
+    QUALIFY row_number() OVER (PARTITION BY local_day, home_name, visitor_name
+                               ORDER BY fetched_at DESC, fetch_id DESC, event_pos) = 1
+), games AS (
+    SELECT game_id, local_day, home_name, visitor_name FROM ({sql.LISTINGS})
+    QUALIFY row_number() OVER (PARTITION BY game_id, local_day ORDER BY {sql.LISTING_ORDER}) = 1
+)
+SELECT game_id, pred_date, closed_at,
+       if(home_points > visitor_points, 'home', 'visitor') AS pick_side,
+       if(pick_side = 'home', home_ml_odds, visitor_ml_odds) AS stored_odds,
+       if(pick_side = 'home', home_odds, away_odds) AS closing_odds,
+       stored_odds / (home_ml_odds + visitor_ml_odds) - closing_odds / (home_odds + away_odds)
+       AS chance_gain
+FROM predictions JOIN games USING (game_id) JOIN closing USING (local_day, home_name, visitor_name)
+WHERE local_day = pred_date AND least(home_ml_odds, visitor_ml_odds) > 0
+  AND home_points <> visitor_points
+"""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.models import ratings
 from hoopline.models.features import BOTH_CODES
-from hoopline.operators import audit, form, matchups
-from hoopline.queries import SEASON
+from hoopline.operators import audit, form, matchups, schedule
+from hoopline.queries import SEASON, TODAY
 from hoopline.sources.dataset import Dataset
 
 
@@ -61,3 +63,10 @@ def audit_team_games(spark: SparkSession, folder: str) -> DataFrame:
 def adjusted_team_ratings(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
     """Each team's rating around 100, from its margins and the strength of its opponents."""
     return ratings.adjusted_ratings(matchups.matchups(Dataset(spark, folder).team_games, season))
+
+
+def head_to_head(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """For each of today's games, the record of its two teams' last five meetings."""
+    data = Dataset(spark, folder)
+    fixtures = schedule.fixtures(data.schedule_feed, today)
+    return matchups.head_to_head(fixtures, matchups.matchups(data.team_games))

@@ -1,6 +1,15 @@
 """DuckDB statements of the team queries."""
 
-from hoopline.queries.common_sql import AVG_PTS, FORM, MATCHUPS, SHOOTING, each, exact, form_columns
+from hoopline.queries.common_sql import (
+    AVG_PTS,
+    FORM,
+    MATCHUPS,
+    SHOOTING,
+    TODAYS_FIXTURES,
+    each,
+    exact,
+    form_columns,
+)
 
 _NEWEST = "row_number() OVER (PARTITION BY team_code ORDER BY game_date DESC, game_id DESC)"
 _BOX = [*SHOOTING, "tot_reb", "assists", "steals", "turnovers", "blocks"]
@@ -108,3 +117,21 @@ WITH checked AS (
 )
 SELECT game_id, fault, count(*) AS rows_affected FROM faults GROUP BY ALL
 """
+
+HEAD_TO_HEAD = f"""
+WITH meetings AS (
+    SELECT f.game_id, f.home_code, f.visitor_code, m.game_date, total_points,
+           if(m.home_code = f.home_code, 1, -1) * (CAST(m.home_points AS BIGINT) - m.visitor_points)
+           AS margin
+    FROM ({TODAYS_FIXTURES}) f LEFT JOIN ({MATCHUPS}) m
+      ON (m.home_code = f.home_code AND m.visitor_code = f.visitor_code)
+      OR (m.home_code = f.visitor_code AND m.visitor_code = f.home_code)
+    QUALIFY row_number() OVER (
+        PARTITION BY f.game_id ORDER BY m.game_date DESC, m.game_id DESC) <= 5
+)
+SELECT game_id, home_code, visitor_code, max(game_date) AS last_meeting, count(margin) AS meetings,
+       count(*) FILTER (margin > 0) AS home_wins, count(*) FILTER (margin < 0) AS visitor_wins,
+       {exact("sum(margin)", "count(margin)", 2)} AS avg_home_margin,
+       {exact("sum(total_points)", "count(margin)", 2)} AS avg_total_points
+FROM meetings GROUP BY game_id, home_code, visitor_code
+"""

@@ -10,6 +10,9 @@ SCHEDULED = "Scheduled"
 # The row of load_cursors that holds the game load's progress.
 CURSOR_NAME = "LastDateCheck"
 
+# The UTC hour at which the daily run starts.
+RUN_HOUR = 18
+
 # The bookmaker whose moneylines are stored beside a forecast.
 BOOKMAKER = "FanDuel"
 

@@ -14,10 +14,11 @@ from tests import builders
 
 CODES = ["AAA", "aaa", "AAA ", "BBB", "CCC", "GST", "GST", "TIE", "", "Ünï", "～", "\U0001f3c0"]
 NAMES = ["Élans", "élans ", "Élans", "O'Hare \"B\" \\", "LA Clippers", "Newts", " ", ""]
+COMMON_NAMES = ["LA Clippers", "Newts"]
 ODDS_NAMES = ["Élans", "ÉLANS", "Los Angeles Clippers", "LA Clippers", "Newts", " newts", "", "X"]
 BOOKMAKERS = ["FanDuel", "FanDuel", "fanduel", "Bét"]
 LEAGUES = ["east", "East", "ALL"]
-STATUSES = ["Finished"] * 5 + ["Scheduled"] * 3 + ["finished", "In Play"]
+STATUSES = ["Finished"] * 6 + ["Scheduled"] * 5 + ["finished", "In Play"]
 BAD_NUMBERS = ["", "--", "34:12", "47.1%", "OFF", " 7", "7\n", "1e3", "5.", 1234567890, True, 2.5]
 FEED_DAYS = [date(2026, 3, day) for day in (1, 2, 3, 4, 5, 8, 9, 30, 31, 31)] + [date(2026, 4, 1)]
 GAME_DAYS = [date(2025, 3, 1), date(2025, 12, 31), date(2026, 1, 1), date(2026, 2, 9)]
@@ -104,7 +105,7 @@ class Hostile:
             "season": self.pick([2024, 2025]),
             "first_name": self.pick(NAMES),
             "last_name": self.pick(CODES),
-            "team_name": self.pick(NAMES[4:6]),
+            "team_name": self.pick(COMMON_NAMES),
             "team_code": self.pick(CODES),
         }
 
@@ -115,7 +116,7 @@ class Hostile:
             points=self.random.choices(points, k=2),
             odds=self.random.choices(odds, k=2),
             home_plusminus=self.pick([0.0, -0.0, 4.999, 5.0, -15.0, 31.5]),
-            pred_date=self.pick(GAME_DAYS),
+            pred_date=self.pick(GAME_DAYS + FEED_DAYS),
         )
 
     def request(self, request_id):
@@ -145,7 +146,8 @@ class Hostile:
         return FIRST_GAME + self.random.randrange(50, 130)
 
     def team(self):
-        return self.patchy(id=self.pick([1, 2]), name=self.pick(NAMES), code=self.pick(CODES))
+        name = self.pick(NAMES + COMMON_NAMES * 6)
+        return self.patchy(id=self.pick([1, 2]), name=name, code=self.pick(CODES))
 
     def scores(self):
         periods = [self.or_null(self.measure()) for _ in range(self.pick([4] * 9 + [0, 3, 6]))]
@@ -173,13 +175,13 @@ class Hostile:
         return self.patchy(player=player, team=self.team(), **self.measures(PLAYER_MEASURES))
 
     def event(self, day):
-        teams = [self.pick(ODDS_NAMES), self.pick(ODDS_NAMES)]
+        teams = self.random.choices(ODDS_NAMES + COMMON_NAMES * 3, k=2)
 
         def outcome():
             return self.patchy(name=self.pick(teams), price=self.pick([1.5, "2.25", 3, 3, "OFF"]))
 
         def book():
-            markets = self.several(lambda: self.patchy(outcomes=self.several(outcome, 4)), 3)
+            markets = self.several(lambda: self.patchy(outcomes=self.several(outcome, 6)), 3)
             return self.patchy(title=self.pick(BOOKMAKERS), markets=markets)
 
         return self.patchy(
@@ -191,7 +193,7 @@ class Hostile:
 
     def page(self):
         day = self.pick(FEED_DAYS)
-        body = {"response": self.several(lambda: self.entry(day), 24)}
+        body = {"response": self.several(lambda: self.entry(day), 36)}
         return body, day, {"feed_date": day, "league": self.pick(LEAGUES)}
 
     def box(self, record, most):
