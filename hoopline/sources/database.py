@@ -82,10 +82,11 @@ class DatabaseTable:
         """Insert `rows`, each exactly once, and return them."""
         columns = ", ".join(self.spec.columns)
         with self._staged(rows.select(*self.spec.columns)) as (stage, written):
-            once = f"SELECT DISTINCT row_id, {columns} FROM {stage}"
-            self._execute(
-                f"INSERT INTO {self.spec.name} ({columns}) SELECT {columns} FROM ({once}) staged"
-            )
+            source = stage
+            if self._load(query=f"SELECT COUNT(*) n FROM {stage}").first()[0] > written.count():
+                source = f"(SELECT DISTINCT row_id, {columns} FROM {stage}) once"
+            insert = f"INSERT INTO {self.spec.name} ({columns})"
+            self._execute(f"{insert} SELECT {columns} FROM {source}")
         return written
 
     def update(self, keys: DataFrame, values: Mapping[str, int]) -> DataFrame:

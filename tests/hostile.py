@@ -31,6 +31,23 @@ BAD_STARTS = ["TBD", "2026-02-30", "2026-03-04T24:00:00Z", "2026-03-04 20:00:00"
 FIRST_GAME = 5_000_000_000
 
 
+def one_orderly_game():
+    """A forecast, its listing and moving odds that all agree, which chance seldom produces."""
+    day, start = date(2026, 3, 12), "2026-03-12T23:00:00Z"
+
+    def odds(hour, home_price):
+        events = [builders.event(start, "Team AAA", "Team BBB", FanDuel=(home_price, 3))]
+        return builders.odds_answer(day, events, fetched_at=datetime.combine(day, time(hour)))
+
+    answers = [odds(9, 1.5), odds(21, 1.25), odds(22, "OFF"), odds(23, 1.1)]
+    page = builders.page(day, [builders.entry(1, start, "Scheduled")])
+    return {
+        "predictions": [builders.prediction(1, "AAA", "BBB", odds=(1.5, 3), pred_date=day)],
+        "schedule_feed": [page | {"fetch_id": -1}],
+        "odds_feed": [row | {"fetch_id": -i} for i, row in enumerate(answers, 1)],
+    }
+
+
 class Hostile:
     """`tables()` gives the same rows for the same seed."""
 
@@ -39,6 +56,12 @@ class Hostile:
         self.pick = self.random.choice
 
     def tables(self):
+        tables = self.random_tables()
+        for name, rows in one_orderly_game().items():
+            tables[name] += rows
+        return tables
+
+    def random_tables(self):
         return {
             "team_games": [row for i in range(90) for row in self.team_rows(FIRST_GAME + i)],
             "player_games": self.with_copies([self.line() for _ in range(900)]),

@@ -5,6 +5,7 @@ from hoopline.plans.feed_archive import RESPONSE_REJECTS, archive_feeds, validat
 from hoopline.sources import feeds
 from hoopline.sources.landing import read_landed
 from tests.builders import box, by, entry, event, frame, odds_answer, page, response
+from tests.hostile import one_orderly_game
 
 DAY, NEXT_DAY = date(2026, 3, 4), date(2026, 3, 5)
 EVENING = "2026-03-05T00:30:00Z"
@@ -66,6 +67,12 @@ def test_prices_are_found_before_names_are_respelled(spark):
     assert other.away_odds == 9
 
 
+def test_the_closing_line_is_the_last_full_one_before_tip_off(spark):
+    answers = frame(spark, feeds.ODDS, one_orderly_game()["odds_feed"])
+    (closing,) = odds.closing_lines(answers).collect()
+    assert (closing.closed_at.hour, closing.home_close, closing.visitor_close) == (21, 1.25, 3)
+
+
 def test_the_archive_keeps_bodies_and_times_and_quarantines_failures(spark, store, tmp_path):
     late = datetime(2026, 3, 2, 23, 59, 59, 7)
     # The cut-off body is made up for the test.
