@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hoopline.functions.numbers import rounded_ratio
 from hoopline.functions.sql import descending, named
 from hoopline.operators.history import Frame, with_history
-from hoopline.operators.joins import matching, skew_join, union_all
+from hoopline.operators.joins import skew_join, union_all
 from hoopline.operators.ranking import top_per_key
 from hoopline.schemas import SIDES
 from hoopline.settings import FORM_GAMES
@@ -108,8 +108,7 @@ def form_as_of(questions: DataFrame, team_games: DataFrame, games: int = FORM_GA
     its last `games` games on it, so the calendar bounds a timeline however busy the team is.
     """
     asked = questions.select("team_code", "match_date").dropna().distinct()
-    played = matching(team_games, asked, ["team_code"])
-    closing_games = top_per_key(played, ["team_code", "game_date"], ["game_id DESC"], games)
+    closing_games = top_per_key(team_games, ["team_code", "game_date"], ["game_id DESC"], games)
     timeline = union_all(
         [
             asked.selectExpr("team_code", "match_date AS day", "false AS is_game"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,13 @@ class Frame:
         return cls(rows - 1, 0) if include_current else cls(rows, 1)
 
 
+class _Cuts(NamedTuple):
+    """Each cut key with its sorted `_cuts`, and a bound on how many one key has."""
+
+    positions: DataFrame
+    most: int
+
+
 def with_history(
     rows: DataFrame,
     key: str,
@@ -55,19 +63,17 @@ def with_history(
     `order` must be unique within a key, and neither may be null. The new columns are
     `rows_before` and `rows_after`, and for every frame `<frame>_rows` and `<frame>_<measure>`.
 
-    A key with more than `task_rows` rows is cut; the default is one task's fair share. Finding
-    such keys runs a job, and cutting reads `rows` several times, so pass a table rather than a
-    long computation.
+    Histories are cut if a key has more than about `task_rows` rows; the default is one task's fair
+    share. Finding that out reads `rows`, as does cutting, so pass a table rather than a long
+    computation.
     """
     frames = frames or {}
-    total, longest = rows.groupBy(key).count().selectExpr("sum(count)", "max(count)").first()
-    task_rows = task_rows or max(SHORT_HISTORY_ROWS, (total or 0) // parallelism(rows.sparkSession))
-    if not total or longest <= task_rows:
+    reach = max((frame.farthest for frame in frames.values()), default=0)
+    cuts = _choose_cuts(rows, key, order, reach, task_rows)
+    if cuts is None:
         return rows.select("*", *named(_window_columns([key], order, frames, measures)))
 
-    reach = max((frame.farthest for frame in frames.values()), default=0)
-    piece_rows = max(1, task_rows // _PIECES_PER_TASK, 2 * total // MAX_CUTS)
-    pieces = _cut_into_pieces(rows, key, order, longest, piece_rows, reach)
+    pieces = _with_pieces(rows, key, order, cuts)
     windowed = (
         _with_borrowed_rows(pieces, key, order, reach)
         .select("*", *named(_window_columns([key, "_piece"], order, frames, measures)))
@@ -103,31 +109,49 @@ def _window_columns(
     return columns
 
 
-def _cut_into_pieces(
-    rows: DataFrame, key: str, order: Sequence[str], longest: int, piece_rows: int, reach: int
-) -> DataFrame:
-    """Add `_piece`, counted from 0, and `_last_piece`, which is null for a key left whole."""
-    # Every piece but a key's last holds `stride` sampled rows, so it can always lend `reach` rows.
+def _choose_cuts(
+    rows: DataFrame, key: str, order: Sequence[str], reach: int, task_rows: int | None
+) -> _Cuts | None:
+    """Cut at every `stride`-th sampled row of a key; None if no key is too long for a task.
+
+    Every piece but a key's last then holds `stride` sampled rows, so it can lend `reach` rows.
+    """
+    total = rows.count()
+    task_rows = task_rows or max(SHORT_HISTORY_ROWS, total // parallelism(rows.sparkSession))
+    if total <= task_rows:
+        return None
+
+    piece_rows = max(1, task_rows // _PIECES_PER_TASK, 2 * total // MAX_CUTS)
     stride = max(reach, min(_SAMPLES_PER_PIECE, piece_rows))
-    sampled = random_bucket(", ".join([key, *order]), max(1, piece_rows // stride), 0, "cut")
-    most_cuts = 2 * longest // piece_rows
-    position = f"struct({', '.join(order)})"
-    cuts = (
-        rows.where(f"{sampled} = 0")
-        .selectExpr(key, f"{position} AS _cut")
-        .selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY _cut) - 1 AS _sample")
-        .where(f"pmod(_sample, {stride}) = 0 AND _sample BETWEEN 1 AND {most_cuts * stride}")
-        .orderBy("_sample", key)
+    draw = random_bucket(", ".join([key, *order]), max(1, piece_rows // stride), 0, "cut")
+    sample = rows.where(f"{draw} = 0").selectExpr(key, f"{_position(order)} AS _cut")
+    longest = sample.groupBy(key).count().orderBy(F.desc("count")).first()
+    if longest is None or longest["count"] <= _PIECES_PER_TASK * stride:
+        return None
+
+    positions = (
+        sample.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY _cut) - 1 AS _i")
+        .where(f"_i > 0 AND pmod(_i, {stride}) = 0")
+        .orderBy("_i", key)
         .limit(MAX_CUTS)
         .groupBy(key)
         .agg(*named(_cuts="sort_array(collect_list(_cut))"))
     )
-    search = rows.join(F.broadcast(materialize(cuts, "cuts")), key, "left").selectExpr(
+    return _Cuts(materialize(positions, "cuts"), longest["count"] // stride)
+
+
+def _position(order: Sequence[str]) -> str:
+    return f"struct({', '.join(order)})"
+
+
+def _with_pieces(rows: DataFrame, key: str, order: Sequence[str], cuts: _Cuts) -> DataFrame:
+    """Add `_piece`, counted from 0, and `_last_piece`, which is null for a key left whole."""
+    search = rows.join(F.broadcast(cuts.positions), key, "left").selectExpr(
         "*", "0 AS _passed", "array_size(_cuts) AS _last_piece"
     )
     # An unrolled binary search for the number of cuts at or before the row.
-    for bit in reversed(range(most_cuts.bit_length())):
-        reached = f"get(_cuts, _passed + {(1 << bit) - 1}) <= {position}"
+    for bit in reversed(range(cuts.most.bit_length())):
+        reached = f"get(_cuts, _passed + {(1 << bit) - 1}) <= {_position(order)}"
         search = search.withColumn("_passed", F.expr(f"_passed + if({reached}, {1 << bit}, 0)"))
     return search.selectExpr("*", f"{computed_once('_passed')} AS _piece").drop("_cuts", "_passed")
 

@@ -1,5 +1,9 @@
+import json
+from contextlib import suppress
 from datetime import date, datetime
 
+import pytest
+
 from hoopline.operators import odds, schedule
 from hoopline.plans.feed_archive import RESPONSE_REJECTS, archive_feeds, validate_archive
 from hoopline.sources import feeds
@@ -34,6 +38,28 @@ def test_only_whole_json_with_its_list_is_usable(spark):
     assert dict(classified.collect()) == outcomes
 
 
+@pytest.mark.parametrize("feed", [feeds.SCHEDULE, feeds.ODDS], ids=lambda feed: feed.name)
+def test_damage_anywhere_in_a_body_is_seen_as_a_strict_parser_sees_it(spark, feed):
+    records = [entry(1, EVENING)] if feed.list_field else [event(EVENING, "É", "B", Bet=(1.5, 2))]
+    sound = json.dumps({feed.list_field: records} if feed.list_field else records)
+    # The damage is made up for the test: every cut, every deletion, and stray punctuation.
+    bodies = {
+        sound[:i] + rest
+        for i in range(len(sound) + 1)
+        for rest in ("", sound[i + 1 :], *(mark + sound[i:] for mark in '"\\,:]}[{x'))
+    }
+
+    def is_json(body):
+        with suppress(ValueError):
+            json.loads(body)
+            return True
+        return False
+
+    rows = frame(spark, feed, [response(body, feed_date=DAY, league="east") for body in bodies])
+    outcomes = dict(feeds.with_outcome(rows, feed).select("body", "outcome").collect())
+    assert [body for body in bodies if is_json(body) == (outcomes[body] == "malformed")] == []
+
+
 def test_the_newest_usable_response_is_current_even_if_empty(spark):
     rows = [
         box(1, [{}], fetched_at=datetime(2026, 3, 1)),
