@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from hoopline.functions.measures import measure
 from hoopline.functions.sql import named
-from hoopline.operators.joins import matching, skew_join
+from hoopline.operators.joins import prefiltered, skew_join
 from hoopline.schemas import PLAYER_GAMES, TEAM_GAMES
 from hoopline.sources.feeds import (
     ARRIVAL,
@@ -53,8 +53,8 @@ RAW_PLAYER_MEASURES = {
 
 
 def current_boxes(feed_rows: DataFrame, feed: Feed, games: DataFrame) -> DataFrame:
-    """The current box of each of `games`. Other games' bodies are not parsed."""
-    return current_responses(matching(feed_rows, games, ["game_id"]), feed)
+    """The current boxes of at least `games`. If those are few, no other bodies are parsed."""
+    return current_responses(prefiltered(feed_rows, games, "game_id"), feed)
 
 
 def box_records(boxes: DataFrame, keep_empty: bool = False) -> DataFrame:

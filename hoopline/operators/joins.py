@@ -6,6 +6,10 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most 64-bit ids that are sent to every executor.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def skew_join(
@@ -30,6 +34,17 @@ def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFram
     return skew_join(rows, wanted.select(*key).distinct(), key, "left_semi")
 
 
+def prefiltered(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """Drop rows whose id is not in `wanted`, if that takes no shuffle; else keep all rows.
+
+    For sparing costly work on rows that a later join would discard anyway.
+    """
+    ids = wanted.select(id_column)
+    if ids.count() > MAX_BROADCAST_IDS:
+        return rows
+    return rows.join(F.broadcast(ids), id_column, "left_semi")
+
+
 def not_yet_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `incoming`, which holds each key once, whose key `stored` lacks.
 

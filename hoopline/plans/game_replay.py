@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from hoopline.functions.sql import descending
 from hoopline.functions.times import date_literal, days_between
 from hoopline.operators import schedule, team_rows
-from hoopline.operators.joins import skew_join
+from hoopline.operators.joins import prefiltered, skew_join
 from hoopline.operators.ranking import first_per_key
 from hoopline.plans.game_load import ONE_DAY, screen_rows
 from hoopline.schemas import TEAM_GAMES
 from hoopline.settings import FINISHED, RUN_HOUR
-from hoopline.sources.feeds import ARRIVAL, SCHEDULE, TEAM_BOX, usable_responses
+from hoopline.sources.feeds import ARRIVAL, SCHEDULE, TEAM_BOX, Feed, usable_responses
 from hoopline.sources.scratch import materialize
 from hoopline.sources.store import Store
 
@@ -39,9 +39,11 @@ def replay_loads(
     the day of the run that stored them as `stored_on`.
     """
     cursor = store.cursor()
-    visible = f"fetched_at <= CAST(stored_on AS TIMESTAMP_NTZ) + INTERVAL {run_hour:d} HOURS"
-    finished = materialize(_finished_per_run(schedule_feed, cursor, today, visible), "finished")
-    boxes = _boxes_per_run(team_box_feed, finished, visible)
+    first_day = date_literal(cursor)
+    pages = _with_first_run(schedule_feed.where(f"feed_date >= {first_day}"), SCHEDULE, run_hour)
+    finished = materialize(_finished_per_run(pages, first_day, date_literal(today)), "finished")
+    versions = _with_first_run(prefiltered(team_box_feed, finished, "game_id"), TEAM_BOX, run_hour)
+    boxes = _boxes_per_run(versions, finished)
     paired = skew_join(finished, boxes, ["game_id", "stored_on"], "left")
     added = store.append_new(TEAM_GAMES, screen_rows(store, paired, _ORDER))
     if cursor is not None and cursor < today - ONE_DAY:
@@ -49,18 +51,19 @@ def replay_loads(
     return added
 
 
-def _finished_per_run(
-    schedule_feed: DataFrame, cursor: date | None, today: date, visible: str
-) -> DataFrame:
+def _with_first_run(rows: DataFrame, feed: Feed, run_hour: int) -> DataFrame:
+    """The usable responses, each with `seen_from`, the day of the first run that can see it."""
+    day = "CAST(fetched_at AS DATE)"
+    in_time = f"fetched_at <= CAST({day} AS TIMESTAMP_NTZ) + INTERVAL {run_hour:d} HOURS"
+    seen_from = f"date_add({day}, if({in_time}, 0, 1)) AS seen_from"
+    return usable_responses(rows, feed).selectExpr("*", seen_from)
+
+
+def _finished_per_run(versions: DataFrame, first_day: str, last_run: str) -> DataFrame:
     """The finished listings that each run reads, on the pages current at its start."""
-    first_day, last_run = date_literal(cursor), date_literal(today)
-    runs = days_between("feed_date", f"least(date_add(feed_date, 2), {last_run})")
-    versions = (
-        usable_responses(schedule_feed.where(f"feed_date >= {first_day}"), SCHEDULE)
-        .selectExpr("*", f"explode({runs}) AS stored_on")
-        .where(visible)
-    )
-    pages = first_per_key(versions, ["stored_on", *SCHEDULE.subject], descending(ARRIVAL))
+    runs = days_between("greatest(feed_date, seen_from)", f"least(feed_date + 2, {last_run})")
+    offered = versions.selectExpr("*", f"explode({runs}) AS stored_on")
+    pages = first_per_key(offered, ["stored_on", *SCHEDULE.subject], descending(ARRIVAL))
     return (
         schedule.with_status(schedule.listed(schedule.entries(pages)), FINISHED)
         .where(f"local_day >= {first_day} AND datediff(stored_on, local_day) IN (1, 2)")
@@ -68,10 +71,17 @@ def _finished_per_run(
     )
 
 
-def _boxes_per_run(team_box_feed: DataFrame, finished: DataFrame, visible: str) -> DataFrame:
-    """The team box that was current for each game and run that asks for one."""
-    key = ["game_id", "stored_on"]
-    asked = finished.select(*key).distinct()
-    versions = skew_join(team_box_feed, asked, ["game_id"]).where(visible)
-    current = first_per_key(usable_responses(versions, TEAM_BOX), key, descending(ARRIVAL))
-    return current.select(*key, "records")
+def _boxes_per_run(versions: DataFrame, finished: DataFrame) -> DataFrame:
+    """The team box that was current for each game and run that asks for one.
+
+    A game's versions are first reduced to one per day, so the calendar bounds the join.
+    """
+    daily = first_per_key(versions, ["game_id", "seen_from"], descending(ARRIVAL))
+    replaced_on = "lead(seen_from) OVER (PARTITION BY game_id ORDER BY seen_from) AS replaced_on"
+    return (
+        finished.select("game_id", "stored_on")
+        .distinct()
+        .join(daily.selectExpr("*", replaced_on), "game_id")
+        .where("stored_on >= seen_from AND (stored_on >= replaced_on) IS NOT TRUE")
+        .select("game_id", "stored_on", "records")
+    )

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hoopline.operators import form, history, players, schedule
+from hoopline.operators import form, history, joins, players, schedule
 from hoopline.operators.history import Frame, with_history
 from hoopline.operators.joins import not_yet_stored, skew_join
 from hoopline.operators.matchups import matchups
@@ -87,6 +87,16 @@ def test_cutting_histories_changes_no_query(spark, hostile_tables, monkeypatch,
     assert_matches_statement(result, hostile_tables, statement)
 
 
+@pytest.mark.parametrize(
+    "name", ["ingest_games", "ingest_players", "pending_games", "replay_game_loads"]
+)
+def test_loads_agree_when_games_are_too_many_to_broadcast(spark, hostile_tables, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
+    query, statement = stated_queries()[name]
+    with settings(spark, autoBroadcastJoinThreshold=-1):
+        assert_matches_statement(query(spark, hostile_tables), hostile_tables, statement)
+
+
 def test_a_hot_join_key_is_split_even_between_two_aggregates_on_that_key(spark):
     rows = skewed(spark, 120_000)
     small_thresholds = {
