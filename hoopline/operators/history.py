@@ -80,7 +80,7 @@ def with_history(
         .where("NOT _borrowed")
     )
     positions = {
-        "rows_before": F.expr(f"rows_before + coalesce(_earlier - {reach}, 0)"),
+        "rows_before": F.expr(f"rows_before + if(_piece = 0, 0, _earlier - {reach})"),
         "rows_after": F.expr("rows_after + coalesce(_later, 0)"),
     }
     return (
@@ -166,11 +166,8 @@ def _with_borrowed_rows(pieces: DataFrame, key: str, order: Sequence[str], reach
 
 def _rows_in_other_pieces(pieces: DataFrame, key: str) -> DataFrame:
     """For each piece of a cut key, the rows in its `_earlier` and in its `_later` pieces."""
-    window = f"PARTITION BY {key} ORDER BY _piece ROWS BETWEEN"
+    so_far = f"sum(count) OVER (PARTITION BY {key} ORDER BY _piece)"
+    total = f"sum(count) OVER (PARTITION BY {key})"
     sizes = pieces.where("_last_piece IS NOT NULL").groupBy(key, "_piece").count()
-    return sizes.selectExpr(
-        key,
-        "_piece",
-        f"sum(count) OVER ({window} UNBOUNDED PRECEDING AND 1 PRECEDING) AS _earlier",
-        f"sum(count) OVER ({window} 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS _later",
-    )
+    others = named(_earlier=f"{so_far} - count", _later=f"{total} - {so_far}")
+    return sizes.select(key, "_piece", *others)

@@ -25,6 +25,7 @@ def build_session(
         map={
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(settings or {}),
         }
     )

@@ -14,7 +14,7 @@ from hoopline.sources.scratch import staged
 from hoopline.sources.store import Store
 
 # State is kept for every game, so it has to live on disk rather than in the executors' heaps.
-_STATE_SETTINGS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -39,7 +39,7 @@ def for_each_batch(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda batch, _: apply(batch))
     )
-    with _STARTING, _state_on_disk(store.spark):
+    with _STARTING, _state_settings(store.spark):
         return writer.start()
 
 
@@ -81,11 +81,17 @@ def once(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open; a query copies them as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open; a query copies them as it starts.
+
+    State partitions are never coalesced and each costs a commit per batch, so there is one per
+    core unless the session asks for a number.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(cores)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

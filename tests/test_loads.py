@@ -5,11 +5,11 @@ import uuid
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hoopline.operators.form import team_form
 from hoopline.plans import form_table, game_load, game_replay, player_load
 from hoopline.schemas import LOAD_CURSORS, PLAYER_GAMES, PLAYER_REJECTS, TEAM_GAMES, TEAM_REJECTS
-from hoopline.sources import database
 from hoopline.sources.database import Database
 from hoopline.sources.feeds import PLAYER_BOX, SCHEDULE, TEAM_BOX
 from hoopline.sources.store import Store
@@ -229,13 +229,12 @@ def test_repair_keeps_the_greatest_whole_line(store):
 def test_a_database_is_read_in_parallel_and_retried_writes_count_once(store, monkeypatch):
     table = in_database(store).player_games
     lines = [make.line(1, 5_000_000_000 + i) for i in (0, 0, 10, 20, 30)]
-    materialize = database.materialize
 
-    def committed_twice(rows, label):
-        written = materialize(rows, label)
-        return written.union(written)
+    def committed_twice(writer, save=DataFrameWriter.save):
+        save(writer)
+        save(writer)
 
-    monkeypatch.setattr(database, "materialize", committed_twice)
+    monkeypatch.setattr(DataFrameWriter, "save", committed_twice)
     table.create(frame(store.spark, PLAYER_GAMES, lines))
     assert [row.asDict() for row in table.read().orderBy("game_id").collect()] == lines
     assert table.read().selectExpr("spark_partition_id()").distinct().count() == 3

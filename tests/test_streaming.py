@@ -103,6 +103,16 @@ def test_a_batch_that_failed_after_its_write_is_not_counted_twice(spark, store,
     assert game.updated_at == game.first_finished_at == newer["fetched_at"]
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, store):
+    before = spark.conf.getAll
+    pages = Inbox(store, SCHEDULE)
+    query = monitors.start_scoreboard(store, pages.stream)
+    query.awaitTermination()
+    operators = query.lastProgress.stateOperators
+    assert operators and all("rocksdbPutCount" in operator.customMetrics for operator in operators)
+    assert spark.conf.getAll == before
+
+
 def test_a_running_stream_ranks_late_rows_by_date_and_ignores_repeats(store):
     rows = {d: make.team_row(d, "AAA", 1, date(2026, 1, d), points=d) for d in range(1, 9)}
     inbox = Inbox(store, TEAM_GAMES)
