@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep tables of a store up to date.
 
-No row is ever too late, so there are no watermarks. Each job folds its input with operations for
-which order does not matter, such as minimum, maximum and count, and so ends in the same tables for
-any delivery order, batching or restart.
+By default no row is ever too late. Each job folds its input with operations for which order does
+not matter, such as minimum, maximum and count, and so ends in the same tables for any delivery
+order, batching or restart.
 
 Every `start_` function returns a running query. By default the query works off what has arrived
 and stops; with `every`, such as "1 minute", it keeps running.

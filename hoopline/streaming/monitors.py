@@ -1,4 +1,8 @@
-"""Live views of the feeds: the scoreboard, price movements and feed health."""
+"""Live views of the feeds: the scoreboard, price movements and feed health.
+
+Each counts a response once, and so remembers every response. A job that runs for years can pass
+`too_late` to forget old ones, at the price of ignoring rows that arrive later than that.
+"""
 
 from __future__ import annotations
 
@@ -70,10 +74,10 @@ FEED_HEALTH = TableSpec(
 
 
 def start_scoreboard(
-    store: Store, schedule_feed: DataFrame, every: str | None = None
+    store: Store, schedule_feed: DataFrame, every: str | None = None, too_late: str | None = None
 ) -> StreamingQuery:
     """Keep each game's newest status and score. A late page is counted but overwrites nothing."""
-    pages = once(usable_responses(schedule_feed, SCHEDULE), ["fetch_id"])
+    pages = once(usable_responses(schedule_feed, SCHEDULE), ["fetch_id"], too_late)
     board = (
         schedule.entries(pages.selectExpr("*", "records.id AS page_ids"))
         .groupBy("game_id")
@@ -92,11 +96,11 @@ def start_scoreboard(
 
 
 def start_odds_movement(
-    store: Store, odds_feed: DataFrame, every: str | None = None
+    store: Store, odds_feed: DataFrame, every: str | None = None, too_late: str | None = None
 ) -> StreamingQuery:
     """Follow each bookmaker's home moneyline for each game, from opening to latest price."""
     movement = (
-        odds.home_quotes(once(usable_responses(odds_feed, ODDS), ["fetch_id"]))
+        odds.home_quotes(once(usable_responses(odds_feed, ODDS), ["fetch_id"], too_late))
         .groupBy(*ODDS_MOVEMENT.key)
         .agg(
             *named(
@@ -112,18 +116,20 @@ def start_odds_movement(
     return upsert_into(movement, store, ODDS_MOVEMENT, every)
 
 
-def start_feed_health(store: Store, feeds: Feeds, every: str | None = None) -> StreamingQuery:
+def start_feed_health(
+    store: Store, feeds: Feeds, every: str | None = None, too_late: str | None = None
+) -> StreamingQuery:
     """Count each feed's deliveries and its failed, broken, empty and full responses by UTC hour."""
     deliveries, responses = [], []
     for feed, rows in feeds.each():
         slot = {"feed": f"'{feed.name}'", "hour_start": hour_start("fetched_at")}
         deliveries.append(rows.select(named(slot)))
         kinds = named(slot, kind=first_label(_RESPONSE_KINDS))
-        responses.append(with_records(rows, feed).select("fetch_id", *kinds))
+        responses.append(with_records(rows, feed).select(*ARRIVAL, *kinds))
 
     # A delivery has no `kind`; each distinct response adds one more row, which has.
     health = (
-        union_all([*deliveries, once(union_all(responses), ["feed", "fetch_id"])])
+        union_all([*deliveries, once(union_all(responses), ["feed", "fetch_id"], too_late)])
         .groupBy(*FEED_HEALTH.key)
         .agg(
             *named(deliveries="count_if(kind IS NULL)", responses="count(kind)"),

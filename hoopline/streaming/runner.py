@@ -70,14 +70,21 @@ def upsert_into(
     return for_each_batch(updates, store, spec.name, store.table(spec).upsert, every)
 
 
-def once(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+def once(responses: DataFrame, key: Sequence[str], too_late: str | None = None) -> DataFrame:
     """Drop redeliveries of `key`, however late they come.
 
+    With `too_late`, such as "30 days", keys are forgotten once their `fetched_at` lies that far
+    behind the newest, and any row that old is dropped. That bounds the state.
+
     Streaming deduplication has no map-side step, so a flood of copies would meet in one task. They
     are first thinned to one per input partition.
     """
-    salted = stream.selectExpr("*", "spark_partition_id() AS _salt")
-    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+    key = list(key)
+    if too_late:
+        timed = responses.selectExpr("*", "CAST(fetched_at AS TIMESTAMP) AS _event_time")
+        responses, key = timed.withWatermark("_event_time", too_late), [*key, "_event_time"]
+    salted = responses.selectExpr("*", "spark_partition_id() AS _salt")
+    return salted.dropDuplicates([*key, "_salt"]).dropDuplicates(key).drop("_salt", "_event_time")
 
 
 @contextmanager

@@ -15,7 +15,7 @@ from hoopline.schemas import (
     TEAM_GAMES,
     TEAM_REJECTS,
 )
-from hoopline.sources.feeds import PLAYER_BOX, SCHEDULE, TEAM_BOX
+from hoopline.sources.feeds import FEEDS, PLAYER_BOX, SCHEDULE, TEAM_BOX, Feeds
 from hoopline.sources.landing import land, read_landed
 from hoopline.sources.parquet_table import ParquetTable
 from hoopline.streaming import forecasts, form, loads, monitors
@@ -103,6 +103,22 @@ def test_a_batch_that_failed_after_its_write_is_not_counted_twice(spark, store,
     assert game.updated_at == game.first_finished_at == newer["fetched_at"]
 
 
+@pytest.mark.parametrize(("too_late", "counted", "remembered"), [(None, 4, 4), ("5 days", 3, 2)])
+def test_a_limit_on_lateness_bounds_the_state(store, too_late, counted, remembered):
+    inboxes = [Inbox(store, feed) for feed in FEEDS]
+    pages = {day: make.page(DAY, [], fetched_at=datetime(2026, 3, day)) for day in (1, 2, 18, 20)}
+    for days in ([1, 20], [1, 2, 18, 20]):
+        inboxes[0].deliver(*(pages[day] for day in days))
+        streams = Feeds(*(inbox.stream for inbox in inboxes))
+        query = monitors.start_feed_health(store, streams, too_late=too_late)
+        query.awaitTermination()
+
+    totals = store.table(monitors.FEED_HEALTH).read().groupBy().sum("deliveries", "responses")
+    assert totals.first() == (6, counted)
+    operators = query.lastProgress.stateOperators
+    assert min(op.numRowsTotal for op in operators if op.operatorName == "dedupe") == remembered
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, store):
     before = spark.conf.getAll
     pages = Inbox(store, SCHEDULE)
