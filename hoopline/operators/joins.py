@@ -45,6 +45,15 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame
     return rows.join(F.broadcast(ids), id_column, "left_semi")
 
 
+def near_games(stored: DataFrame, games: DataFrame) -> DataFrame:
+    """The stored rows within the range of game ids that `games` spans.
+
+    Ids grow with time, so this lets Parquet statistics or a database index skip most of history.
+    """
+    low, high = games.selectExpr("min(game_id)", "max(game_id)").first()
+    return stored.where(F.col("game_id").between(F.lit(low), F.lit(high)))
+
+
 def not_yet_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `incoming`, which holds each key once, whose key `stored` lacks.
 

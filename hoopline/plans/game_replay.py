@@ -16,8 +16,7 @@ from hoopline.functions.times import date_literal, days_between
 from hoopline.operators import schedule, team_rows
 from hoopline.operators.joins import prefiltered, skew_join
 from hoopline.operators.ranking import first_per_key
-from hoopline.plans.game_load import ONE_DAY, screen_rows
-from hoopline.schemas import TEAM_GAMES
+from hoopline.plans.game_load import ONE_DAY, screen_rows, store_rows
 from hoopline.settings import FINISHED, RUN_HOUR
 from hoopline.sources.feeds import ARRIVAL, SCHEDULE, TEAM_BOX, Feed, usable_responses
 from hoopline.sources.scratch import materialize
@@ -45,7 +44,7 @@ def replay_loads(
     versions = _with_first_run(prefiltered(team_box_feed, finished, "game_id"), TEAM_BOX, run_hour)
     boxes = _boxes_per_run(versions, finished)
     paired = skew_join(finished, boxes, ["game_id", "stored_on"], "left")
-    added = store.append_new(TEAM_GAMES, screen_rows(store, paired, _ORDER))
+    added = store_rows(store, screen_rows(store, paired, _ORDER), _ORDER)
     if cursor is not None and cursor < today - ONE_DAY:
         store.advance_cursor(today - ONE_DAY)
     return added

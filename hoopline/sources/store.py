@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline import schemas
-from hoopline.operators.joins import not_yet_stored
+from hoopline.operators.joins import near_games, not_yet_stored
 from hoopline.schemas import TableSpec
 from hoopline.session import summary_frame
 from hoopline.settings import CURSOR_NAME
@@ -53,10 +53,13 @@ class Store:
     def predictions(self) -> ParquetTable | DatabaseTable:
         return self.table(schemas.PREDICTIONS)
 
-    def append_new(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Append and return those of `rows`, one per key, whose key the table does not hold."""
+    def append_new(self, spec: TableSpec, rows: DataFrame, games: DataFrame) -> DataFrame:
+        """Append and return those of `rows`, one per key, whose key the table does not hold.
+
+        `games` is cheap to read and has at least the game ids of `rows`.
+        """
         table = self.table(spec)
-        return table.append(not_yet_stored(rows, table.read(), spec.key))
+        return table.append(not_yet_stored(rows, near_games(table.read(), games), spec.key))
 
     def cursor(self) -> date | None:
         return read_cursor(self.table(schemas.LOAD_CURSORS).read())

@@ -11,7 +11,7 @@ from hoopline.functions.sql import named
 from hoopline.functions.times import date_literal
 from hoopline.models.forecaster import Forecaster
 from hoopline.operators import grading, schedule
-from hoopline.operators.joins import not_yet_stored, union_all
+from hoopline.operators.joins import near_games, not_yet_stored, union_all
 from hoopline.operators.matchups import HOME_FLAG
 from hoopline.schemas import FIXTURE_REJECTS, PREDICTIONS, SIDES, TARGETS, TableSpec
 from hoopline.settings import SCHEDULED
@@ -72,7 +72,8 @@ def start_advance_forecasts(
 
     def forecast(fixtures: DataFrame) -> None:
         table, rejects = store.table(ADVANCE_FORECASTS), store.table(FIXTURE_REJECTS)
-        uncovered = not_yet_stored(fixtures, store.predictions.read(), PREDICTIONS.key)
+        predictions = near_games(store.predictions.read(), fixtures)
+        uncovered = not_yet_stored(fixtures, predictions, PREDICTIONS.key)
         due = uncovered.join(table.read(fixtures.select("game_id")), fixtures.columns, "left_anti")
         with staged(store.spark, forecaster.score(due, "local_day"), "forecasts") as answers:
             # A game is in one of the two tables, so each write withdraws the other's rows.

@@ -15,13 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hoopline.functions.sql import named
 from hoopline.operators import player_rows, schedule, team_rows
-from hoopline.operators.joins import not_yet_stored, union_all
+from hoopline.operators.joins import near_games, not_yet_stored, union_all
 from hoopline.operators.ranking import first_per_key
 from hoopline.schemas import PLAYER_GAMES, PLAYER_REJECTS, TEAM_GAMES, TEAM_REJECTS
 from hoopline.session import run_together
 from hoopline.settings import FINISHED
 from hoopline.sources.feeds import ARRIVAL, PLAYER_BOX, SCHEDULE, TEAM_BOX, usable_responses
-from hoopline.sources.parquet_table import WITHDRAWN
+from hoopline.sources.parquet_table import WITHDRAWN, ParquetTable
 from hoopline.sources.store import Store
 from hoopline.streaming.runner import for_each_staged_batch
 
@@ -57,7 +57,7 @@ def start_game_load(
         table = store.team_games
         earlier = table.provisional(checked.select("game_id"))
         rows = _restated(team_rows.accepted(checked, ()), earlier, TEAM_GAMES.key)
-        table.upsert(not_yet_stored(rows, table.settled(), TEAM_GAMES.key), provisional=True)
+        _store_provisionally(table, rows, checked)
 
     def store_rejects(checked: DataFrame) -> None:
         table = store.table(TEAM_REJECTS)
@@ -89,9 +89,8 @@ def start_player_load(
     )
 
     def store_lines(checked: DataFrame) -> None:
-        table = store.player_games
         lines = checked.where("reason IS NULL").select(*PLAYER_GAMES.columns)
-        table.upsert(not_yet_stored(lines, table.settled(), PLAYER_GAMES.key), provisional=True)
+        _store_provisionally(store.player_games, lines, checked)
 
     def store_rejects(checked: DataFrame) -> None:
         store.table(PLAYER_REJECTS).upsert(player_rows.rejected(checked))
@@ -115,6 +114,12 @@ def _start(
     return for_each_staged_batch(checked, store, name, write_all, every)
 
 
+def _store_provisionally(table: ParquetTable, rows: DataFrame, games: DataFrame) -> None:
+    """Upsert those of `rows`, all of `games`, whose key no other job has stored."""
+    own = not_yet_stored(rows, near_games(table.settled(), games), table.spec.key)
+    table.upsert(own, provisional=True)
+
+
 def _restated(rows: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:
     """`rows`, plus a withdrawal of each `earlier` row that is no longer among them."""
     withdrawals = earlier.selectExpr(*key, f"true AS {WITHDRAWN}")

@@ -120,6 +120,13 @@ def test_a_small_load_does_not_shuffle_the_stored_table(spark):
     assert joins_on_the_table and all("BroadcastHashJoin" in step for step in joins_on_the_table)
 
 
+def test_stored_rows_outside_the_incoming_games_are_skipped_at_the_scan(spark, sample_tables):
+    stored = Dataset(spark, sample_tables).player_games
+    with settings(spark, maxMetadataStringLength=10_000):
+        plan = plan_of(joins.near_games(stored, spark.range(70, 80).toDF("game_id")))
+    assert "GreaterThanOrEqual(game_id,70), LessThanOrEqual(game_id,79)" in plan
+
+
 def test_recent_rows_are_limited_before_the_shuffle(spark, sample_tables):
     data = Dataset(spark, sample_tables)
     trends = players.player_trends(data.player_games, matchups(data.team_games), date(2026, 3, 31))
