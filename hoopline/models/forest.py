@@ -16,16 +16,17 @@ from hoopline.settings import SEED, TREES
 from hoopline.sources.scratch import checkpoint
 
 # Every partition fills a histogram for every tree node, so thin partitions only add work.
-_MIN_PARTITION_ROWS = 4_000
+_MIN_PARTITION_ROWS = 8_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Deeper trees than the default cost several times as much and barely lower the error."""
+    """Each split considers `input_share` of the inputs. Less depth or share trains much faster."""
 
     trees: int = TREES
-    max_depth: int = 6
-    min_leaf_rows: int = 5
+    max_depth: int = 10
+    min_leaf_rows: int = 1
+    input_share: float = 1.0
     seed: int = SEED
 
 
@@ -51,14 +52,14 @@ def training_layout(games: DataFrame, rows: int) -> DataFrame:
 def fit_forest(
     rows: DataFrame, inputs: Iterable[str], target: str, settings: ForestSettings
 ) -> RandomForestRegressionModel:
-    """Fit one forest, each of whose splits chooses among a third of the inputs."""
+    """Fit one forest on bootstrap samples of `rows`."""
     forest = RandomForestRegressor(
         labelCol=target,
         predictionCol=f"pred_{target}",
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy="onethird",
+        featureSubsetStrategy=str(float(settings.input_share)),
         seed=settings.seed,
     )
     return forest.fit(rows.select(vector(inputs), target))

@@ -1,0 +1,156 @@
+"""One random forest per group, all grown together by DataFrame aggregations.
+
+Spark ML fits one model per job, which cannot serve thousands of groups. Here one pass per tree
+level sums the targets by group, tree, node, input and bin, and picks each node's best cut from
+those sums. The sums are combined before the shuffle, so a group of any size is spread over the
+cluster, and the trees stay in tables. All targets share the trees.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+
+from hoopline.functions.numbers import random_bucket
+from hoopline.functions.sql import computed_once, named
+from hoopline.models.forest import ForestSettings
+from hoopline.operators.joins import skew_join
+from hoopline.operators.ranking import first_per_key
+from hoopline.session import parallelism
+from hoopline.sources.scratch import materialize
+
+# Inputs may be cut at every half standard deviation, up to two on either side of the group's mean.
+_BINS_PER_DEVIATION = 2
+_OUTER_BIN = 4
+
+# A row's weight in a bootstrap sample follows a Poisson distribution with mean 1.
+_DRAWS = 1_000_000
+_POISSON_STEPS = list(accumulate(round(_DRAWS / math.e / math.factorial(k)) for k in range(9)))
+
+# The root is node 1, and the children of node n are 2n and 2n + 1.
+_NODE = ["_forest", "_tree", "_node"]
+_GOES_LEFT = "get(_bins, _input) <= _bin"
+
+
+@dataclass(frozen=True)
+class GroupedForests:
+    """Learns `targets` from `inputs`, neither of them null, for each value of the column `group`.
+
+    Samples are drawn from the unique `row_id`, so a group's forest depends on its own training
+    rows alone, and not on their order.
+    """
+
+    group: str
+    row_id: str
+    inputs: Sequence[str]
+    targets: Sequence[str]
+    settings: ForestSettings
+
+    def forecast(self, training: DataFrame, rows: DataFrame) -> DataFrame:
+        """`rows` with their group's `train_rows` and a `pred_` column per target, null without."""
+        profiles = materialize(self._profiles(training), "profiles")
+        placed = self._at_roots(rows, profiles).select(self.row_id, *_NODE, "_bins", "_means")
+        for splits in self._grow(training, profiles):
+            placed = skew_join(placed, splits, _NODE, "left").select(
+                self.row_id, "_forest", "_tree", "_bins",
+                *named(
+                    _node=f"2 * _node + if({_GOES_LEFT}, 0, 1)",
+                    _means=f"coalesce(if({_GOES_LEFT}, _left_means, _right_means), _means)",
+                ),
+            )
+        means = {f"pred_{t}": f"round(avg(_means[{i}]), 8)" for i, t in enumerate(self.targets)}
+        forecasts = placed.groupBy(self.row_id).agg(*named(means))
+        sized = skew_join(rows, profiles.select(self.group, "train_rows"), [self.group], "left")
+        return sized.fillna({"train_rows": 0}).join(forecasts, self.row_id, "left")
+
+    def _profiles(self, training: DataFrame) -> DataFrame:
+        """Per group: a number for its forest, its mean targets, and the scales of its inputs."""
+        return training.groupBy(self.group).agg(
+            *named(
+                train_rows="count(*)",
+                _forest=f"min({self.row_id})",
+                _means=_array("avg({})", self.targets),
+                _centres=_array("round(avg({}), 6)", self.inputs),
+                _deviations=_array("round(stddev_pop({}), 6)", self.inputs),
+            )
+        )
+
+    def _at_roots(self, rows: DataFrame, profiles: DataFrame) -> DataFrame:
+        """Each row once per tree of its group, with its inputs as `_bins`."""
+        steps = (
+            f"floor({_BINS_PER_DEVIATION} * try_divide({name} - _centres[{i}], _deviations[{i}]))"
+            for i, name in enumerate(self.inputs)
+        )
+        bins = _array(f"tinyint(greatest({-_OUTER_BIN - 1}, least({_OUTER_BIN}, {{}})))", steps)
+        # The rows multiply from here on, so they are spread first.
+        return (
+            skew_join(rows, profiles, [self.group])
+            .selectExpr("*", f"{bins} AS _bins", "1L AS _node")
+            .repartition(parallelism(rows.sparkSession), self.row_id)
+            .selectExpr("*", f"explode(sequence(1, {self.settings.trees})) AS _tree")
+        )
+
+    def _grow(self, training: DataFrame, profiles: DataFrame) -> list[DataFrame]:
+        """The splits of each level. A row leaves a tree's sample once it has reached a leaf."""
+        draw = random_bucket(f"{self.row_id}, _tree", _DRAWS, self.settings.seed, "bootstrap")
+        weight = " + ".join(f"int(_draw >= {step})" for step in _POISSON_STEPS)
+        sample = (
+            self._at_roots(training, profiles)
+            .selectExpr("*", f"{computed_once(draw)} AS _draw")
+            .selectExpr(self.row_id, *_NODE, "_bins", *self.targets, f"{weight} AS _weight")
+            .where("_weight > 0")
+        )
+        levels = []
+        for _ in range(self.settings.max_depth):
+            sample = materialize(sample, "tree-sample")
+            splits = materialize(self._best_splits(sample), "tree-splits")
+            if splits.isEmpty():
+                break
+            levels.append(splits)
+            sample = skew_join(sample, splits, _NODE).selectExpr(
+                *(name for name in sample.columns if name != "_node"),
+                f"2 * _node + if({_GOES_LEFT}, 0, 1) AS _node",
+            )
+        return levels
+
+    def _best_splits(self, sample: DataFrame) -> DataFrame:
+        """Per node, the `_input` and last left `_bin` that remove most squared error."""
+        numbers = range(len(self.targets))
+        sums = {"n": "sum(_weight)"} | {
+            f"y{i}": f"sum(double({target}) * _weight)" for i, target in enumerate(self.targets)
+        }
+        offered = random_bucket("_tree, _node, _input", _DRAWS, self.settings.seed, "inputs")
+        histograms = (
+            sample.repartition(parallelism(sample.sparkSession), self.row_id)
+            .selectExpr("*", "posexplode(_bins) AS (_input, _bin)")
+            .where(f"{offered} < {round(self.settings.input_share * _DRAWS)}")
+            .groupBy(*_NODE, "_input", "_bin")
+            .agg(*named(sums))
+        )
+        bins = f"PARTITION BY {', '.join(_NODE)}, _input ORDER BY _bin ROWS"
+        up_to = f"OVER ({bins} UNBOUNDED PRECEDING)"
+        overall = f"OVER ({bins} BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        cuts = histograms.select(
+            *_NODE, "_input", "_bin",
+            *named({f"left_{name}": f"sum({name}) {up_to}" for name in sums}),
+            *named({f"all_{name}": f"sum({name}) {overall}" for name in sums}),
+        ).select("*", *named({f"right_{name}": f"all_{name} - left_{name}" for name in sums}))
+
+        distance = " + ".join(f"pow(left_y{i} / left_n - right_y{i} / right_n, 2)" for i in numbers)
+        allowed = cuts.where(f"least(left_n, right_n) >= {max(1, self.settings.min_leaf_rows)}")
+        rated = allowed.selectExpr("*", f"({distance}) * left_n * right_n / all_n AS gain")
+        # Small nodes have many equally good cuts, of which a random one is taken.
+        best = first_per_key(rated, _NODE, ["gain DESC", offered, "_input", "_bin"])
+        means = {
+            "_left_means": _array("left_y{} / left_n", numbers),
+            "_right_means": _array("right_y{} / right_n", numbers),
+        }
+        return best.where("gain > 0").select(*_NODE, "_input", "_bin", *named(means))
+
+
+def _array(template: str, items: Iterable[object]) -> str:
+    return f"array({', '.join(map(template.format, items))})"

@@ -2,84 +2,26 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-from functools import partial
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hoopline.functions.sql import named
-from hoopline.models import small_forest
 from hoopline.models.features import TEST, TRAIN, numeric_inputs
-from hoopline.models.forest import (
-    DEFAULT_FOREST,
-    ForestSettings,
-    fit_forest,
-    predict,
-    training_layout,
-)
-from hoopline.operators.joins import skew_join, union_all
-from hoopline.session import parallelism, run_together
+from hoopline.models.forest import DEFAULT_FOREST, ForestSettings
+from hoopline.models.grouped_forest import GroupedForests
 from hoopline.sources.scratch import materialize
 
-cloudpickle.register_pickle_by_value(small_forest)
-
 LEAGUE_TARGETS = ("home_points", "visitor_points")
 
-# The most games of one league that a single task is given.
-TASK_GAMES = 10_000
-
-_FORECASTS = tuple(f"pred_{target}" for target in LEAGUE_TARGETS)
-_COLUMNS = ("game_id", "league", "train_rows", *LEAGUE_TARGETS, *_FORECASTS)
 
-
-def league_forecasts(
-    games: DataFrame, settings: ForestSettings = DEFAULT_FOREST, task_games: int = TASK_GAMES
-) -> DataFrame:
+def league_forecasts(games: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Forecast each test game with a forest fitted on the training games of its own league.
 
-    Ordinary leagues are fitted side by side, one per group. A league with more than `task_games`
-    games is fitted by Spark ML across the cluster instead. Without training games a league's
-    forecasts are null.
+    Without training games a league's forecasts are null.
     """
     inputs = numeric_inputs()
     games = games.select("game_id", "league", "split", *LEAGUE_TARGETS, *named(inputs))
     games = materialize(games, "league-games")
-    leagues = games.groupBy("league").agg(
-        *named(train_rows=f"count_if({TRAIN})", test_rows=f"count_if({TEST})")
+    forests = GroupedForests("league", "game_id", list(inputs), LEAGUE_TARGETS, settings)
+    return forests.forecast(games.where(TRAIN), games.where(TEST)).select(
+        "game_id", "league", "train_rows", *LEAGUE_TARGETS, *(f"pred_{t}" for t in LEAGUE_TARGETS)
     )
-    tested = leagues.where("test_rows > 0")
-    fits_a_task = f"train_rows + test_rows <= {task_games:d}"
-
-    ordinary = skew_join(games, tested.where(fits_a_task).drop("test_rows"), ["league"])
-    parts = [_forecast_in_tasks(ordinary, list(inputs), settings)]
-    for large in tested.where(f"NOT ({fits_a_task})").toLocalIterator():
-        league = games.where(F.col("league") == large.league)
-        parts.append(_forecast_on_cluster(league, large.train_rows, list(inputs), settings))
-    return union_all(part.select(*_COLUMNS) for part in parts)
-
-
-def _forecast_in_tasks(games: DataFrame, inputs: list[str], settings: ForestSettings) -> DataFrame:
-    forest = small_forest.SmallForest(inputs, LEAGUE_TARGETS, **asdict(settings))
-    schema = _without_forecasts(games.drop(*inputs)).schema
-    # The rows are few for the work they cause, so the shuffle must not be coalesced by size.
-    spread = games.repartition(parallelism(games.sparkSession), "league")
-    return spread.groupBy("league").applyInPandas(lambda league: forest.forecast(league), schema)
-
-
-def _forecast_on_cluster(
-    games: DataFrame, train_rows: int, inputs: list[str], settings: ForestSettings
-) -> DataFrame:
-    tests = games.where(TEST).selectExpr("*", f"{train_rows}L AS train_rows")
-    if not train_rows:
-        return _without_forecasts(tests)
-    rows = training_layout(games.where(TRAIN), train_rows)
-    fits = [partial(fit_forest, rows, inputs, target, settings) for target in LEAGUE_TARGETS]
-    for forest in run_together(games.sparkSession, fits):
-        tests = predict(tests, inputs, forest)
-    return materialize(tests.select(*_COLUMNS), "league-forecasts")
-
-
-def _without_forecasts(games: DataFrame) -> DataFrame:
-    return games.select("*", *named(dict.fromkeys(_FORECASTS, "CAST(NULL AS DOUBLE)")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from hoopline.functions.numbers import random_bucket
 from hoopline.functions.sql import named
 from hoopline.functions.times import date_literal
-from hoopline.models.features import TEST, form_inputs, with_time_split
+from hoopline.models.features import INPUTS, form_inputs, with_time_split
 from hoopline.models.forest import (
     DEFAULT_FOREST,
     ForestSettings,
@@ -22,11 +22,14 @@ from hoopline.models.forest import (
     predict,
     training_layout,
 )
-from hoopline.models.score_model import FITTED_TARGETS, train_score_model
+from hoopline.models.score_model import train_score_model
+from hoopline.models.tree_tables import forest_nodes
 from hoopline.operators.joins import union_all
 from hoopline.session import run_together, summary_frame
 from hoopline.sources.scratch import materialize
 
+STUDIED_TARGETS = ("home_points", "visitor_points", "home_plusminus")
+
 
 def walk_forward(
     games: DataFrame, first_month: date, settings: ForestSettings = DEFAULT_FOREST
@@ -37,12 +40,12 @@ def walk_forward(
 
     def fold(start: date) -> DataFrame:
         known = games.where(f"month_start <= {date_literal(start)}")
-        training = train_score_model(with_time_split(known, start), settings)
-        return training.forecasts.where(TEST).select(
+        training = train_score_model(with_time_split(known, start), settings, STUDIED_TARGETS)
+        return training.test_forecasts.select(
             "game_id",
             *named(fold_start=date_literal(start), train_rows=f"{training.train_rows}L"),
-            *FITTED_TARGETS,
-            *(f"pred_{target}" for target in FITTED_TARGETS),
+            *STUDIED_TARGETS,
+            *(f"pred_{target}" for target in STUDIED_TARGETS),
         )
 
     # With no month to test, a fold before all games yields the columns and no rows.
@@ -108,10 +111,14 @@ def cross_validate(
 def input_importance(games: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Fit on all `games` and rank the inputs of each target by the error that they remove."""
     everything = games.selectExpr("*", "'train' AS split")
-    model = train_score_model(everything, settings).model
+    model = train_score_model(everything, settings, STUDIED_TARGETS).model
+    gains = forest_nodes(model).groupBy("target", "feature_name").sum("gain").collect()
+    removed = {(target, name): gain for target, name, gain in gains}
     rows = []
-    for target in FITTED_TARGETS:
-        shares = sorted(model.importances(target).items(), key=lambda item: (-item[1], item[0]))
+    for target in STUDIED_TARGETS:
+        total = sum(removed.get((target, name), 0) for name in INPUTS) or 1
+        shares = [(name, removed.get((target, name), 0) / total) for name in INPUTS]
+        shares.sort(key=lambda item: (-item[1], item[0]))
         rows += [
             {"target": target, "feature_name": name, "importance": share, "importance_rank": rank}
             for rank, (name, share) in enumerate(shares, 1)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.functions.sql import named
 from hoopline.functions.times import calendar_fields
-from hoopline.models import features, league_models, linear, score_model, studies
+from hoopline.models import features, league_models, linear, score_model, studies, tree_tables
 from hoopline.models.forecaster import Forecaster
 from hoopline.models.score_model import FORECAST_COLUMNS, Training
 from hoopline.operators import form, schedule
@@ -76,6 +76,14 @@ def holdout_error(spark: SparkSession, folder: str, season: int = SEASON) -> Dat
     )
 
 
+def export_score_forest(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
+    """Every node of the score model's trees, as stored in a table for inspection."""
+    nodes = tree_tables.forest_nodes(_season_training(spark, folder, season).model)
+    table = Dataset(spark, folder).working_copy().table(tree_tables.FOREST_NODES)
+    table.replace(nodes)
+    return table.read()
+
+
 def predict_scheduled(
     spark: SparkSession, folder: str, today: date = TODAY, season: int = SEASON
 ) -> DataFrame:
@@ -88,7 +96,8 @@ def predict_scheduled(
 def predict_matchups(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
     """A forecast for each requested pairing, from the teams' form today."""
     data = Dataset(spark, folder)
-    return Forecaster.train(data.team_games, season).score(data.matchup_requests, "match_date")
+    forecaster = Forecaster.train(data.team_games, season)
+    return forecaster.score(data.matchup_requests, "match_date", bulk=True)
 
 
 def train_pregame_model(
@@ -99,7 +108,7 @@ def train_pregame_model(
     training = score_model.train_score_model(games)
     training.report_error()
     train_rows = f"{training.train_rows}L AS train_rows"
-    tests = training.forecasts.where(features.TEST)
+    tests = training.test_forecasts
     return tests.selectExpr("game_id", "game_date", train_rows, *TARGETS, *FORECAST_COLUMNS)
 
 

@@ -3,23 +3,26 @@
 import logging
 import random
 from datetime import date, timedelta
-from itertools import count
+from itertools import count, product
 
-import numpy as np
-import pandas as pd
 import pytest
 
+from hoopline.functions.sql import named
 from hoopline.models import features, linear, studies
 from hoopline.models.encoding import TeamEncoding
 from hoopline.models.forecaster import Forecaster
-from hoopline.models.forest import ForestSettings
+from hoopline.models.forest import ForestSettings, fit_forest
+from hoopline.models.grouped_forest import GroupedForests
 from hoopline.models.league_models import league_forecasts
-from hoopline.models.score_model import FORECAST_COLUMNS, train_score_model
-from hoopline.models.small_forest import SmallForest
-from hoopline.schemas import MATCHUP_REQUESTS, PREDICTIONS, TARGETS, TEAM_GAMES
-from tests.builders import frame, game
+from hoopline.models.score_model import FITTED_TARGETS, FORECAST_COLUMNS, train_score_model
+from hoopline.models.tree_tables import forest_nodes
+from hoopline.plans.forecast import forecast_games
+from hoopline.schemas import FIXTURE_REJECTS, MATCHUP_REQUESTS, PREDICTIONS, TARGETS, TEAM_GAMES
+from hoopline.sources.feeds import ODDS, SCHEDULE
+from tests.builders import by, entry, frame, game, page
 
 SMALL = ForestSettings(trees=10)
+SHALLOW = ForestSettings(trees=10, max_depth=4)
 FIRST_DAY, TEST_DAY = date(2026, 1, 1), date(2026, 3, 1)
 USUAL_POINTS = {"AAA": 130, "BBB": 110, "aaa": 90, "": 70}
 POINTS_PER = {"fgm": 3, "tpm": 9, "ftm": 6, "assists": 4, "tot_reb": 2}
@@ -121,33 +124,73 @@ def test_a_backtest_skips_the_month_without_earlier_games(spark):
     assert list(map(tuple, folds.collect())) == [(date(2026, 2, 1), january, 27)]
 
 
-@pytest.mark.parametrize("task_games", [10_000, 100, 1])
-def test_each_league_is_forecast_from_its_own_games_whatever_its_size(spark, task_games):
+def test_the_visitor_margin_is_learned_and_not_mirrored(spark):
+    rows = [row | {"plusminus": row["plusminus"] + 200 * (1 - row["home"])} for row in season()]
+    forecasts = train_score_model(split_by_time(spark, rows), SMALL).test_forecasts.toPandas()
+    assert (forecasts.pred_visitor_plusminus - forecasts.visitor_plusminus).abs().mean() < 12
+
+
+def test_the_exported_nodes_form_trees_that_pool_to_their_roots(forecaster):
+    nodes = by(forest_nodes(forecaster.model), "target", "tree", "node_path")
+    assert {key[:2] for key in nodes if not key[2]} == set(product(FITTED_TARGETS, range(10)))
+    assert len(nodes) == sum(forest.totalNumNodes for forest in forecaster.model.forests.values())
+    for (target, tree, path), node in nodes.items():
+        children = [nodes.get((target, tree, path + side)) for side in "LR"]
+        assert (node.threshold is None) == (node.feature_name in (None, *features.CODE_INPUTS))
+        if node.feature_name is None:
+            assert children == [None, None]
+        else:
+            assert sum(child.samples for child in children) == node.samples
+            pooled = sum(child.samples * child.mean_value for child in children) / node.samples
+            assert pooled == pytest.approx(node.mean_value, abs=1e-9)
+
+
+@pytest.mark.parametrize(("input_share", "always"), [(1.0, True), (0.3, False)])
+def test_every_root_finds_the_one_useful_input_only_if_it_sees_all(spark, input_share, always):
+    rows = spark.range(200).selectExpr("double(id) AS id", "double(id div 100) AS y")
+    inputs = ["id", "id % 2", "id % 5", "id % 4"]
+    forest = fit_forest(rows, inputs, "y", ForestSettings(20, 1, input_share=input_share))
+    assert all("feature 0 " in tree.toDebugString for tree in forest.trees) == always
+
+
+def test_a_fixture_that_is_scored_later_leaves_the_rejects(spark, store, forecaster):
+    def rejects_after_a_run(home):
+        listed = [entry(1, f"{TEST_DAY}T20:00:00Z", "Scheduled", home)]
+        pages = frame(spark, SCHEDULE, [page(TEST_DAY, listed)])
+        forecast_games(store, forecaster, pages, frame(spark, ODDS, []), TEST_DAY)
+        return [row.reason for row in store.table(FIXTURE_REJECTS).read().collect()]
+
+    assert rejects_after_a_run("ZZZ") == ["no_history"]
+    assert rejects_after_a_run("AAA") == []
+
+
+def test_each_league_is_forecast_from_its_own_training_games_alone(spark):
+    def forecast(rows):
+        return league_forecasts(split_by_time(spark, rows), SHALLOW).orderBy("game_id").toPandas()
+
     rows = season() + season("East", 500, range(50, 70), 1000) + season("new", 0, [70], 2000)
-    forecasts = league_forecasts(split_by_time(spark, rows), SMALL, task_games).toPandas()
+    rows[480:] = [row | {"team_code": f"other {row['team_code']}"} for row in rows[480:]]
+    forecasts = forecast(rows)
     sizes = forecasts.groupby("league").agg({"game_id": "nunique", "pred_home_points": "count"})
     assert sizes.T.to_dict("list") == {"East": [33, 33], "east": [63, 63], "new": [3, 0]}
     assert forecasts.query("league == 'East'").pred_home_points.between(565, 635).all()
     east = forecasts.query("league == 'east'")
     assert (east.pred_visitor_points - east.visitor_points).abs().mean() < 12
 
+    fewer_tests_and_leagues = forecast([row for row in rows[::-1] if row["game_id"] < 200])
+    assert fewer_tests_and_leagues.equals(east.query("game_id < 200"))
 
-def test_a_small_forest_learns_an_interaction_and_ignores_test_labels():
-    draw = np.random.default_rng(0)
-    games = pd.DataFrame(draw.random((3000, 3)), columns=["a", "b", "noise"]).assign(
-        game_id=range(3000),
-        split=["train", "train", "test"] * 1000,
-        y=lambda g: 10.0 * ((g.a > 0.5) & (g.b > 0.3)),
-        z=lambda g: 10 * g.b,
-    )
-    forest = SmallForest(["a", "b", "noise"], ["y", "z"], 100, 8, 3, seed=1)
-    forecast = forest.forecast(games)
-    for target in "yz":
-        errors = forecast[f"pred_{target}"] - forecast[target]
-        assert (errors**2).mean() < games[target].var() / 5
-    blind = games.assign(y=games.y.where(games.split == "train", -1e6)).iloc[::-1]
-    assert forest.forecast(blind).pred_y.tolist() == forecast.pred_y.tolist()
-    assert forest.forecast(games.iloc[1:3]).pred_z.tolist() == pytest.approx([games.z[1]])
+
+def test_grouped_forests_learn_an_interaction_and_ignore_test_labels(spark):
+    inputs = {name: f"pmod(xxhash64('{name}', id), 1000) / 1000" for name in ("a", "b", "noise")}
+    targets = {"y": "if(a > 0.5 AND b > 0.35, 10, 0) * side", "z": "int(10 * b)"}
+    rows = spark.range(3000).select("id", *named(inputs, side="id % 2 * 2 - 1"))
+    rows = rows.select("*", *named(targets))
+    forests = GroupedForests("side", "id", list(inputs), list(targets), SHALLOW)
+    forecast = forests.forecast(rows.where("id < 2000"), rows.where("id >= 2000").drop(*targets))
+    games = forecast.select("*", *named(targets)).toPandas()
+    for target in targets:
+        assert ((games[f"pred_{target}"] - games[target]) ** 2).mean() < games[target].var() / 5
 
 
 @pytest.mark.parametrize(("home_points", "chance"), [(100, 1), (80, 0)])
