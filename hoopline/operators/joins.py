@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopline.functions.sql import any_of
+
 # The most 64-bit ids that are sent to every executor.
 MAX_BROADCAST_IDS = 2_000_000
 
+# A scan is told at most this many ranges of game ids, and of no gap too narrow to hold a file.
+MAX_ID_RANGES = 64
+MIN_ID_GAP = 1000
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner"
@@ -46,12 +53,37 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame
 
 
 def near_games(stored: DataFrame, games: DataFrame) -> DataFrame:
-    """The stored rows within the range of game ids that `games` spans.
+    """The stored rows of `games` and perhaps of others, found without a shuffle of `stored`.
 
-    Ids grow with time, so this lets Parquet statistics or a database index skip most of history.
+    Stored tables are ordered by game id, so Parquet statistics or a database index skip all but
+    the ranges of ids that occur. If the ids can be broadcast, only their own rows are kept.
     """
-    low, high = games.selectExpr("min(game_id)", "max(game_id)").first()
-    return stored.where(F.col("game_id").between(F.lit(low), F.lit(high)))
+    ids = games.select("game_id").dropna()
+    low, high = ids.selectExpr("min(game_id)", "max(game_id)").first()
+    if low is None:
+        return stored.limit(0)
+    # About a thousand buckets, however far apart the ids are.
+    bucket = F.shiftright("game_id", max(0, (high - low).bit_length() - 10))
+    figures = (F.min("game_id"), F.max("game_id"), F.count_distinct("game_id"))
+    _, lows, highs, counts = zip(*sorted(ids.groupBy(bucket).agg(*figures).collect()))
+
+    gaps = [(last, first) for last, first in zip(highs, lows[1:]) if first - last > MIN_ID_GAP]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_ID_RANGES - 1]
+    edges = sorted([low, high, *chain(*widest)])
+    ranges = (f"game_id >= {first}L AND game_id <= {last}L" for first, last in batched(edges, 2))
+    nearby = stored.where(any_of(ranges))
+    if sum(counts) > MAX_BROADCAST_IDS:
+        return nearby
+    return nearby.join(F.broadcast(ids.distinct()), "game_id", "left_semi").select(*stored.columns)
+
+
+def without_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """One row per id. If the repeated ids can be broadcast, only their rows are shuffled."""
+    repeated = rows.groupBy(id_column).count().where("count > 1").select(id_column)
+    if repeated.count() > MAX_BROADCAST_IDS:
+        return rows.dropDuplicates([id_column])
+    single, copies = (rows.join(F.broadcast(repeated), id_column, how) for how in ("anti", "semi"))
+    return single.unionByName(copies.dropDuplicates([id_column]))
 
 
 def not_yet_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -22,7 +22,7 @@ from hoopline.operators.form import (
     rolling_form,
 )
 from hoopline.operators.history import Frame, with_history
-from hoopline.operators.joins import skew_join
+from hoopline.operators.joins import matching, skew_join
 from hoopline.operators.ranking import top_per_key
 from hoopline.schemas import SHOOTING, SIDES, TARGETS
 from hoopline.settings import FORM_GAMES, LATEST_MATCHUPS
@@ -66,6 +66,14 @@ def matchups(team_games: DataFrame, season: int | None = None, *carry: Sequence[
     return games if season is None else games.where(F.col("season") == season)
 
 
+def _of_season(rows: DataFrame, team_games: DataFrame, season: int | None) -> DataFrame:
+    """All `rows` of the games with a home row in `season`, so that no others have to be paired."""
+    if season is None:
+        return rows
+    home_rows = team_games.where((F.col("home") == 1) & (F.col("season") == season))
+    return matching(rows, home_rows, ["game_id"])
+
+
 def training_matchups(
     team_games: DataFrame, season: int | None, games: int = FORM_GAMES
 ) -> DataFrame:
@@ -73,7 +81,8 @@ def training_matchups(
 
     Form is rolled before any filter, so other seasons and unpaired rows count towards it.
     """
-    paired = matchups(rolling_form(team_games, games), season, BOX_SCORE, FORM_COLUMNS)
+    form = _of_season(rolling_form(team_games, games), team_games, season)
+    paired = matchups(form, season, BOX_SCORE, FORM_COLUMNS)
     box_scores = (f"{side}_{column}" for side in SIDES for column in BOX_SCORE)
     return paired.select(*RESULT_COLUMNS, *box_scores, *SIDE_FORM_COLUMNS)
 
@@ -83,7 +92,7 @@ def pregame_matchups(
 ) -> DataFrame:
     """Results beside both sides' form before the game, so no input knows the outcome."""
     form = rolling_form(team_games, games, include_current=False)
-    form = form.withColumnRenamed("span_games", "prior_games")
+    form = _of_season(form, team_games, season).withColumnRenamed("span_games", "prior_games")
     return matchups(form, season, ("prior_games", *FORM_COLUMNS)).select(
         *RESULT_COLUMNS,
         "league",

@@ -12,7 +12,7 @@ from hoopline.functions.sql import descending, named
 from hoopline.functions.times import date_literal
 from hoopline.operators.form import GAME_ORDER
 from hoopline.operators.history import Frame, with_history
-from hoopline.operators.joins import skew_join
+from hoopline.operators.joins import near_games, skew_join
 from hoopline.operators.ranking import first_per_key, top_per_key
 from hoopline.schemas import PLAYER_GAMES, SIDES
 from hoopline.settings import LONG_TREND_GAMES, SHORT_TREND_GAMES, TREND_MONTHS
@@ -120,7 +120,8 @@ def player_trends(
     long: int = LONG_TREND_GAMES,
 ) -> DataFrame:
     """Each player's last `short` lines against their last `long`, under their latest name."""
-    lines = recent_lines(dated_lines(player_games, trend_games(matchups, today, months)), long)
+    games = materialize(trend_games(matchups, today, months), "trend-games")
+    lines = recent_lines(dated_lines(near_games(player_games, games), games), long)
     return lines.groupBy("player_id").agg(*named(trend_aggregates(short)))
 
 

@@ -11,12 +11,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from hoopline.functions.sql import descending
+from hoopline.functions.sql import descending, named
 from hoopline.functions.times import date_literal, days_between
 from hoopline.operators import schedule, team_rows
-from hoopline.operators.joins import prefiltered, skew_join
+from hoopline.operators.joins import matching, prefiltered, skew_join
 from hoopline.operators.ranking import first_per_key
-from hoopline.plans.game_load import ONE_DAY, screen_rows, store_rows
+from hoopline.plans.game_load import ONE_DAY, quarantine, screen_rows, store_rows
 from hoopline.settings import FINISHED, RUN_HOUR
 from hoopline.sources.feeds import ARRIVAL, SCHEDULE, TEAM_BOX, Feed, usable_responses
 from hoopline.sources.scratch import materialize
@@ -44,7 +44,10 @@ def replay_loads(
     versions = _with_first_run(prefiltered(team_box_feed, finished, "game_id"), TEAM_BOX, run_hour)
     boxes = _boxes_per_run(versions, finished)
     paired = skew_join(finished, boxes, ["game_id", "stored_on"], "left")
-    added = store_rows(store, screen_rows(store, paired, _ORDER), _ORDER)
+    checked = screen_rows(paired, _ORDER)
+    last_runs = checked.groupBy("game_id").agg(*named(stored_on="max(stored_on)"))
+    quarantine(store, matching(checked, last_runs, last_runs.columns))
+    added = store_rows(store, checked, _ORDER)
     if cursor is not None and cursor < today - ONE_DAY:
         store.advance_cursor(today - ONE_DAY)
     return added

@@ -21,7 +21,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    if not len(paths):
+        return []
+    # The listing crosses from the JVM as one string, "{path,path}", since a call per name is slow.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    parent = paths[0].toString().rpartition("/")[0]
+    return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

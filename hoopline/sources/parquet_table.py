@@ -4,19 +4,23 @@ Plain Parquet cannot update a row, and a job that stops while it overwrites a fo
 So every write goes to a new folder, `batch=<number>-<kind>`, which counts only once Spark has
 marked it complete. A write therefore costs as much as its change, is seen whole or not at all, and
 never disturbs a DataFrame that is still reading the table. A table takes one writer at a time.
+
+Small batches of one kind are folded into `batch=<number>-<kind>-from-<first number>`. Its rows
+remember the batch they came in, so a fold changes nothing that a reader sees.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.functions.sql import named
-from hoopline.operators.joins import matching, skew_join
+from hoopline.operators.joins import matching, skew_join, union_all
 from hoopline.operators.ranking import first_per_key
 from hoopline.schemas import TableSpec
 from hoopline.sources import folders
@@ -24,10 +28,22 @@ from hoopline.sources import folders
 # In upserted rows, true in this optional column takes the row's key out of the table.
 WITHDRAWN = "withdrawn"
 
-# An upsert compacts a table that has more batches than this, so that reading stays cheap.
-MAX_BATCHES = 64
+# A write that leaves more live batches of its kind than this folds some, so reading stays cheap.
+MAX_BATCHES = 16
+
+# Rows are stored in order of this column, so that file statistics can rule out other games.
+_CLUSTER_COLUMN = "game_id"
 
 _REPLACE, _APPEND, _UPSERT, _PROVISIONAL = "replace", "append", "upsert", "provisional"
+_BATCH_NAME = re.compile(r"batch=(\d+)-([a-z]+)(?:-from-(\d+))?")
+
+
+class _Batch(NamedTuple):
+    name: str
+    number: int
+    kind: str
+    first: int
+    """The number of the oldest batch that this one stands for."""
 
 
 @dataclass(frozen=True)
@@ -50,11 +66,11 @@ class ParquetTable:
 
     def settled(self) -> DataFrame:
         """The table as it would stand without its provisional writes."""
-        return self._resolve([b for b in self._live_batches() if not b.endswith(_PROVISIONAL)])
+        return self._resolve([b for b in self._live_batches() if b.kind != _PROVISIONAL])
 
     def provisional(self, keys: DataFrame | None = None) -> DataFrame:
         """The rows that provisional writes have added since the last compaction."""
-        return self._resolve([b for b in self._live_batches() if b.endswith(_PROVISIONAL)], keys)
+        return self._resolve([b for b in self._live_batches() if b.kind == _PROVISIONAL], keys)
 
     def create(self, rows: DataFrame) -> DataFrame:
         """Write the first rows of a table that does not exist yet."""
@@ -64,84 +80,121 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table. Earlier batches stay on disk but are no longer read."""
-        return self._write(rows, _REPLACE)
+        return self._write(self._in_ranges(rows), _REPLACE)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the table does not hold."""
-        return self._write(rows, _APPEND)
+        return self._write_and_fold(rows, _APPEND)
 
     def upsert(self, rows: DataFrame, provisional: bool = False) -> DataFrame:
         """Insert, replace or withdraw rows by key; writing the same rows again changes nothing.
 
         A stream writes `provisional` rows, to tell them from other jobs' rows when it revises them.
         """
-        written = self._write(rows, _PROVISIONAL if provisional else _UPSERT)
-        live = self._live_batches()
-        if len(live) > MAX_BATCHES and not any(name.endswith(_PROVISIONAL) for name in live):
-            self.compact()
-        return written
+        return self._write_and_fold(rows, _PROVISIONAL if provisional else _UPSERT)
 
     def update(self, keys: DataFrame, values: Mapping[str, int]) -> DataFrame:
         """Set `values` on all rows that match one of `keys`."""
         constants = {name: F.lit(value) for name, value in values.items()}
         return self.upsert(self.read(keys).withColumns(constants))
 
+    def superseding(self, earlier: DataFrame, rows: DataFrame) -> DataFrame:
+        """What to upsert: `rows`, and a withdrawal of each `earlier` row that is not among them."""
+        withdrawals = earlier.selectExpr(*self.spec.key, f"true AS {WITHDRAWN}")
+        rows_first = [f"{WITHDRAWN} NULLS FIRST"]
+        return first_per_key(union_all([rows, withdrawals]), self.spec.key, rows_first)
+
     def compact(self) -> None:
-        """Fold all batches into one plain scan. This settles the provisional rows."""
-        if len(self._live_batches()) > 1:
+        """Rewrite all batches as one plain scan. This settles the provisional rows."""
+        if any(batch.kind != _REPLACE for batch in self._live_batches()):
             self.replace(self.read())
 
     def obsolete_folders(self) -> list[str]:
-        """Folders from before the last replacement, for a retention policy to clear."""
+        """Folders that were replaced, folded or left unfinished, for a retention policy to clear."""
         live = self._live_batches()
-        return [f"{self.path}/{name}" for name in self._batches() if live and name < live[0]]
-
-    def _batches(self) -> list[str]:
-        return [n for n in folders.children(self.spark, self.path) if n.startswith("batch=")]
-
-    def _live_batches(self) -> list[str]:
-        """The complete batches from the last replacement on, oldest first."""
-        live = []
-        for name in reversed(self._batches()):
-            if folders.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                live.append(name)
-                if name.endswith(_REPLACE):
+        older = (batch for batch in self._batches() if live and batch.number < live[-1].number)
+        return [self._folder(batch) for batch in older if batch not in live]
+
+    def _folder(self, batch: _Batch) -> str:
+        return f"{self.path}/{batch.name}"
+
+    def _batches(self) -> list[_Batch]:
+        names = filter(None, map(_BATCH_NAME.fullmatch, folders.children(self.spark, self.path)))
+        return [_Batch(name[0], int(name[1]), name[2], int(name[3] or name[1])) for name in names]
+
+    def _live_batches(self) -> list[_Batch]:
+        """The complete batches that nothing has superseded, oldest first. No others are visited."""
+        live, folded_from = [], {}
+        for batch in reversed(self._batches()):
+            if batch.kind in folded_from and batch.number >= folded_from[batch.kind]:
+                continue
+            if folders.exists(self.spark, f"{self._folder(batch)}/_SUCCESS"):
+                live.append(batch)
+                folded_from[batch.kind] = batch.first
+                if batch.kind == _REPLACE:
                     break
         return live[::-1]
 
-    def _resolve(self, batches: list[str], keys: DataFrame | None = None) -> DataFrame:
-        """The batches up to the first upsert as they are, overlaid with each key's last change."""
-        columns, key = list(self.spec.columns), self.spec.key
-        if not batches:
-            nulls = {name: f"CAST(NULL AS {type_})" for name, type_ in self.spec.columns.items()}
-            return self.spark.range(1).select(named(nulls)).where("false")
-
-        plain = list(takewhile(lambda name: name.endswith((_REPLACE, _APPEND)), batches))
-        if plain == batches:
-            return self._scan(plain, keys).select(*columns)
+    def _resolve(self, batches: list[_Batch], keys: DataFrame | None = None) -> DataFrame:
+        """Each key's last change, and the replaced or appended rows that no change came after."""
+        plain = self._scan([b for b in batches if b.kind in (_REPLACE, _APPEND)], keys)
+        changing = [b for b in batches if b.kind in (_UPSERT, _PROVISIONAL)]
+        if not changing:
+            return plain.select(*self.spec.columns)
+        changes = self._last_changes(changing, keys)
+        changed = changes.selectExpr(*self.spec.key, "written_in AS changed_in")
+        untouched = skew_join(plain, changed, self.spec.key, "left").where(
+            "(changed_in > written_in) IS NOT TRUE"
+        )
+        rows = union_all([changes.where(f"{WITHDRAWN} IS NOT TRUE"), untouched])
+        return rows.select(*self.spec.columns)
 
-        changes = self._scan(batches[len(plain) :], keys)
-        rows = first_per_key(changes, key, ["batch DESC"]).where(f"{WITHDRAWN} IS NOT TRUE")
-        if plain:
-            untouched = skew_join(self._scan(plain, keys), changes.select(*key), key, "left_anti")
-            rows = rows.unionByName(untouched)
-        return rows.select(*columns)
+    def _last_changes(self, batches: list[_Batch], keys: DataFrame | None = None) -> DataFrame:
+        return first_per_key(self._scan(batches, keys), self.spec.key, ["written_in DESC"])
 
-    def _scan(self, batches: list[str], keys: DataFrame | None) -> DataFrame:
+    def _scan(self, batches: list[_Batch], keys: DataFrame | None = None) -> DataFrame:
+        """The rows of `batches`, each with the name of the batch it came in as `written_in`."""
+        if not batches:
+            columns = {**self.spec.columns, WITHDRAWN: "BOOLEAN", "written_in": "STRING"}
+            nulls = {name: f"CAST(NULL AS {sql_type})" for name, sql_type in columns.items()}
+            return self.spark.range(1).select(named(nulls)).where("false")
         rows = (
-            self.spark.read.schema(f"{self.spec.ddl}, {WITHDRAWN} BOOLEAN")
+            self.spark.read.schema(f"{self.spec.ddl}, {WITHDRAWN} BOOLEAN, written_in STRING")
             .option("basePath", self.path)
-            .parquet(*(f"{self.path}/{name}" for name in batches))
+            .parquet(*map(self._folder, batches))
+            .withColumn("written_in", F.coalesce("written_in", "batch"))
+            .drop("batch")
         )
         return rows if keys is None else matching(rows, keys, keys.columns)
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        numbers = [int(name.removeprefix("batch=").partition("-")[0]) for name in self._batches()]
-        folder = f"{self.path}/batch={max(numbers, default=-1) + 1:010d}-{kind}"
+    def _write_and_fold(self, rows: DataFrame, kind: str) -> DataFrame:
+        """A fold takes the newest batches up to a much larger one, so rows seldom move."""
+        written = self._write(rows, kind)
+        live = [batch for batch in self._live_batches() if batch.kind == kind]
+        if len(live) > MAX_BATCHES:
+            sizes = [folders.size_in_bytes(self.spark, self._folder(batch)) for batch in live]
+            start = len(live) - 2
+            while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+                start -= 1
+            folded = (self._scan if kind == _APPEND else self._last_changes)(live[start:])
+            self._write(self._in_ranges(folded), f"{kind}-from-{live[start].first}")
+        return written
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        clustered = _CLUSTER_COLUMN in self.spec.key
+        return rows.repartitionByRange(*self._order()) if clustered else rows
+
+    def _order(self) -> list[str]:
+        """The rest of the key lets a game with very many rows span several files."""
+        return sorted(self.spec.key, key=lambda name: name != _CLUSTER_COLUMN)
+
+    def _write(self, rows: DataFrame, label: str) -> DataFrame:
+        number = max((batch.number for batch in self._batches()), default=-1) + 1
+        folder = f"{self.path}/batch={number:010d}-{label}"
         own = self.spec.columns
         batch = rows.selectExpr(
             *(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in own.items()),
             *(name for name in rows.columns if name not in own),
-        )
+        ).sortWithinPartitions(*self._order())
         batch.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return self.spark.read.schema(batch.schema).parquet(folder)

@@ -16,12 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from hoopline.functions.sql import named
 from hoopline.operators import player_rows, schedule, team_rows
 from hoopline.operators.joins import near_games, not_yet_stored, union_all
-from hoopline.operators.ranking import first_per_key
-from hoopline.schemas import PLAYER_GAMES, PLAYER_REJECTS, TEAM_GAMES, TEAM_REJECTS
+from hoopline.plans.game_load import quarantine
+from hoopline.schemas import PLAYER_GAMES, PLAYER_REJECTS, TEAM_GAMES
 from hoopline.session import run_together
 from hoopline.settings import FINISHED
 from hoopline.sources.feeds import ARRIVAL, PLAYER_BOX, SCHEDULE, TEAM_BOX, usable_responses
-from hoopline.sources.parquet_table import WITHDRAWN, ParquetTable
+from hoopline.sources.parquet_table import ParquetTable
 from hoopline.sources.store import Store
 from hoopline.streaming.runner import for_each_staged_batch
 
@@ -56,16 +56,11 @@ def start_game_load(
     def store_rows(checked: DataFrame) -> None:
         table = store.team_games
         earlier = table.provisional(checked.select("game_id"))
-        rows = _restated(team_rows.accepted(checked, ()), earlier, TEAM_GAMES.key)
+        rows = table.superseding(earlier, team_rows.accepted(checked, ()))
         _store_provisionally(table, rows, checked)
 
-    def store_rejects(checked: DataFrame) -> None:
-        table = store.table(TEAM_REJECTS)
-        earlier = table.read(checked.select("game_id"))
-        table.upsert(_restated(team_rows.rejected(checked), earlier, TEAM_REJECTS.key))
-
-    checked_rows = team_rows.candidates(games, ())
-    return _start(checked_rows, store, "game_load", [store_rows, store_rejects], every)
+    writes = [store_rows, partial(quarantine, store)]
+    return _start(team_rows.candidates(games, ()), store, "game_load", writes, every)
 
 
 def start_player_load(
@@ -118,9 +113,3 @@ def _store_provisionally(table: ParquetTable, rows: DataFrame, games: DataFrame)
     """Upsert those of `rows`, all of `games`, whose key no other job has stored."""
     own = not_yet_stored(rows, near_games(table.settled(), games), table.spec.key)
     table.upsert(own, provisional=True)
-
-
-def _restated(rows: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`rows`, plus a withdrawal of each `earlier` row that is no longer among them."""
-    withdrawals = earlier.selectExpr(*key, f"true AS {WITHDRAWN}")
-    return first_per_key(union_all([rows, withdrawals]), key, [f"{WITHDRAWN} NULLS FIRST"])

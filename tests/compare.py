@@ -88,3 +88,19 @@ def run_all(checks):
 def plan_of(frame):
     """The physical plan as text; after an action, as adaptive execution finally ran it."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def metric(frame, operator, name, carrying=""):
+    """After an action, a metric's sum over the steps of one kind whose schema names `carrying`."""
+
+    def total(step):
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return total(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return total(step.plan())
+        below = sum(total(step.children().apply(i)) for i in range(step.children().size()))
+        if step.simpleString(1).startswith(operator) and carrying in step.schema().catalogString():
+            return below + step.metrics().apply(name).value()
+        return below
+
+    return total(frame._jdf.queryExecution().executedPlan())

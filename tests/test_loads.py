@@ -112,6 +112,18 @@ def test_the_game_load_stores_due_rows_once_and_moves_the_cursor(any_store, game
     assert "47.1%" in rejects[4, 0, "bad_number"].content
 
 
+def test_a_game_whose_box_comes_a_day_late_leaves_the_rejects(store, game_feeds):
+    pages, boxes = game_feeds
+
+    def without_box():
+        return set(by(store.table(TEAM_REJECTS).read().where("reason = 'no_box'"), "game_id"))
+
+    game_load.load_games(fill(store), pages, boxes.where("game_id <> 7"), TODAY)
+    assert without_box() == {5, 7}
+    game_load.load_games(store, pages, boxes, TODAY + timedelta(1))
+    assert without_box() == {5}
+
+
 def test_a_stop_before_the_cursor_loses_and_doubles_nothing(store, game_feeds, monkeypatch):
     fill(store)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -187,6 +199,7 @@ def test_a_replay_equals_loading_day_by_day(spark, tmp_path):
     replayed_rows, looped_rows = (store.team_games.read().collect() for store in (replayed, looped))
     assert sorted(replayed_rows) == sorted(looped_rows)
     assert replayed.cursor() == looped.cursor()
+    assert [store.table(TEAM_REJECTS).read().count() for store in (replayed, looped)] == [0, 0]
 
 
 def test_the_player_load_stores_lines_once_and_marks_landed_games(any_store, player_boxes):

@@ -9,12 +9,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hoopline.operators import form, history, joins, players, schedule
+from hoopline.operators import form, history, joins, odds, players, schedule
 from hoopline.operators.history import Frame, with_history
 from hoopline.operators.joins import not_yet_stored, skew_join
 from hoopline.operators.matchups import matchups
+from hoopline.schemas import PLAYER_GAMES
 from hoopline.sources.dataset import Dataset
-from tests.compare import assert_matches_statement, plan_of, stated_queries
+from hoopline.sources.feeds import ODDS
+from tests.builders import event, frame, line, odds_answer
+from tests.compare import assert_matches_statement, metric, plan_of, stated_queries
 
 FRAMES = {
     "with": Frame.last(5, include_current=True),
@@ -88,7 +91,7 @@ def test_cutting_histories_changes_no_query(spark, hostile_tables, monkeypatch,
 
 
 @pytest.mark.parametrize(
-    "name", ["ingest_games", "ingest_players", "pending_games", "replay_game_loads"]
+    "name", ["ingest_games", "ingest_players", "pending_games", "replay_game_loads", "odds_prices"]
 )
 def test_loads_agree_when_games_are_too_many_to_broadcast(spark, hostile_tables, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
@@ -127,6 +130,30 @@ def test_stored_rows_outside_the_incoming_games_are_skipped_at_the_scan(spark, s
     assert "GreaterThanOrEqual(game_id,70), LessThanOrEqual(game_id,79)" in plan
 
 
+@pytest.mark.parametrize("compacted", [False, True])
+def test_the_files_between_an_old_and_a_new_pending_game_are_not_read(spark, store, compacted):
+    one_line = frame(spark, PLAYER_GAMES, [line(1, 0)])
+    lines = one_line.withColumn("game_id", F.explode(F.sequence(F.lit(1), F.lit(40_000))))
+    with settings(spark, adaptive_coalescePartitions_enabled=False):
+        store.player_games.create(lines.repartition(8))
+        if compacted:
+            store.player_games.append(one_line)
+            store.player_games.compact()
+    pending = spark.sql("VALUES 3L, 39990L AS t(game_id)")
+    stored = joins.near_games(store.player_games.read(), pending)
+    assert sorted(row.game_id for row in stored.collect()) == [3, 39_990]
+    assert len(store.player_games.read().inputFiles()) == 8
+    assert metric(stored, "FileScan", "numOutputRows") < 3 * 40_000 / 8
+
+
+def test_only_the_bodies_of_repeated_responses_are_shuffled(spark):
+    events = [event("2026-03-04", "Kilns", "Newts", FanDuel=(2,))]
+    answers = [odds_answer(date(2026, 3, 4), events) for _ in range(40)]
+    prices = odds.price_history(frame(spark, ODDS, answers + answers[:2]))
+    assert len(prices.collect()) == 40
+    assert 2 <= metric(prices, "Exchange", "shuffleRecordsWritten", carrying="string") <= 4
+
+
 def test_recent_rows_are_limited_before_the_shuffle(spark, sample_tables):
     data = Dataset(spark, sample_tables)
     trends = players.player_trends(data.player_games, matchups(data.team_games), date(2026, 3, 31))

@@ -15,6 +15,7 @@ from hoopline.schemas import (
     TEAM_GAMES,
     TEAM_REJECTS,
 )
+from hoopline.sources import parquet_table
 from hoopline.sources.feeds import FEEDS, PLAYER_BOX, SCHEDULE, TEAM_BOX, Feeds
 from hoopline.sources.landing import land, read_landed
 from hoopline.sources.parquet_table import ParquetTable
@@ -42,7 +43,11 @@ def at(hour):
     return {"fetched_at": datetime(2026, 3, 5, hour)}
 
 
-def test_the_game_load_waits_for_the_box_and_yields_to_an_older_one(spark, store):
+@pytest.mark.parametrize("max_batches", [16, 1], ids=["unfolded", "folded"])
+def test_the_game_load_waits_for_the_box_and_yields_to_an_older_one(
+    spark, store, monkeypatch, max_batches
+):
+    monkeypatch.setattr(parquet_table, "MAX_BATCHES", max_batches)
     store.team_games.create(frame(spark, TEAM_GAMES, [make.team_row(1, "AAA", 1, points=7)]))
     pages, boxes = Inbox(store, SCHEDULE), Inbox(store, TEAM_BOX)
 
