@@ -4,13 +4,19 @@ from __future__ import annotations
 
 _WHOLE = "[+-]?[0-9]{1,9}"
 
-# Spark's JSON reader respells bare decimals below 0.001 or from ten million up in this form.
-_RESPELLED = "-?[1-9][.][0-9]+E(-[0-9]+|7|8)"
+_PATTERNS = {"INT": rf"\A{_WHOLE}\z", "DOUBLE": rf"\A{_WHOLE}([.][0-9]+)?\z"}
 
-_PATTERNS = {
-    "INT": rf"\A{_WHOLE}\z",
-    "DOUBLE": rf"\A({_WHOLE}([.][0-9]+)?|{_RESPELLED})\z",
-}
+# The end of a field's name, and a bare number whose exponent Spark's JSON reader would add or drop.
+_FIELD_END = r'"(?<=\w")\s*+:\s*+'
+_RESPELLED = r"-?(?:(?:0|[1-9]\d*+)(?:\.\d++)?[eE][+-]?\d++|0\.000\d++|[1-9]\d{6,}+\.\d++)"
+
+
+def as_written(json_text: str) -> str:
+    """`json_text` with quotes around the numbers that parsing would otherwise respell.
+
+    Spark reads a bare 0.0001 as '1.0E-4' and a bare 1e2 as '100.0', which swaps good and bad.
+    """
+    return f"""regexp_replace({json_text}, r'({_FIELD_END})({_RESPELLED})', '$1"$2"')"""
 
 
 def _is_good(text: str, sql_type: str) -> str:

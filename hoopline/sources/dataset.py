@@ -10,17 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopline import schemas
 from hoopline.schemas import TableSpec
 from hoopline.session import run_together
-from hoopline.sources import feeds, folders
+from hoopline.sources import feeds
 from hoopline.sources.feeds import Feed, Feeds
 from hoopline.sources.scratch import scratch_folder
 from hoopline.sources.store import Store
 
-# Spark cuts files no finer than this, which for compressed JSON is a lot of parsing per task.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
-# Below this size one task parses a feed faster than a shuffle could spread it.
-_WORTH_SPREADING_BYTES = 1 << 20
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -33,13 +27,7 @@ class Dataset:
         return self.spark.read.schema(spec.ddl).parquet(self._path(spec))
 
     def feed(self, feed: Feed) -> DataFrame:
-        """A feed's rows, spread over the cores if its files are too small to occupy them."""
-        rows = self.read(feed.table)
-        cores = self.spark.sparkContext.defaultParallelism
-        size = folders.size_in_bytes(self.spark, self._path(feed.table))
-        if _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:
-            return rows.repartition(cores)
-        return rows
+        return self.read(feed.table)
 
     @property
     def schedule_feed(self) -> DataFrame:
@@ -57,6 +45,10 @@ class Dataset:
     def odds_feed(self) -> DataFrame:
         return self.feed(feeds.ODDS)
 
+    @property
+    def tipoff_odds_feed(self) -> DataFrame:
+        return self.feed(feeds.TIPOFF_ODDS)
+
     @property
     def feeds(self) -> Feeds:
         return Feeds(self.schedule_feed, self.team_box_feed, self.player_box_feed, self.odds_feed)

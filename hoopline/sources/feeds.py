@@ -7,19 +7,25 @@ A response is usable if its status is 200 and its whole body is JSON that holds
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopline.functions.measures import as_written
 from hoopline.functions.sql import descending, first_label
+from hoopline.operators.joins import without_copies
 from hoopline.operators.ranking import first_per_key
 from hoopline.schemas import SHOOTING, TableSpec, to_ddl
 
 # Orders responses from oldest to newest.
 ARRIVAL = ("fetched_at", "fetch_id")
 
+# A word that no body can hold, for the envelope that bodies are parsed in.
+_SEAL = f"seal{uuid.uuid4().hex}"
+
 # Stored column: the field of the feed that it comes from.
 TEAM_MEASURES = {
     "plusminus": "plusMinus",
@@ -64,7 +70,15 @@ class Feed:
     @property
     def body_type(self) -> str:
         records = f"ARRAY<{self.record_type}>"
-        return f"STRUCT<{self.list_field} {records}>" if self.list_field else records
+        return f"STRUCT<{self.list_field} {records}, seal STRING>" if self.list_field else records
+
+    @property
+    def sealed_body(self) -> str:
+        """JSON of `body_type` that holds the seal. A bare list has it in its first field."""
+        if self.list_field:
+            return f'{{"seal":"{_SEAL}"}}'
+        first_field = self.record_type.removeprefix("STRUCT<").split()[0]
+        return f'[{{"{first_field}":"{_SEAL}"}}]'
 
 
 def _as_text(measures: Mapping[str, str]) -> str:
@@ -112,6 +126,9 @@ ODDS = Feed(
 )
 FEEDS = (SCHEDULE, TEAM_BOX, PLAYER_BOX, ODDS)
 
+# Further calls of the odds service around each start, which the daily run does not read.
+TIPOFF_ODDS = replace(ODDS, name="tipoff_odds_feed")
+
 
 @dataclass(frozen=True)
 class Feeds:
@@ -133,29 +150,32 @@ _STRICT_JSON = {
 }
 
 
-def _with_json(rows: DataFrame, name: str, text: str, sql_type: str) -> DataFrame:
+def _with_json(rows: DataFrame, name: str, text: str, sql_type: str, sealed: str) -> DataFrame:
     """Add column `name`: `text` read as `sql_type`, null unless all of it is one JSON value.
 
-    Spark stops reading at the end of the first value, so the text is set in an envelope that only
-    parses when nothing trails it. The one-element explode keeps later filters from being pushed
-    below the parse, where each of them would repeat it.
+    Spark stops reading at the end of the first value, so the text is parsed as the first of two
+    list items, and must leave the second, `sealed`, in its place. The one-element explode keeps
+    later filters from being pushed below the parse, where each of them would repeat it.
     """
     envelope = F.from_json(
-        F.expr(f"""concat('{{"items":[', {text}, '],"closed":true}}')"""),
-        f"items ARRAY<{sql_type}>, closed BOOLEAN, fault STRING",
+        F.concat(F.lit(f'{{"{_SEAL}":['), F.expr(text), F.lit(f",{sealed}]}}")),
+        f"{_SEAL} ARRAY<{sql_type}>, fault STRING",
         _STRICT_JSON,
     )
-    sound = "_json.closed AND _json.fault IS NULL AND array_size(_json.items) = 1"
+    items = f"_json.{_SEAL}"
+    rest = f"to_json(slice({items}, 2, 2), map('ignoreNullFields', 'true'))"
+    sound = f"_json.fault IS NULL AND {rest} = '[{sealed}]'"
     return (
         rows.withColumn("_json", F.explode(F.array(envelope)))
-        .selectExpr("*", f"CASE WHEN {sound} THEN get(_json.items, 0) END AS {name}")
+        .selectExpr("*", f"CASE WHEN {sound} THEN get({items}, 0) END AS {name}")
         .drop("_json")
     )
 
 
 def with_records(rows: DataFrame, feed: Feed) -> DataFrame:
     """Add `records`, the body's record list, which is null unless the response is usable."""
-    parsed = _with_json(rows, "_body", "CASE WHEN http_status = 200 THEN body END", feed.body_type)
+    body = as_written("CASE WHEN http_status = 200 THEN body END")
+    parsed = _with_json(rows, "_body", body, feed.body_type, feed.sealed_body)
     records = f"_body.{feed.list_field}" if feed.list_field else "_body"
     return parsed.selectExpr("*", f"{records} AS records").drop("_body")
 
@@ -172,7 +192,8 @@ def with_outcome(rows: DataFrame, feed: Feed) -> DataFrame:
         },
         otherwise="no_list",
     )
-    checked = _with_json(with_records(rows, feed), "_wellformed", failed_body, "STRING")
+    parsed = with_records(rows, feed)
+    checked = _with_json(parsed, "_wellformed", failed_body, "STRING", f'"{_SEAL}"')
     return checked.selectExpr("*", f"{outcome} AS outcome").drop("_wellformed")
 
 
@@ -184,7 +205,7 @@ def usable_responses(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def response_history(rows: DataFrame, feed: Feed) -> DataFrame:
     """Every usable response once, old versions included."""
-    return usable_responses(rows.where("http_status = 200").dropDuplicates(["fetch_id"]), feed)
+    return usable_responses(without_copies(rows.where("http_status = 200"), "fetch_id"), feed)
 
 
 def current_responses(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -28,6 +28,12 @@ def test_only_whole_json_with_its_list_is_usable(spark):
         "{'response': []}": "malformed",
         '{"response": [], "x": NaN}': "malformed",
         '{"response": [{},]}': "malformed",
+        '{"response": [{}]}],"x":[1': "malformed",
+        '{"response": [{}]}],"closed":true} junk': "malformed",
+        '{"response": [{}]},{"seal":"guess"}]} junk': "malformed",
+        '1],"items":[{"response": []}': "malformed",
+        '{"response": [], "x": 1e2.5}': "malformed",
+        '{"response": [], "seal": {"x": 1e2}}': "usable",
         '{"errors": "quota"}': "no_list",
         '{"response": "none"}': "no_list",
         '[{"response": []}]': "no_list",
@@ -93,6 +99,17 @@ def test_prices_are_found_before_names_are_respelled(spark):
     assert other.away_odds == 9
 
 
+def test_a_price_is_judged_as_the_body_writes_it(spark):
+    good = ["0.0001", "-0.00012", "15000000.5", "9999999.999999999999", "2.50", '"0.0001"', "3"]
+    bad = ["1e2", "1.5E7", "1.0E-4", "0.0001e3", '"1.5E7"', '"1.0E-4"', "1234567890.5"]
+    name = 'a": 1e2'
+    body = json.dumps([event(EVENING, name, "Newts", FanDuel=("?",))])
+    answers = [odds_answer(DAY, body.replace('"?"', price)) for price in good + bad]
+    prices = odds.price_history(frame(spark, feeds.ODDS, answers)).orderBy("fetch_id").collect()
+    assert [row.price for row in prices] == [float(p.strip('"')) for p in good] + [None] * len(bad)
+    assert {row.outcome_name for row in prices} == {name}
+
+
 def test_the_closing_line_is_the_last_full_one_before_tip_off(spark):
     answers = frame(spark, feeds.ODDS, one_orderly_game()["odds_feed"])
     (closing,) = odds.closing_lines(answers).collect()

@@ -47,8 +47,8 @@ def test_measures_tell_missing_from_bad(evaluate):
 
 
 def test_decimal_measures(evaluate):
-    text = ["47.1", "2", "1.0E-4", "47.1%", "5.", ".5", "NaN", "1e3"]
-    assert evaluate(measures.measure("t", "DOUBLE"), t=text) == [47.1, 2.0, 0.0001] + [None] * 5
+    text = ["47.1", "2", "0.0001", "1.0E-4", "1.5E7", "47.1%", "5.", ".5", "NaN", "1e3"]
+    assert evaluate(measures.measure("t", "DOUBLE"), t=text) == [47.1, 2.0, 0.0001] + [None] * 7
 
 
 def test_local_days_ignore_offsets_and_follow_daylight_saving(evaluate):
