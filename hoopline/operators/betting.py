@@ -10,6 +10,7 @@ from hoopline.operators.joins import skew_join
 from hoopline.operators.odds import FIXTURE_KEY
 from hoopline.operators.ranking import first_per_key
 from hoopline.operators.schedule import LISTING_ORDER
+from hoopline.settings import RUN_HOUR
 
 _PRICED = "home_ml_odds > 0 AND visitor_ml_odds > 0"
 
@@ -69,24 +70,26 @@ def model_vs_market(graded: DataFrame, band_width: int = 5, top_band: int = 20)
 
 
 def closing_line_value(
-    predictions: DataFrame, listings: DataFrame, closing: DataFrame
+    predictions: DataFrame, listings: DataFrame, closing: DataFrame, run_hour: int = RUN_HOUR
 ) -> DataFrame:
     """Each priced pick's stored odds beside the closing odds of its game on the forecast day.
 
     `chance_gain` is how far the market's chance moved towards the pick after the forecast. That
-    shows an edge long before enough results are in.
+    shows an edge long before enough results are in. A forecast is taken to be made at `run_hour`
+    UTC on its `pred_date`, and a game with no quote between then and tip-off has no row.
     """
     games = first_per_key(listings, ["game_id", "local_day"], LISTING_ORDER)
     closed = skew_join(games.select("game_id", *FIXTURE_KEY), closing, FIXTURE_KEY)
     picks = predictions.where(f"{_PRICED} AND home_points <> visitor_points").join(
         closed.withColumnRenamed("local_day", "pred_date"), ["game_id", "pred_date"]
     )
+    forecast_at = f"CAST(pred_date AS TIMESTAMP_NTZ) + INTERVAL {run_hour:d} HOURS"
     on_home = "home_points > visitor_points"
     home_gain = (
         f"{implied_chance('home_close', 'visitor_close')}"
         f" - {implied_chance('home_ml_odds', 'visitor_ml_odds')}"
     )
-    return picks.select(
+    return picks.where(f"closed_at > {forecast_at}").select(
         "game_id", "pred_date", "closed_at",
         *named(
             pick_side=f"if({on_home}, 'home', 'visitor')",

@@ -73,5 +73,6 @@ def rest_day_effects(spark: SparkSession, folder: str) -> DataFrame:
 def closing_line_value(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the market moved towards each pick between the forecast and tip-off."""
     data = Dataset(spark, folder)
-    listings, closing = schedule.listings(data.schedule_feed), odds.closing_lines(data.odds_feed)
+    listings = schedule.listings(data.schedule_feed)
+    closing = odds.closing_lines(data.tipoff_odds_feed)
     return betting.closing_line_value(data.predictions, listings, closing)

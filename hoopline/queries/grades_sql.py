@@ -155,7 +155,7 @@ GROUP BY home_rest, visitor_rest
 """
 
 CLOSING_LINE_VALUE = f"""
-WITH {sql.books_and_prices(sql.usable("odds_feed"))}, closing AS (
+WITH {sql.books_and_prices(sql.usable("tipoff_odds_feed"))}, closing AS (
     SELECT local_day, fetched_at AS closed_at, home_odds, away_odds,
            {sql.schedule_name("home_team")} AS home_name,
            {sql.schedule_name("away_team")} AS visitor_name
@@ -176,5 +176,5 @@ SELECT game_id, pred_date, closed_at,
        AS chance_gain
 FROM predictions JOIN games USING (game_id) JOIN closing USING (local_day, home_name, visitor_name)
 WHERE local_day = pred_date AND least(home_ml_odds, visitor_ml_odds) > 0
-  AND home_points <> visitor_points
+  AND home_points <> visitor_points AND closed_at > pred_date + INTERVAL 18 HOUR
 """

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 from hoopline import schemas
 from hoopline.sources import feeds
 
-SPECS = (*schemas.CORE_TABLES, schemas.MATCHUP_REQUESTS, *(feed.table for feed in feeds.FEEDS))
+_FEED_SPECS = [feed.table for feed in (*feeds.FEEDS, feeds.TIPOFF_ODDS)]
+SPECS = (*schemas.CORE_TABLES, schemas.MATCHUP_REQUESTS, *_FEED_SPECS)
 
 _ARROW = {
     "BIGINT": pa.int64(),

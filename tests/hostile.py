@@ -59,7 +59,7 @@ class Hostile:
         tables = self.random_tables()
         for name, rows in one_orderly_game().items():
             tables[name] += rows
-        return tables
+        return tables | {"tipoff_odds_feed": tables["odds_feed"]}
 
     def random_tables(self):
         return {
