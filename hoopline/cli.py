@@ -34,6 +34,8 @@ def init(store: Store, args: argparse.Namespace) -> None:
 def run(store: Store, args: argparse.Namespace) -> DataFrame:
     """The daily run: load games, train, forecast today's games, load players."""
     options = {"pregame": args.pregame, "wait_for_pages": args.wait_for_pages}
+    if args.publish:
+        options |= {"reports_root": _reports_root(store), "reports_database": args.schema}
     feeds = _feeds(store, args)
     return daily.run_daily(feeds, store, args.today, args.season, _forest(args), **options)
 
@@ -64,14 +66,13 @@ def predict(store: Store, args: argparse.Namespace) -> DataFrame:
     """Score a Parquet table of pairings, storing nothing."""
     requests = store.spark.read.schema(MATCHUP_REQUESTS.ddl).parquet(args.requests)
     forecaster = Forecaster.train(store.team_games.read(), args.season, _forest(args), args.pregame)
-    return forecaster.score(requests, "match_date")
+    return forecaster.score(requests, "match_date", bulk=True)
 
 
 def publish(store: Store, args: argparse.Namespace) -> DataFrame:
     """Publish the six reports as catalog tables."""
-    tables = (table.read() for table in (store.team_games, store.player_games, store.predictions))
-    edition = reports.Reports(*tables, args.today, args.season, args.latest)
-    return reports.publish_reports(edition, f"{store.root}/reports", args.schema)
+    edition = reports.Reports.of(store, args.today, args.season, args.latest)
+    return reports.publish_reports(edition, _reports_root(store), args.schema)
 
 
 def stream(store: Store, args: argparse.Namespace) -> None:
@@ -114,16 +115,23 @@ _OPTIONS = {
     "season": {"required": True, "type": int, "help": "season to train and report on"},
     "trees": {"type": int, "default": DEFAULT_FOREST.trees, "help": "trees per forest"},
     "depth": {"type": int, "default": DEFAULT_FOREST.max_depth, "help": "depth of the trees"},
+    "leaf-rows": {"type": int, "default": DEFAULT_FOREST.min_leaf_rows, "help": "least per leaf"},
+    "input-share": {
+        "type": float,
+        "default": DEFAULT_FOREST.input_share,
+        "help": "share of the inputs that each split considers",
+    },
+    "publish": {"action": "store_true", "help": "end by publishing the six reports"},
     "pregame": {"action": "store_true", "help": "train on form before tip-off"},
     "wait-for-pages": {"action": "store_true", "help": "hold the cursor at a missing page"},
     "latest": {"type": int, "help": "count only this many of the season's newest games"},
     "schema": {"default": "default", "help": "catalog database of the report tables"},
 }
 _JDBC, _FEEDS = ("database", "login"), ("feeds", "landed")
-_MODEL = ("season", "trees", "depth", "pregame")
+_MODEL = ("season", "trees", "depth", "leaf-rows", "input-share", "pregame")
 _COMMANDS: dict[Command, tuple[str, ...]] = {
     init: ("tables", *_JDBC),
-    run: (*_FEEDS, "today", *_MODEL, "wait-for-pages", *_JDBC, "output"),
+    run: (*_FEEDS, "today", *_MODEL, "wait-for-pages", "publish", "schema", *_JDBC, "output"),
     sync: (*_FEEDS, "today", *_JDBC, "output"),
     backfill: (*_FEEDS, *_JDBC, "output"),
     correct: (*_FEEDS, "today", "output"),
@@ -168,5 +176,9 @@ def _feeds(store: Store, args: argparse.Namespace) -> Feeds:
     return Dataset(store.spark, args.feeds).feeds
 
 
+def _reports_root(store: Store) -> str:
+    return f"{store.root}/reports"
+
+
 def _forest(args: argparse.Namespace) -> ForestSettings:
-    return ForestSettings(trees=args.trees, max_depth=args.depth)
+    return ForestSettings(args.trees, args.depth, args.leaf_rows, args.input_share)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.operators import player_rows
 from hoopline.operators.form import FORM_COLUMNS
+from hoopline.operators.joins import union_all
 from hoopline.plans import daily, form_table, game_load, game_replay, player_load, reports
 from hoopline.queries import SEASON, TODAY
 from hoopline.schemas import (
@@ -19,7 +20,7 @@ from hoopline.schemas import (
     TEAM_REJECTS,
 )
 from hoopline.sources.dataset import Dataset
-from hoopline.sources.scratch import scratch_folder
+from hoopline.sources.scratch import lasting_folder, materialize
 from hoopline.sources.store import read_cursor
 
 
@@ -118,4 +119,19 @@ def publish_reports(
     """Publish the six standing reports as SQL tables, and return their control figures."""
     data = Dataset(spark, folder)
     edition = reports.Reports(data.team_games, data.player_games, data.predictions, today, season)
-    return reports.publish_reports(edition, scratch_folder(spark, "reports"))
+    return reports.publish_reports(edition, lasting_folder(spark, "reports"))
+
+
+def reports_after_daily_run(
+    spark: SparkSession, folder: str, today: date = TODAY, season: int = SEASON
+) -> DataFrame:
+    """The published reports' control figures before the daily run, and as that run leaves them."""
+    data = Dataset(spark, folder)
+    store, root = data.working_copy(*CORE_TABLES), lasting_folder(spark, "reports")
+    reports.publish_reports(reports.Reports.of(store, today, season), root)
+    before = materialize(reports.control_figures(spark), "controls")
+    daily.run_daily(data.feeds, store, today, season, reports_root=root)
+    return union_all(
+        figures.selectExpr("report", f"'{stage}' AS stage", "* EXCEPT (report)")
+        for stage, figures in {"before": before, "after": reports.control_figures(spark)}.items()
+    )

@@ -29,9 +29,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """A name for a new folder that the library leaves in place."""
+    return f"{shared_folder(spark)}/hoopline-{label}-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder that lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/hoopline-{label}-{uuid.uuid4().hex}"
+    folder = lasting_folder(spark, label)
     file_system, location = hadoop_path(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)

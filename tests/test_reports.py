@@ -1,7 +1,10 @@
 """The standing reports on a season small enough to work out by hand."""
 
+import subprocess
+import sys
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -132,6 +135,25 @@ def test_publishing_again_replaces_the_edition(spark, reports, tmp_path):
     assert spark.sql("SELECT count(*) FROM training_matchups").first()[0] == 2
 
 
+def test_published_reports_outlive_the_application(spark, empty_tables, tmp_path):
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path / "shared"),
+        "spark.sql.warehouse.dir": str(tmp_path / "warehouse"),
+        "spark.ui.enabled": "false",
+    }
+    application = (
+        "from hoopline.queries.loads import publish_reports\n"
+        "from hoopline.session import build_session\n"
+        f"spark = build_session('local[2]', {settings!r})\n"
+        f"publish_reports(spark, {empty_tables!r})\n"
+        "spark._jvm.org.apache.hadoop.fs.FileSystem.closeAll()"
+    )
+    subprocess.run([sys.executable, "-c", application], cwd=Path(__file__).parents[1], check=True)
+    editions = list(tmp_path.glob("shared/*/default.*/edition-*"))
+    assert sorted(edition.parent.suffix[1:] for edition in editions) == sorted(CONTROLS)
+    assert sum(spark.read.parquet(str(edition)).count() for edition in editions) == 5
+
+
 def test_publishing_follows_new_columns_but_spares_managed_tables(spark, tmp_path):
     publish(spark.range(1), "changing", str(tmp_path))
     assert publish(spark.range(2).toDF("n"), "changing", str(tmp_path)).columns == ["n"]
