@@ -91,7 +91,7 @@ def spread(items, name):
 
 def responses(feed):
     """Each response of a feed once, with `records`, which is null unless it is usable."""
-    path = "$" if feed == "odds_feed" else "$.response"
+    path = "$" if feed.endswith("odds_feed") else "$.response"
     return f"""
     SELECT * EXCLUDE (doc),
            CASE WHEN json_type(doc, '{path}') = 'ARRAY' THEN json_extract(doc, '{path}[*]') END
