@@ -110,7 +110,7 @@ class ParquetTable:
             self.replace(self.read())
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that were replaced, folded or left unfinished, for a retention policy to clear."""
+        """Replaced, folded and unfinished folders, for a retention policy to clear."""
         live = self._live_batches()
         older = (batch for batch in self._batches() if live and batch.number < live[-1].number)
         return [self._folder(batch) for batch in older if batch not in live]
