@@ -66,18 +66,22 @@ class Corpus:
         cores = self.spark.sparkContext.defaultParallelism
         return max(cores, math.ceil(self.n_bytes / part_bytes))
 
-    def map_batches(self, step: BatchStep, schema: str) -> DataFrame:
-        return map_batches(self.rows, step, schema)
+    def map_batches(self, step: BatchStep, schema: str, limit: int = BATCH_BYTES) -> DataFrame:
+        return map_batches(self.rows, step, schema, limit)
 
 
-def map_batches(rows: DataFrame, step: BatchStep, schema: str) -> DataFrame:
-    """Apply `step` to `rows`, about BATCH_BYTES of `text` at a time."""
-    return rows.mapInArrow(lambda batches: map(step, text_batches(batches)), schema)
+def map_batches(
+    rows: DataFrame, step: BatchStep, schema: str, limit: int = BATCH_BYTES
+) -> DataFrame:
+    """Apply `step` to `rows`, about `limit` bytes of `text` at a time."""
+    return rows.mapInArrow(lambda batches: map(step, text_batches(batches, limit)), schema)
 
 
-def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_batches(
+    batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch["text"]):
+        for part in text_slices(batch["text"], limit):
             yield batch[part]
 
 

@@ -1,8 +1,8 @@
 """A read-only map from 64-bit hashes to rows of counts, as sorted arrays in memory-mapped files.
 
-The leading bits of a hash pick its shard, which is one file. There an entry is one 64-bit word: the
-following bits of the hash, then the number of its row in the shard's table of distinct rows. Most
-n-grams have the same few counts, so an entry costs little more than those eight bytes.
+The leading bits of a hash pick its shard, which is one file, and the next bits a bucket of about a
+dozen entries there. So only the rest of the hash is stored, beside the number of the entry's row in
+the shard's table of distinct rows. Most n-grams have the same few counts and cost five or six bytes.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import os
 import uuid
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,20 +27,25 @@ _MAPPED_SHARDS = 16_384
 
 @dataclass(frozen=True)
 class HashArrays:
-    """The files `<prefix>-<shard>` for 2 ** `shard_bits` shards, with `width` counts per hash."""
+    """The files `<prefix>-<shard>` for 2 ** `shard_bits` shards, with `width` counts per hash.
+
+    With four `key_bytes`, fewer than one lookup in 250 million finds another hash's counts.
+    """
 
     prefix: str
     shard_bits: int
     width: int
+    key_bytes: int = 4
 
     def write(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
         """Store a shard's ascending `hashes`; `counts` has a column for each."""
         distinct = arrays.HashGroups(column_hashes(counts))
         table = counts[:, distinct.firsts]
-        numbers = distinct.spread(np.arange(table.shape[1], dtype=np.uint64))
-        entries = (hashes << self.shard_bits) & ~_number_mask(table) | numbers
-        header = np.array([table.shape[1]], np.uint64)
-        write_file(f"{self.prefix}-{shard}", header, np.ascontiguousarray(table), entries)
+        numbers = distinct.spread(np.arange(table.shape[1], dtype=_number_type(table.shape[1])))
+        buckets, keys = self._split(hashes, len(hashes))
+        starts = np.searchsorted(buckets, np.arange((1 << _bucket_bits(len(hashes))) + 1))
+        sizes = np.array([len(hashes), table.shape[1]], np.int64)
+        write_file(f"{self.prefix}-{shard}", sizes, table, keys, starts.astype(np.int32), numbers)
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """A column of counts for each hash, all zeros for one that is not stored."""
@@ -47,21 +53,40 @@ class HashArrays:
         shards = shard_of(groups.hashes, self.shard_bits)
         bounds = arrays.run_bounds(shards)
         counts = np.zeros((self.width, len(shards)), np.int64)
-        for shard, low, high in zip(shards[bounds[:-1]], bounds, bounds[1:]):
-            table, entries = _mapped(f"{self.prefix}-{shard}", self.width)
-            if len(entries):
-                mask = _number_mask(table)
-                keys = (groups.hashes[low:high] << self.shard_bits) & ~mask
-                numbers = entries.take(entries.searchsorted(keys), mode="clip") ^ keys
-                found = table.take(numbers.view(np.int64), axis=1, mode="clip")
-                counts[:, low:high] = found * (numbers <= mask)
+        for number, low, high in zip(shards[bounds[:-1]].tolist(), bounds, bounds[1:]):
+            shard = _mapped(self, number)
+            if len(shard.keys):
+                wanted = self._split(groups.hashes[low:high], len(shard.keys))
+                counts[:, low:high] = shard.search(*wanted)
         return counts.take(groups.spread(np.arange(len(shards))), axis=1)
 
-    def histogram(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+    def histogram(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct columns of counts, and how many hashes have each."""
-        table, entries = _mapped(f"{self.prefix}-{shard}", self.width)
-        numbers = (entries & _number_mask(table)).view(np.int64)
-        return table, np.bincount(numbers, minlength=table.shape[1])
+        shard = _mapped(self, number)
+        return shard.table, np.bincount(shard.numbers, minlength=shard.table.shape[1])
+
+    def _split(self, hashes: np.ndarray, entries: int) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets and keys of `hashes` in a shard of that many `entries`."""
+        rest, bits = hashes << self.shard_bits, _bucket_bits(entries)
+        keys = rest << bits >> 64 - 8 * self.key_bytes
+        return shard_of(rest, bits), keys.astype(f"<u{self.key_bytes}")
+
+
+class _Shard(NamedTuple):
+    table: np.ndarray
+    keys: np.ndarray
+    starts: np.ndarray
+    numbers: np.ndarray
+
+    def search(self, buckets: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Binary searches within the buckets, all in step, for the last key that is not greater."""
+        position, end = self.starts[buckets].astype(np.int64), self.starts[buckets + 1]
+        for bit in reversed(range(int((end - position).max()).bit_length())):
+            ahead = position + (1 << bit)
+            onward = (ahead < end) & (self.keys.take(ahead, mode="clip") <= keys)
+            position += onward.astype(np.int64) << bit
+        found = (position < end) & (self.keys.take(position, mode="clip") == keys)
+        return self.table.take(self.numbers.take(position, mode="clip"), axis=1) * found
 
 
 def shard_of(hashes: np.ndarray, shard_bits: int) -> np.ndarray:
@@ -99,20 +124,34 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
 
 
 @lru_cache(maxsize=_MAPPED_SHARDS)
-def _mapped(location: str, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's table and entries. A mounted folder is mapped in place; from any other store the
-    executor first fetches a copy into the area where Spark keeps an application's files."""
+def _mapped(owner: HashArrays, shard: int) -> _Shard:
+    """A mounted folder is mapped in place. From any other store the executor first fetches a copy
+    of the shard into the area where Spark keeps an application's files."""
+    location = f"{owner.prefix}-{shard}"
     file_system, path = _resolve(location)
     if not isinstance(file_system, fs.LocalFileSystem):
         name = xxhash.xxh3_128_hexdigest(location.encode())
         path = os.path.join(SparkFiles.getRootDirectory(), f"shard-{name}")
         if not os.path.exists(path):
             write_file(path, read_file(location))
+
     with pa.memory_map(path) as file:
-        content = np.frombuffer(file.read_buffer(), np.int64)
-    entries_at = 1 + width * int(content[0])
-    return content[1:entries_at].reshape(width, -1), content[entries_at:].view(np.uint64)
+
+        def next_array(dtype, length: int) -> np.ndarray:
+            return np.frombuffer(file.read_buffer(length * np.dtype(dtype).itemsize), dtype)
+
+        entries, columns = next_array(np.int64, 2).tolist()
+        return _Shard(
+            table=next_array(np.int64, owner.width * columns).reshape(owner.width, columns),
+            keys=next_array(f"<u{owner.key_bytes}", entries),
+            starts=next_array(np.int32, (1 << _bucket_bits(entries)) + 1),
+            numbers=next_array(_number_type(columns), entries),
+        )
+
+
+def _bucket_bits(entries: int) -> int:
+    return max(0, entries.bit_length() - 4)
 
 
-def _number_mask(table: np.ndarray) -> np.uint64:
-    return np.uint64((1 << table.shape[1].bit_length()) - 1)
+def _number_type(columns: int) -> np.dtype:
+    return np.min_scalar_type(columns)

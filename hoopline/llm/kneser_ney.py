@@ -1,7 +1,7 @@
 """Perplexity under an interpolated modified Kneser-Ney model (Chen and Goodman, 1998).
 
 A text's tokens are its words, with A-Z lower-cased, and one end token. Nothing is pruned: the model
-holds every n-gram of its training texts at eight bytes each. Workers memory-map it, so scoring
+holds every n-gram of its training texts at about six bytes each. Workers memory-map it, so scoring
 needs no shuffle, and is fast while the model fits the machines' page cache.
 """
 

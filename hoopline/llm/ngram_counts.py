@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from hoopline.llm import arrays
 from hoopline.llm.corpus import Corpus, texts_of
 from hoopline.llm.hash_arrays import HashArrays, column_hashes, shard_of
+from hoopline.llm.shuffles import deal, releasing_shuffles
 from hoopline.llm.words import Words
 
 # A word that the vocabulary lacks looks up as id 0. Id 1 pads the start of a text.
@@ -32,6 +33,9 @@ _BEGIN_ID = 1
 _FIRST_WORD_ID = 2
 _END_HASH = 0xE7D07E87E7D07E87
 
+# The text that a task sums before it sends anything.
+_SUMMED_BYTES = 8 << 20
+
 _PARCELS = "shard long, parcel binary"
 
 
@@ -59,7 +63,7 @@ class NgramTables:
     @property
     def vocabulary(self) -> HashArrays:
         """By a word's hash, its occurrences and its id."""
-        return HashArrays(f"{self.prefix}-words", self.shard_bits, 2)
+        return HashArrays(f"{self.prefix}-words", self.shard_bits, width=2, key_bytes=8)
 
     def ngrams(self, n: int) -> HashArrays:
         return HashArrays(f"{self.prefix}-{n}-grams", self.shard_bits, 1 if n == self.order else 5)
@@ -75,9 +79,9 @@ class NgramTables:
 
     def count(self, corpus: Corpus) -> None:
         """Write all tables. A task that runs twice writes the same file twice."""
-        words = corpus.map_batches(self._count_words, _PARCELS)
+        words = corpus.map_batches(self._count_words, _PARCELS, _SUMMED_BYTES)
         _run(self._by_shard(words, self._store_words))
-        parcels = corpus.map_batches(self._count_ngrams, _PARCELS)
+        parcels = corpus.map_batches(self._count_ngrams, _PARCELS, _SUMMED_BYTES)
         for n in range(self.order, 0, -1):
             parcels = self._by_shard(parcels, partial(self._store_ngrams, n))
         _run(parcels)
@@ -112,11 +116,13 @@ class NgramTables:
             return pa.Table.from_batches(step(rows["shard"][0].as_py(), received), schema)
 
         shards = parcels.sparkSession.range(1 << self.shard_bits).select("id", F.lit(None))
-        return parcels.union(shards).groupBy("shard").applyInArrow(run, _PARCELS)
+        dealt = deal(parcels.union(shards), "shard", 1 << self.shard_bits)
+        return dealt.groupBy("shard").applyInArrow(run, _PARCELS)
 
     def _count_words(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         words = arrays.HashGroups(_token_hashes(texts_of(batch))[0])
-        return self._parcels(words.hashes, np.stack([words.hashes.view(np.int64), words.sizes]))
+        records = np.stack([words.hashes.view(np.int64), words.sizes])
+        return _parcels(shard_of(words.hashes, self.shard_bits), records)
 
     def _store_words(self, shard: int, parcels: list[bytes]) -> list[pa.RecordBatch]:
         """Frequent words get small ids, which makes n-grams compress well."""
@@ -146,17 +152,20 @@ class NgramTables:
 
     def _send(self, ngrams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         hashes, ngrams, counts = _summed(ngrams, counts)
-        return self._parcels(hashes, np.concatenate([ngrams, counts]))
+        shards = shard_of(hashes, self.shard_bits)
+        order = np.argsort(shards * (ngrams[0].max(initial=0) + 1) + ngrams[0])
+        return _parcels(shards, np.concatenate([ngrams, counts]).take(order, axis=1))
+
 
-    def _parcels(self, ascending_hashes: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-        shards = shard_of(ascending_hashes, self.shard_bits)
-        bounds = arrays.run_bounds(shards)
-        parcels = pa.array(_pack(records, bounds), pa.binary())
-        return pa.record_batch({"shard": shards[bounds[:-1]], "parcel": parcels})
+def _parcels(ascending_shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    bounds = arrays.run_bounds(ascending_shards)
+    parcels = pa.array(_pack(records, bounds), pa.binary())
+    return pa.record_batch({"shard": ascending_shards[bounds[:-1]], "parcel": parcels})
 
 
 def _run(steps: DataFrame) -> None:
-    steps.write.format("noop").mode("append").save()
+    with releasing_shuffles(steps.sparkSession):
+        steps.write.format("noop").mode("append").save()
 
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -171,8 +180,14 @@ def _summed(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _pack(records: np.ndarray, bounds: np.ndarray) -> Iterator[bytes]:
-    """A parcel per run of records: the rows' widths in bytes, then each plane of equally
-    significant bytes as a Zstandard block, so that every plane gets a code of its own."""
+    """A parcel per run of records, whose ascending first row is replaced by its steps.
+
+    A parcel has the rows' widths in bytes, then each plane of equally significant bytes as a
+    Zstandard block, so that every plane gets a code of its own.
+    """
+    steps = np.diff(records[0], prepend=0)
+    steps[bounds[:-1]] = records[0, bounds[:-1]]
+    records = [steps, *records[1:]]
     widths = [(int(row.view(np.uint64).max(initial=0)).bit_length() + 7) // 8 for row in records]
     planes = [
         np.ascontiguousarray(row.view(np.uint8)[byte::8])
@@ -197,9 +212,10 @@ def _unpack(parcels: list[bytes], height: int) -> np.ndarray:
         planes = np.frombuffer(decompressor.decompress(content), np.uint8).reshape(sum(widths), -1)
         opened.append((widths, planes))
     bounds = arrays.bounds_of(np.array([planes.shape[1] for _, planes in opened], np.int64))
-    records = np.zeros((height, bounds[-1], 8), np.uint8)
+    records = np.zeros((height, bounds[-1]), np.int64)
     for (widths, planes), low, high in zip(opened, bounds, bounds[1:]):
         places = ((row, byte) for row, width in enumerate(widths) for byte in range(width))
         for (row, byte), plane in zip(places, planes):
-            records[row, low:high, byte] = plane
-    return records.view(np.int64)[:, :, 0]
+            records[row, low:high].view(np.uint8)[byte::8] = plane
+        records[0, low:high] = records[0, low:high].cumsum()
+    return records
