@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoopline.llm import arrays
-from hoopline.llm.workers import ship_library
+from hoopline.llm.workers import prepare_workers
 
 # The text that a task works on at a time: enough to hide Python's overhead, yet cache-friendly.
 BATCH_BYTES = 2 << 20
@@ -44,7 +44,7 @@ class Corpus:
     @classmethod
     def of(cls, documents: DataFrame, *columns: str) -> Corpus:
         """The `doc_id`, `text` and further `columns` of `documents`, under the rules above."""
-        ship_library(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         rows = documents.select(
             F.col("doc_id").cast("long").alias("doc_id"),
             F.make_valid_utf8(F.col("text").cast("string")).alias("text"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hoopline.llm import arrays
 from hoopline.llm.corpus import text_slices
 from hoopline.llm.words import Words
-from hoopline.llm.workers import ship_library
+from hoopline.llm.workers import prepare_workers
 
 # A sample is kept as 16 bits, so unequal ones agree once in 65,536 times.
 _SAMPLE_DIGITS = 4
@@ -112,7 +112,7 @@ def with_fingerprints(
     equal fingerprints. A null text, or one without words, has one of all zeros. Texts of any
     length are sampled whole.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     @F.arrow_udf("string")
     def fingerprint(texts: pa.Array) -> pa.Array:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.llm import arrays
-from hoopline.llm.workers import ship_library
+from hoopline.llm.workers import make_room, prepare_workers
 from hoopline.operators.ranking import top_per_key
 from hoopline.sources.scratch import materialize
 
@@ -50,6 +50,7 @@ class SpectrumKernel:
 
     def tiles(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
         """The presence bitmaps of `texts`, a few rows at a time."""
+        make_room()
         least = max(1, (_TILE_BYTES << self.bits) // _TILE_CELLS)
         weights = np.maximum(pc.binary_length(texts).to_numpy(), least)
         for part in arrays.slices(weights, _TILE_BYTES):
@@ -102,7 +103,7 @@ class LanguageModel:
         Rows without a language or a letter are ignored, and a repeated row counts each time it is
         drawn. If no row is left, the model knows no language.
         """
-        ship_library(labelled.sparkSession)
+        prepare_workers(labelled.sparkSession)
         sample = materialize(_sample(labelled, texts_per_language), "language-sample")
         found = sample.where("rank = 1").select("lang").limit(MAX_LANGUAGES + 1).collect()
         languages = tuple(sorted(row.lang for row in found))
@@ -124,7 +125,7 @@ class LanguageModel:
         one without a letter, and any text if the model knows no language, get `und` and 0. Of
         languages that tie, the first by name wins. Texts of any length are read whole.
         """
-        ship_library(rows.sparkSession)
+        prepare_workers(rows.sparkSession)
         model = rows.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang_pred string, score double")

@@ -27,14 +27,15 @@ from hoopline.llm.corpus import Corpus, texts_of
 from hoopline.llm.hash_arrays import HashArrays, column_hashes, shard_of
 from hoopline.llm.shuffles import deal, releasing_shuffles
 from hoopline.llm.words import Words
+from hoopline.llm.workers import ARROW_BATCH_BYTES, make_room
 
 # A word that the vocabulary lacks looks up as id 0. Id 1 pads the start of a text.
 _BEGIN_ID = 1
 _FIRST_WORD_ID = 2
 _END_HASH = 0xE7D07E87E7D07E87
 
-# The text that a task sums before it sends anything.
-_SUMMED_BYTES = 8 << 20
+# The text that a task sums before it sends anything: as a rule, one whole Arrow batch.
+_SUMMED_BYTES = ARROW_BATCH_BYTES * 5 // 4
 
 _PARCELS = "shard long, parcel binary"
 
@@ -169,6 +170,7 @@ def _run(steps: DataFrame) -> None:
 
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    make_room()
     words = Words(pc.ascii_lower(texts))
     hashes = np.insert(words.hashes, words.bounds[1:], _END_HASH)
     return hashes, arrays.bounds_of(words.counts + 1)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hoopline.llm import arrays
 from hoopline.llm.corpus import Corpus, map_batches, texts_of
 from hoopline.llm.words import Words
+from hoopline.llm.workers import make_room
 from hoopline.operators.joins import skew_join
 from hoopline.sources.scratch import materialize
 
@@ -131,6 +132,7 @@ def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
+    make_room()
     texts = texts_of(batch)
     words = Words(texts)
     starts = words.window_starts(REPEAT_WORDS)

@@ -6,7 +6,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +19,7 @@ from hoopline.llm import arrays
 from hoopline.llm.corpus import BATCH_BYTES, Corpus, texts_of
 from hoopline.llm.segments import SegmentCache
 from hoopline.llm.sentencepiece_model import MARKER, PieceModel
-from hoopline.llm.workers import ship_library
+from hoopline.llm.workers import prepare_workers, resident
 
 THREADS = 2
 
@@ -72,15 +71,14 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
                 texts = load_codec(model).decode(ids, arrays.bounds_of(lengths[part]))
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "text": texts})
 
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
     return rows.mapInArrow(decode_batches, "doc_id long, text string")
 
 
-@lru_cache(maxsize=1)
 def load_codec(path: str) -> Codec:
     """The worker's codec, which keeps its segments from task to task."""
-    return Codec(Path(path).read_bytes())
+    return resident(Codec.from_file, path)
 
 
 class Codec:
@@ -94,6 +92,10 @@ class Codec:
         self._surfaces = pa.array([*map(model.surface, model.pieces), b""], pa.binary())
         self._opens_word = np.array([*(p.text.startswith(MARKER) for p in model.pieces), False])
 
+    @classmethod
+    def from_file(cls, path: str) -> Codec:
+        return cls(Path(path).read_bytes())
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all texts, their bounds, and whether both libraries agree on each text."""
         # Every segment is a blank, which the model's own prefix replaces, and at least one byte.

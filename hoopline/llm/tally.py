@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from hoopline.llm import arrays
 from hoopline.llm.corpus import Corpus
+from hoopline.llm.workers import make_room
 
 # A bundle's text, and the text whose n-grams make a shard: each takes about 100 MB to process.
 BUNDLE_BYTES = 4 << 20
@@ -114,10 +115,15 @@ class Bundles:
         self, step: Callable[..., pa.Table], schema: str | StructType, *answers: DataFrame
     ) -> DataFrame:
         """Run `step(documents)` on each bundle, or `step(documents, answers)` if there are any."""
+
+        def run(*tables: pa.Table) -> pa.Table:
+            make_room()
+            return step(*tables)
+
         bundles = self._rows.groupBy(self._key)
         if not answers:
-            return bundles.applyInArrow(lambda documents: step(documents), schema)
+            return bundles.applyInArrow(lambda documents: run(documents), schema)
         received = reduce(DataFrame.unionByName, answers).groupBy("sender")
         return bundles.cogroup(received).applyInArrow(
-            lambda documents, replies: step(documents, replies), schema
+            lambda documents, replies: run(documents, replies), schema
         )

@@ -6,7 +6,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import product
 
 import numpy as np
@@ -17,6 +16,7 @@ from tokenizers import Tokenizer
 from hoopline.llm import arrays
 from hoopline.llm.segments import SegmentCache
 from hoopline.llm.words import is_space
+from hoopline.llm.workers import resident
 
 ID_TYPE = np.dtype("<u4")
 
@@ -35,10 +35,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=1)
 def load_tokenizer(path: str) -> BatchTokenizer:
     """The worker's tokenizer, which keeps its segments from task to task."""
-    return BatchTokenizer(Tokenizer.from_file(path))
+    return resident(BatchTokenizer.from_file, path)
 
 
 class BatchTokenizer:
@@ -60,6 +59,10 @@ class BatchTokenizer:
         self._ids = SegmentCache(self._encode)
         self._pre_tokens = SegmentCache(self._separate)
 
+    @classmethod
+    def from_file(cls, path: str) -> BatchTokenizer:
+        return cls(Tokenizer.from_file(path))
+
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id` if one is given, and their bounds."""
         ids = self._apply(self._ids, texts)

@@ -1,23 +1,67 @@
-"""Makes this package importable in Spark's Python workers."""
+"""Spark's Python workers: the code that they need, and the memory that they may take."""
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import io
 import zipfile
+from collections.abc import Callable
+from contextlib import suppress
 from pathlib import Path
 from threading import Lock
+from typing import Any, TypeVar
 from weakref import WeakSet
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from hoopline.sources.folders import hadoop_path
 from hoopline.sources.scratch import scratch_folder
 
+T = TypeVar("T")
+
+# What Spark hands a worker at a time. Its own limit, 10,000 rows, is a lot of documents.
+ARROW_BATCH_BYTES = 8 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _served_contexts: WeakSet = WeakSet()
 _lock = Lock()
+_resident: dict[tuple[Callable, str], Any] = {}
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package, and limit the size of Arrow batches unless the session already does."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    _ship_library(spark)
+
+
+def resident(load: Callable[[str], T], path: str) -> T:
+    """`load(path)`, which a worker keeps from task to task. It keeps one such object at a time."""
+    if (load, path) not in _resident:
+        _resident.clear()
+        _resident[load, path] = load(path)
+        _return_free_memory()
+    return _resident[load, path]
+
+
+def make_room() -> None:
+    """Drop what an earlier stage left resident, before a task that needs the memory itself."""
+    if _resident:
+        _resident.clear()
+        _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """Arrow and the C library each hold on to freed memory, which the other cannot use."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Send hoopline's sources to the executors, once per application.
 
     Workers import them, rather than unpickle a copy with each task, so that a loaded tokenizer or
