@@ -2,7 +2,7 @@
 
 The leading bits of a hash pick its shard, which is one file, and the next bits a bucket of about a
 dozen entries there. So only the rest of the hash is stored, beside the number of the entry's row in
-the shard's table of distinct rows. Most n-grams have the same few counts and cost five or six bytes.
+the shard's table of distinct rows. Most n-grams have the same few counts, so that takes a byte.
 """
 
 from __future__ import annotations

@@ -19,7 +19,7 @@ from hoopline.llm import arrays
 from hoopline.llm.corpus import Corpus, texts_of
 from hoopline.llm.hash_arrays import column_hashes, read_file, write_file
 from hoopline.llm.ngram_counts import NgramTables, Tokens
-from hoopline.sources.folders import hadoop_path
+from hoopline.sources.folders import exists, hadoop_path
 
 ORDER = 3
 
@@ -50,6 +50,8 @@ class KneserNeyModel:
         """
         if order < 1:
             raise ValueError("The order must be at least 1")
+        if exists(documents.sparkSession, f"{folder}/{_MANIFEST}"):
+            raise FileExistsError(f"{folder} already holds a model")
         corpus = Corpus.of(documents)
         file_system, location = hadoop_path(corpus.spark, folder)
         file_system.mkdirs(location)
@@ -113,7 +115,8 @@ class KneserNeyModel:
 
     def _score_batch(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens = self.tables.tokens(texts_of(batch))
-        unigram = (tokens.occurrences + 0.5) / (self.train_tokens + 0.5 * (self.vocabulary_size + 1))
+        smoothed_total = self.train_tokens + 0.5 * (self.vocabulary_size + 1)
+        unigram = (tokens.occurrences + 0.5) / smoothed_total
         score = arrays.sums(np.log10(self.probabilities(tokens)), tokens.bounds)
         return pa.record_batch(
             {

@@ -97,7 +97,8 @@ class NgramTables:
             for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
                 for row, table in zip(figures, tables):
                     (count, *_), entries = table.histogram(shard)
-                    row += np.stack([count, *(count == c for c in (1, 2, 3, 4)), count > 0]) @ entries
+                    small = (count == value for value in (1, 2, 3, 4))
+                    row += np.stack([count, *small, count > 0]) @ entries
             yield pa.record_batch({"figure": np.arange(figures.size), "value": figures.ravel()})
 
         parts = corpus.spark.range(1 << self.shard_bits).mapInArrow(
@@ -149,7 +150,8 @@ class NgramTables:
             return []
         ngrams, count = ngrams[:, counts[0] > 0], counts[0, counts[0] > 0]
         as_context = np.stack([np.zeros_like(count), count, count == 1, count == 2, count > 2])
-        return [self._send(ngrams[1:], np.ones_like(count)[None]), self._send(ngrams[:-1], as_context)]
+        as_suffix = np.ones_like(count)[None]
+        return [self._send(ngrams[1:], as_suffix), self._send(ngrams[:-1], as_context)]
 
     def _send(self, ngrams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         hashes, ngrams, counts = _summed(ngrams, counts)
@@ -201,7 +203,8 @@ def _pack(records: np.ndarray, bounds: np.ndarray) -> Iterator[bytes]:
         stream = compressor.compressobj(size=int(high - low) * len(planes))
         parts = [bytes([len(widths), *widths])]
         for plane in planes:
-            parts += stream.compress(plane[low:high]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            parts.append(stream.compress(plane[low:high]))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         yield b"".join([*parts, stream.flush()])
 
 

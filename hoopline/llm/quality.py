@@ -1,4 +1,4 @@
-"""Quality rules: drops the lines that a host repeats across its documents, and depleted documents."""
+"""Drops the lines that a host repeats across its documents, and the documents left depleted."""
 
 from __future__ import annotations
 

@@ -95,7 +95,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_documents(spark, folder)
     pieces = packing.pack(documents, tokenizer_path(WORD_TOKENIZER), WORD_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""SentencePiece encoding on the `tokenizers` library, checked against SentencePiece, and decoding."""
+"""SentencePiece ids from the `tokenizers` library, checked for parity, and their way back."""
 
 from __future__ import annotations
 
@@ -116,14 +116,16 @@ class Codec:
             first_visible = np.searchsorted(edges, starts[filled], "right") - 1
             starts[filled] += self._opens_word[ids[first_visible]]
         content = data.tobytes()
-        return pa.array([_text(content[start:end]) for start, end in zip(starts, ends)], pa.string())
+        return pa.array([_text(content[low:high]) for low, high in zip(starts, ends)], pa.string())
 
     def _encode_segments(self, segments: list[str]) -> Iterator[bytes]:
         words = [segment[1:] for segment in segments]
         encodings = self._backend.encode_batch_fast(words, add_special_tokens=False)
         for encoding, expected in zip(encodings, self._original.encode(words, num_threads=1)):
             ids = encoding.ids
-            yield array("I", ids if ids == expected else [i | _DISPUTED for i in expected]).tobytes()
+            if ids != expected:
+                ids = [number | _DISPUTED for number in expected]
+            yield array("I", ids).tobytes()
 
 
 def _text(content: bytes) -> str:

@@ -121,7 +121,7 @@ class PieceModel:
         return [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
 
     def _unigram(self) -> models.Unigram:
-        """Names such as <s> must never match in a text, so they get a blank, which text has lost."""
+        """Names such as <s> must never match, so they get a blank, which marked text lacks."""
         hidden = (Kind.CONTROL, Kind.UNKNOWN)
         scores = [(" " * (kind in hidden) + text, score) for text, score, kind in self.pieces]
         return models.Unigram(scores, self._unknown_id, self.byte_fallback)

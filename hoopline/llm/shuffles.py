@@ -27,13 +27,13 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each action in the block as soon as it ends.
 
     For actions whose result is written down. Otherwise the files wait for a garbage collection.
+    A session that has made its own choice keeps it.
     """
-    before = spark.conf.get(_CLEANUP, None)
-    spark.conf.set(_CLEANUP, "true")
+    ours = spark.conf.get(_CLEANUP, None) is None
+    if ours:
+        spark.conf.set(_CLEANUP, "true")
     try:
         yield
     finally:
-        if before is None:
+        if ours:
             spark.conf.unset(_CLEANUP)
-        else:
-            spark.conf.set(_CLEANUP, before)

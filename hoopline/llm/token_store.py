@@ -46,7 +46,8 @@ def write_tokens(
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, bounds = load_tokenizer(tokenizer).encode(texts_of(batch), end_id)
         lists = arrays.to_lists(ids.view(np.int32), bounds)
-        return pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "ids": lists})
+        columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "ids": lists}
+        return pa.record_batch(columns)
 
     options = {
         "compression": layout.compression,

@@ -24,7 +24,7 @@ ID_TYPE = np.dtype("<u4")
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
 # A tokenizer is tried on all triples of these before its texts are cut into segments.
-_PROBE_PARTS = ("ab", "Z", "é", "7", "'s", ".", ",", "-", " ", "\n", "\t", "\r", "\xa0", "́")
+_PROBE_PARTS = ("ab", "Z", "é", "7", "'s", ".", ",", "-", " ", "\n", "\t", "\r", "\xa0", "\u0301")
 
 # Follows each pre-token. UTF-8 has no such byte.
 _SEPARATOR = b"\xff"

@@ -18,10 +18,10 @@ ODD_TEXTS = [
     "One",
     "two words",
     "  leading and  double blanks, trailing too  ",
-    "no\xa0break   wide　 spaces\x85 and    separators \x1c\x1f end\xa0 \n x",
+    "no\xa0break \u2003 wide\u3000 spaces\x85 and\u2028 \u2029 separators \x1c\x1f end\xa0 \n x",
     "It's we'll 'tis DON'T a.b,c 3.14 1,000 ... !!! 's",
     "<|endoftext|> a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <s> </s> <unk> <0x41>",
-    "Ünïcödé ΟΔΟΣ İstanbul é ́ 漢字かな 👩‍👩‍👧 \x00 nul\x00",
+    "Ünïcödé ΟΔΟΣ İstanbul e\u0301 \u0301 漢字かな 👩\u200d👩\u200d👧 \x00 nul\x00",
     "line\n\nline\r\nline\n \nline\n",
     "x" * 70 + "a " + "x" * 70 + "b " + "y" * 5000,
     "12345 67 #*$%&|<>",
@@ -65,7 +65,7 @@ def frame(spark, rows):
 
 
 def untidy(spark, rows):
-    """The same documents with repeated rows, lesser rivals, rows without id and clashing columns."""
+    """The same documents with repeats, lesser rivals, rows without id and clashing columns."""
     rows = list(rows)
     extra = [*rows[::3], *((row[0], None) for row in rows[::4]), (None, "no id"), (None, None)]
     return frame(spark, rows + extra).selectExpr("*", *(f"'x' AS {n}" for n in CLASHING_NAMES))

@@ -53,7 +53,8 @@ def test_every_row_gets_the_fingerprint_of_its_bag_of_words(spark):
 
 def test_likeness_is_the_share_of_equal_samples(spark):
     rows = [("aaaabbbbccccdddd", "aaaabbb0ccccaaaa"), ("aaaa", "aaaa"), ("aaaa", None)]
-    shares = spark.createDataFrame(rows, "a string, b string").select(likeness(F.col("a"), F.col("b")))
+    pairs = spark.createDataFrame(rows, "a string, b string")
+    shares = pairs.select(likeness(F.col("a"), F.col("b")))
     assert [share for (share,) in shares.collect()] == [0.5, 1.0, None]
 
 

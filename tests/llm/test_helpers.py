@@ -38,7 +38,8 @@ def test_hash_order_is_a_stable_sort_even_of_close_values(values):
 
 
 def test_sums_and_slices_allow_empty_and_oversized_items():
-    assert arrays.sums(np.array([1, 2, 3]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 3, 0]
+    bounds = np.array([0, 0, 2, 2, 3, 3])
+    assert arrays.sums(np.array([1, 2, 3]), bounds).tolist() == [0, 3, 0, 3, 0]
     parts = arrays.slices(np.array([2, 2, 9, 1]), 4)
     assert [(part.start, part.stop) for part in parts] == [(0, 2), (2, 3), (3, 4)]
 
@@ -63,7 +64,7 @@ def test_a_corpus_has_one_row_per_id_and_valid_text(spark):
     assert corpus.n_documents == 2
     # Deliberately broken UTF-8, made up for the test.
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS string) AS text")
-    assert Corpus.of(broken).rows.first().text == "a�b"
+    assert Corpus.of(broken).rows.first().text == "a\ufffdb"
 
 
 def test_components_of_a_shuffled_chain_and_a_star(spark):

@@ -84,7 +84,7 @@ def test_scores_equal_the_textbook_model(spark, tmp_path, order):
         counts = np.array([plain.words[ngram[-1]] for ngram in ngrams])
         base = np.log10((counts + 0.5) / (plain.words.total() + 0.5 * (len(plain.words) + 1))).sum()
         score = sum(math.log10(plain.probability(ngram)) for ngram in ngrams)
-        expected = (len(ngrams), np.count_nonzero(counts), base, score, 10 ** (-score / len(ngrams)))
+        expected = (len(ngrams), sum(counts > 0), base, score, 10 ** (-score / len(ngrams)))
         assert row[1:] == pytest.approx(expected, rel=1e-9)
 
 
@@ -105,10 +105,13 @@ def test_no_documents(spark, tmp_path, no_documents):
     model = KneserNeyModel.train(no_documents, str(tmp_path))
     assert model.score(no_documents).collect() == []
     assert model.score(frame(spark, [(1, "a b")])).first() == (1, 3, 0, 0.0, 0.0, 1.0)
+    with pytest.raises(FileExistsError):
+        KneserNeyModel.train(no_documents, str(tmp_path))
 
 
 def test_arrays_in_a_remote_store_are_fetched_and_then_mapped(spark, tmp_path, monkeypatch):
-    resolve, remote = hash_arrays._resolve, fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    resolve = hash_arrays._resolve
+    remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     monkeypatch.setattr(
         hash_arrays,
         "_resolve",

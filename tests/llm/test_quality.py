@@ -56,7 +56,7 @@ def test_a_hosts_common_lines_go_and_so_do_depleted_documents(spark):
 def test_the_limit_grows_with_the_host_up_to_a_ceiling(spark):
     rng = random.Random(0)
     shared = ["in ten"] * 10 + ["in eleven"] * 11 + [""] * 79
-    rows = frame(spark, [(n, f"{line}\n{prose(rng, 9)}", "en", "a") for n, line in enumerate(shared)])
+    rows = frame(spark, enumerate(f"{line}\n{prose(rng, 9)}" for line in shared))
 
     def losers(rules):
         return sorted(by_id(assess(rows, rules).where("n_removed_words > 0")))

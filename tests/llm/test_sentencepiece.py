@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from tokenizers import normalizers
 
 from hoopline.llm.sentencepiece_codec import Codec, decode, encode
@@ -29,7 +29,9 @@ def field(number, value):
     return varint(number << 3) + varint(value)
 
 
-def unigram_model(byte_fallback=True, squeeze_blanks=False, dummy_prefix=True, kind=Kind.NORMAL):
+def unigram_model(
+    byte_fallback=True, squeeze_blanks=False, dummy_prefix=True, kind=Kind.NORMAL, rules=b""
+):
     """A model file with made-up pieces and scores."""
     rng = random.Random(0)
     pieces = [("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), ("</s>", 0.0, Kind.CONTROL)]
@@ -38,7 +40,7 @@ def unigram_model(byte_fallback=True, squeeze_blanks=False, dummy_prefix=True, k
     pieces += [(text, -rng.uniform(2, 9), kind) for text in texts]
     content = [field(1, field(1, t.encode()) + field(2, s) + field(3, k)) for t, s, k in pieces]
     content.append(field(2, field(3, 1) + field(35, byte_fallback)))
-    content.append(field(3, field(3, dummy_prefix) + field(4, squeeze_blanks)))
+    content.append(field(3, rules + field(3, dummy_prefix) + field(4, squeeze_blanks)))
     return b"".join(content)
 
 
@@ -77,9 +79,19 @@ def test_the_rebuilt_tokenizer_stands_alone_on_runs_of_blanks(model_file):
         assert rebuilt.decode(original.encode(text)) == text
 
 
+def test_a_model_s_character_map_is_applied():
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
+    content = unigram_model(squeeze_blanks=True, rules=rules)
+    codec, text = Codec(content), "\uff41\uff42\u3000 the\tcat "
+    ids, bounds, parity = codec.encode(pa.array([text]))
+    assert parity.all() and ids.tolist() == SentencePieceProcessor(model_proto=content).encode(text)
+    assert codec.decode(ids, bounds).to_pylist() == ["ab the cat"]
+
+
 def test_a_disagreement_is_flagged_and_corrected(model_file):
     codec = Codec(Path(model_file).read_bytes())
-    codec._backend.normalizer = normalizers.Sequence([normalizers.Prepend("▁"), normalizers.Lowercase()])
+    wrong_steps = [normalizers.Prepend("▁"), normalizers.Lowercase()]
+    codec._backend.normalizer = normalizers.Sequence(wrong_steps)
     ids, _, parity = codec.encode(pa.array(["lower case", "with Capital"]))
     assert parity.tolist() == [True, False]
     assert SentencePieceProcessor(model_file=model_file).decode(ids.tolist()).endswith("Capital")
@@ -100,7 +112,7 @@ def test_odd_ids_decode_without_failing(spark, model_file):
     (the,) = SentencePieceProcessor(model_file=model_file).encode("the")
     rows = [(1, None), (2, [1, the, None, -5, 99_999, the, 2]), (None, [3 + 0xE2, 3 + 0x41])]
     decoded = decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), model_file)
-    assert dict(decoded.collect()) == {1: "", 2: "the the", None: "�A"}
+    assert dict(decoded.collect()) == {1: "", 2: "the the", None: "\ufffdA"}
 
 
 def test_no_documents(no_documents, model_file):

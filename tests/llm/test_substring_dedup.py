@@ -24,10 +24,12 @@ def test_kept_words_equal_brute_force(spark, window):
         parts = []
         for source in map(words_of, rng.sample(list(texts.values()), 3)):
             start = rng.randrange(len(source) + 1)
-            parts += [*source[start : start + rng.randrange(window + 4)], prose(rng, rng.randrange(9))]
+            parts += source[start : start + rng.randrange(window + 4)]
+            parts.append(prose(rng, rng.randrange(9)))
         texts[key] = rng.choice([" ", "\n", " \t"]).join(parts)
 
-    result, kept = by_id(remove_repeats(untidy(spark, texts.items()), window)), brute_force(texts, window)
+    result = by_id(remove_repeats(untidy(spark, texts.items()), window))
+    kept = brute_force(texts, window)
     assert {key: words_of(row.text) for key, row in result.items()} == kept
     for key, row in result.items():
         assert row.n_words == len(words_of(texts[key])) == len(kept[key]) + row.n_removed

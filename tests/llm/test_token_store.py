@@ -13,7 +13,8 @@ def test_files_hold_the_ids_in_order_of_the_documents(spark, tmp_path, byte_toke
     write_tokens(untidy(spark, texts.items()), str(folder), byte_tokenizer, end_id=0)
 
     expected = {key: library_ids(byte_tokenizer, texts[key]) + [0] for key in sorted(texts)}
-    stored = [row for file in sorted(folder.glob("*.orc")) for row in orc.read_table(file).to_pylist()]
+    files = sorted(folder.glob("*.orc"))
+    stored = [row for file in files for row in orc.read_table(file).to_pylist()]
     assert [(row["doc_id"], row["ids"]) for row in stored] == list(expected.items())
 
     placed, start = by_id(with_starts(read_tokens(spark, str(folder)).drop("ids"))), 0
