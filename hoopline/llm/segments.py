@@ -7,27 +7,33 @@ such places into *segments*, mostly a word with the blank before it, and few seg
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hoopline.llm import arrays
+from hoopline.llm.words import hash_spans
 
-# A worker remembers this many short segments, in about 80 MB.
-CAPACITY = 500_000
-_LONGEST_REMEMBERED = 32
+# A worker starts over when it remembers more than this, which is over a million words.
+CAPACITY_BYTES = 48 << 20
+_SLOT_BITS = 22
 
 # New segments go to the function in portions, because its results are large objects.
-_PORTION = 4096
+_PORTION = 256
 
 
 class SegmentCache:
-    """Maps each text to the concatenation of `compute` over its segments."""
+    """Maps each text to the concatenation of `compute` over its segments.
+
+    A segment's hash picks one slot, which names the last segment computed there. The two are
+    compared in full, so sharing a slot costs time but never gives a wrong result.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[bytes]]):
         self._compute = compute
-        self._known: dict[bytes, bytes] = {}
-        self._misses = 0
+        self._forget()
 
     def apply(self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> pa.Array:
         """`data` and `bounds` are the texts' bytes; `cuts[i]` allows a cut after byte `i`."""
@@ -36,24 +42,51 @@ class SegmentCache:
         is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)
         segments = arrays.to_binary(data, edges).dictionary_encode()
-        results = self._results(arrays.to_objects(segments.dictionary)).take(segments.indices)
+        results = self._look_up(segments.dictionary).take(segments.indices)
         flat, result_bounds = arrays.from_binary(results, np.uint8)
         return arrays.to_binary(flat, result_bounds[np.searchsorted(edges, bounds)])
 
-    def _results(self, segments: list[bytes]) -> pa.Array:
-        # Frequent words come early, so a full cache stays useful until the corpus drifts.
-        if self._misses > 8 * CAPACITY:
-            self._known, self._misses = {}, 0
-        known = self._known
-        results = list(map(known.get, segments))
-        missing = [index for index, result in enumerate(results) if result is None]
-        self._misses += len(missing)
-        for start in range(0, len(missing), _PORTION):
-            portion = missing[start : start + _PORTION]
-            computed = self._compute([segments[index].decode() for index in portion])
-            for index, result in zip(portion, computed, strict=True):
-                results[index] = result
-            if len(known) < CAPACITY:
-                short = (index for index in portion if len(segments[index]) <= _LONGEST_REMEMBERED)
-                known.update((segments[index], results[index]) for index in short)
-        return pa.array(results, pa.binary())
+    def _look_up(self, segments: pa.Array) -> pa.Array:
+        if self._segments.nbytes + self._results.nbytes > CAPACITY_BYTES:
+            self._forget()
+        data, bounds = arrays.from_binary(segments, np.uint8)
+        slots = (hash_spans(data, bounds[:-1], bounds[1:]) >> 64 - _SLOT_BITS).view(np.int64)
+        entries = self._slots[slots]
+        missing = np.flatnonzero(pc.not_equal(self._segments.take(entries), segments))
+
+        new = segments.take(missing)
+        portions = map(list, batched(arrays.to_objects(new.view(pa.string())), _PORTION))
+        results = pa.array(list(chain.from_iterable(map(self._compute, portions))), pa.binary())
+        self._segments.extend(new)
+        entries[missing] = self._slots[slots[missing]] = self._results.extend(results)
+        return self._results.take(entries)
+
+    def _forget(self) -> None:
+        """Unused slots name entry 0, which is empty and so equals no segment."""
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._segments, self._results = _ByteStrings(), _ByteStrings()
+
+
+class _ByteStrings:
+    """A growing list of byte strings in Arrow's layout, which starts with one empty string."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), bytearray(8)
+
+    def __len__(self) -> int:
+        return len(self._offsets) // 4 - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._offsets)
+
+    def extend(self, strings: pa.Array) -> np.ndarray:
+        """Add `strings` and return their positions."""
+        data, bounds = arrays.from_binary(strings, np.uint8)
+        self._offsets += (bounds[1:] + len(self._data)).astype(np.int32).tobytes()
+        self._data += data.tobytes()
+        return np.arange(len(self) - len(strings), len(self))
+
+    def take(self, positions: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(positions)

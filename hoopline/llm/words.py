@@ -23,6 +23,27 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | (data - np.uint8(0x09) <= 0x04)
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each `data[start:end]`, none of which is empty."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_bytes_at = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    lengths = ends - starts
+
+    def chunks(spans: np.ndarray | slice, skipped: int) -> np.ndarray:
+        mask = _LOW_BYTES.take(lengths[spans] - skipped, mode="clip")
+        return eight_bytes_at[starts[spans] + skipped] & mask
+
+    seeds = lengths.view(np.uint64) * np.uint64(_GOLDEN_RATIO)
+    hashes = arrays.mix(seeds ^ chunks(slice(None), 0))
+    longer = np.flatnonzero(lengths > 8)
+    for skipped in range(8, _SHORT_WORD_BYTES, 8):
+        hashes[longer] = arrays.mix(hashes[longer] ^ chunks(longer, skipped))
+        longer = longer[lengths[longer] > skipped + 8]
+    for span in longer:
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : ends[span]])
+    return hashes
+
+
 class Words:
     """A word is a run of bytes other than ASCII white space.
 
@@ -52,23 +73,7 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        lengths = self.ends - self.starts
-
-        def chunks(words, skipped: int) -> np.ndarray:
-            mask = _LOW_BYTES.take(lengths[words] - skipped, mode="clip")
-            return eight_bytes_at[self.starts[words] + skipped] & mask
-
-        seeds = lengths.view(np.uint64) * np.uint64(_GOLDEN_RATIO)
-        hashes = arrays.mix(seeds ^ chunks(slice(None), 0))
-        longer = np.flatnonzero(lengths > 8)
-        for skipped in range(8, _SHORT_WORD_BYTES, 8):
-            hashes[longer] = arrays.mix(hashes[longer] ^ chunks(longer, skipped))
-            longer = longer[lengths[longer] > skipped + 8]
-        for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return hashes
+        return hash_spans(self.data, self.starts, self.ends)
 
     def window_starts(self, width: int) -> np.ndarray:
         """The first word of every run of `width` words that lies within one text."""

@@ -10,7 +10,7 @@ from hoopline.llm.token_counts import count_tokens
 from hoopline.llm.tokenizing import BatchTokenizer, load_tokenizer
 from tests.llm.samples import by_id, mixed_texts, untidy
 
-PARTS = [*"aZé7.,'-!漢 \n\t\r\x0b\x1c\x85\xa0   　́", "'s", "<|endoftext|>"]
+PARTS = [*"aZé7.,'-!漢 \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u205f\u3000\u0301", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.text(), max_size=8)
 
 
@@ -41,7 +41,8 @@ def test_a_tokenizer_that_merges_across_blanks_gets_whole_texts():
 
 
 def test_a_cache_that_fills_and_starts_over_changes_nothing(tokenizer, library_ids, monkeypatch):
-    monkeypatch.setattr(segments, "CAPACITY", 20)
+    monkeypatch.setattr(segments, "CAPACITY_BYTES", 9000)
+    monkeypatch.setattr(segments, "_SLOT_BITS", 6)
     loaded = BatchTokenizer(Tokenizer.from_file(tokenizer))
     for text in filter(None, mixed_texts().values()):
         assert encoded(loaded, [text]) == [library_ids(tokenizer, text)]
