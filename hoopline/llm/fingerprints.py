@@ -47,9 +47,11 @@ class Sampler:
     seed: int = 0
 
     def fingerprints(self, texts: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.string()).fill_null("")
-        signatures = (self.signatures(texts[part]) for part in text_slices(texts, _TEXT_BYTES))
-        return pa.array([row.tobytes().hex() for rows in signatures for row in rows], pa.string())
+        encoded = texts.cast(pa.string()).fill_null("").dictionary_encode()
+        parts = text_slices(encoded.dictionary, _TEXT_BYTES)
+        batches = (encoded.dictionary[part] for part in parts)
+        distinct = [row.tobytes().hex() for batch in batches for row in self.signatures(batch)]
+        return pa.array(distinct, pa.string()).take(encoded.indices)
 
     def signatures(self, texts: pa.Array) -> np.ndarray:
         terms, owners = Words(pc.ascii_lower(texts)).shingles(self.term_words)
@@ -96,7 +98,7 @@ class Sampler:
         for start in range(0, len(terms), _DRAWS):
             part = slice(start, start + _DRAWS)
             rate, shift, first, second = (
-                table.take(_rows(terms[part], number), axis=0) for number, table in enumerate(tables)
+                table.take(_rows(terms[part], n), axis=0) for n, table in enumerate(tables)
             )
             level = _levels(weights[part, None], rate, shift)
             keys[part] = np.log(first + second) - rate * (level - shift + 1)
@@ -114,12 +116,15 @@ def with_fingerprints(
     """
     prepare_workers(rows.sparkSession)
 
-    @F.arrow_udf("string")
+    # The texts of one row tend to be versions of each other, which share most of the work.
+    @F.arrow_udf("array<string>")
     def fingerprint(texts: pa.Array) -> pa.Array:
-        return sampler.fingerprints(texts)
+        bounds = arrays.bounds_of(texts.value_lengths().to_numpy())
+        return arrays.to_lists(sampler.fingerprints(texts.flatten()), bounds)
 
     sources = columns or {"fingerprint": "text"}
-    return rows.withColumns({name: fingerprint(source) for name, source in sources.items()})
+    results = fingerprint(F.array(*sources.values()))
+    return rows.withColumns({name: results[index] for index, name in enumerate(sources)})
 
 
 def likeness(one: Column, other: Column) -> Column:
