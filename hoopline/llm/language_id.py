@@ -100,15 +100,12 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from `text` and `lang`, on the `texts_per_language` texts with the smallest hashes.
 
-        Rows without a language or a letter are ignored, and a repeated row counts each time it is
-        drawn. If no row is left, the model knows no language.
+        Rows without a language or a letter are ignored, and repeated ones count once. If no row
+        is left, the model knows no language.
         """
         prepare_workers(labelled.sparkSession)
         sample = materialize(_sample(labelled, texts_per_language), "language-sample")
-        found = sample.where("rank = 1").select("lang").limit(MAX_LANGUAGES + 1).collect()
-        languages = tuple(sorted(row.lang for row in found))
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"lang holds more than {MAX_LANGUAGES} languages")
+        languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
         if not languages:
             return cls(kernel, (), np.zeros((1 << kernel.bits, 0), np.float32))
 
@@ -209,10 +206,23 @@ def _norms(bitmaps: np.ndarray) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
+    """Each language's distinct texts with the smallest hashes, numbered in `rank`.
+
+    The languages are counted first, so that only about twice the sample has to be ranked.
+    """
+    spark = labelled.sparkSession
     rows = labelled.select(F.make_valid_utf8("text").alias("text"), F.col("lang").cast("string"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    drawn = top_per_key(rows, ["lang"], ["xxhash64(text)"], texts_per_language)
-    return drawn.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+    rows = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+    sizes = sizes.limit(MAX_LANGUAGES + 1).toArrow()
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang holds more than {MAX_LANGUAGES} languages")
+
+    sized = rows.join(F.broadcast(spark.createDataFrame(sizes)), "lang")
+    likely = sized.where(F.col("draw") * F.col("texts") <= 2 * texts_per_language + 100).distinct()
+    drawn = top_per_key(likely, ["lang"], ["draw"], texts_per_language)
+    return drawn.repartition(spark.sparkContext.defaultParallelism)
 
 
 def _normal_equations(

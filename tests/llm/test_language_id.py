@@ -50,6 +50,12 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
     assert fitted.values(texts) == pytest.approx(expected, abs=1e-3)
 
 
+def test_a_rare_language_survives_sampling_beside_a_flood_of_copies(spark):
+    rows = [*labelled(0, 600), *((key, "tanris mole", "aa") for key in range(3000)), (0, "x", "zz")]
+    fitted = LanguageModel.fit(frame(spark, rows), texts_per_language=5)
+    assert fitted.languages == ("aa", "bb", "cc", "zz")
+
+
 def test_new_texts_get_their_language(spark, model):
     rows = labelled(1, 200, words=5)
     predicted = model.predict(frame(spark, rows)).collect()
