@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from hoopline.llm import arrays
 from hoopline.llm.corpus import Corpus
+from hoopline.llm.shuffles import deal
 from hoopline.llm.workers import make_room
 
 # A bundle's text, and the text whose n-grams make a shard: each takes about 100 MB to process.
@@ -88,13 +89,13 @@ class Tally:
 
 
 class Bundles:
-    """A corpus dealt into bundles. Steps that share a Spark action share one shuffle of the text."""
+    """A corpus dealt into bundles. The steps of one Spark action share one shuffle of the text."""
 
     def __init__(self, corpus: Corpus):
-        self._shards = corpus.parts(SHARD_BYTES)
+        self._bundles, self._shards = corpus.parts(BUNDLE_BYTES), corpus.parts(SHARD_BYTES)
         self._key = "_".join(["bundle", *corpus.rows.columns])
-        bundle = F.pmod(F.xxhash64("doc_id"), F.lit(corpus.parts(BUNDLE_BYTES)))
-        self._rows = corpus.rows.withColumn(self._key, bundle)
+        bundle = F.pmod(F.xxhash64("doc_id"), F.lit(self._bundles))
+        self._rows = deal(corpus.rows.withColumn(self._key, bundle), self._key, self._bundles)
 
     def ask(
         self, tally: Tally, question: Callable[..., Question], *answers: DataFrame
@@ -106,8 +107,8 @@ class Bundles:
             return tally.requests(question(documents, *earlier), documents[key][0].as_py(), shards)
 
         requests = self.apply(send, "shard long, sender long, keys binary, values binary", *answers)
-        answered = requests.groupBy("shard").applyInArrow(
-            lambda shard: tally.answer(shard), "shard long, sender long, totals binary"
+        answered = deal(requests, "shard", shards).groupBy("shard").applyInArrow(
+            lambda shard: tally.answer(shard), "shard int, sender long, totals binary"
         )
         return answered.withColumn("tally", F.lit(tally.name))
 
@@ -123,7 +124,7 @@ class Bundles:
         bundles = self._rows.groupBy(self._key)
         if not answers:
             return bundles.applyInArrow(lambda documents: run(documents), schema)
-        received = reduce(DataFrame.unionByName, answers).groupBy("sender")
-        return bundles.cogroup(received).applyInArrow(
+        received = deal(reduce(DataFrame.unionByName, answers), "sender", self._bundles)
+        return bundles.cogroup(received.groupBy("sender")).applyInArrow(
             lambda documents, replies: run(documents, replies), schema
         )
