@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.llm import arrays
 from hoopline.llm.corpus import Corpus, text_batches, texts_of
+from hoopline.llm.shuffles import deal
 from hoopline.llm.tokenizing import ID_TYPE, load_tokenizer
 
 WINDOW_TOKENS = 4096
@@ -76,8 +76,8 @@ def pack(
         for first in range(0, len(numbered), _WINDOWS_PER_BATCH):
             yield _piece_rows(numbered[first : first + _WINDOWS_PER_BATCH], ids)
 
-    dealt = corpus.rows.withColumn("stream", F.pmod(F.xxhash64("doc_id"), F.lit(streams)))
-    return dealt.groupBy("stream").applyInArrow(pack_stream, _PIECES)
+    rows = corpus.rows.withColumn("stream", F.pmod(F.xxhash64("doc_id"), F.lit(streams)))
+    return deal(rows, "stream", streams).groupBy("stream").applyInArrow(pack_stream, _PIECES)
 
 
 def sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW_TOKENS) -> DataFrame:
