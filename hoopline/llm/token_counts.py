@@ -36,7 +36,9 @@ def count_tokens(
     """
     corpus = Corpus.of(documents)
     vocabulary = materialize(piece_counts(corpus, tokenizer), "pre-tokens")
-    short = vocabulary.where(F.length("pre_token") <= _LONGEST_BROADCAST_BYTES)
+    # There are no more occurrences than bytes, so this bounds the pre-tokens that are ranked.
+    common = vocabulary.where(F.col("occurrences") * (128.0 * broadcast) >= corpus.n_bytes)
+    short = common.where(F.length("pre_token") <= _LONGEST_BROADCAST_BYTES)
     frequent = short.orderBy(F.desc("occurrences"), "pre_token").limit(broadcast)
     frequent = corpus.spark.sparkContext.broadcast(frequent.drop("occurrences").toArrow())
 
