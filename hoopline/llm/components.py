@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.sources.scratch import materialize
+from hoopline.llm.shuffles import write_down
+from hoopline.operators.joins import skew_join
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = edges.where("node > root")
     while True:
-        edges = materialize(edges.distinct(), "components")
+        edges = write_down(edges.distinct(), "components")
         if _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
@@ -27,9 +28,8 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
     """`rows` with the root of their column `node` as column `name`."""
-    roots = roots.toDF("_node", "_root")
-    joined = rows.join(roots, F.col(node) == F.col("_node"), "left")
-    return joined.withColumn(name, F.coalesce("_root", node)).drop("_node", "_root")
+    joined = skew_join(rows, roots.toDF(node, "_root"), [node], "left")
+    return joined.withColumn(name, F.coalesce("_root", node)).drop("_root")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from hoopline.llm import arrays
 from hoopline.llm.components import component_roots, with_root
 from hoopline.llm.corpus import Corpus, texts_of
+from hoopline.llm.shuffles import write_down
 from hoopline.llm.tally import Bundles, Question, Tally
 from hoopline.llm.words import Words
 from hoopline.operators.joins import skew_join
-from hoopline.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -69,7 +69,7 @@ class JaccardJoin:
             "doc_id long, size long, digest binary, tokens binary",
             frequencies,
         )
-        ordered = materialize(ordered, "shingle-sets")
+        ordered = write_down(ordered, "shingle-sets")
 
         linkable = ordered.where(F.col("digest").isNotNull())
         firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("representative"))
@@ -78,31 +78,51 @@ class JaccardJoin:
         members = members.select("doc_id", F.col("size").alias("n_shingles"), "representative")
 
         sets = linkable.select("doc_id", "size", "tokens")
-        distinct = sets.join(firsts, F.col("doc_id") == F.col("representative"), "left_semi")
-        postings = distinct.mapInArrow(
+        sets = sets.join(firsts, F.col("doc_id") == F.col("representative"), "left_semi")
+        sets = write_down(sets, "distinct-sets")
+        postings = sets.mapInArrow(
             partial(_prefix_postings, threshold=exact),
             "token long, doc_id long, size long, reach long, position long",
         )
-        return cls(members.union(lone), sets, materialize(postings, "prefixes"), exact)
+        return cls(members.union(lone), sets, write_down(postings, "prefixes"), exact)
 
     def links(self) -> DataFrame:
         """Every link between two representatives: `doc_id` < `other_id`, and `similarity`.
 
         A group of n near copies may have n squared links. `components` does not need them.
         """
-        return self._verified(self._pairs_across(self.postings.withColumn("label", F.col("doc_id"))))
+        each_alone = self.postings.withColumn("label", F.col("doc_id"))
+        return self._verified(self._pairs_across(each_alone))
+
+    def link_counts(self) -> DataFrame:
+        """`members` with `n_links`, the documents that each links with. It costs as `links` does.
+
+        Equal sets count as linked without being paired.
+        """
+        copies = self.members.groupBy("representative").agg(F.count("*").alias("copies"))
+        both_ways = "stack(2, doc_id, other_id, other_id, doc_id) AS (own, representative)"
+        partners = skew_join(self.links().selectExpr(both_ways), copies, ["representative"])
+        totals = (
+            copies.withColumn("copies", F.col("copies") - 1)
+            .union(partners.select("own", "copies"))
+            .groupBy("representative")
+            .agg(F.sum("copies").alias("n_links"))
+        )
+        counted = skew_join(self.members, totals, ["representative"])
+        return counted.select(*self.members.columns, "n_links")
 
     def components(self) -> DataFrame:
         """Per document: `n_shingles`, `component_id` (the smallest id that links lead to) and
         `representative`.
 
-        Each set is first tried against one pivot per prefix n-gram, which connects most of a group
-        of near copies in linear time. The full join then runs between different groups only, since
-        a link within a group changes nothing.
+        Each set is first tried against the pivots of its prefix n-grams, which connects most of a
+        group of near copies in linear time. The full join then runs between different groups only,
+        since a link within a group changes nothing.
         """
-        groups = component_roots(self._verified(self._pairs_with_pivots()).drop("similarity"))
-        labelled = with_root(self.postings, groups, "doc_id", "label")
-        bridges = self._verified(self._pairs_across(labelled)).drop("similarity")
+        tried = write_down(self._pairs_with_pivots(), "pivot-pairs")
+        groups = component_roots(self._verified(tried).drop("similarity"))
+        across = self._pairs_across(with_root(self.postings, groups, "doc_id", "label"))
+        bridges = self._verified(across.join(tried, tried.columns, "left_anti")).drop("similarity")
         for end in bridges.columns:
             bridges = with_root(bridges, groups, end, end)
         rows = with_root(self.members, groups, "representative", "component_id")
@@ -110,11 +130,14 @@ class JaccardJoin:
         return rows.select("doc_id", "n_shingles", "component_id", "representative")
 
     def _pairs_with_pivots(self) -> DataFrame:
-        """A token's pivot is the set that holds it earliest, and so has the least of its own."""
-        earliest = F.struct(F.col("position") / F.col("size"), "doc_id")
-        pivots = self.postings.groupBy("token").agg(F.min_by(_posting(), earliest).alias("b"))
+        """A token has two pivots: the set that holds it earliest, and so has the least of its own,
+        and a random one, in case the first is unlike the rest."""
+        orders = (F.col("position") / F.col("size"), F.xxhash64("doc_id"))
+        chosen = (F.min_by(_posting(), F.struct(order, "doc_id")) for order in orders)
+        pivots = self.postings.groupBy("token").agg(F.array(*chosen).alias("pivots"))
+        pivots = pivots.select("token", F.explode(F.array_distinct("pivots")).alias("b"))
         pairs = skew_join(self.postings.select("token", _posting().alias("a")), pivots, ["token"])
-        return pairs.where((F.col("a.doc_id") != F.col("b.doc_id")) & _within_reach("a", "b"))
+        return _candidates(pairs.where(F.col("a.doc_id") != F.col("b.doc_id")))
 
     def _pairs_across(self, labelled: DataFrame) -> DataFrame:
         """Postings of one token under different labels, without visiting those under the same.
@@ -133,13 +156,11 @@ class JaccardJoin:
         )
         index = index.select("token", "label", _posting().alias("b"))
         pairs = skew_join(visits, index, ["token", "label"])
-        return pairs.where((F.col("b") < F.col("a")) & _within_reach("a", "b"))
+        return _candidates(pairs.where(F.col("b") < F.col("a")))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        ends = ("a.doc_id", "b.doc_id")
-        pairs = pairs.select(F.least(*ends).alias("doc_id"), F.greatest(*ends).alias("other_id"))
         others = self.sets.toDF("other_id", "other_size", "other_tokens")
-        both = skew_join(skew_join(pairs.distinct(), self.sets, ["doc_id"]), others, ["other_id"])
+        both = skew_join(skew_join(pairs, self.sets, ["doc_id"]), others, ["other_id"])
         return both.mapInArrow(
             partial(_verify, threshold=self.threshold),
             "doc_id long, other_id long, similarity double",
@@ -150,6 +171,13 @@ def _posting() -> Column:
     return F.struct("size", "doc_id", "reach")
 
 
+def _candidates(pairs: DataFrame) -> DataFrame:
+    """Each pair of documents once, from the pairs of postings `a` and `b` that pass the filters."""
+    ends = ("a.doc_id", "b.doc_id")
+    ordered = (F.least(*ends).alias("doc_id"), F.greatest(*ends).alias("other_id"))
+    return pairs.where(_within_reach("a", "b")).select(*ordered).distinct()
+
+
 def _within_reach(one: str, other: str) -> Column:
     """The length and positional filters; see `_prefix_postings`."""
     return F.expr(f"{one}.size <= {other}.reach AND {other}.size <= {one}.reach")
@@ -185,7 +213,8 @@ def _ordered_sets(
     kept = shared & (n_shared > 0)[owners]
     classes = np.minimum(4 * np.log2(frequencies[kept]), 127).astype(np.int64)
     tokens = classes << 56 | (question.keys[kept] >> 8).view(np.int64)
-    tokens = arrays.to_binary(tokens[np.lexsort((tokens, owners[kept]))], arrays.bounds_of(n_shared))
+    tokens = tokens[np.lexsort((tokens, owners[kept]))]
+    tokens = arrays.to_binary(tokens, arrays.bounds_of(n_shared))
     ids = documents["doc_id"].to_numpy()
     digests = [None] * len(documents)
     for row in np.flatnonzero(n_shared):

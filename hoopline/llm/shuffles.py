@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopline.sources.scratch import materialize
+
 # Beyond this many tasks in a stage, each takes several parts, one after the other.
 MAX_TASKS = 100_000
 
@@ -22,6 +24,12 @@ def deal(rows: DataFrame, part: str, parts: int) -> DataFrame:
     return numbered.repartitionById(min(parts, MAX_TASKS), part)
 
 
+def write_down(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` into a scratch table, and free the shuffle files that led to it."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows, label)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each action in the block as soon as it ends.

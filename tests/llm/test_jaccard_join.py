@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -49,33 +50,41 @@ def test_links_and_components_equal_brute_force(spark, threshold, width):
     sets, links, components = brute_force(texts, threshold, width)
     join = JaccardJoin.of(untidy(spark, texts.items()), threshold, width)
 
-    firsts = {key: min(k for k in sets if k == key or s and sets[k] == s) for key, s in sets.items()}
+    firsts = {key: min(k for k in sets if sets[k] == s) if s else key for key, s in sets.items()}
     assert {key: row[1:] for key, row in by_id(join.components()).items()} == {
         key: (len(sets[key]), components[key], firsts[key]) for key in texts
     }
     between_firsts = [(*pair, s) for pair, s in links.items() if all(firsts[k] == k for k in pair)]
     assert sorted(join.links().collect()) == sorted(between_firsts)
+    degrees = Counter(key for pair in links for key in pair)
+    assert {key: row.n_links for key, row in by_id(join.link_counts()).items()} == {
+        key: degrees[key] for key in texts
+    }
 
 
 def test_exactly_the_threshold_links_and_empty_sets_do_not(spark):
     texts = ["a b c d e f g h i", "A B C D E F G H", "a b c d e f g", "", "", None]
     groups = by_id(JaccardJoin.of(frame(spark, enumerate(texts))).components())
-    assert [groups[key][1:3] for key in range(6)] == [(5, 0), (4, 0), (3, 2), (0, 3), (0, 4), (0, 5)]
+    assert [groups[key].n_shingles for key in range(6)] == [5, 4, 3, 0, 0, 0]
+    assert [groups[key].component_id for key in range(6)] == [0, 0, 2, 3, 4, 5]
 
 
 def test_a_large_group_of_near_copies_needs_few_verifications(spark, monkeypatch):
     rng, verified, verify = random.Random(0), [], JaccardJoin._verified
 
-    def counting(self, pairs, *rest):
-        verified.append(pairs.select("a.doc_id", "b.doc_id").distinct().count())
-        return verify(self, pairs, *rest)
+    def counting(self, pairs):
+        verified.extend(pairs.collect())
+        return verify(self, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
     base = prose(rng, 200).split()
     texts = [" ".join([*base[: n % 200], f"own{n}", *base[n % 200 :]]) for n in range(1500)]
+    # A misleading pivot: nothing of its own, but too long to be like any of the copies.
+    notice = prose(rng, 90)
+    texts += [f"{' '.join(base)} {notice}", *[f"{' '.join(base[-4:])} {notice}"] * 2500]
     groups = JaccardJoin.of(frame(spark, enumerate(texts))).components()
-    assert groups.groupBy("component_id").count().collect() == [(0, 1500)]
-    assert sum(verified) < 20 * 1500
+    assert dict(groups.groupBy("component_id").count().collect()) == {0: 1500, 1500: 1, 1501: 2500}
+    assert len(set(verified)) == len(verified) < 20 * 1500
 
 
 def test_no_documents(no_documents):
