@@ -48,7 +48,7 @@ class Corpus:
         rows = documents.select(
             F.col("doc_id").cast("long").alias("doc_id"),
             F.make_valid_utf8(F.col("text").cast("string")).alias("text"),
-            *columns,
+            *other_columns(columns),
         ).where(F.col("doc_id").isNotNull())
         n_rows, n_documents, n_bytes = rows.agg(
             F.count("*"), F.count_distinct("doc_id"), F.sum(F.octet_length("text"))
@@ -70,6 +70,12 @@ class Corpus:
         return map_batches(self.rows, step, schema, limit)
 
 
+def other_columns(names: Iterable[str], taken: Iterable[str] = ("doc_id", "text")) -> list[str]:
+    """Each of `names` once, but for those that Spark would confuse with one that is `taken`."""
+    taken = {name.lower() for name in taken}
+    return [name for name in dict.fromkeys(names) if name.lower() not in taken]
+
+
 def map_batches(
     rows: DataFrame, step: BatchStep, schema: str, limit: int = BATCH_BYTES
 ) -> DataFrame:

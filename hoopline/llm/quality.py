@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.llm import arrays
-from hoopline.llm.corpus import Corpus, map_batches, texts_of
+from hoopline.llm.corpus import Corpus, map_batches, other_columns, texts_of
 from hoopline.llm.words import Words
 from hoopline.llm.workers import make_room
 from hoopline.operators.joins import skew_join
@@ -67,8 +67,12 @@ def assess(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
 def clean(
     documents: DataFrame, rules: QualityRules = QualityRules(), carry: Sequence[str] = ()
 ) -> DataFrame:
-    """`doc_id`, `text` without boilerplate, and the columns `carry`, of what `assess` keeps."""
-    corpus = Corpus.of(documents, *dict.fromkeys([rules.host, *carry]))
+    """`doc_id`, `text` without boilerplate, and the columns `carry`, of what `assess` keeps.
+
+    Each column comes once, so `carry` may be all of the documents' columns.
+    """
+    carry = other_columns(carry)
+    corpus = Corpus.of(documents, rules.host, *carry)
     kept = _assess(corpus, rules).where("kept").select("doc_id", "removed_lines")
     rows = corpus.rows.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id")
     rows = rows.withColumn("lines", F.split("row.text", "\n"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from hoopline.llm import arrays
-from hoopline.llm.corpus import Corpus, texts_of
+from hoopline.llm.corpus import Corpus, other_columns, texts_of
 from hoopline.llm.tally import Bundles, Question, Tally
 from hoopline.llm.words import Words
 
@@ -52,10 +52,13 @@ def remove_repeats(
     they came in. A cut word takes the white space after it along; the rest stays as it was.
 
     Repeats within one document stay. A null or empty text gives an empty one with no words, and a
-    text shorter than the window is never cut. `corpus` covers other odd rows.
+    text shorter than the window is never cut. A carried column named like a result gives way to
+    it. `corpus` covers other odd rows.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
+    results = StructType.fromDDL(_RESULT)
+    carry = other_columns(carry, results.names)
     corpus = Corpus.of(documents, *carry)
     bundles = Bundles(corpus)
     hits = bundles.ask(_PROBES, lambda rows: _Bundle(rows, window).probes())
@@ -66,7 +69,7 @@ def remove_repeats(
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
         return pa.table(_Bundle(rows, window).cut(answers) | {name: rows[name] for name in carry})
 
-    schema = StructType([*StructType.fromDDL(_RESULT), *(corpus.rows.schema[c] for c in carry)])
+    schema = StructType([*results, *(corpus.rows.schema[name] for name in carry)])
     return bundles.apply(cut, schema.toNullable(), hits, matches)
 
 

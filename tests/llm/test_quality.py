@@ -53,6 +53,12 @@ def test_a_hosts_common_lines_go_and_so_do_depleted_documents(spark):
     assert cleaned[4].text == rows[3][1]
 
 
+def test_all_columns_can_be_carried(spark):
+    rows = frame(spark, [(1, "one two three four", "en", "a")])
+    cleaned = clean(rows, RULES, carry=rows.columns)
+    assert (cleaned.columns, cleaned.collect()) == (rows.columns, rows.collect())
+
+
 def test_the_limit_grows_with_the_host_up_to_a_ceiling(spark):
     rng = random.Random(0)
     shared = ["in ten"] * 10 + ["in eleven"] * 11 + [""] * 79

@@ -43,6 +43,13 @@ def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
     assert result[3] == (3, " x\ty\n", 10, 8, [(1, 5, 1), (7, 3, 2)], "de")
 
 
+def test_carried_columns_give_way_to_results_of_their_name(spark):
+    rows = frame(spark, [(1, "a b c", "en"), (2, "x a b c", "de")])
+    rows = rows.selectExpr("doc_id", "text", "'old' AS N_WORDS", "-1 AS n_removed", "lang")
+    result = by_id(remove_repeats(rows, window=3, carry=[*rows.columns, "lang"]))
+    assert result[2] == (2, "x ", 4, 3, [(1, 3, 1)], "de")
+
+
 def test_a_passage_in_every_document_stays_in_the_first_only(spark):
     passage = prose(random.Random(0), 60)
     rows = [(n, f"{f'before{n} ' * (n % 9)}{passage} after{n}") for n in range(3000)]
