@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from hoopline.llm import arrays
 from hoopline.llm.workers import prepare_workers
+from hoopline.operators.joins import MAX_BROADCAST_IDS
+from hoopline.sources.scratch import materialize
 
 # The text that a task works on at a time: enough to hide Python's overhead, yet cache-friendly.
 BATCH_BYTES = 2 << 20
@@ -54,7 +56,7 @@ class Corpus:
             F.count("*"), F.count_distinct("doc_id"), F.sum(F.octet_length("text"))
         ).first()
         if n_rows > n_documents:
-            rows = _one_row_per_id(rows)
+            rows = _one_row_per_id(rows, surplus=n_rows - n_documents)
         return cls(rows, n_documents, (n_bytes or 0) + ROW_BYTES * n_documents)
 
     @property
@@ -99,7 +101,18 @@ def texts_of(batch: pa.RecordBatch | pa.Table) -> pa.Array:
     return arrays.single(batch["text"]).cast(pa.string()).fill_null("")
 
 
-def _one_row_per_id(rows: DataFrame) -> DataFrame:
+def _one_row_per_id(rows: DataFrame, surplus: int) -> DataFrame:
+    """No more ids repeat than there are `surplus` rows. If that many can be broadcast, only their
+    rows are shuffled, and only once, however often the corpus is read."""
+    if surplus > MAX_BROADCAST_IDS:
+        return _greatest_per_id(rows)
+    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    rivals = rows.join(F.broadcast(repeated), "doc_id", "left_semi")
+    winners = materialize(_greatest_per_id(rivals), "repeated-ids")
+    return rows.join(F.broadcast(winners.select("doc_id")), "doc_id", "left_anti").union(winners)
+
+
+def _greatest_per_id(rows: DataFrame) -> DataFrame:
     greatest_first = Window.partitionBy("row.doc_id").orderBy(F.desc("row"))
     ranked = rows.select(F.struct("*").alias("row")).withColumn(
         "rank", F.row_number().over(greatest_first)
