@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,27 +38,30 @@ BatchStep = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 @dataclass(frozen=True)
 class Corpus:
-    """One row per document, and the size by which operators cut their work."""
+    """One of the `given` rows per document, and the size by which operators cut their work."""
 
     rows: DataFrame
     n_documents: int
-    n_bytes: int
+    given: DataFrame
 
     @classmethod
     def of(cls, documents: DataFrame, *columns: str) -> Corpus:
         """The `doc_id`, `text` and further `columns` of `documents`, under the rules above."""
         prepare_workers(documents.sparkSession)
-        rows = documents.select(
+        given = documents.select(
             F.col("doc_id").cast("long").alias("doc_id"),
             F.make_valid_utf8(F.col("text").cast("string")).alias("text"),
             *other_columns(columns),
         ).where(F.col("doc_id").isNotNull())
-        n_rows, n_documents, n_bytes = rows.agg(
-            F.count("*"), F.count_distinct("doc_id"), F.sum(F.octet_length("text"))
-        ).first()
-        if n_rows > n_documents:
-            rows = _one_row_per_id(rows, surplus=n_rows - n_documents)
-        return cls(rows, n_documents, (n_bytes or 0) + ROW_BYTES * n_documents)
+        n_rows, n_documents = given.agg(F.count("*"), F.count_distinct("doc_id")).first()
+        surplus = n_rows - n_documents
+        return cls(_one_row_per_id(given, surplus) if surplus else given, n_documents, given)
+
+    @cached_property
+    def n_bytes(self) -> int:
+        """This takes a pass over all texts, so only the operators that need it pay for it."""
+        (text_bytes,) = self.given.agg(F.sum(F.octet_length("text"))).first()
+        return (text_bytes or 0) + ROW_BYTES * self.n_documents
 
     @property
     def spark(self) -> SparkSession:

@@ -1,7 +1,7 @@
 import pytest
 
 from hoopline.llm import corpus
-from hoopline.llm.corpus import Corpus
+from hoopline.llm.corpus import ROW_BYTES, Corpus
 from tests.compare import metric
 from tests.llm.samples import frame
 
@@ -24,3 +24,10 @@ def test_a_few_repeated_ids_do_not_shuffle_the_corpus(
     rows = Corpus.of(documents, "lang").rows
     assert sorted(rows.collect()) == [(1, "b", None), (2, "c", "en"), *SINGLES]
     assert bool(metric(rows, "Exchange", "shuffleRecordsWritten", "text")) == shuffles_text
+
+
+def test_texts_are_read_only_when_the_size_is_asked_for(documents):
+    singles = documents.where("doc_id >= 10")
+    unreadable = singles.selectExpr("doc_id", "raise_error(text) AS text")
+    assert Corpus.of(unreadable).n_documents == len(SINGLES)
+    assert Corpus.of(singles).n_bytes == sum(len(text) + ROW_BYTES for _, text, _ in SINGLES)
