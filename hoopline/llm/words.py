@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -45,16 +46,17 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 class Words:
-    """A word is a run of bytes other than ASCII white space.
+    """A word is a run of bytes between gaps, which by default are ASCII white space.
 
     `data` holds the texts, each followed by a blank, and `byte_bounds` delimits them. Word `i` is
     `data[starts[i]:ends[i]]`, and `bounds` delimits the words of each text.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, is_gap: Callable[[np.ndarray], np.ndarray] = is_space):
         spaced = pc.binary_join_element_wise(texts, "", " ")
         self.data, self.byte_bounds = arrays.from_binary(spaced, np.uint8)
-        edges = np.flatnonzero(np.diff(is_space(self.data), prepend=True))
+        self._gaps = is_gap(self.data)
+        edges = np.flatnonzero(np.diff(self._gaps, prepend=True))
         self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
         self.bounds = np.searchsorted(self.starts, self.byte_bounds)
 
@@ -75,6 +77,20 @@ class Words:
     def hashes(self) -> np.ndarray:
         return hash_spans(self.data, self.starts, self.ends)
 
+    def numbered(self) -> tuple[np.ndarray, pa.Array]:
+        """Each word's position in a list of the distinct words, and that list. This is exact."""
+        bounds = arrays.bounds_of(self.ends - self.starts)
+        encoded = arrays.to_binary(self.data[~self._gaps], bounds).dictionary_encode()
+        return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+
+    def single_spaced(self) -> tuple[bytes, np.ndarray]:
+        """All words, each followed by one blank, and their bounds there."""
+        kept, bounds = ~self._gaps, arrays.bounds_of(self.ends - self.starts + 1)
+        kept[self.ends] = True
+        spaced = self.data[kept]
+        spaced[bounds[1:] - 1] = ord(" ")
+        return spaced.tobytes(), bounds
+
     def window_starts(self, width: int) -> np.ndarray:
         """The first word of every run of `width` words that lies within one text."""
         return arrays.ranges(self.bounds[:-1], np.maximum(self.counts - width + 1, 0))

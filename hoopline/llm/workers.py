@@ -4,20 +4,14 @@ from __future__ import annotations
 
 import ctypes
 import gc
-import io
-import zipfile
 from collections.abc import Callable
 from contextlib import suppress
-from pathlib import Path
-from threading import Lock
 from typing import Any, TypeVar
-from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from hoopline.sources.folders import hadoop_path
-from hoopline.sources.scratch import scratch_folder
+from hoopline.shipping import ship_library
 
 T = TypeVar("T")
 
@@ -25,8 +19,6 @@ T = TypeVar("T")
 ARROW_BATCH_BYTES = 8 << 20
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_served_contexts: WeakSet = WeakSet()
-_lock = Lock()
 _resident: dict[tuple[Callable, str], Any] = {}
 
 
@@ -34,7 +26,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Ship this package, and limit the size of Arrow batches unless the session already does."""
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
-    _ship_library(spark)
+    ship_library(spark)
 
 
 def resident(load: Callable[[str], T], path: str) -> T:
@@ -59,28 +51,3 @@ def _return_free_memory() -> None:
     pa.default_memory_pool().release_unused()
     with suppress(OSError):
         ctypes.CDLL("libc.so.6").malloc_trim(0)
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Send hoopline's sources to the executors, once per application.
-
-    Workers import them, rather than unpickle a copy with each task, so that a loaded tokenizer or
-    a mapped model serves all the tasks of a worker.
-    """
-    package = Path(__file__).parents[1]
-    with _lock:
-        # A package that is not a folder came as an archive, which Spark has shipped already.
-        if spark.sparkContext in _served_contexts or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-        file_system, location = hadoop_path(spark, f"{scratch_folder(spark, 'code')}/hoopline.zip")
-        stream = file_system.create(location)
-        try:
-            stream.write(content.getvalue())
-        finally:
-            stream.close()
-        spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
-        _served_contexts.add(spark.sparkContext)
