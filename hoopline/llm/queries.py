@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopline.llm import packing, quality, sentencepiece_codec, token_store
+from hoopline.llm import packing, quality, sentencepiece_codec, simhash, token_store
 from hoopline.llm.corpus import Corpus
 from hoopline.llm.jaccard_join import JaccardJoin
 from hoopline.llm.kneser_ney import KneserNeyModel
 from hoopline.llm.language_id import LanguageModel
+from hoopline.llm.lexical_search import SketchIndex
+from hoopline.llm.periodic_runs import collapse_runs
 from hoopline.llm.substring_dedup import remove_repeats
 from hoopline.llm.token_counts import count_tokens
 from hoopline.llm.tokenizing import tokenizer_path
@@ -84,9 +86,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, with a digest of the words it keeps."""
-    kept_words = F.trim(F.regexp_replace("text", r"\s+", " "))
     return remove_repeats(read_documents(spark, folder)).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", _words_digest().alias("kept_sha256")
     )
 
 
@@ -112,6 +113,47 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.drop("removed_lines")
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that are connected by SimHash fingerprints at most four bits apart."""
+    groups = simhash.near_duplicates(read_documents(spark, folder))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For each item of `<folder>/benchmark.parquet`, the 50 documents most likely to leak it."""
+    files = f"{scratch_folder(spark, 'search')}/index"
+    index = SketchIndex.build(read_documents(spark, folder), files)
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    matches = index.search(items.select(F.col("item_id").alias("query_id"), "text"))
+    return matches.withColumnRenamed("query_id", "item_id")
+
+
+def loop_report(documents: DataFrame) -> DataFrame:
+    """Per document its periodic runs' number, the longest, and digests of all and of what is left.
+
+    Of equally long runs the first counts, then the one with the shorter period.
+    """
+    longest = "array_min(transform(runs, r -> struct(-r.length AS rank, r.start, r.period, r))).r"
+    lines = r"transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n'))"
+    return (
+        collapse_runs(documents)
+        .withColumn("longest", F.expr(longest))
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+            F.sha2(F.array_join(F.expr(lines), ""), 256).alias("runs_sha256"),
+            _words_digest().alias("collapsed_sha256"),
+        )
+    )
+
+
+def _words_digest() -> Column:
+    """Of the words of `text`, with one blank between them."""
+    return F.sha2(F.trim(F.regexp_replace("text", r"\s+", " ")), 256)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 

@@ -110,3 +110,87 @@ FROM (
     FROM by_word JOIN by_line USING (doc_id)
 )
 """
+
+_TERM = r"'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
+
+BENCHMARK_MATCHES = f"""
+WITH {_TEXTS},
+counts AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS length
+    FROM (SELECT doc_id, unnest(regexp_extract_all({_LOWERED}, {_TERM})) AS term FROM texts)
+    GROUP BY doc_id, term
+),
+totals AS (SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM counts),
+gains AS (
+    SELECT doc_id, term, count(*) OVER (PARTITION BY term) AS df,
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT AS weight,
+        1000000000 * tf // (1000 * tf + 20 * (50 + 50 * length * n_documents // n_terms)) AS impact
+    FROM counts, totals
+),
+asked AS (
+    SELECT DISTINCT item_id, unnest(regexp_extract_all({_LOWERED}, {_TERM})) AS term
+    FROM (SELECT item_id, max(text) AS text FROM benchmark WHERE item_id IS NOT NULL GROUP BY ALL)
+),
+scores AS (
+    SELECT item_id, doc_id, sum(weight * impact)::BIGINT AS score
+    FROM asked JOIN gains USING (term) GROUP BY ALL HAVING score > 0
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores QUALIFY rank <= 50
+"""
+
+
+def loop_report(sequences):
+    """From `sequences`, a statement over `texts` of each `doc_id` with its list of `words`.
+
+    A run overlaps itself by five words or more, so it shows as an unbroken line of equal 5-grams.
+    """
+    return f"""
+    WITH {_TEXTS}, sequences AS MATERIALIZED ({sequences}),
+    words AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place
+        FROM sequences
+    ),
+    grams AS MATERIALIZED (
+        SELECT doc_id, place, list(word) OVER (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS gram
+        FROM words QUALIFY len(gram) = 5
+    ),
+    matches AS (
+        SELECT doc_id, a.place, b.place - a.place AS lag,
+            a.place - row_number() OVER (PARTITION BY doc_id, lag ORDER BY a.place) AS line
+        FROM grams a JOIN grams b USING (doc_id, gram) WHERE a.place < b.place
+    ),
+    runs AS MATERIALIZED (
+        SELECT doc_id, start, length, min(lag) AS period
+        FROM (
+            SELECT doc_id, lag, min(place) AS start, count(*) + 4 + lag AS length
+            FROM matches GROUP BY doc_id, lag, line
+        )
+        WHERE length >= 4 * lag GROUP BY ALL
+    ),
+    by_run AS (
+        SELECT doc_id, count(*) AS n_runs,
+            first(runs ORDER BY length DESC, start, period) AS longest,
+            string_agg(concat(start, ',', length, ',', period, chr(10)), '' ORDER BY start, period)
+            AS lines
+        FROM runs GROUP BY doc_id
+    ),
+    kept AS (
+        SELECT doc_id, string_agg(word, ' ' ORDER BY place) AS collapsed
+        FROM words ANTI JOIN (
+            SELECT doc_id, unnest(range(start + period, start + length)) AS place FROM runs
+        ) USING (doc_id, place) GROUP BY doc_id
+    )
+    SELECT doc_id, coalesce(n_runs, 0) AS n_runs, longest.start, longest.length, longest.period,
+        1000 * longest.length // longest.period AS exponent_milli,
+        sha256(coalesce(lines, '')) AS runs_sha256,
+        sha256(coalesce(collapsed, '')) AS collapsed_sha256
+    FROM sequences LEFT JOIN by_run USING (doc_id) LEFT JOIN kept USING (doc_id)
+    """
+
+
+DOCUMENT_WORDS = f"SELECT doc_id, regexp_extract_all(text, {_WORD}) AS words FROM texts"
+
+LOOP_REPORT = loop_report(DOCUMENT_WORDS)
