@@ -65,8 +65,9 @@ def repair(store: Store, args: argparse.Namespace) -> DataFrame:
 def predict(store: Store, args: argparse.Namespace) -> DataFrame:
     """Score a Parquet table of pairings, storing nothing."""
     requests = store.spark.read.schema(MATCHUP_REQUESTS.ddl).parquet(args.requests)
-    forecaster = Forecaster.train(store.team_games.read(), args.season, _forest(args), args.pregame)
-    return forecaster.score(requests, "match_date", bulk=True)
+    options = {"pregame": args.pregame, "box_scores": args.box_scores}
+    forecaster = Forecaster.train(store.team_games.read(), args.season, _forest(args), **options)
+    return forecaster.score(requests, "match_date")
 
 
 def publish(store: Store, args: argparse.Namespace) -> DataFrame:
@@ -123,6 +124,7 @@ _OPTIONS = {
     },
     "publish": {"action": "store_true", "help": "end by publishing the six reports"},
     "pregame": {"action": "store_true", "help": "train on form before tip-off"},
+    "box-scores": {"action": "store_true", "help": "forecast both box scores as well"},
     "wait-for-pages": {"action": "store_true", "help": "hold the cursor at a missing page"},
     "latest": {"type": int, "help": "count only this many of the season's newest games"},
     "schema": {"default": "default", "help": "catalog database of the report tables"},
@@ -136,7 +138,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     backfill: (*_FEEDS, *_JDBC, "output"),
     correct: (*_FEEDS, "today", "output"),
     repair: ("output",),
-    predict: ("requests", *_MODEL, *_JDBC, "output"),
+    predict: ("requests", *_MODEL, "box-scores", *_JDBC, "output"),
     publish: ("today", "season", "latest", "schema", *_JDBC, "output"),
     stream: ("job", "archive", "every"),
     compact: (),

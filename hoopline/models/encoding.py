@@ -1,7 +1,7 @@
 """Team codes as categories that a forest can split on.
 
-One-hot columns grow with the number of teams, and Spark's trees keep a histogram per column and
-node. So each category is stood for by one number per target: how far its training games lie from
+A split on a one-hot slot sets one team apart, which among thousands of teams teaches a tree little.
+So each category is stood for by one number per target: how far its training games lie from
 the overall mean. Ordering categories by that number is how a regression tree splits them anyway,
 and the encoding stays a table that is joined, never collected.
 

@@ -12,7 +12,7 @@ from hoopline.functions.times import CALENDAR_FIELDS, calendar_fields, date_lite
 from hoopline.operators.form import SIDE_FORM_COLUMNS
 from hoopline.operators.history import with_history
 from hoopline.operators.joins import skew_join
-from hoopline.operators.matchups import pregame_matchups
+from hoopline.operators.matchups import BOX_SCORE, pregame_matchups
 from hoopline.schemas import SIDES
 from hoopline.settings import SEED, TEST_SHARE
 from hoopline.sources.scratch import materialize
@@ -43,7 +43,7 @@ def numeric_inputs(day: str = "game_date") -> dict[str, str]:
 
 def games_with_history(team_games: DataFrame, season: int | None = None) -> DataFrame:
     """The leak-free rows of `season`, or of all seasons, in which both sides have played before."""
-    games = pregame_matchups(team_games, season)
+    games = pregame_matchups(team_games, season, results=BOX_SCORE)
     return games.where("home_prior_games > 0 AND visitor_prior_games > 0")
 
 

@@ -1,72 +1,162 @@
-"""Random forests trained across the cluster with Spark ML."""
+"""Random forests whose leaves hold all targets at once, for one table or for many groups of rows.
+
+A split minimises the squared error summed over the targets. A forecast is therefore one weighted
+mean of training rows, and keeps every linear rule that they all keep, such as mirrored margins.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from hoopline.session import parallelism
-from hoopline.settings import SEED, TREES
-from hoopline.sources.scratch import checkpoint
-
-# Every partition fills a histogram for every tree node, so thin partitions only add work.
-_MIN_PARTITION_ROWS = 8_000
+from hoopline.functions.sql import named
+from hoopline.models.growth import BLOCK_ROWS, SPLITS, Growth
+from hoopline.models.histograms import ForestSettings
+from hoopline.models.trees import FIRST_SLOT, Inputs, Splits, to_lists
+from hoopline.operators.joins import skew_join
+from hoopline.shipping import ship_library
+from hoopline.sources.scratch import materialize
 
+DEFAULT_FOREST = ForestSettings()
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """Each split considers `input_share` of the inputs. Less depth or share trains much faster."""
-
-    trees: int = TREES
-    max_depth: int = 10
-    min_leaf_rows: int = 1
-    input_share: float = 1.0
-    seed: int = SEED
-
+# Splits beyond this size are joined to the rows that they score, and not sent to every executor.
+MAX_BROADCAST_BYTES = 64 << 20
 
-DEFAULT_FOREST = ForestSettings()
+_READ = ("forest", "numbers", "slots")
 
 
-def vector(inputs: Iterable[str]) -> Column:
-    """The `features` column that Spark ML reads, from SQL for each input."""
-    return array_to_vector(F.expr(f"array({', '.join(inputs)})")).alias("features")
+def as_examples(
+    rows: DataFrame, numbers: Iterable[str], targets: Iterable[str] = (), forest: str = "''"
+) -> DataFrame:
+    """Add the columns that `Forests` reads, from SQL for the inputs, targets and group."""
+    arrays = {"numbers": numbers, "targets": targets}
+    return rows.select(
+        "*",
+        *named({k: f"CAST(array({', '.join(v)}) AS ARRAY<DOUBLE>)" for k, v in arrays.items()}),
+        *named(forest=f"string({forest})", slots="CAST(array() AS ARRAY<BIGINT>)"),
+    )
 
 
-def training_layout(games: DataFrame, rows: int) -> DataFrame:
-    """Fix the partitions and the order of about `rows` games.
+@dataclass(frozen=True)
+class Forests:
+    """The `splits` of one forest for each value of the column `forest`; see `trees`.
 
-    Bootstrap samples are drawn by position, so this makes a forest independent of how its input
-    was laid out, and lets a lost partition come back with the same sample.
+    A row's inputs are `numbers`, an array of one length without nulls, and `slots`, the one-hot
+    slots that it sets. There may be any number of rows, slots and forests. One forest has fewer
+    than `trees * 2 ** max_depth` splits, and must fit a task.
     """
-    partitions = min(parallelism(games.sparkSession), math.ceil(rows / _MIN_PARTITION_ROWS))
-    ordered = games.repartition(max(1, partitions), "game_id").sortWithinPartitions("game_id")
-    return checkpoint(ordered)
-
-
-def fit_forest(
-    rows: DataFrame, inputs: Iterable[str], target: str, settings: ForestSettings
-) -> RandomForestRegressionModel:
-    """Fit one forest on bootstrap samples of `rows`."""
-    forest = RandomForestRegressor(
-        labelCol=target,
-        predictionCol=f"pred_{target}",
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy=str(float(settings.input_share)),
-        seed=settings.seed,
-    )
-    return forest.fit(rows.select(vector(inputs), target))
-
 
-def predict(
-    rows: DataFrame, inputs: Iterable[str], forest: RandomForestRegressionModel
-) -> DataFrame:
-    """Add the forest's `pred_<target>` column."""
-    return forest.transform(rows.select("*", vector(inputs))).drop("features")
+    splits: DataFrame
+
+    @classmethod
+    def grow(
+        cls,
+        examples: DataFrame,
+        row_id: str,
+        settings: ForestSettings = DEFAULT_FOREST,
+        block_rows: int = BLOCK_ROWS,
+    ) -> Forests:
+        """Learn the array `targets`, drawing samples by the integer `row_id`; see `growth`."""
+        ship_library(examples.sparkSession)
+        rows = examples.select(*_READ, "targets", F.col(row_id).cast("long").alias("row_id"))
+        return cls(Growth(materialize(rows, "examples"), settings, block_rows).splits())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Forests:
+        return cls(spark.read.schema(SPLITS).parquet(path))
+
+    def save(self, path: str) -> None:
+        self.splits.write.parquet(path)
+
+    def pruned(self, trees: int, max_depth: int) -> Forests:
+        """The forests that fewer `trees` or less depth would have given: they are part of these."""
+        return Forests(self.splits.where(f"tree < {trees:d} AND node < {1 << max_depth}"))
+
+    def nodes(self) -> DataFrame:
+        """Every node with its `samples` and `means`, and unless it is a leaf its `gain` and what it
+        asks: whether a numeric `input` exceeds the `threshold`, or whether a `slot` is set."""
+        children = "stack(2, 2 * node, left_sums, 2 * node + 1, right_sums) AS (node, sums)"
+        is_slot = f"input >= {FIRST_SLOT}"
+        nodes = self.splits.selectExpr("forest", "tree", children).where("node > 0")
+        return nodes.join(self.splits, ["forest", "tree", "node"], "left").select(
+            "forest", "tree", "node", "threshold", "gain",
+            *named(
+                input=f"if({is_slot}, NULL, input)",
+                slot=f"if({is_slot}, input - {FIRST_SLOT}, NULL)",
+                samples="bigint(sums[0])",
+                means="transform(slice(sums, 2, size(sums)), total -> total / sums[0])",
+            ),
+        )
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Add `prediction`, an array of the targets, which is null for a row without a forest."""
+        ship_library(examples.sparkSession)
+        if self._broadcast is None:
+            return self._predict_in_blocks(examples)
+        forests = self._broadcast
+
+        @F.arrow_udf("array<double>")
+        def predict(forest: pa.Array, numbers: pa.Array, slots: pa.Array) -> pa.Array:
+            return _predictions(forests.value, pa.table([forest, numbers, slots], _READ))
+
+        # Keeps Spark from walking the trees once more for a filter on their result.
+        return examples.withColumn("prediction", predict.asNondeterministic()(*_READ))
+
+    @property
+    def is_empty(self) -> bool:
+        return not self._bytes
+
+    @cached_property
+    def _bytes(self) -> int:
+        return self.splits.selectExpr("sum(64 + 16 * size(left_sums))").first()[0] or 0
+
+    @cached_property
+    def _broadcast(self) -> Broadcast[dict[str, Splits]] | None:
+        if self._bytes > MAX_BROADCAST_BYTES:
+            return None
+        return self.splits.sparkSession.sparkContext.broadcast(_by_forest(self.splits.toArrow()))
+
+    def _predict_in_blocks(self, examples: DataFrame) -> DataFrame:
+        """Each partition's rows of one forest are a block, and get a copy of that forest."""
+        block = f"monotonically_increasing_id() div {BLOCK_ROWS} AS _block"
+        rows = materialize(examples.selectExpr("*", block), "examples")
+        key = ["forest", "_block"]
+        copies = skew_join(rows.select(key).distinct().toDF(*key), self.splits, ["forest"])
+
+        def predict(block: pa.Table, splits: pa.Table) -> pa.Table:
+            return block.append_column("prediction", _predictions(_by_forest(splits), block))
+
+        schema = rows.schema.toNullable().add("prediction", ArrayType(DoubleType()))
+        scored = rows.groupBy(key).cogroup(copies.groupBy(key)).applyInArrow(predict, schema)
+        return scored.drop("_block")
+
+
+def _groups(forests: pa.ChunkedArray) -> Iterator[tuple[str, np.ndarray]]:
+    """Each distinct value with its positions."""
+    encoded = forests.combine_chunks().dictionary_encode("encode")
+    numbers = encoded.indices.to_numpy()
+    positions = np.split(np.argsort(numbers, kind="stable"), np.bincount(numbers).cumsum())
+    return zip(encoded.dictionary.to_pylist(), positions)
+
+
+def _by_forest(splits: pa.Table) -> dict[str, Splits]:
+    splits = splits.combine_chunks()
+    return {name: Splits.from_table(splits.take(own)) for name, own in _groups(splits["forest"])}
+
+
+def _predictions(forests: dict[str, Splits], rows: pa.Table) -> pa.Array:
+    found, places, count = [pa.nulls(1, pa.list_(pa.float64()))], np.zeros(len(rows), np.int64), 1
+    for name, own in _groups(rows["forest"]):
+        if name in forests:
+            found.append(to_lists(forests[name].predict(Inputs.of(rows.take(own)))))
+            places[own] = count + np.arange(len(own))
+            count += len(own)
+    return pa.concat_arrays(found).take(places)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from hoopline.functions.sql import named
 from hoopline.models.features import TEST, TRAIN, numeric_inputs
-from hoopline.models.forest import DEFAULT_FOREST, ForestSettings
-from hoopline.models.grouped_forest import GroupedForests
+from hoopline.models.forest import DEFAULT_FOREST, Forests, ForestSettings, as_examples
+from hoopline.operators.joins import skew_join
 from hoopline.sources.scratch import materialize
 
 LEAGUE_TARGETS = ("home_points", "visitor_points")
@@ -18,10 +18,12 @@ def league_forecasts(games: DataFrame, settings: ForestSettings = DEFAULT_FOREST
 
     Without training games a league's forecasts are null.
     """
-    inputs = numeric_inputs()
-    games = games.select("game_id", "league", "split", *LEAGUE_TARGETS, *named(inputs))
-    games = materialize(games, "league-games")
-    forests = GroupedForests("league", "game_id", list(inputs), LEAGUE_TARGETS, settings)
-    return forests.forecast(games.where(TRAIN), games.where(TEST)).select(
-        "game_id", "league", "train_rows", *LEAGUE_TARGETS, *(f"pred_{t}" for t in LEAGUE_TARGETS)
+    examples = as_examples(games, numeric_inputs().values(), LEAGUE_TARGETS, forest="league")
+    columns = ("game_id", "split", "forest", "numbers", "slots", "targets", *LEAGUE_TARGETS)
+    examples = materialize(examples.select(*columns), "league-games")
+    scored = Forests.grow(examples.where(TRAIN), "game_id", settings).predict(examples.where(TEST))
+    sizes = examples.groupBy("forest").agg(*named(train_rows=f"count_if({TRAIN})"))
+    forecasts = {f"pred_{target}": f"prediction[{i}]" for i, target in enumerate(LEAGUE_TARGETS)}
+    return skew_join(scored, sizes, ["forest"]).select(
+        "game_id", *named(league="forest"), "train_rows", *LEAGUE_TARGETS, *named(forecasts)
     )

@@ -6,13 +6,14 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hoopline.functions.outcomes import implied_chance
 from hoopline.functions.sql import named
 from hoopline.models.features import TEST, TRAIN, form_inputs
-from hoopline.models.forest import vector
 from hoopline.operators.players import HISTORY_STATS
 from hoopline.session import run_together
 from hoopline.settings import SHORT_TREND_GAMES
@@ -21,6 +22,10 @@ from hoopline.sources.scratch import materialize
 PROJECTED_STATS = ("points", "tot_reb", "assists")
 
 
+def _vector(inputs: Iterable[str]) -> Column:
+    return array_to_vector(F.array(*inputs)).alias("features")
+
+
 def _linear_term(
     model: LinearRegressionModel | LogisticRegressionModel, inputs: Iterable[str]
 ) -> str:
@@ -41,7 +46,7 @@ def win_chances(games: DataFrame, predictions: DataFrame, ridge: float = 0.05) -
         "game_id", "split", *named(inputs, home_won="CAST(home_plusminus > 0 AS INT)")
     )
     decided = materialize(decided, "decided")
-    train = decided.where(TRAIN).select(vector(inputs), "home_won")
+    train = decided.where(TRAIN).select(_vector(inputs), "home_won")
     if train.isEmpty():
         tests, log_odds = decided.limit(0), "0D"
     else:
@@ -65,7 +70,7 @@ def player_projections(
     columns = ["player_id", "game_id", "game_date", *PROJECTED_STATS]
     lines = history.where(f"prior_games >= {min_games:d}").select(*columns, *inputs, "split")
     lines = materialize(lines, "projection-lines")
-    train = lines.where(TRAIN).select(vector(inputs), *PROJECTED_STATS)
+    train = lines.where(TRAIN).select(_vector(inputs), *PROJECTED_STATS)
 
     def projection(stat: str) -> str:
         model = LinearRegression(labelCol=stat, regParam=ridge, solver="normal").fit(train)

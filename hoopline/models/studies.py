@@ -15,15 +15,9 @@ from hoopline.functions.numbers import random_bucket
 from hoopline.functions.sql import named
 from hoopline.functions.times import date_literal
 from hoopline.models.features import INPUTS, form_inputs, with_time_split
-from hoopline.models.forest import (
-    DEFAULT_FOREST,
-    ForestSettings,
-    fit_forest,
-    predict,
-    training_layout,
-)
+from hoopline.models.forest import DEFAULT_FOREST, Forests, ForestSettings, as_examples
 from hoopline.models.score_model import train_score_model
-from hoopline.models.tree_tables import forest_nodes
+from hoopline.models.tree_tables import forest_nodes, target_forests
 from hoopline.operators.joins import union_all
 from hoopline.session import run_together, summary_frame
 from hoopline.sources.scratch import materialize
@@ -40,10 +34,10 @@ def walk_forward(
 
     def fold(start: date) -> DataFrame:
         known = games.where(f"month_start <= {date_literal(start)}")
-        training = train_score_model(with_time_split(known, start), settings, STUDIED_TARGETS)
+        training = train_score_model(with_time_split(known, start), settings)
         return training.test_forecasts.select(
             "game_id",
-            *named(fold_start=date_literal(start), train_rows=f"{training.train_rows}L"),
+            *named(fold_start=date_literal(start), train_rows=f"{training.games.train_rows}L"),
             *STUDIED_TARGETS,
             *(f"pred_{target}" for target in STUDIED_TARGETS),
         )
@@ -73,25 +67,29 @@ def cross_validate(
     sizes = games.groupBy("fold").agg(*moments).collect()
     rows, total = sum(fold.rows for fold in sizes), sum(fold.total for fold in sizes)
     held_out = sizes if len(sizes) > 1 else []
-    games = training_layout(games, rows * (folds - 1) // folds)
 
-    def forest_rmse(candidate: ForestSettings, fold: int) -> float:
-        forest = fit_forest(games.where(f"fold <> {fold}"), inputs, target, candidate)
-        scored = predict(games.where(f"fold = {fold}"), inputs, forest)
-        return scored.selectExpr(f"sqrt(avg(pow({target} - pred_{target}, 2)))").first()[0]
+    # Each game trains the forests of the other folds. Smaller forests are part of the largest.
+    others = games.selectExpr("*", f"explode(sequence(0, {folds - 1})) AS tested")
+    training = as_examples(others.where("tested <> fold"), inputs, [target], forest="tested")
+    largest = replace(settings, max_depth=max(depths), trees=max(trees))
+    forests = Forests.grow(training, "game_id", largest)
+
+    def forest_rmse(candidate: ForestSettings) -> float | None:
+        pruned = forests.pruned(candidate.trees, candidate.max_depth)
+        scored = pruned.predict(as_examples(games, inputs, forest="fold"))
+        rmse = named(rmse=f"sqrt(avg(pow({target} - prediction[0], 2)))")
+        errors = dict(scored.groupBy("fold").agg(*rmse).collect())
+        return _mean([errors[fold.fold] for fold in held_out])
 
     def baseline_rmse(fold) -> float:
         bias = fold.total / fold.rows - (total - fold.total) / (rows - fold.rows)
         return (fold.variance + bias**2) ** 0.5
 
-    # The dearest fits start first, so that the cheap ones fill the gaps.
     grid = [
         replace(settings, max_depth=depth, trees=count)
-        for depth, count in sorted(product(depths, trees), reverse=True)
+        for depth, count in sorted(product(depths, trees))
     ]
-    trials = list(product(grid, (fold.fold for fold in held_out)))
-    errors = dict(zip(trials, run_together(spark, [partial(forest_rmse, *t) for t in trials])))
-    cv_rmse = {c: _mean([errors[c, fold.fold] for fold in held_out]) for c in grid}
+    cv_rmse = dict(zip(grid, run_together(spark, [partial(forest_rmse, c) for c in grid])))
     best = min(grid, key=lambda c: (cv_rmse[c] or 0, c.trees, c.max_depth))
     results = (
         {
@@ -102,7 +100,7 @@ def cross_validate(
             "baseline_rmse": _mean([baseline_rmse(fold) for fold in held_out]),
             "chosen": candidate == best,
         }
-        for candidate in reversed(grid)
+        for candidate in grid
     )
     columns = "max_depth INT, trees INT, matchups BIGINT, cv_rmse DOUBLE, baseline_rmse DOUBLE"
     return summary_frame(spark, results, f"{columns}, chosen BOOLEAN")
@@ -111,8 +109,8 @@ def cross_validate(
 def input_importance(games: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Fit on all `games` and rank the inputs of each target by the error that they remove."""
     everything = games.selectExpr("*", "'train' AS split")
-    model = train_score_model(everything, settings, STUDIED_TARGETS).model
-    gains = forest_nodes(model).groupBy("target", "feature_name").sum("gain").collect()
+    forests = target_forests(everything, settings, STUDIED_TARGETS)
+    gains = forest_nodes(forests).groupBy("target", "feature_name").sum("gain").collect()
     removed = {(target, name): gain for target, name, gain in gains}
     rows = []
     for target in STUDIED_TARGETS:

@@ -1,16 +1,20 @@
-"""The score model's trees as a table, for inspecting what it has learned."""
+"""A forest for each target alone, as a table, for inspecting what drives that target."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hoopline.functions.sql import named
-from hoopline.models.features import CODE_INPUTS, INPUTS
-from hoopline.models.score_model import ScoreModel
-from hoopline.operators.joins import union_all
+from hoopline.models.encoding import TeamEncoding
+from hoopline.models.features import CODE_INPUTS, INPUTS, TRAIN, numeric_inputs
+from hoopline.models.forest import DEFAULT_FOREST, Forests, ForestSettings, as_examples
+from hoopline.models.training import SplitGames
 from hoopline.schemas import TableSpec
-from hoopline.session import summary_frame
-from hoopline.sources.scratch import scratch_folder
+
+INSPECTED_TARGETS = ("home_points", "visitor_points", "home_plusminus", "visitor_plusminus")
 
 FOREST_NODES = TableSpec(
     "forest_nodes",
@@ -26,52 +30,42 @@ FOREST_NODES = TableSpec(
     key=("target", "tree", "node_path"),
 )
 
-# Spark ML grows no deeper trees.
-_MAX_DEPTH = 30
 
-# Nodes are numbered in preorder, so a node lies to the left of every right child that it precedes.
-_PATH_TO_NODE = f"""
-aggregate(
-    sequence(1, {_MAX_DEPTH}),
-    struct(0 AS at, '' AS path),
-    (walk, step) -> CASE
-        WHEN node.id = walk.at THEN walk
-        WHEN node.id < nodes[walk.at].rightChild
-        THEN struct(nodes[walk.at].leftChild AS at, walk.path || 'L' AS path)
-        ELSE struct(nodes[walk.at].rightChild AS at, walk.path || 'R' AS path)
-    END
-).path"""
+def target_forests(
+    games: DataFrame,
+    settings: ForestSettings = DEFAULT_FOREST,
+    targets: Sequence[str] = INSPECTED_TARGETS,
+) -> Forests:
+    """On the training rows, a forest named after each target that sees exactly `INPUTS`."""
+    split = SplitGames.of(games, targets)
+    encoding = TeamEncoding.learn(split.rows, split.means)
+    encoded = encoding.apply(split.rows.where(TRAIN), learned_from=True)
+    own = (f"'{t}', double({t}), {', '.join(TeamEncoding.inputs(t).values())}" for t in targets)
+    stacked = encoded.select(
+        "game_id",
+        *named(numeric_inputs()),
+        F.expr(f"stack({len(targets)}, {', '.join(own)})").alias("target", "label", *CODE_INPUTS),
+    )
+    return Forests.grow(as_examples(stacked, INPUTS, ["label"], "target"), "game_id", settings)
 
 
-def forest_nodes(model: ScoreModel) -> DataFrame:
-    """One row of `FOREST_NODES` per node, with the squared error that it removes as `gain`.
+def forest_nodes(forests: Forests) -> DataFrame:
+    """One row of `FOREST_NODES` per node of `target_forests`, with the error it removes as `gain`.
 
     `node_path` leads from the root: 'L' for values up to the threshold, 'R' for greater ones.
     `samples` counts the node's bootstrap rows. Leaves have no input, and splits on a team code no
-    threshold, as theirs is on the code's encoding. The nodes are read from the saved model.
+    threshold, as theirs is on the code's encoding.
     """
-    spark = model.encoding.effects.sparkSession
-    if not model.forests:
-        return summary_frame(spark, [], f"{FOREST_NODES.ddl}, gain DOUBLE")
-    folder = scratch_folder(spark, "model")
-    model.save(folder)
-    saved = union_all(
-        spark.read.parquet(f"{folder}/forests/{target}/data").selectExpr(
-            f"'{target}' AS target", "treeID AS tree", "nodeData"
-        )
-        for target in model.forests
-    )
-    trees = saved.groupBy("target", "tree").agg(*named(nodes="sort_array(collect_list(nodeData))"))
-    located = f"transform(nodes, node -> struct(node, {_PATH_TO_NODE}))"
-    name = f"get(array{INPUTS!r}, node.split.featureIndex)"
-    cut = "get(node.split.leftCategoriesOrThreshold, 0)"
-    return trees.selectExpr("target", "tree", f"inline({located}) AS (node, node_path)").select(
-        *FOREST_NODES.key,
+    name = f"get(array{INPUTS!r}, int(input))"
+    return forests.nodes().select(
         *named(
+            target="forest",
+            tree="int(tree)",
+            node_path="translate(substr(bin(node), 2), '01', 'LR')",
             feature_name=name,
-            threshold=f"CASE WHEN {name} NOT IN {CODE_INPUTS!r} THEN {cut} END",
-            samples="bigint(node.impurityStats[0])",
-            mean_value="node.prediction",
-            gain="greatest(node.gain, 0) * node.impurityStats[0]",
+            threshold=f"CASE WHEN {name} NOT IN {CODE_INPUTS!r} THEN threshold END",
+            samples="samples",
+            mean_value="means[0]",
         ),
+        "gain",
     )

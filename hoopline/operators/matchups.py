@@ -88,18 +88,25 @@ def training_matchups(
 
 
 def pregame_matchups(
-    team_games: DataFrame, season: int | None = None, games: int = FORM_GAMES
+    team_games: DataFrame,
+    season: int | None = None,
+    games: int = FORM_GAMES,
+    results: Sequence[str] = (),
 ) -> DataFrame:
-    """Results beside both sides' form before the game, so no input knows the outcome."""
+    """Results beside both sides' form before the game, so no input knows the outcome.
+
+    `results` names further columns of the team rows to keep for both sides.
+    """
     form = rolling_form(team_games, games, include_current=False)
     form = _of_season(form, team_games, season).withColumnRenamed("span_games", "prior_games")
-    return matchups(form, season, ("prior_games", *FORM_COLUMNS)).select(
+    return matchups(form, season, ("prior_games", *FORM_COLUMNS, *results)).select(
         *RESULT_COLUMNS,
         "league",
         "season",
         "home_prior_games",
         "visitor_prior_games",
         *SIDE_FORM_COLUMNS,
+        *(f"{side}_{column}" for side in SIDES for column in results),
     )
 
 

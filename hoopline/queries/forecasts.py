@@ -10,14 +10,14 @@ from hoopline.functions.sql import named
 from hoopline.functions.times import calendar_fields
 from hoopline.models import features, league_models, linear, score_model, studies, tree_tables
 from hoopline.models.forecaster import Forecaster
-from hoopline.models.score_model import FORECAST_COLUMNS, Training
+from hoopline.models.training import Training
 from hoopline.operators import form, schedule
 from hoopline.operators.matchups import matchups
 from hoopline.plans.forecast import forecast_games
 from hoopline.queries import FIRST_BACKTEST_MONTH, FIRST_TEST_DAY, SEASON, TODAY
 from hoopline.queries.players import player_trend_history
 from hoopline.queries.teams import training_matchups
-from hoopline.schemas import PREDICTIONS, TARGETS
+from hoopline.schemas import FORECAST_COLUMNS, PREDICTIONS, TARGETS
 from hoopline.session import summary_frame
 from hoopline.sources.dataset import Dataset
 
@@ -67,8 +67,8 @@ def train_score_model(spark: SparkSession, folder: str, season: int = SEASON) ->
 def holdout_error(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
     """The score model's squared error on the held-out fifth, beside that of guessing the mean."""
     training = _season_training(spark, folder, season)
-    sizes = {"matchups": training.train_rows + training.test_rows, "test_rows": training.test_rows}
-    errors = training.holdout_errors()
+    games, errors = training.games, training.holdout_errors()
+    sizes = {"matchups": games.train_rows + games.test_rows, "test_rows": games.test_rows}
     return summary_frame(
         spark,
         ({"target": target, **sizes, **error._asdict()} for target, error in errors.items()),
@@ -77,8 +77,9 @@ def holdout_error(spark: SparkSession, folder: str, season: int = SEASON) -> Dat
 
 
 def export_score_forest(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
-    """Every node of the score model's trees, as stored in a table for inspection."""
-    nodes = tree_tables.forest_nodes(_season_training(spark, folder, season).model)
+    """Every node of a forest for each side's points and margin, as stored for inspection."""
+    games = features.with_random_split(training_matchups(spark, folder, season))
+    nodes = tree_tables.forest_nodes(tree_tables.target_forests(games))
     table = Dataset(spark, folder).working_copy().table(tree_tables.FOREST_NODES)
     table.replace(nodes)
     return table.read()
@@ -97,7 +98,19 @@ def predict_matchups(spark: SparkSession, folder: str, season: int = SEASON) ->
     """A forecast for each requested pairing, from the teams' form today."""
     data = Dataset(spark, folder)
     forecaster = Forecaster.train(data.team_games, season)
-    return forecaster.score(data.matchup_requests, "match_date", bulk=True)
+    return forecaster.score(data.matchup_requests, "match_date")
+
+
+def forecast_box_scores(
+    spark: SparkSession, folder: str, today: date = TODAY, season: int = SEASON
+) -> DataFrame:
+    """Scores, margins and both box scores of today's games, from one forest so that they agree."""
+    data = Dataset(spark, folder)
+    forecaster = Forecaster.train(data.team_games, season, report_error=True, box_scores=True)
+    fixtures = schedule.fixtures(data.schedule_feed, today)
+    pairings = fixtures.select("game_id", *features.CODE_INPUTS, "local_day")
+    answers = forecaster.score(pairings, "local_day")
+    return answers.where("outcome = 'scored'").drop("local_day", "outcome")
 
 
 def train_pregame_model(
@@ -107,7 +120,7 @@ def train_pregame_model(
     games = features.with_time_split(_pregame(spark, folder), first_test_day)
     training = score_model.train_score_model(games)
     training.report_error()
-    train_rows = f"{training.train_rows}L AS train_rows"
+    train_rows = f"{training.games.train_rows}L AS train_rows"
     tests = training.test_forecasts
     return tests.selectExpr("game_id", "game_date", train_rows, *TARGETS, *FORECAST_COLUMNS)
 

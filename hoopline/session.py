@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -16,6 +19,10 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Per session and setting, the blocks of `session_defaults` that count on it.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,6 +39,25 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, until the last thread leaves its block."""
+    with _holders_lock:
+        held = [key for key in defaults if _holders[spark, key] or not spark.conf.get(key, None)]
+        for name in held:
+            spark.conf.set(name, defaults[name])
+            _holders[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _holders_lock:
+            for name in held:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a shuffle spreads its rows over."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -13,8 +13,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopline.session import session_defaults
 from hoopline.sources.folders import hadoop_path
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
@@ -49,10 +52,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(spark, rows, scratch_folder(spark, label))
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, keeping their partitions and their order."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def write_down(rows: DataFrame, label: str) -> DataFrame:
+    """Like `materialize`, but frees the shuffle files that led to `rows` as soon as it is done.
+
+    Otherwise they wait for a garbage collection.
+    """
+    with session_defaults(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+        return materialize(rows, label)
 
 
 @contextmanager

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopline.schemas import TableSpec
+from hoopline.session import session_defaults
 from hoopline.sources.scratch import staged
 from hoopline.sources.store import Store
 
@@ -21,9 +20,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# The settings belong to the session, so queries take turns at starting.
-_STARTING = threading.Lock()
-
 
 def for_each_batch(
     updates: DataFrame,
@@ -39,7 +35,9 @@ def for_each_batch(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda batch, _: apply(batch))
     )
-    with _STARTING, _state_settings(store.spark):
+    # State partitions are never coalesced and each costs a commit per batch, so one per core does.
+    partitions = {"spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism)}
+    with session_defaults(store.spark, _STATE_ON_DISK | partitions):
         return writer.start()
 
 
@@ -85,22 +83,3 @@ def once(responses: DataFrame, key: Sequence[str], too_late: str | None = None)
         responses, key = timed.withWatermark("_event_time", too_late), [*key, "_event_time"]
     salted = responses.selectExpr("*", "spark_partition_id() AS _salt")
     return salted.dropDuplicates([*key, "_salt"]).dropDuplicates(key).drop("_salt", "_event_time")
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open; a query copies them as it starts.
-
-    State partitions are never coalesced and each costs a commit per batch, so there is one per
-    core unless the session asks for a number.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(cores)}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -3,6 +3,7 @@
 import inspect
 import math
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import import_module
 from pathlib import Path
 
@@ -85,6 +86,18 @@ def run_all(checks):
         return {name: pool.submit(check) for name, check in checks.items()}
 
 
+@contextmanager
+def settings(spark, **values):
+    names = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
+    for name, value in names.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in names:
+            spark.conf.unset(name)
+
+
 def plan_of(frame):
     """The physical plan as text; after an action, as adaptive execution finally ran it."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -41,6 +41,9 @@ FIXED_COLUMNS = {
                home_ml_odds, visitor_ml_odds
         FROM ({common_sql.TODAYS_FIXTURES})
         JOIN ({feeds_sql.FIXTURE_ODDS}) USING (game_id, local_day) WHERE {UNFORECAST}""",
+    forecasts.forecast_box_scores: f"""
+        SELECT game_id, home_code, visitor_code
+        FROM ({common_sql.TODAYS_FIXTURES}) WHERE {SCORABLE}""",
     forecasts.predict_matchups: f"SELECT *, {OUTCOME} FROM matchup_requests",
     forecasts.train_pregame_model: f"""
         SELECT game_id, game_date, count(*) FILTER (NOT {LATER}) OVER () AS train_rows, {RESULTS}
@@ -185,6 +188,14 @@ def test_forecast_points_follow_the_home_team_s_form(result, stated, query):
     assert games.home_points.corr(games.avg_pts) > 0.6
 
 
+def test_forecast_box_scores_follow_form_and_agree_with_the_margin(result, stated):
+    games = result(forecasts.forecast_box_scores)
+    games = games.merge(stated(TEAM_FORM), left_on="home_code", right_on="team_code")
+    assert games.home_points.corr(games.avg_pts) > 0.6
+    assert games.home_assists.corr(games.avg_assists) > 0.5
+    assert (games.home_points - games.visitor_points - games.home_plusminus).abs().median() < 1
+
+
 def test_the_saved_model_answers_a_stream_as_the_fresh_one_answers_a_table(result):
     streamed = result(streams.stream_score_requests).set_index("request_id").sort_index()
     direct = result(forecasts.predict_matchups).set_index("request_id").sort_index()

@@ -7,17 +7,22 @@ from itertools import count, product
 
 import pytest
 
-from hoopline.functions.sql import named
 from hoopline.models import features, linear, studies
 from hoopline.models.encoding import TeamEncoding
 from hoopline.models.forecaster import Forecaster
-from hoopline.models.forest import ForestSettings, fit_forest
-from hoopline.models.grouped_forest import GroupedForests
+from hoopline.models.forest import ForestSettings
 from hoopline.models.league_models import league_forecasts
-from hoopline.models.score_model import FITTED_TARGETS, FORECAST_COLUMNS, train_score_model
-from hoopline.models.tree_tables import forest_nodes
+from hoopline.models.score_model import train_score_model
+from hoopline.models.tree_tables import INSPECTED_TARGETS, forest_nodes, target_forests
 from hoopline.plans.forecast import forecast_games
-from hoopline.schemas import FIXTURE_REJECTS, MATCHUP_REQUESTS, PREDICTIONS, TARGETS, TEAM_GAMES
+from hoopline.schemas import (
+    FIXTURE_REJECTS,
+    FORECAST_COLUMNS,
+    MATCHUP_REQUESTS,
+    PREDICTIONS,
+    TARGETS,
+    TEAM_GAMES,
+)
 from hoopline.sources.feeds import ODDS, SCHEDULE
 from tests.builders import by, entry, frame, game, page
 
@@ -130,10 +135,11 @@ def test_the_visitor_margin_is_learned_and_not_mirrored(spark):
     assert (forecasts.pred_visitor_plusminus - forecasts.visitor_plusminus).abs().mean() < 12
 
 
-def test_the_exported_nodes_form_trees_that_pool_to_their_roots(forecaster):
-    nodes = by(forest_nodes(forecaster.model), "target", "tree", "node_path")
-    assert {key[:2] for key in nodes if not key[2]} == set(product(FITTED_TARGETS, range(10)))
-    assert len(nodes) == sum(forest.totalNumNodes for forest in forecaster.model.forests.values())
+def test_the_exported_nodes_form_trees_that_pool_to_their_roots(spark):
+    forests = target_forests(split_by_time(spark, season()), SMALL)
+    nodes = by(forest_nodes(forests), "target", "tree", "node_path")
+    assert {key[:2] for key in nodes if not key[2]} == set(product(INSPECTED_TARGETS, range(10)))
+    assert len(nodes) == 2 * forests.splits.count() - 40
     for (target, tree, path), node in nodes.items():
         children = [nodes.get((target, tree, path + side)) for side in "LR"]
         assert (node.threshold is None) == (node.feature_name in (None, *features.CODE_INPUTS))
@@ -145,12 +151,11 @@ def test_the_exported_nodes_form_trees_that_pool_to_their_roots(forecaster):
             assert pooled == pytest.approx(node.mean_value, abs=1e-9)
 
 
-@pytest.mark.parametrize(("input_share", "always"), [(1.0, True), (0.3, False)])
-def test_every_root_finds_the_one_useful_input_only_if_it_sees_all(spark, input_share, always):
-    rows = spark.range(200).selectExpr("double(id) AS id", "double(id div 100) AS y")
-    inputs = ["id", "id % 2", "id % 5", "id % 4"]
-    forest = fit_forest(rows, inputs, "y", ForestSettings(20, 1, input_share=input_share))
-    assert all("feature 0 " in tree.toDebugString for tree in forest.trees) == always
+def test_the_five_forecasts_agree_as_the_results_do(spark):
+    games = train_score_model(split_by_time(spark, season()), SMALL).forecasts.toPandas()
+    assert (games.pred_home_plusminus == -games.pred_visitor_plusminus).all()
+    margins = games.pred_home_points - games.pred_visitor_points
+    assert games.pred_home_plusminus.tolist() == pytest.approx(margins.tolist(), abs=1e-9)
 
 
 def test_a_fixture_that_is_scored_later_leaves_the_rejects(spark, store, forecaster):
@@ -181,18 +186,6 @@ def test_each_league_is_forecast_from_its_own_training_games_alone(spark):
     assert fewer_tests_and_leagues.equals(east.query("game_id < 200"))
 
 
-def test_grouped_forests_learn_an_interaction_and_ignore_test_labels(spark):
-    inputs = {name: f"pmod(xxhash64('{name}', id), 1000) / 1000" for name in ("a", "b", "noise")}
-    targets = {"y": "if(a > 0.5 AND b > 0.35, 10, 0) * side", "z": "int(10 * b)"}
-    rows = spark.range(3000).select("id", *named(inputs, side="id % 2 * 2 - 1"))
-    rows = rows.select("*", *named(targets))
-    forests = GroupedForests("side", "id", list(inputs), list(targets), SHALLOW)
-    forecast = forests.forecast(rows.where("id < 2000"), rows.where("id >= 2000").drop(*targets))
-    games = forecast.select("*", *named(targets)).toPandas()
-    for target in targets:
-        assert ((games[f"pred_{target}"] - games[target]) ** 2).mean() < games[target].var() / 5
-
-
 @pytest.mark.parametrize(("home_points", "chance"), [(100, 1), (80, 0)])
 def test_a_side_that_always_wins_still_gets_a_chance_in_range(spark, home_points, chance):
     days = [TEST_DAY + timedelta(offset) for offset in range(-5, 1)]

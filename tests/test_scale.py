@@ -2,7 +2,6 @@
 
 import random
 from collections import defaultdict
-from contextlib import contextmanager
 from datetime import date
 
 import pyarrow as pa
@@ -17,7 +16,7 @@ from hoopline.schemas import PLAYER_GAMES
 from hoopline.sources.dataset import Dataset
 from hoopline.sources.feeds import ODDS
 from tests.builders import event, frame, line, odds_answer
-from tests.compare import assert_matches_statement, metric, plan_of, stated_queries
+from tests.compare import assert_matches_statement, metric, plan_of, settings, stated_queries
 
 FRAMES = {
     "with": Frame.last(5, include_current=True),
@@ -25,18 +24,6 @@ FRAMES = {
 }
 
 
-@contextmanager
-def settings(spark, **values):
-    names = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
-    for name, value in names.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in names:
-            spark.conf.unset(name)
-
-
 def skewed(spark, rows):
     """A third of the rows have key 0, and all of those fall on one day."""
     return spark.range(0, rows, 1, 8).selectExpr(
