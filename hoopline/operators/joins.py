@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import batched, chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.functions.sql import any_of
+from hoopline.functions.sql import any_of, named
 
 # The most 64-bit ids that are sent to every executor.
 MAX_BROADCAST_IDS = 2_000_000
 
+# With this many words, a Bloom filter of 2 million ids passes one other id in 6,000, and a filter
+# of 20 million one in 20. Beyond some 100 million it stops saving work.
+BLOOM_WORDS = 1 << 21
+
 # A scan is told at most this many ranges of game ids, and of no gap too narrow to hold a file.
 MAX_ID_RANGES = 64
 MIN_ID_GAP = 1000
+_MAX_SPANS = 4096
+
+# Something that is called like `skew_join`.
+Join = Callable[..., DataFrame]
 
 
 def skew_join(
@@ -42,47 +50,43 @@ def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFram
 
 
 def prefiltered(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
-    """Drop rows whose id is not in `wanted`, if that takes no shuffle; else keep all rows.
+    """The rows whose id is in `wanted`, and perhaps a few others, without a shuffle of `rows`.
 
     For sparing costly work on rows that a later join would discard anyway.
     """
-    ids = wanted.select(id_column)
-    if ids.count() > MAX_BROADCAST_IDS:
-        return rows
-    return rows.join(F.broadcast(ids), id_column, "left_semi")
+    return rows.join(*_bloom_filter(wanted, id_column), "left_semi")
 
 
-def near_games(stored: DataFrame, games: DataFrame) -> DataFrame:
-    """The stored rows of `games` and perhaps of others, found without a shuffle of `stored`.
+def in_game_ranges(stored: DataFrame, games: DataFrame) -> DataFrame:
+    """The stored rows in a few ranges of game ids that cover `games`.
 
-    Stored tables are ordered by game id, so Parquet statistics or a database index skip all but
-    the ranges of ids that occur. If the ids can be broadcast, only their own rows are kept.
+    Stored tables are ordered by game id, so Parquet statistics or a database index skip the rest.
     """
-    ids = games.select("game_id").dropna()
-    low, high = ids.selectExpr("min(game_id)", "max(game_id)").first()
-    if low is None:
+    spans = _occupied_spans(games.select("game_id").dropna())
+    if not spans:
         return stored.limit(0)
-    # About a thousand buckets, however far apart the ids are.
-    bucket = F.shiftright("game_id", max(0, (high - low).bit_length() - 10))
-    figures = (F.min("game_id"), F.max("game_id"), F.count_distinct("game_id"))
-    _, lows, highs, counts = zip(*sorted(ids.groupBy(bucket).agg(*figures).collect()))
-
+    lows, highs = zip(*spans)
     gaps = [(last, first) for last, first in zip(highs, lows[1:]) if first - last > MIN_ID_GAP]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_ID_RANGES - 1]
-    edges = sorted([low, high, *chain(*widest)])
+    edges = sorted([lows[0], highs[-1], *chain(*widest)])
     ranges = (f"game_id >= {first}L AND game_id <= {last}L" for first, last in batched(edges, 2))
-    nearby = stored.where(any_of(ranges))
-    if sum(counts) > MAX_BROADCAST_IDS:
-        return nearby
-    return nearby.join(F.broadcast(ids.distinct()), "game_id", "left_semi").select(*stored.columns)
+    return stored.where(any_of(ranges))
+
+
+def near_games(stored: DataFrame, games: DataFrame) -> DataFrame:
+    """The stored rows of `games` and perhaps a few others, without a full scan or a shuffle."""
+    return prefiltered(in_game_ranges(stored, games), games, "game_id")
+
+
+def rows_of_games(stored: DataFrame, games: DataFrame) -> DataFrame:
+    """Exactly the stored rows of `games`."""
+    return matching(near_games(stored, games), games, ["game_id"])
 
 
 def without_copies(rows: DataFrame, id_column: str) -> DataFrame:
-    """One row per id. If the repeated ids can be broadcast, only their rows are shuffled."""
-    repeated = rows.groupBy(id_column).count().where("count > 1").select(id_column)
-    if repeated.count() > MAX_BROADCAST_IDS:
-        return rows.dropDuplicates([id_column])
-    single, copies = (rows.join(F.broadcast(repeated), id_column, how) for how in ("anti", "semi"))
+    """One row per id. Hardly any rows are shuffled but those of the repeated ids."""
+    repeated = _bloom_filter(rows.groupBy(id_column).count().where("count > 1"), id_column)
+    single, copies = (rows.join(*repeated, how) for how in ("left_anti", "left_semi"))
     return single.unionByName(copies.dropDuplicates([id_column]))
 
 
@@ -99,3 +103,27 @@ def not_yet_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def _bloom_filter(wanted: DataFrame, id_column: str) -> tuple[DataFrame, Column]:
+    """A blocked Bloom filter of the ids as a table to broadcast, and the condition that probes it.
+
+    An id sets four bits in one 64-bit word. Only words with a bit set are rows, so the table is
+    small for a few ids, and never has more than `BLOOM_WORDS` rows.
+    """
+    hashed = f"xxhash64(bigint({id_column}))"
+    word = f"shiftrightunsigned({hashed}, 24) % {BLOOM_WORDS}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * i}) & 63))" for i in range(4))
+    words = wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+    return F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+
+
+def _occupied_spans(ids: DataFrame) -> list[tuple[int, int]]:
+    """The least and greatest game id in each of at most `_MAX_SPANS` equal stretches, ascending."""
+    bits, ends = MIN_ID_GAP.bit_length(), (F.min("game_id"), F.max("game_id"))
+    while True:
+        stretches = ids.groupBy(F.shiftright("game_id", bits)).agg(*ends)
+        spans = sorted(row[1:] for row in stretches.limit(_MAX_SPANS + 1).collect())
+        if len(spans) <= _MAX_SPANS:
+            return spans
+        bits = (2 * (spans[-1][1] - spans[0][0]) // _MAX_SPANS).bit_length()

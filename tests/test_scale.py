@@ -8,14 +8,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hoopline.operators import form, history, joins, odds, players, schedule
+from hoopline.operators import boxes, form, history, joins, odds, players, schedule
 from hoopline.operators.history import Frame, with_history
 from hoopline.operators.joins import not_yet_stored, skew_join
 from hoopline.operators.matchups import matchups
 from hoopline.schemas import PLAYER_GAMES
 from hoopline.sources.dataset import Dataset
-from hoopline.sources.feeds import ODDS
-from tests.builders import event, frame, line, odds_answer
+from hoopline.sources.feeds import ODDS, TEAM_BOX
+from tests.builders import box, event, frame, line, odds_answer
 from tests.compare import assert_matches_statement, metric, plan_of, settings, stated_queries
 
 FRAMES = {
@@ -80,8 +80,8 @@ def test_cutting_histories_changes_no_query(spark, hostile_tables, monkeypatch,
 @pytest.mark.parametrize(
     "name", ["ingest_games", "ingest_players", "pending_games", "replay_game_loads", "odds_prices"]
 )
-def test_loads_agree_when_games_are_too_many_to_broadcast(spark, hostile_tables, monkeypatch, name):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
+def test_loads_agree_when_games_are_too_many_to_filter(spark, hostile_tables, monkeypatch, name):
+    monkeypatch.setattr(joins, "BLOOM_WORDS", 1)
     query, statement = stated_queries()[name]
     with settings(spark, autoBroadcastJoinThreshold=-1):
         assert_matches_statement(query(spark, hostile_tables), hostile_tables, statement)
@@ -133,6 +133,21 @@ def test_the_files_between_an_old_and_a_new_pending_game_are_not_read(spark, sto
     assert metric(stored, "FileScan", "numOutputRows") < 3 * 40_000 / 8
 
 
+@pytest.mark.parametrize("unanswered", [0, 3_000_000])
+def test_only_the_boxes_of_due_games_are_parsed_however_many_are_due(spark, unanswered):
+    feed = frame(spark, TEAM_BOX, [box(game_id, []) for game_id in range(2000)])
+    due = spark.range(-unanswered, 50).toDF("game_id")
+    current = boxes.current_boxes(feed, TEAM_BOX, due)
+    assert {row.game_id for row in current.collect()} >= set(range(50))
+    assert 50 <= metric(current, "Generate", "numOutputRows") <= 52
+    assert metric(current, "BroadcastExchange", "numOutputRows") <= joins.BLOOM_WORDS
+
+
+def test_ranges_cover_any_number_of_scattered_games(spark):
+    games = spark.range(20_000).selectExpr("xxhash64(id) AS game_id")
+    assert joins.in_game_ranges(games, games).count() == 20_000
+
+
 def test_only_the_bodies_of_repeated_responses_are_shuffled(spark):
     events = [event("2026-03-04", "Kilns", "Newts", FanDuel=(2,))]
     answers = [odds_answer(date(2026, 3, 4), events) for _ in range(40)]
