@@ -15,10 +15,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.schemas import TableSpec
+from hoopline.sources.even_ranges import even_conditions
 from hoopline.sources.scratch import materialize
 
-# Reads are split by ranges of this column, which should be indexed.
-_SPLIT_COLUMN = "game_id"
+# Reads are split by ranges of game ids, which should be indexed, and an oversized game by player.
+_SPLIT_COLUMNS = ("game_id", "player_id")
 
 
 @dataclass(frozen=True)
@@ -48,34 +49,28 @@ class Database:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """The part of `ParquetTable` that the daily loads need: read, append and update."""
+    """What the daily loads need of a table: read, append and update."""
 
     spark: SparkSession
     database: Database
     spec: TableSpec
 
     def read(self) -> DataFrame:
-        """The table, in one range of game ids per connection. Filters reach the database."""
-        options = {"dbtable": self.spec.name}
-        if _SPLIT_COLUMN in self.spec.columns:
-            span = f"SELECT MIN({_SPLIT_COLUMN}) lo, MAX({_SPLIT_COLUMN}) hi FROM {self.spec.name}"
-            low, high = self._load(query=span).first()
-            if low is not None:
-                options |= {
-                    "partitionColumn": _SPLIT_COLUMN,
-                    "lowerBound": low,
-                    "upperBound": high,
-                    "numPartitions": self.database.connections,
-                }
-        return self._load(**options).select(*self.spec.columns)
+        """The table, in equally many rows per connection. Filters reach the database."""
+        ids = [name for name in _SPLIT_COLUMNS if name in self.spec.key]
+        name, connections = self.spec.name, self.database.connections
+        parts = even_conditions(lambda sql: self._load(query=sql).collect(), name, ids, connections)
+        options = {key: str(value) for key, value in self._options().items()}
+        rows = self.spark.read.jdbc(self.database.url, name, predicates=parts, properties=options)
+        return rows.coalesce(connections).select(*self.spec.columns)
 
     def create(self, rows: DataFrame) -> DataFrame:
         """Make the table, which must not exist yet, and fill it."""
         name = self.spec.name
         self.database.create_table(self.spark, name, self.spec.columns)
         stored = self.append(rows)
-        if _SPLIT_COLUMN in self.spec.columns:
-            self._execute(f"CREATE INDEX {name}_by_game ON {name} ({_SPLIT_COLUMN})")
+        if "game_id" in self.spec.columns:
+            self._execute(f"CREATE INDEX {name}_by_game ON {name} (game_id)")
         return stored
 
     def append(self, rows: DataFrame) -> DataFrame:
