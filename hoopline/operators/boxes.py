@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from hoopline.functions.measures import measure
 from hoopline.functions.sql import named
-from hoopline.operators.joins import prefiltered, skew_join
+from hoopline.operators.joins import skew_join
 from hoopline.schemas import PLAYER_GAMES, TEAM_GAMES
+from hoopline.sources import archive
 from hoopline.sources.feeds import (
     ARRIVAL,
     PLAYER_BOX,
@@ -52,9 +53,9 @@ RAW_PLAYER_MEASURES = {
 }
 
 
-def current_boxes(feed_rows: DataFrame, feed: Feed, games: DataFrame) -> DataFrame:
-    """The current boxes of at least `games`. If those are few, no other bodies are parsed."""
-    return current_responses(prefiltered(feed_rows, games, "game_id"), feed)
+def current_boxes(source: archive.Responses, feed: Feed, games: DataFrame) -> DataFrame:
+    """The current boxes of at least `games`. Hardly any other bodies are parsed."""
+    return current_responses(archive.of_games(source, games), feed)
 
 
 def box_records(boxes: DataFrame, keep_empty: bool = False) -> DataFrame:

@@ -6,7 +6,7 @@ id on one of the two current pages of its own local day.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from hoopline.functions.sql import first_label, named
 from hoopline.functions.times import date_literal, days_between, local_day, local_time, start_utc
 from hoopline.operators.ranking import first_per_key
 from hoopline.settings import FINISHED, LOCAL_ZONE, SCHEDULED
+from hoopline.sources.archive import Responses, of_days
 from hoopline.sources.feeds import SCHEDULE, current_responses, with_records
 
 # Where a game is listed several times, the first listing in this order counts.
@@ -69,7 +70,7 @@ def listed(page_entries: DataFrame) -> DataFrame:
 
 
 def listings(
-    schedule_feed: DataFrame,
+    schedule_feed: Responses,
     first_day: date | None = None,
     last_day: date | None = None,
     zone: str = LOCAL_ZONE,
@@ -78,14 +79,13 @@ def listings(
 
     The range is applied to `feed_date` at the scan, so other days' pages are never parsed.
     """
-    pages, days = ["true"], ["true"]
+    days = ["true"]
     if first_day:
-        pages.append(f"feed_date >= {date_literal(first_day)}")
         days.append(f"local_day >= {date_literal(first_day)}")
     if last_day:
-        pages.append(f"feed_date <= date_add({date_literal(last_day)}, 1)")
         days.append(f"local_day <= {date_literal(last_day)}")
-    current = current_responses(schedule_feed.where(" AND ".join(pages)), SCHEDULE)
+    pages = of_days(schedule_feed, first_day, last_day and last_day + timedelta(days=1))
+    current = current_responses(pages, SCHEDULE)
     return listed(entries(current, zone)).where(" AND ".join(days))
 
 
@@ -94,7 +94,7 @@ def with_status(games: DataFrame, status: str) -> DataFrame:
     return games.where(F.col("game_status") == status)
 
 
-def fixtures(schedule_feed: DataFrame, day: date, zone: str = LOCAL_ZONE) -> DataFrame:
+def fixtures(schedule_feed: Responses, day: date, zone: str = LOCAL_ZONE) -> DataFrame:
     """The games still to be played on `day`, each by its first scheduled listing."""
     scheduled = with_status(listings(schedule_feed, day, day, zone), SCHEDULED)
     return first_per_key(scheduled, ["game_id"], LISTING_ORDER)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.functions.sql import named
 from hoopline.operators.joins import union_all
 from hoopline.schemas import TableSpec
 from hoopline.session import run_together
-from hoopline.sources.feeds import FEEDS, Feeds, with_outcome
+from hoopline.sources.archive import PackedFiles, Responses, of_days
+from hoopline.sources.feeds import FEEDS, Feed, Feeds, with_outcome
 from hoopline.sources.landing import land, read_landed
 from hoopline.sources.scratch import materialize
 from hoopline.sources.store import Store
@@ -35,6 +37,15 @@ def archive_feeds(feeds: Feeds, root: str) -> None:
     run_together(feeds.schedule.sparkSession, landings)
 
 
+def pack_feeds(sources: Iterable[tuple[Feed, Responses]], spark: SparkSession, root: str) -> Feeds:
+    """Add all responses of `sources` to the archive by request under `root`, and return that."""
+    landings = [
+        partial(PackedFiles(spark, root, feed).land, of_days(source)) for feed, source in sources
+    ]
+    run_together(spark, landings)
+    return PackedFiles.feeds(spark, root)
+
+
 def validate_archive(store: Store, root: str) -> DataFrame:
     """One row per response landed under `root`, with its deliveries, outcome and record count.
 

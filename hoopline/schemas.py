@@ -76,6 +76,11 @@ TEAM_GAMES = TableSpec(
     key=("game_id", "team_code"),
 )
 
+# The team rows that were marked as having their players after they had been stored.
+IMPORTED_GAMES = TableSpec(
+    "imported_games", {"game_id": "BIGINT", "team_code": "STRING"}, key=TEAM_GAMES.key
+)
+
 PLAYER_GAMES = TableSpec(
     "player_games",
     {

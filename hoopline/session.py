@@ -73,5 +73,5 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
 def summary_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:
     """A few computed figures as a DataFrame that needs no Python workers to be read."""
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), schema))
+    schema = StructType.fromDDL(ddl)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.functions.measures import as_written
-from hoopline.functions.sql import descending, first_label
+from hoopline.functions.sql import descending, first_label, named
 from hoopline.operators.joins import without_copies
 from hoopline.operators.ranking import first_per_key
 from hoopline.schemas import SHOOTING, TableSpec, to_ddl
@@ -132,7 +132,7 @@ TIPOFF_ODDS = replace(ODDS, name="tipoff_odds_feed")
 
 @dataclass(frozen=True)
 class Feeds:
-    """The rows of all four feeds, as tables or as streams."""
+    """The rows of all four feeds, as tables, as streams, or for the loads as `archive` files."""
 
     schedule: DataFrame
     team_boxes: DataFrame
@@ -173,7 +173,12 @@ def _with_json(rows: DataFrame, name: str, text: str, sql_type: str, sealed: str
 
 
 def with_records(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Add `records`, the body's record list, which is null unless the response is usable."""
+    """Add `records`, the body's record list, which is null unless the response is usable.
+
+    Rows that have been parsed before stay as they are, and need no `body`.
+    """
+    if "records" in rows.columns:
+        return rows
     body = as_written("CASE WHEN http_status = 200 THEN body END")
     parsed = _with_json(rows, "_body", body, feed.body_type, feed.sealed_body)
     records = f"_body.{feed.list_field}" if feed.list_field else "_body"
@@ -199,7 +204,7 @@ def with_outcome(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def usable_responses(rows: DataFrame, feed: Feed) -> DataFrame:
     """The usable rows of a table or stream, with `records` in place of status and body."""
-    answered = rows.where("http_status = 200 AND body IS NOT NULL")
+    answered = rows.where("http_status = 200")
     return with_records(answered, feed).where("records IS NOT NULL").drop("http_status", "body")
 
 
@@ -211,3 +216,23 @@ def response_history(rows: DataFrame, feed: Feed) -> DataFrame:
 def current_responses(rows: DataFrame, feed: Feed) -> DataFrame:
     """The newest usable response about each subject, even if its list is empty."""
     return first_per_key(usable_responses(rows, feed), feed.subject, descending(ARRIVAL))
+
+
+def with_answers(requests: DataFrame, rows: DataFrame, feed: Feed) -> DataFrame:
+    """Add to each request the `fetch_id` and the number of `records` of its current response.
+
+    Its `outcome` is 'absent' without responses, 'failed' without a usable one, 'empty' or 'ready'.
+    """
+    subject = list(feed.subject)
+    if_usable = f"if(records IS NULL, NULL, struct({', '.join(ARRIVAL)}, size(records) AS records))"
+    answers = with_records(rows, feed).groupBy(subject)
+    answers = answers.agg(*named(_deliveries="count(*)", _current=f"max({if_usable})"))
+    outcomes = {
+        "absent": "_deliveries IS NULL",
+        "failed": "_current IS NULL",
+        "empty": "_current.records = 0",
+    }
+    return requests.join(answers, subject, "left").select(
+        *requests.columns, "_current.fetch_id", "_current.records",
+        *named(outcome=first_label(outcomes, otherwise="ready")),
+    )

@@ -12,7 +12,6 @@ remember the batch they came in, so a fold changes nothing that a reader sees.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -72,6 +71,19 @@ class ParquetTable:
         """The rows that provisional writes have added since the last compaction."""
         return self._resolve([b for b in self._live_batches() if b.kind == _PROVISIONAL], keys)
 
+    def version(self) -> int | None:
+        """A number that grows with every write; None before the first."""
+        return max((batch.number for batch in self._live_batches()), default=None)
+
+    def changes_since(self, version: int | None) -> DataFrame | None:
+        """The rows written after `version`, `appended` or not; None if the table was replaced."""
+        first = 0 if version is None else version + 1
+        later = [batch for batch in self._live_batches() if batch.number >= first]
+        if any(batch.kind == _REPLACE for batch in later):
+            return None
+        rows = self._scan(later).where(f"written_in > '{first:010d}'")
+        return rows.selectExpr(*self.spec.columns, f"written_in LIKE '%-{_APPEND}' AS appended")
+
     def create(self, rows: DataFrame) -> DataFrame:
         """Write the first rows of a table that does not exist yet."""
         if self._live_batches():
@@ -93,11 +105,6 @@ class ParquetTable:
         """
         return self._write_and_fold(rows, _PROVISIONAL if provisional else _UPSERT)
 
-    def update(self, keys: DataFrame, values: Mapping[str, int]) -> DataFrame:
-        """Set `values` on all rows that match one of `keys`."""
-        constants = {name: F.lit(value) for name, value in values.items()}
-        return self.upsert(self.read(keys).withColumns(constants))
-
     def superseding(self, earlier: DataFrame, rows: DataFrame) -> DataFrame:
         """What to upsert: `rows`, and a withdrawal of each `earlier` row that is not among them."""
         withdrawals = earlier.selectExpr(*self.spec.key, f"true AS {WITHDRAWN}")

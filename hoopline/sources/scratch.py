@@ -73,6 +73,17 @@ def staged(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[DataFra
         file_system.cancelDeleteOnExit(location)
 
 
+@contextmanager
+def scratch_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new catalog database, which is dropped when the block ends."""
+    name = f"hoopline_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION ?", [f"{scratch_folder(spark, 'catalog')}/tables"])
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

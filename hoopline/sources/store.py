@@ -15,6 +15,7 @@ from hoopline.session import summary_frame
 from hoopline.settings import CURSOR_NAME
 from hoopline.sources.database import Database, DatabaseTable
 from hoopline.sources.parquet_table import ParquetTable
+from hoopline.sources.team_table import DatabaseTeamTable, ParquetTeamTable
 
 
 def read_cursor(load_cursors: DataFrame) -> date | None:
@@ -37,12 +38,15 @@ class Store:
     database: Database | None = None
 
     def table(self, spec: TableSpec) -> ParquetTable | DatabaseTable:
+        has_marks = spec == schemas.TEAM_GAMES
         if self.database and spec in schemas.CORE_TABLES:
-            return DatabaseTable(self.spark, self.database, spec)
-        return ParquetTable(self.spark, f"{self.root}/{spec.name}", spec)
+            kind = DatabaseTeamTable if has_marks else DatabaseTable
+            return kind(self.spark, self.database, spec)
+        kind = ParquetTeamTable if has_marks else ParquetTable
+        return kind(self.spark, f"{self.root}/{spec.name}", spec)
 
     @property
-    def team_games(self) -> ParquetTable | DatabaseTable:
+    def team_games(self) -> ParquetTeamTable | DatabaseTeamTable:
         return self.table(schemas.TEAM_GAMES)
 
     @property

@@ -66,6 +66,12 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def assert_same_table(actual, expected):
+    """Two DataFrames have the same columns, in any order, and the same rows."""
+    assert sorted(actual.dtypes) == sorted(expected.dtypes)
+    assert_same_rows(actual.select(expected.columns).collect(), expected.collect())
+
+
 def assert_matches_statement(frame, folder, statement):
     """Check names, types and rows; return the number of rows."""
     with connect(folder) as connection:

@@ -2,12 +2,14 @@
 
 import json
 import uuid
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from hoopline.operators.form import team_form
+from hoopline.operators.matchups import training_matchups
 from hoopline.plans import form_table, game_load, game_replay, player_load
 from hoopline.schemas import LOAD_CURSORS, PLAYER_GAMES, PLAYER_REJECTS, TEAM_GAMES, TEAM_REJECTS
 from hoopline.sources.database import Database
@@ -15,6 +17,7 @@ from hoopline.sources.feeds import PLAYER_BOX, SCHEDULE, TEAM_BOX
 from hoopline.sources.store import Store
 from tests import builders as make
 from tests.builders import by, frame
+from tests.compare import plan_of
 
 CURSOR, TODAY = date(2026, 3, 3), date(2026, 3, 6)
 
@@ -34,10 +37,10 @@ def fill(store, team_games=(), player_games=(), cursor=CURSOR):
     return store
 
 
-def in_database(store):
+def in_database(store, connections=3):
     """The store with its core tables in a database inside Spark's own process."""
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
-    return Store(store.spark, store.root, Database(url, connections=3))
+    return Store(store.spark, store.root, Database(url, connections=connections))
 
 
 @pytest.fixture(params=["parquet", "database"])
@@ -231,6 +234,33 @@ def test_a_stop_before_the_marks_doubles_no_line(store, player_boxes, monkeypatc
     assert (store.player_games.read().count(), store.table(PLAYER_REJECTS).read().count()) == (3, 2)
 
 
+def test_marks_are_only_keys_and_after_a_month_cost_their_readers_nothing(store, player_boxes):
+    teams = fill(store, pending_games()).team_games
+    player_load.load_players(store, player_boxes)
+    assert teams.version() == 0
+    for day in range(10, 40):
+        rows = make.game(day, CURSOR + timedelta(day), "AAA", "BBB", player_imported=0)
+        teams.mark(teams.append(frame(store.spark, TEAM_GAMES, rows)))
+
+    assert set(by(teams.pending(), "game_id")) == {3}
+    newest_marks = store.spark.read.parquet(max(teams.ledger.read().inputFiles()))
+    assert newest_marks.columns == ["game_id", "team_code"]
+    assert store.spark.read.parquet(*team_form(teams.read()).inputFiles()).count() == 5 + 60
+    for report in (team_form(teams.read()), training_matchups(teams.read(), None)):
+        assert "Join" not in plan_of(report) and plan_of(report).count("FileScan") == 1
+
+
+def test_a_late_row_is_pending_in_a_marked_game_and_compaction_keeps_the_marks(store, player_boxes):
+    teams = fill(store, pending_games()).team_games
+    player_load.load_players(store, player_boxes)
+    teams.append(frame(store.spark, TEAM_GAMES, [make.team_row(2, "BBB", 0, player_imported=0)]))
+    before = by(teams.read(), *TEAM_GAMES.key)
+    for _ in range(2):
+        assert set(by(teams.pending(), *TEAM_GAMES.key)) == {(2, "BBB"), (3, "AAA")}
+        teams.compact()
+        assert by(teams.read(), *TEAM_GAMES.key) == before and teams.ledger.read().isEmpty()
+
+
 def test_repair_keeps_the_greatest_whole_line(store):
     best, other = make.line(1, 1, points=9, blocks=0), make.line(1, 1, points=8, blocks=5)
     fill(store, player_games=[other, best, other])
@@ -251,3 +281,24 @@ def test_a_database_is_read_in_parallel_and_retried_writes_count_once(store, mon
     table.create(frame(store.spark, PLAYER_GAMES, lines))
     assert [row.asDict() for row in table.read().orderBy("game_id").collect()] == lines
     assert table.read().selectExpr("spark_partition_id()").distinct().count() == 3
+
+
+@pytest.mark.parametrize(
+    "game_id",
+    [
+        f"CASE id WHEN 0 THEN {-(2**63)} WHEN 1 THEN {2**63 - 1} ELSE id END",
+        "id * id * id",
+        "7",
+        "if(id % 3 = 0, 0, id div 20)",
+    ],
+    ids=["far ids", "thinning ids", "one game", "hot game"],
+)
+def test_each_connection_reads_an_even_share_however_ids_lie(store, game_id):
+    table = in_database(store, connections=6).player_games
+    lines = frame(store.spark, PLAYER_GAMES, [make.line(0, 0)]).drop(*PLAYER_GAMES.key)
+    numbered = lines.selectExpr("*", "explode(sequence(0L, 1199L)) AS id")
+    table.create(numbered.selectExpr("*", "id AS player_id", f"bigint({game_id}) AS game_id"))
+    rows = table.read().selectExpr("player_id", "spark_partition_id() AS part").collect()
+    assert sorted(row.player_id for row in rows) == list(range(1200))
+    sizes = Counter(row.part for row in rows)
+    assert len(sizes) == 6 and max(sizes.values()) <= 250
