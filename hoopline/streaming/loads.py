@@ -3,11 +3,16 @@
 The oldest response wins, by the time it was fetched rather than by when it reaches the stream. An
 older response that arrives late therefore revises what the stream itself has stored, but never a
 row that another job stored.
+
+The streams' state holds only the ids of recently delivered responses. Which response has won so far
+is kept in a table of the store, and each batch is merged with that table's rows for its own games.
+So no row is too late, and one that comes again after its id was forgotten changes nothing. The
+winners are written last: a batch that is repeated after a stop finds the same work to do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,97 +21,117 @@ from pyspark.sql.streaming import StreamingQuery
 from hoopline.functions.sql import named
 from hoopline.operators import player_rows, schedule, team_rows
 from hoopline.operators.joins import near_games, not_yet_stored, union_all
+from hoopline.operators.ranking import first_per_key
 from hoopline.plans.game_load import quarantine
-from hoopline.schemas import PLAYER_GAMES, PLAYER_REJECTS
+from hoopline.schemas import PLAYER_GAMES, PLAYER_REJECTS, TableSpec
 from hoopline.session import run_together
 from hoopline.settings import FINISHED
 from hoopline.sources.feeds import ARRIVAL, PLAYER_BOX, SCHEDULE, TEAM_BOX, usable_responses
 from hoopline.sources.parquet_table import ParquetTable
+from hoopline.sources.scratch import staged
 from hoopline.sources.store import Store
-from hoopline.streaming.runner import for_each_staged_batch
+from hoopline.streaming.runner import for_each_staged_batch, without_recent_copies
+
+# How long a delivered response's id is remembered.
+REMEMBER = "1 hour"
 
 _AGE = ", ".join(ARRIVAL)
 
+LINE_WINNERS = TableSpec(
+    "line_winners",
+    {
+        "player_id": "BIGINT",
+        "game_id": "BIGINT",
+        "winner": "STRUCT<fetched_at TIMESTAMP_NTZ, fetch_id BIGINT, record_pos INT>",
+    },
+    key=PLAYER_GAMES.key,
+)
+
 
 def start_game_load(
-    store: Store, schedule_feed: DataFrame, team_box_feed: DataFrame, every: str | None = None
+    store: Store,
+    schedule_feed: DataFrame,
+    team_box_feed: DataFrame,
+    every: str | None = None,
+    remember: str = REMEMBER,
 ) -> StreamingQuery:
     """Store each game's team rows once its result and its box are both in, in either order.
 
-    The state per game is its oldest finished entry and its oldest box with records.
+    A game's winners are its oldest finished entry and its oldest box with records.
     """
-    entries = schedule.entries(usable_responses(schedule_feed, SCHEDULE))
-    finished = schedule.with_status(entries, FINISHED)
+    pages = usable_responses(without_recent_copies(schedule_feed, remember), SCHEDULE)
+    finished = schedule.with_status(schedule.entries(pages), FINISHED)
     results = finished.where("game_id IS NOT NULL AND local_day IS NOT NULL").selectExpr(
         "game_id", f"struct({_AGE}, entry_pos, {', '.join(team_rows.ENTRY_COLUMNS)}) AS result"
     )
     boxes = (
-        usable_responses(team_box_feed, TEAM_BOX)
+        usable_responses(without_recent_copies(team_box_feed, remember), TEAM_BOX)
         .where("array_size(records) > 0")
         .selectExpr("game_id", f"struct({_AGE}, records) AS box")
     )
-    games = (
-        union_all([results, boxes])
-        .groupBy("game_id")
-        .agg(*named(result="min(result)", box="min(box)"))
-        .where("result IS NOT NULL")
-        .select("game_id", "result.*", "box.records")
-    )
-
-    def store_rows(checked: DataFrame) -> None:
-        table = store.team_games
-        earlier = table.provisional(checked.select("game_id"))
-        rows = table.superseding(earlier, team_rows.accepted(checked, ()))
-        _store_provisionally(table, rows, checked)
-
-    writes = [store_rows, partial(quarantine, store)]
-    return _start(team_rows.candidates(games, ()), store, "game_load", writes, every)
+    arrivals = union_all([results, boxes])
+    winners = store.table(TableSpec("game_winners", dict(arrivals.dtypes), key=("game_id",)))
+    return _start(arrivals, store, "game_load", partial(_merge_games, store, winners), every)
 
 
 def start_player_load(
-    store: Store, player_box_feed: DataFrame, every: str | None = None
+    store: Store, player_box_feed: DataFrame, every: str | None = None, remember: str = REMEMBER
 ) -> StreamingQuery:
     """Store each player's line from the oldest box in which it is sound.
 
     Newer boxes add the players that earlier ones lacked, and revise nobody.
     """
-    records = player_rows.candidates(usable_responses(player_box_feed, PLAYER_BOX))
-    order = [*ARRIVAL, "record_pos"]
-    rest = [name for name in records.columns if name not in (*PLAYER_GAMES.key, *order)]
-    # Sound records compete for their player and game; each faulty one stands alone.
-    rivals = "if(reason IS NULL, '', concat(fetch_id, '/', record_pos)) AS rivals"
-    oldest = (
-        records.where("record_pos IS NOT NULL")
-        .selectExpr("*", rivals)
-        .groupBy(*PLAYER_GAMES.key, "rivals")
-        .agg(*named(record=f"min(struct({', '.join([*order, *rest])}))"))
-        .select(*PLAYER_GAMES.key, "record.*")
-    )
-
-    def store_lines(checked: DataFrame) -> None:
-        lines = checked.where("reason IS NULL").select(*PLAYER_GAMES.columns)
-        _store_provisionally(store.player_games, lines, checked)
-
-    def store_rejects(checked: DataFrame) -> None:
-        store.table(PLAYER_REJECTS).upsert(player_rows.rejected(checked))
-
-    return _start(oldest, store, "player_load", [store_lines, store_rejects], every)
+    boxes = usable_responses(without_recent_copies(player_box_feed, remember), PLAYER_BOX)
+    records = player_rows.candidates(boxes).where("record_pos IS NOT NULL")
+    return _start(records, store, "player_load", partial(_merge_lines, store), every)
 
 
 def _start(
-    checked: DataFrame,
+    arrivals: DataFrame,
     store: Store,
     name: str,
-    writes: Sequence[Callable[[DataFrame], None]],
+    merge: Callable[[DataFrame], None],
     every: str | None,
 ) -> StreamingQuery:
     if store.database:
         raise ValueError("A streaming load revises its rows, which needs Parquet tables")
+    return for_each_staged_batch(arrivals, store, name, merge, every)
 
-    def write_all(batch: DataFrame) -> None:
-        run_together(store.spark, [partial(write, batch) for write in writes])
 
-    return for_each_staged_batch(checked, store, name, write_all, every)
+def _merge_games(store: Store, winners: ParquetTable, arrivals: DataFrame) -> None:
+    known = near_games(winners.read(), arrivals).selectExpr("*", "struct(result, box) AS known")
+    games = (
+        union_all([arrivals, known])
+        .groupBy("game_id")
+        .agg(*named(result="min(result)", box="min(box)", known="min(known)"))
+        .where("struct(result, box) IS DISTINCT FROM known")
+    )
+
+    def store_rows(checked: DataFrame) -> None:
+        table = store.team_games
+        earlier = table.provisional(checked.select("game_id"))
+        rows = table.superseding(earlier, team_rows.accepted(checked, ()))
+        _store_provisionally(table, rows, checked)
+
+    with staged(store.spark, games.drop("known"), "winners") as changed:
+        played = changed.where("result IS NOT NULL").select("game_id", "result.*", "box.records")
+        with staged(store.spark, team_rows.candidates(played, ()), "team-rows") as checked:
+            writes = [partial(store_rows, checked), partial(quarantine, store, checked)]
+            run_together(store.spark, writes)
+        winners.upsert(changed)
+
+
+def _merge_lines(store: Store, checked: DataFrame) -> None:
+    winners, key = store.table(LINE_WINNERS), list(PLAYER_GAMES.key)
+    known = near_games(winners.read(), checked).withColumnRenamed("winner", "known")
+    sound = checked.where("reason IS NULL").selectExpr(
+        *PLAYER_GAMES.columns, f"struct({_AGE}, record_pos) AS winner"
+    )
+    oldest = first_per_key(sound, key, ["winner"]).join(known, key, "left")
+    store.table(PLAYER_REJECTS).upsert(player_rows.rejected(checked).distinct())
+    with staged(store.spark, oldest.where("known IS NULL OR winner < known"), "winners") as lines:
+        _store_provisionally(store.player_games, lines.select(*PLAYER_GAMES.columns), lines)
+        winners.upsert(lines.select(*LINE_WINNERS.columns))
 
 
 def _store_provisionally(table: ParquetTable, rows: DataFrame, games: DataFrame) -> None:

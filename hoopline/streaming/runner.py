@@ -12,7 +12,7 @@ from hoopline.session import session_defaults
 from hoopline.sources.scratch import staged
 from hoopline.sources.store import Store
 
-# State is kept for every game, so it has to live on disk rather than in the executors' heaps.
+# Some jobs keep state for every game, so it has to live on disk and not in the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,7 +56,9 @@ def for_each_staged_batch(
 
     def apply_staged(batch: DataFrame) -> None:
         with staged(store.spark, batch, name) as rows:
-            apply(rows)
+            # Spark also runs batches without rows, to clear state.
+            if not rows.isEmpty():
+                apply(rows)
 
     return for_each_batch(updates, store, name, apply_staged, every)
 
@@ -83,3 +85,20 @@ def once(responses: DataFrame, key: Sequence[str], too_late: str | None = None)
         responses, key = timed.withWatermark("_event_time", too_late), [*key, "_event_time"]
     salted = responses.selectExpr("*", "spark_partition_id() AS _salt")
     return salted.dropDuplicates([*key, "_salt"]).dropDuplicates(key).drop("_salt", "_event_time")
+
+
+def without_recent_copies(responses: DataFrame, remember: str) -> DataFrame:
+    """Drop the responses that were delivered before, within a time such as "1 hour".
+
+    The watermark follows the time of delivery and not `fetched_at`, so it never drops a response
+    for being old, while ids are still forgotten. Floods of copies are thinned as in `once`.
+    """
+    timed = responses.selectExpr(
+        "*", "current_timestamp() AS _delivered_at", "spark_partition_id() AS _salt"
+    )
+    return (
+        timed.withWatermark("_delivered_at", remember)
+        .dropDuplicatesWithinWatermark(["fetch_id", "_salt"])
+        .dropDuplicatesWithinWatermark(["fetch_id"])
+        .drop("_delivered_at", "_salt")
+    )

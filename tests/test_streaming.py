@@ -84,6 +84,51 @@ def test_newer_player_boxes_add_players_but_revise_nobody(spark, store):
     assert store.table(PLAYER_REJECTS).read().count() == 1
 
 
+def test_a_load_s_state_stops_growing_and_no_box_is_too_late(store):
+    boxes = Inbox(store, PLAYER_BOX)
+
+    def version(game_id, day):
+        records = [make.player_record(player, points=day) for player in range(20)]
+        return make.box(game_id, records, fetched_at=datetime(2026, 3, day))
+
+    def state_rows_after(*delivery):
+        boxes.deliver(*delivery)
+        query = loads.start_player_load(store, boxes.stream, remember="1 millisecond")
+        query.awaitTermination()
+        operators = query.lastProgress.stateOperators
+        assert {operator.operatorName for operator in operators} == {"dedupeWithinWatermark"}
+        return max(operator.numRowsTotal for operator in operators)
+
+    first = version(1, 10)
+    assert state_rows_after(first, first, version(2, 10)) == 2
+    assert state_rows_after(version(3, 30), version(4, 30)) == 2
+    assert state_rows_after(first, version(2, 1)) == 2
+    totals = store.player_games.read().groupBy("game_id").sum("points")
+    assert dict(totals.collect()) == {1: 200, 2: 20, 3: 600, 4: 600}
+    state = store.spark.read.format("statestore").load(store.progress_folder("player_load"))
+    assert state.select("key.*", "value.*").columns == ["fetch_id", "expiresAtMicros"]
+
+
+@pytest.mark.parametrize("table", ["team_games", "game_winners"])
+def test_a_game_load_that_stopped_after_one_of_its_writes_recovers(store, monkeypatch, table):
+    pages, boxes = Inbox(store, SCHEDULE), Inbox(store, TEAM_BOX)
+    pages.deliver(make.page(DAY, [make.entry(1, START), make.entry(2, START)]))
+    boxes.deliver(make.box(1, [make.team_record("AAA")]))
+
+    def upsert_then_fail(target, rows, upsert=ParquetTable.upsert, **options):
+        upsert(target, rows, **options)
+        if target.spec.name == table:
+            raise OSError("stopped before the batch was committed")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(ParquetTable, "upsert", upsert_then_fail)
+        loads.start_game_load(store, pages.stream, boxes.stream).awaitTermination()
+    boxes.deliver(make.box(2, [make.team_record("BBB")]))
+    loads.start_game_load(store, pages.stream, boxes.stream).awaitTermination()
+    assert set(by(store.team_games.read(), *TEAM_GAMES.key)) == {(1, "AAA"), (2, "BBB")}
+    assert store.table(TEAM_REJECTS).read().isEmpty()
+
+
 def test_a_batch_that_failed_after_its_write_is_not_counted_twice(spark, store, monkeypatch):
     archive = f"{store.root}-archive"
     newer = make.page(DAY, [make.entry(1, START, "In Play"), make.entry(1, START)], **at(5))
