@@ -12,7 +12,8 @@ from hoopline.functions.sql import descending, named
 from hoopline.functions.times import date_literal
 from hoopline.operators.form import GAME_ORDER
 from hoopline.operators.history import Frame, with_history
-from hoopline.operators.joins import near_games, skew_join
+from hoopline.operators.joins import Join, in_game_ranges, skew_join
+from hoopline.operators.matchups import matchups as paired_games
 from hoopline.operators.ranking import first_per_key, top_per_key
 from hoopline.schemas import PLAYER_GAMES, SIDES
 from hoopline.settings import LONG_TREND_GAMES, SHORT_TREND_GAMES, TREND_MONTHS
@@ -56,10 +57,10 @@ def repaired_lines(player_games: DataFrame) -> DataFrame:
     )
 
 
-def with_opponent(lines: DataFrame, team_games: DataFrame) -> DataFrame:
+def with_opponent(lines: DataFrame, team_games: DataFrame, join: Join = skew_join) -> DataFrame:
     """Add `opp_team` and `game_date` from every team row of the line's game with another code."""
     teams = team_games.selectExpr("game_id", "game_date", "team_code AS opp_team")
-    return skew_join(lines, teams, ["game_id"]).where("opp_team <> team_code")
+    return join(lines, teams, ["game_id"]).where("opp_team <> team_code")
 
 
 def game_log(player_games: DataFrame, team_games: DataFrame) -> DataFrame:
@@ -75,6 +76,25 @@ def game_log(player_games: DataFrame, team_games: DataFrame) -> DataFrame:
     return salted.orderBy(F.desc("game_id"), "_salt").drop("_salt")
 
 
+def game_recaps(team_games: DataFrame, lines: DataFrame, join: Join = skew_join) -> DataFrame:
+    """Every matchup's score and each side's top scorer, of equals the one with the smaller id."""
+    games = paired_games(team_games).select(
+        "game_id", "game_date", *(f"{side}_{name}" for name in ("code", "points") for side in SIDES)
+    )
+    best = "min(struct(-bigint(points) AS rank, player_id, last_name, first_name))"
+    scorers = lines.groupBy("game_id", "team_code").agg(*named(best=best))
+    figures = {
+        "top_scorer": "concat({0}.first_name, ' ', {0}.last_name)",
+        "top_points": "int(-{0}.rank)",
+    }
+    columns = {
+        f"{side}_{name}": sql.format(f"min(if(team_code = {side}_code, best, NULL))")
+        for side in SIDES
+        for name, sql in figures.items()
+    }
+    return join(games, scorers, ["game_id"], "left").groupBy(games.columns).agg(*named(columns))
+
+
 def trend_games(matchups: DataFrame, today: date, months: int = TREND_MONTHS) -> DataFrame:
     """The ids and dates of the matchups after the day that lies `months` months before `today`."""
     recent = matchups.where(f"game_date > add_months({date_literal(today)}, {-months})")
@@ -121,7 +141,7 @@ def player_trends(
 ) -> DataFrame:
     """Each player's last `short` lines against their last `long`, under their latest name."""
     games = materialize(trend_games(matchups, today, months), "trend-games")
-    lines = recent_lines(dated_lines(near_games(player_games, games), games), long)
+    lines = recent_lines(dated_lines(in_game_ranges(player_games, games), games), long)
     return lines.groupBy("player_id").agg(*named(trend_aggregates(short)))
 
 

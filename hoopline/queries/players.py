@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.operators import audit, players, schedule, sketches
 from hoopline.operators.matchups import matchups
+from hoopline.plans.game_buckets import GameBuckets
 from hoopline.queries import SEASON, TODAY
 from hoopline.sources.dataset import Dataset
+from hoopline.sources.scratch import scratch_database, scratch_folder
 
 
 def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +68,10 @@ def approx_player_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
     """Roughly how many players and games the lines cover, per team, per season and overall."""
     return sketches.distinct_players(Dataset(spark, folder).player_games)
+
+
+def game_recaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every game's score and top scorers, read without a shuffle from tables bucketed by game."""
+    data, root = Dataset(spark, folder), scratch_folder(spark, "buckets")
+    with scratch_database(spark) as database:
+        return GameBuckets.write(data.team_games, data.player_games, f"{database}.", root).recaps()

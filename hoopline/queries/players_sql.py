@@ -128,3 +128,17 @@ SELECT game_id, team_code, {each("{0} AS team_{0}", _TOTALS)},
             ELSE 'ok' END AS verdict
 FROM team_games FULL JOIN lines USING (game_id, team_code)
 """
+
+GAME_RECAPS = f"""
+WITH scorers AS (
+    SELECT game_id, team_code, first_name || ' ' || last_name AS name, points FROM player_games
+    QUALIFY row_number() OVER (
+        PARTITION BY game_id, team_code ORDER BY points DESC, player_id, last_name, first_name) = 1
+)
+SELECT g.game_id, game_date, home_code, visitor_code, home_points, visitor_points,
+       h.name AS home_top_scorer, h.points AS home_top_points,
+       v.name AS visitor_top_scorer, v.points AS visitor_top_points
+FROM ({MATCHUPS}) g
+LEFT JOIN scorers h ON h.game_id = g.game_id AND h.team_code = home_code
+LEFT JOIN scorers v ON v.game_id = g.game_id AND v.team_code = visitor_code
+"""
