@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 
 from hoopline.models.forecaster import Forecaster
 from hoopline.models.forest import DEFAULT_FOREST, ForestSettings
-from hoopline.plans import daily, game_load, player_load, reports
+from hoopline.plans import daily, due_load, game_load, player_load, reports, upkeep
+from hoopline.plans.feed_archive import pack_feeds
+from hoopline.plans.game_buckets import GameBuckets
 from hoopline.schemas import CORE_TABLES, MATCHUP_REQUESTS
 from hoopline.session import build_session
+from hoopline.sources.archive import PackedFiles, RawFiles, of_days
 from hoopline.sources.database import Database
 from hoopline.sources.dataset import Dataset
 from hoopline.sources.feeds import FEEDS, Feeds
@@ -45,6 +48,17 @@ def sync(store: Store, args: argparse.Namespace) -> DataFrame:
     return daily.sync_results(_feeds(store, args), store, args.today)
 
 
+def load(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Load games and players, and log what each due request yielded."""
+    feeds = _feeds(store, args)
+    return due_load.load_due_requests(store, feeds, of_days(feeds.schedule), args.today)
+
+
+def pack(store: Store, args: argparse.Namespace) -> None:
+    """Add responses to the store's packed archive, <store>/archive."""
+    pack_feeds(_feeds(store, args).each(), store.spark, f"{store.root}/archive")
+
+
 def backfill(store: Store, args: argparse.Namespace) -> DataFrame:
     """Load results that arrived after the cursor had passed their day."""
     feeds = _feeds(store, args)
@@ -71,9 +85,18 @@ def predict(store: Store, args: argparse.Namespace) -> DataFrame:
 
 
 def publish(store: Store, args: argparse.Namespace) -> DataFrame:
-    """Publish the six reports as catalog tables."""
+    """Publish the six reports as catalog tables, or bring them up to date."""
+    root = _reports_root(store)
+    if args.latest is None:
+        return upkeep.update_reports(store, args.today, args.season, root, args.schema)
     edition = reports.Reports.of(store, args.today, args.season, args.latest)
-    return reports.publish_reports(edition, _reports_root(store), args.schema)
+    return reports.publish_reports(edition, root, args.schema)
+
+
+def bucket(store: Store, args: argparse.Namespace) -> None:
+    """Publish team rows and lines as catalog tables that join by game without a shuffle."""
+    tables = (store.team_games.read(), store.player_games.read())
+    GameBuckets.write(*tables, f"{args.schema}.bucketed_", f"{store.root}/buckets", args.buckets)
 
 
 def stream(store: Store, args: argparse.Namespace) -> None:
@@ -99,6 +122,12 @@ _STREAMS = {
     "odds": (monitors.start_odds_movement, lambda feeds: (feeds.odds,)),
     "health": (monitors.start_feed_health, lambda feeds: (feeds,)),
 }
+_LAYOUTS = {
+    "tables": lambda spark, root: Dataset(spark, root).feeds,
+    "landed": lambda spark, root: Feeds(*(read_landed(spark, feed, root) for feed in FEEDS)),
+    "raw": RawFiles.feeds,
+    "packed": PackedFiles.feeds,
+}
 _OPTIONS = {
     "store": {"required": True, "help": "folder of the stored tables"},
     "master": {"help": "Spark master, if spark-submit does not name one"},
@@ -106,8 +135,13 @@ _OPTIONS = {
     "database": {"help": "JDBC address, if the core tables live in a database"},
     "login": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
     "tables": {"required": True, "help": "folder with one <name>.parquet per table"},
-    "feeds": {"required": True, "help": "folder with one <name>.parquet per feed"},
-    "landed": {"action": "store_true", "help": "--feeds is an archive of landed JSON files"},
+    "feeds": {"required": True, "help": "folder of the four feeds"},
+    "layout": {
+        "choices": list(_LAYOUTS),
+        "default": "tables",
+        "help": "one <name>.parquet per feed, JSON by day of arrival, or raw or packed by request",
+    },
+    "buckets": {"type": int, "help": "number of buckets; by default that of shuffle partitions"},
     "archive": {"required": True, "help": "archive of landed JSON files"},
     "job": {"required": True, "choices": list(_STREAMS), "help": "the streaming job"},
     "every": {"help": "keep running at this interval, such as '1 minute'; else catch up and stop"},
@@ -127,19 +161,22 @@ _OPTIONS = {
     "box-scores": {"action": "store_true", "help": "forecast both box scores as well"},
     "wait-for-pages": {"action": "store_true", "help": "hold the cursor at a missing page"},
     "latest": {"type": int, "help": "count only this many of the season's newest games"},
-    "schema": {"default": "default", "help": "catalog database of the report tables"},
+    "schema": {"default": "default", "help": "catalog database of the published tables"},
 }
-_JDBC, _FEEDS = ("database", "login"), ("feeds", "landed")
+_JDBC, _FEEDS = ("database", "login"), ("feeds", "layout")
 _MODEL = ("season", "trees", "depth", "leaf-rows", "input-share", "pregame")
 _COMMANDS: dict[Command, tuple[str, ...]] = {
     init: ("tables", *_JDBC),
     run: (*_FEEDS, "today", *_MODEL, "wait-for-pages", "publish", "schema", *_JDBC, "output"),
     sync: (*_FEEDS, "today", *_JDBC, "output"),
+    load: (*_FEEDS, "today", *_JDBC, "output"),
+    pack: _FEEDS,
     backfill: (*_FEEDS, *_JDBC, "output"),
     correct: (*_FEEDS, "today", "output"),
     repair: ("output",),
     predict: ("requests", *_MODEL, "box-scores", *_JDBC, "output"),
     publish: ("today", "season", "latest", "schema", *_JDBC, "output"),
+    bucket: ("buckets", "schema", *_JDBC),
     stream: ("job", "archive", "every"),
     compact: (),
 }
@@ -173,9 +210,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _feeds(store: Store, args: argparse.Namespace) -> Feeds:
-    if args.landed:
-        return Feeds(*(read_landed(store.spark, feed, args.feeds) for feed in FEEDS))
-    return Dataset(store.spark, args.feeds).feeds
+    return _LAYOUTS[args.layout](store.spark, args.feeds)
 
 
 def _reports_root(store: Store) -> str:

@@ -99,7 +99,7 @@ class Growth:
     def _on_tiles(
         self, forests: str, step: Callable, schema: str, splits: DataFrame | None = None
     ) -> DataFrame:
-        """Run `step` on each tile of the forests that meet a condition, with its trees' `splits`."""
+        """Run `step` on each tile of the forests that meet a condition, with its `splits`."""
         profiles, settings = self.profiles.where(forests), self.settings
         layout = profiles.drop("cuts")
         each_block = "explode(sequence(0L, blocks - 1)) AS block"

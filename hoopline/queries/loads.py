@@ -6,10 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopline.functions.sql import named
 from hoopline.operators import player_rows
 from hoopline.operators.form import FORM_COLUMNS
 from hoopline.operators.joins import union_all
 from hoopline.plans import daily, form_table, game_load, game_replay, player_load, reports
+from hoopline.plans.due_load import load_due_requests
+from hoopline.plans.feed_archive import pack_feeds
+from hoopline.plans.upkeep import DAY_COLUMNS, update_reports
 from hoopline.queries import SEASON, TODAY
 from hoopline.schemas import (
     CORE_TABLES,
@@ -20,7 +24,8 @@ from hoopline.schemas import (
     TEAM_REJECTS,
 )
 from hoopline.sources.dataset import Dataset
-from hoopline.sources.scratch import lasting_folder, materialize
+from hoopline.sources.feeds import PLAYER_BOX, SCHEDULE, TEAM_BOX
+from hoopline.sources.scratch import lasting_folder, materialize, scratch_database
 from hoopline.sources.store import read_cursor
 
 
@@ -99,6 +104,16 @@ def ingest_players(spark: SparkSession, folder: str) -> DataFrame:
     return player_load.load_players(store, data.player_box_feed).lines
 
 
+def ingest_due_requests(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """Archive three feeds by request, load what is due from there, and log each request's yield."""
+    data = Dataset(spark, folder)
+    store = data.working_copy(TEAM_GAMES, PLAYER_GAMES, LOAD_CURSORS)
+    sources = [(feed, data.feed(feed)) for feed in (SCHEDULE, TEAM_BOX, PLAYER_BOX)]
+    files = pack_feeds(sources, spark, f"{store.root}/archive")
+    leagues = files.schedule.of_days().select("league")
+    return load_due_requests(store, files, leagues, today).drop("run_day")
+
+
 def player_row_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The records that the player load has to quarantine, each with its first faulty field."""
     data = Dataset(spark, folder)
@@ -128,10 +143,35 @@ def reports_after_daily_run(
     """The published reports' control figures before the daily run, and as that run leaves them."""
     data = Dataset(spark, folder)
     store, root = data.working_copy(*CORE_TABLES), lasting_folder(spark, "reports")
-    reports.publish_reports(reports.Reports.of(store, today, season), root)
-    before = materialize(reports.control_figures(spark), "controls")
+    before = materialize(update_reports(store, today, season, root), "controls")
     daily.run_daily(data.feeds, store, today, season, reports_root=root)
     return union_all(
         figures.selectExpr("report", f"'{stage}' AS stage", "* EXCEPT (report)")
         for stage, figures in {"before": before, "after": reports.control_figures(spark)}.items()
     )
+
+
+def report_days_rewritten(
+    spark: SparkSession, folder: str, today: date = TODAY, season: int = SEASON
+) -> DataFrame:
+    """After both loads and an update: each day of the reports by day, and whether it was rewritten.
+
+    Whoever copies the reports elsewhere has to fetch only those days again.
+    """
+    data = Dataset(spark, folder)
+    store = data.working_copy(*CORE_TABLES)
+    root = f"{store.root}/reports"
+    with scratch_database(spark) as database:
+        update_reports(store, today, season, f"{root}/first", database)
+        game_load.load_games(store, data.schedule_feed, data.team_box_feed, today)
+        player_load.load_players(store, data.player_box_feed)
+        update_reports(store, today, season, f"{root}/update", database)
+        rows = union_all(
+            spark.table(f"{database}.{name}").select(
+                named(report=f"'{name}'", day=day, file="_metadata.file_path")
+            )
+            for name, day in DAY_COLUMNS.items()
+        )
+        rewritten = f"bool_or(contains(file, '/update/{database}.'))"
+        days = rows.groupBy("report", "day").agg(*named(row_count="count(*)", rewritten=rewritten))
+        return materialize(days, "report-days")

@@ -165,6 +165,39 @@ def pending_boxes(team_table="team_games"):
 
 INGEST_PLAYERS = unstored_lines(pending_boxes())
 
+
+def _request_log(feed, requests, key, request_key, rows_added):
+    return f"""
+    SELECT '{feed}' AS feed, {request_key} AS request_key,
+           CASE WHEN len(records) > 0 THEN 'ready' WHEN len(records) = 0 THEN 'empty'
+                WHEN answered THEN 'failed' ELSE 'absent' END AS outcome,
+           fetch_id, CAST(len(records) AS INTEGER) AS records, {rows_added} AS rows_added
+    FROM (SELECT DISTINCT {key} FROM {requests}) due
+    LEFT JOIN (SELECT DISTINCT {key}, true AS answered FROM {feed}) USING ({key})
+    LEFT JOIN ({sql.current(feed)}) USING ({key})
+    """
+
+
+def _box_log(feed, requests, added):
+    rows_added = f"(SELECT count(*) FROM {added} WHERE {added}.game_id = due.game_id)"
+    return _request_log(feed, requests, "game_id", "CAST(game_id AS VARCHAR)", rows_added)
+
+
+INGEST_DUE_REQUESTS = f"""
+WITH new_rows AS MATERIALIZED ({INGEST_GAMES}),
+enlarged AS (SELECT * FROM team_games UNION ALL SELECT * FROM new_rows),
+new_lines AS MATERIALIZED ({unstored_lines(pending_boxes("enlarged"))}),
+due_pages AS (
+    SELECT league,
+           CAST(unnest(generate_series(first_day, {TODAY}, INTERVAL 1 DAY)) AS DATE) AS feed_date
+    FROM (SELECT DISTINCT league, {CURSOR} AS first_day FROM schedule_feed)
+    WHERE first_day < {TODAY}
+)
+{_request_log("schedule_feed", "due_pages", "feed_date, league", "feed_date || '/' || league", 0)}
+UNION ALL {_box_log("team_box_feed", f"({_DUE})", "new_rows")}
+UNION ALL {_box_log("player_box_feed", "enlarged WHERE player_imported = 0", "new_lines")}
+"""
+
 PLAYER_ROW_REJECTS = f"""
 SELECT game_id, record_pos, player_id,
        if(list_contains({sql.PLAYER_FIELDS}, field_name), 'bad_number', 'missing_field') AS reason,
@@ -199,3 +232,30 @@ PUBLISH_REPORTS = " UNION ALL ".join(
         ("model_scorecard", grades_sql.MODEL_SCORECARD, "metric", "metric_value"),
     ]
 )
+
+
+def _report_days(report, rows, day):
+    """Inside `after`, the names of the two loaded tables stand for their state after the loads."""
+    return f"""
+    FROM (
+        WITH before AS MATERIALIZED ({rows}), after AS MATERIALIZED (
+            WITH team_games AS (FROM all_rows), player_games AS (FROM all_lines) FROM ({rows})
+        ), differing AS (
+            (FROM after EXCEPT ALL FROM before) UNION ALL (FROM before EXCEPT ALL FROM after)
+        )
+        SELECT '{report}' AS report, {day} AS day, count(*) AS row_count,
+               {day} IN (SELECT {day} FROM differing) AS rewritten
+        FROM after GROUP BY {day}
+    )
+    """
+
+
+REPORT_DAYS_REWRITTEN = f"""
+WITH all_rows AS MATERIALIZED (FROM team_games UNION ALL {INGEST_GAMES}),
+all_lines AS MATERIALIZED (
+    FROM player_games UNION ALL FROM ({unstored_lines(pending_boxes("all_rows"))})
+)
+{_report_days("training_matchups", teams_sql.TRAINING_MATCHUPS, "game_date")}
+UNION ALL {_report_days("player_game_log", players_sql.PLAYER_GAME_LOG, "game_date")}
+UNION ALL {_report_days("prediction_validation", grades_sql.PREDICTION_VALIDATION, "pred_date")}
+"""

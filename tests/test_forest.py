@@ -52,7 +52,7 @@ def goes_right(node, inputs):
     return inputs.numbers[:, node.input] > node.threshold
 
 
-def test_every_node_takes_the_best_of_all_cuts_and_leaves_give_the_forecasts(table, examples, grown):
+def test_every_node_takes_the_best_cut_and_leaves_give_the_forecasts(table, examples, grown):
     rows = table[:300]
     inputs, targets = Inputs.of(rows), to_matrix(rows["targets"])
     nodes = by(grown.nodes().where("forest = 'large'"), "tree", "node")
@@ -139,6 +139,6 @@ def test_grouped_forests_learn_an_interaction_and_ignore_test_labels(spark):
     training = as_examples(rows.where("id < 2000"), inputs, targets.values(), "side")
     forests = Forests.grow(training, "id", ForestSettings(trees=10, max_depth=4))
     scored = forests.predict(as_examples(rows.where("id >= 2000"), inputs, forest="side"))
-    games = scored.select(*named(targets, pred_y="prediction[0]", pred_z="prediction[1]")).toPandas()
+    games = scored.select(named(targets, pred_y="prediction[0]", pred_z="prediction[1]")).toPandas()
     for target in targets:
         assert ((games[f"pred_{target}"] - games[target]) ** 2).mean() < games[target].var() / 5
