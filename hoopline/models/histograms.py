@@ -165,7 +165,9 @@ class Block:
         keys = occupied + occupied // width * ((1 << _NODE_SHIFT) - width)
         sums = _add_up(numbers[cells], sample.sums, len(occupied))
 
-        slots = self.inputs.slots[sample.rows].T + FIRST_SLOT
+        slots = self.inputs.slots.T.take(sample.rows, axis=1) + FIRST_SLOT
+        if not slots.size:
+            return Histogram(keys, sums)
         flags = Histogram.of(sample.places << _NODE_SHIFT | slots << _BIN_BITS, sample.sums)
         return Histogram(np.append(keys, flags.keys), np.hstack([sums, flags.sums]))
 
@@ -196,9 +198,11 @@ def quantile_cuts(numbers: np.ndarray) -> np.ndarray:
 
 def _add_up(cells: np.ndarray, sums: np.ndarray, count: int) -> np.ndarray:
     """Add each column of `sums` to every cell that the same column of `cells` names."""
-    flat = cells.ravel()
-    spread = (np.broadcast_to(row, cells.shape).ravel() for row in sums)
-    return np.stack([np.bincount(flat, row, count) for row in spread], dtype=np.float64)
+    totals, spread = np.empty((len(sums), count)), np.empty(cells.shape)
+    for total, row in zip(totals, sums):
+        spread[:] = row
+        total[:] = np.bincount(cells.ravel(), spread.ravel(), count)
+    return totals
 
 
 def _running_sums(sums: np.ndarray, groups: np.ndarray) -> np.ndarray:
