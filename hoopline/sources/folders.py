@@ -11,6 +11,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with its file system."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)

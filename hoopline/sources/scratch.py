@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,20 +53,32 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def write_down(rows: DataFrame, label: str) -> DataFrame:
-    """Like `materialize`, but frees the shuffle files that led to `rows` as soon as it is done.
+    """Like `materialize`, but frees the shuffle files that led to `rows`."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows, label)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as it ends.
 
-    Otherwise they wait for a garbage collection.
+    Otherwise they wait for a garbage collection. A session that has made its own choice keeps it.
     """
-    with session_defaults(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
-        return materialize(rows, label)
+    return session_defaults(spark, {_SHUFFLE_CLEANUP: "true"})
 
 
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like `materialize`, but read through `spark` and removed when the block ends."""
+    with temporary_folder(spark, label) as folder:
+        yield _write_and_read(spark, rows, folder)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder, which is removed when the block ends."""
     folder = scratch_folder(spark, label)
     try:
-        yield _write_and_read(spark, rows, folder)
+        yield folder
     finally:
         file_system, location = hadoop_path(spark, folder)
         file_system.delete(location, True)
