@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.llm.shuffles import write_down
 from hoopline.operators.joins import skew_join
+from hoopline.sources.scratch import write_down
 
 
 def component_roots(links: DataFrame) -> DataFrame:

@@ -38,11 +38,10 @@ BatchStep = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 @dataclass(frozen=True)
 class Corpus:
-    """One of the `given` rows per document, and the size by which operators cut their work."""
+    """One row per document, and the size by which operators cut their work."""
 
     rows: DataFrame
     n_documents: int
-    given: DataFrame
 
     @classmethod
     def of(cls, documents: DataFrame, *columns: str) -> Corpus:
@@ -55,12 +54,12 @@ class Corpus:
         ).where(F.col("doc_id").isNotNull())
         n_rows, n_documents = given.agg(F.count("*"), F.count_distinct("doc_id")).first()
         surplus = n_rows - n_documents
-        return cls(_one_row_per_id(given, surplus) if surplus else given, n_documents, given)
+        return cls(_one_row_per_id(given, surplus) if surplus else given, n_documents)
 
     @cached_property
     def n_bytes(self) -> int:
         """This takes a pass over all texts, so only the operators that need it pay for it."""
-        (text_bytes,) = self.given.agg(F.sum(F.octet_length("text"))).first()
+        (text_bytes,) = self.rows.agg(F.sum(F.octet_length("text"))).first()
         return (text_bytes or 0) + ROW_BYTES * self.n_documents
 
     @property

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from hoopline.functions.sql import named
 from hoopline.llm import arrays
-from hoopline.llm.shuffles import MAX_TASKS, deal, write_down
+from hoopline.llm.shuffles import MAX_TASKS, deal
 from hoopline.llm.workers import prepare_workers
 from hoopline.operators.joins import skew_join, union_all
+from hoopline.sources.scratch import write_down
 
 # Up to this many fingerprints, searching a bucket costs less than covering it again.
 BUCKET_SIZE = 2048

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from hoopline.llm import arrays
 from hoopline.llm.components import component_roots, with_root
 from hoopline.llm.corpus import Corpus, texts_of
-from hoopline.llm.shuffles import write_down
 from hoopline.llm.tally import Bundles, Question, Tally
 from hoopline.llm.words import Words
 from hoopline.operators.joins import skew_join
+from hoopline.sources.scratch import write_down
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8

@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 
 from hoopline.llm import arrays
 from hoopline.llm.corpus import Corpus, texts_of
-from hoopline.llm.shuffles import write_down
 from hoopline.llm.sketches import SEGMENT_SCHEMA, Leaders, QueryBlock, Segment
 from hoopline.llm.words import Words
 from hoopline.operators.joins import union_all
 from hoopline.operators.ranking import top_per_key
+from hoopline.sources.scratch import write_down
 
 TOP_K = 50
 

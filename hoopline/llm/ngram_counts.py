@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from hoopline.llm import arrays
 from hoopline.llm.corpus import Corpus, texts_of
 from hoopline.llm.hash_arrays import HashArrays, column_hashes, shard_of
-from hoopline.llm.shuffles import deal, releasing_shuffles
+from hoopline.llm.shuffles import deal
 from hoopline.llm.words import Words
 from hoopline.llm.workers import ARROW_BATCH_BYTES, make_room
+from hoopline.sources.scratch import releasing_shuffles
 
 # A word that the vocabulary lacks looks up as id 0. Id 1 pads the start of a text.
 _BEGIN_ID = 1

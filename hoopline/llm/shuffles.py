@@ -1,19 +1,12 @@
-"""Even tasks and little disk for the shuffles that move a whole corpus."""
+"""Even tasks for the shuffles that move a whole corpus."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
-
-from hoopline.sources.scratch import materialize
+from pyspark.sql import DataFrame
 
 # Beyond this many tasks in a stage, each takes several parts, one after the other.
 MAX_TASKS = 100_000
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def deal(rows: DataFrame, part: str, parts: int) -> DataFrame:
     """Partition `rows` by their column `part`, which numbers that many `parts` of equal size.
@@ -22,26 +15,3 @@ def deal(rows: DataFrame, part: str, parts: int) -> DataFrame:
     """
     numbered = rows.withColumn(part, rows[part].cast("int"))
     return numbered.repartitionById(min(parts, MAX_TASKS), part)
-
-
-def write_down(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` into a scratch table, and free the shuffle files that led to it."""
-    with releasing_shuffles(rows.sparkSession):
-        return materialize(rows, label)
-
-
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action in the block as soon as it ends.
-
-    For actions whose result is written down. Otherwise the files wait for a garbage collection.
-    A session that has made its own choice keeps it.
-    """
-    ours = spark.conf.get(_CLEANUP, None) is None
-    if ours:
-        spark.conf.set(_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        if ours:
-            spark.conf.unset(_CLEANUP)
