@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hoopline.llm import arrays
 from hoopline.llm.corpus import Corpus, map_batches, other_columns, texts_of
-from hoopline.llm.words import Words
+from hoopline.llm.words import Words, new_secret
 from hoopline.llm.workers import make_room
 from hoopline.operators.joins import skew_join
 from hoopline.sources.scratch import materialize
@@ -138,7 +138,7 @@ def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
 def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
     make_room()
     texts = texts_of(batch)
-    words = Words(texts)
+    words = Words(texts, secret=new_secret())
     starts = words.window_starts(REPEAT_WORDS)
     runs = words.run_hashes(starts, REPEAT_WORDS) + words.owners[starts].view(np.uint64)
     equal_runs = arrays.HashGroups(arrays.mix(runs))

@@ -15,6 +15,7 @@ extensions collapse to their earliest document, which is all that a later one ne
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 from hoopline.llm import arrays
 from hoopline.llm.corpus import Corpus, other_columns, texts_of
 from hoopline.llm.tally import Bundles, Question, Tally
-from hoopline.llm.words import Words
+from hoopline.llm.words import Words, new_secret
 
 WINDOW_WORDS = 13
 
@@ -48,8 +49,8 @@ def remove_repeats(
 
     Returns per document the remaining `text`, `n_words` before the cut, `n_removed`, the maximal
     `repeats` (first word, number of words, and the earliest document with one of their windows)
-    and the columns named in `carry`. Words are compared exactly, and all documents are judged as
-    they came in. A cut word takes the white space after it along; the rest stays as it was.
+    and the columns named in `carry`. Windows are compared by secret hashes, case included, and all
+    documents are judged as they came in. A cut word takes the white space after it along.
 
     Repeats within one document stay. A null or empty text gives an empty one with no words, and a
     text shorter than the window is never cut. A carried column named like a result gives way to
@@ -60,14 +61,12 @@ def remove_repeats(
     results = StructType.fromDDL(_RESULT)
     carry = other_columns(carry, results.names)
     corpus = Corpus.of(documents, *carry)
-    bundles = Bundles(corpus)
-    hits = bundles.ask(_PROBES, lambda rows: _Bundle(rows, window).probes())
-    matches = bundles.ask(
-        _EXTENSIONS, lambda rows, answers: _Bundle(rows, window).extensions(answers)[1], hits
-    )
+    bundles, read = Bundles(corpus), partial(_Bundle, window=window, secret=new_secret())
+    hits = bundles.ask(_PROBES, lambda rows: read(rows).probes())
+    matches = bundles.ask(_EXTENSIONS, lambda rows, found: read(rows).extensions(found)[1], hits)
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return pa.table(_Bundle(rows, window).cut(answers) | {name: rows[name] for name in carry})
+        return pa.table(read(rows).cut(answers) | {name: rows[name] for name in carry})
 
     schema = StructType([*results, *(corpus.rows.schema[name] for name in carry)])
     return bundles.apply(cut, schema.toNullable(), hits, matches)
@@ -76,9 +75,9 @@ def remove_repeats(
 class _Bundle:
     """The three steps as one bundle of documents sees them."""
 
-    def __init__(self, documents: pa.Table, window: int):
+    def __init__(self, documents: pa.Table, window: int, secret: str):
         self.ids = documents["doc_id"].to_numpy()
-        self.words = words = Words(texts_of(documents))
+        self.words = words = Words(texts_of(documents), secret=secret)
         self.window = window
         self.block = (window + 1) // 2
         self.starts = words.window_starts(self.block)

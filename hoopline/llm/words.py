@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -19,13 +21,18 @@ _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _SHORT_WORD_BYTES = 64
 
 
+def new_secret() -> str:
+    """A key for the hashes of `Words`."""
+    return secrets.token_urlsafe(12)
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space: blank, tab, line feed, vertical tab, form feed, return."""
     return (data == 0x20) | (data - np.uint8(0x09) <= 0x04)
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each `data[start:end]`, none of which is empty."""
+    """A fast 64-bit hash of each `data[start:end]`, none empty. Collisions are easy to craft."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_bytes_at = np.ndarray(len(data), "<u8", padded, strides=(1,))
     lengths = ends - starts
@@ -50,9 +57,18 @@ class Words:
 
     `data` holds the texts, each followed by a blank, and `byte_bounds` delimits them. Word `i` is
     `data[starts[i]:ends[i]]`, and `bounds` delimits the words of each text.
+
+    With a `secret`, words are hashed by SipHash under that key, so that nobody can write two words
+    that count as one. Operators whose results must be exact pass one.
     """
 
-    def __init__(self, texts: pa.Array, is_gap: Callable[[np.ndarray], np.ndarray] = is_space):
+    def __init__(
+        self,
+        texts: pa.Array,
+        is_gap: Callable[[np.ndarray], np.ndarray] = is_space,
+        secret: str | None = None,
+    ):
+        self._secret = secret
         spaced = pc.binary_join_element_wise(texts, "", " ")
         self.data, self.byte_bounds = arrays.from_binary(spaced, np.uint8)
         self._gaps = is_gap(self.data)
@@ -75,7 +91,11 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        return hash_spans(self.data, self.starts, self.ends)
+        if self._secret is None:
+            return hash_spans(self.data, self.starts, self.ends)
+        numbers, distinct = self.numbered()
+        spellings = distinct.to_numpy(zero_copy_only=False)
+        return pd.util.hash_array(spellings, hash_key=self._secret, categorize=False)[numbers]
 
     def numbered(self) -> tuple[np.ndarray, pa.Array]:
         """Each word's position in a list of the distinct words, and that list. This is exact."""

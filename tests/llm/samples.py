@@ -28,6 +28,10 @@ ODD_TEXTS = [
     "a b " * 200,
 ]
 
+# Two words made up to collide under the fast word hash, alone and together.
+_ONE, _OTHER = "zlnxxmhqaabaebaa ", "ribophkqqocqzcox "
+CRAFTED_TEXTS = [_ONE * 13, _OTHER * 13, _ONE * 3 + _OTHER * 3]
+
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "row rank size count token tokens line lines number host words content shard sender bundle "
