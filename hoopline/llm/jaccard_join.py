@@ -5,12 +5,15 @@ their first few, their *prefixes*, so only those are joined. The length, positio
 filters (Xiao et al., 2008) discard pairs that cannot overlap enough, and each pair that is left is
 verified once. Equal sets are joined through one representative, their smallest `doc_id`.
 
-N-grams are compared by 56 bits of a hash, and only ever within one pair of documents.
+Pages from one template share common n-grams even in their prefixes. So each prefix n-gram carries a
+small bitmap of its whole set (Sandes et al., 2020), which rules out such pairs as they are formed.
+
+N-grams are compared by 56 bits of a secret hash, and only ever within one pair of documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -26,7 +29,7 @@ from hoopline.llm import arrays
 from hoopline.llm.components import component_roots, with_root
 from hoopline.llm.corpus import Corpus, texts_of
 from hoopline.llm.tally import Bundles, Question, Tally
-from hoopline.llm.words import Words
+from hoopline.llm.words import Words, new_secret
 from hoopline.operators.joins import skew_join
 from hoopline.sources.scratch import write_down
 
@@ -36,6 +39,9 @@ THRESHOLD = 0.8
 # The suffix filter cuts two suffixes into this many matching parts.
 SUFFIX_PARTS = 32
 
+# The 64-bit words of a set's bitmap. It tells sets of up to about a thousand n-grams apart.
+_BITMAP = [f"bitmap{word}" for word in range(8)]
+
 # A clash of these short keys makes an n-gram look more common to everyone, which loses no pair.
 _FREQUENCIES = Tally("frequencies", np.add, np.uint32, np.uint32)
 
@@ -63,9 +69,10 @@ class JaccardJoin:
             raise ValueError("Need a threshold in (0, 1] and at least one word per shingle")
         exact = Fraction(threshold).limit_denominator(10_000)
         bundles = Bundles(Corpus.of(documents))
-        frequencies = bundles.ask(_FREQUENCIES, lambda rows: _shingles(rows, shingle_words)[0])
+        shingles = partial(_shingles, width=shingle_words, secret=new_secret())
+        frequencies = bundles.ask(_FREQUENCIES, lambda rows: shingles(rows)[0])
         ordered = bundles.apply(
-            partial(_ordered_sets, width=shingle_words, threshold=exact),
+            partial(_ordered_sets, shingles=shingles, threshold=exact),
             "doc_id long, size long, digest binary, tokens binary",
             frequencies,
         )
@@ -82,7 +89,8 @@ class JaccardJoin:
         sets = write_down(sets, "distinct-sets")
         postings = sets.mapInArrow(
             partial(_prefix_postings, threshold=exact),
-            "token long, doc_id long, size long, reach long, position long",
+            "token long, doc_id long, size long, reach long, position long, slack double, "
+            + ", ".join(f"{word} long" for word in _BITMAP),
         )
         return cls(members.union(lone), sets, write_down(postings, "prefixes"), exact)
 
@@ -168,14 +176,16 @@ class JaccardJoin:
 
 
 def _posting() -> Column:
-    return F.struct("size", "doc_id", "reach")
+    return F.struct("size", "doc_id", "reach", "slack", *_BITMAP)
 
 
 def _candidates(pairs: DataFrame) -> DataFrame:
     """Each pair of documents once, from the pairs of postings `a` and `b` that pass the filters."""
     ends = ("a.doc_id", "b.doc_id")
     ordered = (F.least(*ends).alias("doc_id"), F.greatest(*ends).alias("other_id"))
-    return pairs.where(_within_reach("a", "b")).select(*ordered).distinct()
+    unequal_bits = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _BITMAP)
+    alike = F.expr(f"{unequal_bits} <= ceil(a.slack + b.slack)")
+    return pairs.where(_within_reach("a", "b") & alike).select(*ordered).distinct()
 
 
 def _within_reach(one: str, other: str) -> Column:
@@ -183,9 +193,9 @@ def _within_reach(one: str, other: str) -> Column:
     return F.expr(f"{one}.size <= {other}.reach AND {other}.size <= {one}.reach")
 
 
-def _shingles(documents: pa.Table, width: int) -> tuple[Question, np.ndarray]:
+def _shingles(documents: pa.Table, width: int, secret: str) -> tuple[Question, np.ndarray]:
     """Each document's distinct shingles, to be counted once, and the document of each."""
-    words = Words(pc.ascii_lower(texts_of(documents)))
+    words = Words(pc.ascii_lower(texts_of(documents)), secret=secret)
     hashes, owners = words.shingles(width)
     order = arrays.hash_order(hashes)
     hashes, owners = hashes[order], owners[order]
@@ -196,14 +206,14 @@ def _shingles(documents: pa.Table, width: int) -> tuple[Question, np.ndarray]:
 
 
 def _ordered_sets(
-    documents: pa.Table, answers: pa.Table, width: int, threshold: Fraction
+    documents: pa.Table, answers: pa.Table, shingles: Callable, threshold: Fraction
 ) -> pa.Table:
     """Each set as ascending tokens, a token being a frequency class above 56 bits of hash.
 
     Shingles that no other document has come first in the order and match nothing, so they are only
     counted in `size`. A set with too many of them to link gets neither tokens nor a digest.
     """
-    question, owners = _shingles(documents, width)
+    question, owners = shingles(documents)
     frequencies = _FREQUENCIES.totals(question, answers)
     shared = frequencies > 1
     sizes = np.bincount(owners, minlength=len(documents))
@@ -234,6 +244,9 @@ def _prefix_postings(
     If this token is the first that two sets share, their overlap is at most what is left of either
     from here on. `reach` is the size of the largest partner for which that is still enough: at the
     first position it is the length filter, further on the positional filter.
+
+    Every token flips one bit of its set's bitmap, so two bitmaps differ in no more bits than their
+    sets do in tokens. Linked sets differ in at most the sum of their `slack`.
     """
     top, bottom = threshold.as_integer_ratio()
     for batch in batches:
@@ -241,7 +254,11 @@ def _prefix_postings(
         ids, sizes = batch["doc_id"].to_numpy(), batch["size"].to_numpy()
         least_overlap = -(-sizes * top // bottom)
         lengths = np.diff(bounds) - least_overlap + 1
-        for part in arrays.slices(lengths, 1 << 18):
+        slack = sizes * (bottom - top) / (bottom + top) - (sizes - np.diff(bounds))
+        bitmaps = np.zeros((len(_BITMAP), len(batch)), np.int64)
+        cells = ((tokens >> 6) % len(_BITMAP), arrays.owners(bounds))
+        np.bitwise_xor.at(bitmaps, cells, 1 << (tokens & 63))
+        for part in arrays.slices(lengths, 1 << 16):
             picked = arrays.ranges(bounds[:-1][part], lengths[part])
             row = np.repeat(np.arange(part.start, part.stop), lengths[part])
             left = bounds[row + 1] - picked
@@ -252,6 +269,8 @@ def _prefix_postings(
                     "size": sizes[row],
                     "reach": left * (top + bottom) // top - sizes[row],
                     "position": sizes[row] - left,
+                    "slack": slack[row],
+                    **dict(zip(_BITMAP, bitmaps[:, row])),
                 }
             )
 

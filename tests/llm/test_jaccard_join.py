@@ -69,14 +69,32 @@ def test_exactly_the_threshold_links_and_empty_sets_do_not(spark):
     assert [groups[key].component_id for key in range(6)] == [0, 0, 2, 3, 4, 5]
 
 
-def test_a_large_group_of_near_copies_needs_few_verifications(spark, monkeypatch):
-    rng, verified, verify = random.Random(0), [], JaccardJoin._verified
+@pytest.fixture
+def verified(monkeypatch):
+    """The pairs that reach verification."""
+    seen, verify = [], JaccardJoin._verified
 
     def counting(self, pairs):
-        verified.extend(pairs.collect())
+        seen.extend(pairs.collect())
         return verify(self, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    return seen
+
+
+def test_pages_from_one_template_are_not_verified_pair_by_pair(spark, verified):
+    rng, texts = random.Random(0), []
+    words = prose(rng, 300).split()
+    for _ in range(500):
+        words[5::10] = [f"value{rng.randrange(10)}" for _ in range(30)]
+        texts.append(" ".join(words))
+    groups = JaccardJoin.of(frame(spark, enumerate([*texts, f"{texts[7]} end"]))).components()
+    assert groups.where("doc_id <> component_id").collect() == [(500, 297, 7, 500)]
+    assert len(verified) < 100
+
+
+def test_a_large_group_of_near_copies_needs_few_verifications(spark, verified):
+    rng = random.Random(0)
     base = prose(rng, 200).split()
     texts = [" ".join([*base[: n % 200], f"own{n}", *base[n % 200 :]]) for n in range(1500)]
     # A misleading pivot: nothing of its own, but too long to be like any of the copies.
