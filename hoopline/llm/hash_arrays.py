@@ -1,14 +1,18 @@
 """A read-only map from 64-bit hashes to rows of counts, as sorted arrays in memory-mapped files.
 
-The leading bits of a hash pick its shard, which is one file, and the next bits a bucket of about a
-dozen entries there. So only the rest of the hash is stored, beside the number of the entry's row in
-the shard's table of distinct rows. Most n-grams have the same few counts, so that takes a byte.
+The leading bits of a hash pick its shard, and the next bits a bucket of about a dozen entries.
+So only the rest of the hash is stored, beside the number of the entry's row in the shard's table of
+distinct rows. Most n-grams have the same few counts, so that takes a byte.
+
+Tasks write a shard each, and the shards are then bound into a few files, the *volumes*. A lookup
+searches all shards of a volume in step, so its cost does not depend on their number.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
@@ -21,13 +25,15 @@ from pyspark import SparkFiles
 
 from hoopline.llm import arrays
 
-# The shards that a worker keeps mapped, well below the operating system's usual limit.
-_MAPPED_SHARDS = 16_384
+_VOLUME_BITS = 4
+
+# The volumes that a worker keeps mapped, which is enough for several models.
+_MAPPED_VOLUMES = 1024
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """The files `<prefix>-<shard>` for 2 ** `shard_bits` shards, with `width` counts per hash.
+    """The files `<prefix>-<volume>` for 2 ** `shard_bits` shards, with `width` counts per hash.
 
     With four `key_bytes`, fewer than one lookup in 250 million finds another hash's counts.
     """
@@ -37,56 +43,106 @@ class HashArrays:
     width: int
     key_bytes: int = 4
 
-    def write(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
-        """Store a shard's ascending `hashes`; `counts` has a column for each."""
+    @property
+    def volumes(self) -> int:
+        return 1 << min(self.shard_bits, _VOLUME_BITS)
+
+    @property
+    def volume_shards(self) -> int:
+        return (1 << self.shard_bits) // self.volumes
+
+    def write(self, drafts: str, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
+        """Put a shard's ascending `hashes`, with a column of `counts` each, in folder `drafts`."""
         distinct = arrays.HashGroups(column_hashes(counts))
-        table = counts[:, distinct.firsts]
-        numbers = distinct.spread(np.arange(table.shape[1], dtype=_number_type(table.shape[1])))
-        buckets, keys = self._split(hashes, len(hashes))
-        starts = np.searchsorted(buckets, np.arange((1 << _bucket_bits(len(hashes))) + 1))
-        sizes = np.array([len(hashes), table.shape[1]], np.int64)
-        write_file(f"{self.prefix}-{shard}", sizes, table, keys, starts.astype(np.int32), numbers)
+        table = counts[:, distinct.firsts].T
+        numbers = distinct.spread(np.arange(len(table), dtype=np.min_scalar_type(len(table))))
+        bits = max(0, len(hashes).bit_length() - 4)
+        buckets, keys = self._split(hashes, np.uint64(bits))
+        starts = np.searchsorted(buckets, np.arange((1 << bits) + 1)).astype(np.int32)
+        sections = [part.tobytes() for part in (table, keys, starts, numbers)]
+        sections = [section + bytes(8 + -len(section) % 8) for section in sections]
+        offsets = arrays.bounds_of(list(map(len, sections)))
+        layout = _Layout(*offsets[:4], len(hashes), len(table), bits, numbers.itemsize)
+        write_file(self._draft(drafts, shard), [*sections, np.array(layout).tobytes()])
+
+    def bind(self, drafts: str, volume: int) -> None:
+        """Copy a volume's shards into its file, one at a time. Their layouts come last."""
+
+        def contents() -> Iterator[bytes]:
+            layouts, size = [], 0
+            for shard in range(volume * self.volume_shards, (volume + 1) * self.volume_shards):
+                content = read_file(self._draft(drafts, shard))
+                layouts.append(np.frombuffer(content[-_LAYOUT_BYTES:], np.int64).copy())
+                layouts[-1][:4] += size
+                size += len(content) - _LAYOUT_BYTES
+                yield content[:-_LAYOUT_BYTES]
+            yield np.stack(layouts, axis=1).tobytes()
+
+        write_file(f"{self.prefix}-{volume}", contents())
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """A column of counts for each hash, all zeros for one that is not stored."""
         groups = arrays.HashGroups(hashes)
-        shards = shard_of(groups.hashes, self.shard_bits)
-        bounds = arrays.run_bounds(shards)
+        volumes, shards = np.divmod(shard_of(groups.hashes, self.shard_bits), self.volume_shards)
+        bounds = arrays.run_bounds(volumes)
         counts = np.zeros((self.width, len(shards)), np.int64)
-        for number, low, high in zip(shards[bounds[:-1]].tolist(), bounds, bounds[1:]):
-            shard = _mapped(self, number)
-            if len(shard.keys):
-                wanted = self._split(groups.hashes[low:high], len(shard.keys))
-                counts[:, low:high] = shard.search(*wanted)
+        for volume, own in zip(volumes[bounds[:-1]].tolist(), map(slice, bounds, bounds[1:])):
+            counts[:, own] = self._search(*self._open(volume, shards[own]), groups.hashes[own])
         return counts.take(groups.spread(np.arange(len(shards))), axis=1)
 
-    def histogram(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def histogram(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct columns of counts, and how many hashes have each."""
-        shard = _mapped(self, number)
-        return shard.table, np.bincount(shard.numbers, minlength=shard.table.shape[1])
+        data, at = self._open(*divmod(shard, self.volume_shards))
+        table = np.frombuffer(data, np.int64, at.rows * self.width, at.table)
+        numbers = np.frombuffer(data, f"<u{at.number_bytes}", at.entries, at.numbers)
+        return table.reshape(-1, self.width).T, np.bincount(numbers, minlength=at.rows)
+
+    def _open(self, volume: int, shards: np.ndarray | int) -> tuple[np.ndarray, _Layout]:
+        data = _mapped(f"{self.prefix}-{volume}")
+        layouts = data[-_LAYOUT_BYTES * self.volume_shards :].view(np.int64)
+        return data, _Layout(*layouts.reshape(-1, self.volume_shards).take(shards, axis=1))
+
+    def _search(self, data: np.ndarray, at: _Layout, hashes: np.ndarray) -> np.ndarray:
+        """Binary searches within the buckets, all in step, for the last key that is not greater."""
+        buckets, wanted = self._split(hashes, at.bucket_bits.view(np.uint64))
+        keys, starts = data.view(wanted.dtype), data.view(np.int32)
+        first = at.keys // self.key_bytes
+        position, end = (first + starts[at.starts // 4 + buckets + step] for step in (0, 1))
+        for bit in reversed(range(int((end - position).max()).bit_length())):
+            ahead = position + (1 << bit)
+            onward = (ahead < end) & (keys.take(ahead, mode="clip") <= wanted)
+            position += onward.astype(np.int64) << bit
+        found = (position < end) & (keys[position] == wanted)
+
+        four_bytes_at = np.ndarray(len(data) - 3, "<u4", data, strides=(1,))
+        numbers = four_bytes_at[at.numbers + (position - first) * at.number_bytes]
+        rows = at.table // 8 + (numbers & (1 << 8 * at.number_bytes) - 1) * self.width
+        return data.view(np.int64).take(rows + np.arange(self.width)[:, None], mode="clip") * found
+
+    def _split(self, hashes: np.ndarray, bucket_bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets and keys of `hashes`."""
+        rest = hashes << self.shard_bits
+        keys = rest << bucket_bits >> 64 - 8 * self.key_bytes
+        return shard_of(rest, bucket_bits), keys.astype(f"<u{self.key_bytes}")
+
+    def _draft(self, drafts: str, shard: int) -> str:
+        return f"{drafts}/{self.prefix.rpartition('/')[2]}-{shard}"
 
-    def _split(self, hashes: np.ndarray, entries: int) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets and keys of `hashes` in a shard of that many `entries`."""
-        rest, bits = hashes << self.shard_bits, _bucket_bits(entries)
-        keys = rest << bits >> 64 - 8 * self.key_bytes
-        return shard_of(rest, bits), keys.astype(f"<u{self.key_bytes}")
 
+class _Layout(NamedTuple):
+    """The byte offsets of a shard's four sections, and their sizes."""
 
-class _Shard(NamedTuple):
     table: np.ndarray
     keys: np.ndarray
     starts: np.ndarray
     numbers: np.ndarray
+    entries: np.ndarray
+    rows: np.ndarray
+    bucket_bits: np.ndarray
+    number_bytes: np.ndarray
 
-    def search(self, buckets: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Binary searches within the buckets, all in step, for the last key that is not greater."""
-        position, end = self.starts[buckets].astype(np.int64), self.starts[buckets + 1]
-        for bit in reversed(range(int((end - position).max()).bit_length())):
-            ahead = position + (1 << bit)
-            onward = (ahead < end) & (self.keys.take(ahead, mode="clip") <= keys)
-            position += onward.astype(np.int64) << bit
-        found = (position < end) & (self.keys.take(position, mode="clip") == keys)
-        return self.table.take(self.numbers.take(position, mode="clip"), axis=1) * found
+
+_LAYOUT_BYTES = 8 * len(_Layout._fields)
 
 
 def shard_of(hashes: np.ndarray, shard_bits: int) -> np.ndarray:
@@ -101,13 +157,13 @@ def column_hashes(rows: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def write_file(location: str, *contents: np.ndarray | bytes) -> None:
+def write_file(location: str, contents: Iterable[bytes]) -> None:
     """Write under another name first, so that no one sees the half of a task that was lost."""
     file_system, path = _resolve(location)
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     with file_system.open_output_stream(draft, compression=None) as stream:
         for content in contents:
-            stream.write(content if isinstance(content, bytes) else content.tobytes())
+            stream.write(content)
     file_system.move(draft, path)
 
 
@@ -123,35 +179,16 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(location)
 
 
-@lru_cache(maxsize=_MAPPED_SHARDS)
-def _mapped(owner: HashArrays, shard: int) -> _Shard:
-    """A mounted folder is mapped in place. From any other store the executor first fetches a copy
-    of the shard into the area where Spark keeps an application's files."""
-    location = f"{owner.prefix}-{shard}"
+@lru_cache(maxsize=_MAPPED_VOLUMES)
+def _mapped(location: str) -> np.ndarray:
+    """A mounted file is mapped in place. From any other store the executor first fetches a copy
+    into the area where Spark keeps an application's files."""
     file_system, path = _resolve(location)
     if not isinstance(file_system, fs.LocalFileSystem):
         name = xxhash.xxh3_128_hexdigest(location.encode())
-        path = os.path.join(SparkFiles.getRootDirectory(), f"shard-{name}")
+        source, path = path, os.path.join(SparkFiles.getRootDirectory(), f"volume-{name}")
         if not os.path.exists(path):
-            write_file(path, read_file(location))
-
+            with file_system.open_input_stream(source, compression=None) as stream:
+                write_file(path, iter(lambda: stream.read(1 << 24), b""))
     with pa.memory_map(path) as file:
-
-        def next_array(dtype, length: int) -> np.ndarray:
-            return np.frombuffer(file.read_buffer(length * np.dtype(dtype).itemsize), dtype)
-
-        entries, columns = next_array(np.int64, 2).tolist()
-        return _Shard(
-            table=next_array(np.int64, owner.width * columns).reshape(owner.width, columns),
-            keys=next_array(f"<u{owner.key_bytes}", entries),
-            starts=next_array(np.int32, (1 << _bucket_bits(entries)) + 1),
-            numbers=next_array(_number_type(columns), entries),
-        )
-
-
-def _bucket_bits(entries: int) -> int:
-    return max(0, entries.bit_length() - 4)
-
-
-def _number_type(columns: int) -> np.dtype:
-    return np.min_scalar_type(columns)
+        return np.frombuffer(file.read_buffer(), np.uint8)

@@ -19,6 +19,7 @@ from hoopline.llm import arrays
 from hoopline.llm.corpus import Corpus, texts_of
 from hoopline.llm.hash_arrays import column_hashes, read_file, write_file
 from hoopline.llm.ngram_counts import NgramTables, Tokens
+from hoopline.llm.words import new_secret
 from hoopline.sources.folders import exists, hadoop_path
 
 ORDER = 3
@@ -59,17 +60,22 @@ class KneserNeyModel:
 
         # Workers keep files mapped, so every training has file names of its own.
         name, shard_bits = uuid.uuid4().hex, (corpus.parts(SHARD_BYTES) - 1).bit_length()
-        tables = NgramTables(f"{folder}/{name}", order, shard_bits)
+        tables = NgramTables(f"{folder}/{name}", order, shard_bits, new_secret())
         tables.count(corpus)
-        manifest = {"name": name, "shard_bits": shard_bits, "summaries": tables.summaries(corpus)}
-        write_file(f"{folder}/{_MANIFEST}", json.dumps(manifest).encode())
+        manifest = {
+            "name": name,
+            "shard_bits": shard_bits,
+            "secret": tables.secret,
+            "summaries": tables.summaries(corpus),
+        }
+        write_file(f"{folder}/{_MANIFEST}", [json.dumps(manifest).encode()])
         return cls.load(folder)
 
     @classmethod
     def load(cls, folder: str) -> KneserNeyModel:
         manifest = json.loads(read_file(f"{folder}/{_MANIFEST}"))
-        order = len(manifest["summaries"]) - 1
-        tables = NgramTables(f"{folder}/{manifest['name']}", order, manifest["shard_bits"])
+        prefix, order = f"{folder}/{manifest['name']}", len(manifest["summaries"]) - 1
+        tables = NgramTables(prefix, order, manifest["shard_bits"], manifest["secret"])
         return cls(tables, manifest["summaries"])
 
     @property

@@ -14,12 +14,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.llm import arrays
@@ -28,7 +29,8 @@ from hoopline.llm.hash_arrays import HashArrays, column_hashes, shard_of
 from hoopline.llm.shuffles import deal
 from hoopline.llm.words import Words
 from hoopline.llm.workers import ARROW_BATCH_BYTES, make_room
-from hoopline.sources.scratch import releasing_shuffles
+from hoopline.sources.folders import qualified
+from hoopline.sources.scratch import releasing_shuffles, temporary_folder
 
 # A word that the vocabulary lacks looks up as id 0. Id 1 pads the start of a text.
 _BEGIN_ID = 1
@@ -61,6 +63,7 @@ class NgramTables:
     prefix: str
     order: int
     shard_bits: int
+    secret: str
 
     @property
     def vocabulary(self) -> HashArrays:
@@ -71,7 +74,7 @@ class NgramTables:
         return HashArrays(f"{self.prefix}-{n}-grams", self.shard_bits, 1 if n == self.order else 5)
 
     def tokens(self, texts: pa.Array) -> Tokens:
-        hashes, bounds = _token_hashes(texts)
+        hashes, bounds = self._token_hashes(texts)
         occurrences, word_ids = self.vocabulary.lookup(hashes)
         padding = self.order - 1
         positions = np.arange(len(hashes)) + padding * (arrays.owners(bounds) + 1)
@@ -81,12 +84,17 @@ class NgramTables:
 
     def count(self, corpus: Corpus) -> None:
         """Write all tables. A task that runs twice writes the same file twice."""
-        words = corpus.map_batches(self._count_words, _PARCELS, _SUMMED_BYTES)
-        _run(self._by_shard(words, self._store_words))
-        parcels = corpus.map_batches(self._count_ngrams, _PARCELS, _SUMMED_BYTES)
-        for n in range(self.order, 0, -1):
-            parcels = self._by_shard(parcels, partial(self._store_ngrams, n))
-        _run(parcels)
+        spark = corpus.spark
+        with temporary_folder(spark, "shards") as folder:
+            drafts = qualified(spark, folder)
+            words = corpus.map_batches(self._count_words, _PARCELS, _SUMMED_BYTES)
+            _run(self._by_shard(words, partial(self._store_words, drafts)))
+            _bind(spark, [self.vocabulary], drafts)
+            parcels = corpus.map_batches(self._count_ngrams, _PARCELS, _SUMMED_BYTES)
+            for n in range(self.order, 0, -1):
+                parcels = self._by_shard(parcels, partial(self._store_ngrams, drafts, n))
+            _run(parcels)
+            _bind(spark, [self.ngrams(n + 1) for n in range(self.order)], drafts)
 
     def summaries(self, corpus: Corpus) -> list[list[int]]:
         """For the words and then each order: the total count, the number of entries with a count
@@ -108,6 +116,12 @@ class NgramTables:
         totals = sorted(parts.groupBy("figure").sum("value").collect())
         return np.reshape([total for _, total in totals], (len(tables), 6)).tolist()
 
+    def _token_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        make_room()
+        words = Words(pc.ascii_lower(texts), secret=self.secret)
+        hashes = np.insert(words.hashes, words.bounds[1:], _END_HASH)
+        return hashes, arrays.bounds_of(words.counts + 1)
+
     def _by_shard(
         self, parcels: DataFrame, step: Callable[[int, list[bytes]], list[pa.RecordBatch]]
     ) -> DataFrame:
@@ -123,18 +137,18 @@ class NgramTables:
         return dealt.groupBy("shard").applyInArrow(run, _PARCELS)
 
     def _count_words(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = arrays.HashGroups(_token_hashes(texts_of(batch))[0])
+        words = arrays.HashGroups(self._token_hashes(texts_of(batch))[0])
         records = np.stack([words.hashes.view(np.int64), words.sizes])
         return _parcels(shard_of(words.hashes, self.shard_bits), records)
 
-    def _store_words(self, shard: int, parcels: list[bytes]) -> list[pa.RecordBatch]:
+    def _store_words(self, drafts: str, shard: int, parcels: list[bytes]) -> list[pa.RecordBatch]:
         """Frequent words get small ids, which makes n-grams compress well."""
         hashes, occurrences = _unpack(parcels, 2)
         words = arrays.HashGroups(hashes.view(np.uint64))
         occurrences = words.reduce(np.add, occurrences)
         ranks = np.argsort(np.argsort(-occurrences, kind="stable"))
         ids = _FIRST_WORD_ID + (ranks << self.shard_bits | shard)
-        self.vocabulary.write(shard, words.hashes, np.stack([occurrences, ids]))
+        self.vocabulary.write(drafts, shard, words.hashes, np.stack([occurrences, ids]))
         return []
 
     def _count_ngrams(self, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -142,11 +156,13 @@ class NgramTables:
         ngrams = tokens.ngrams(self.order, tokens.positions)
         return self._send(ngrams, np.ones((1, ngrams.shape[1]), np.int64))
 
-    def _store_ngrams(self, n: int, shard: int, parcels: list[bytes]) -> list[pa.RecordBatch]:
+    def _store_ngrams(
+        self, drafts: str, n: int, shard: int, parcels: list[bytes]
+    ) -> list[pa.RecordBatch]:
         """Store a shard of order `n`, and tell the order below about its suffixes and contexts."""
         table = self.ngrams(n)
         hashes, ngrams, counts = _summed(*np.split(_unpack(parcels, n + table.width), [n]))
-        table.write(shard, hashes, counts)
+        table.write(drafts, shard, hashes, counts)
         if n == 1:
             return []
         ngrams, count = ngrams[:, counts[0] > 0], counts[0, counts[0] > 0]
@@ -172,11 +188,14 @@ def _run(steps: DataFrame) -> None:
         steps.write.format("noop").mode("append").save()
 
 
-def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    make_room()
-    words = Words(pc.ascii_lower(texts))
-    hashes = np.insert(words.hashes, words.bounds[1:], _END_HASH)
-    return hashes, arrays.bounds_of(words.counts + 1)
+def _bind(spark: SparkSession, tables: list[HashArrays], drafts: str) -> None:
+    def bind(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for table, volume in product(tables, batch["id"].to_pylist()):
+                table.bind(drafts, volume)
+            yield batch
+
+    _run(spark.range(tables[0].volumes).mapInArrow(bind, "id long"))
 
 
 def _summed(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

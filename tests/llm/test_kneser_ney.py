@@ -9,7 +9,15 @@ from pyarrow import fs
 
 from hoopline.llm import arrays, hash_arrays
 from hoopline.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel
-from tests.llm.samples import ODD_TEXTS, by_id, frame, lowered_words, mixed_texts, untidy
+from tests.llm.samples import (
+    CRAFTED_TEXTS,
+    ODD_TEXTS,
+    by_id,
+    frame,
+    lowered_words,
+    mixed_texts,
+    untidy,
+)
 
 BEGIN, END = " begin", " end"
 
@@ -70,7 +78,7 @@ def chained_texts(seed, count):
 
 @pytest.mark.parametrize("order", [1, 3, 5])
 def test_scores_equal_the_textbook_model(spark, tmp_path, order):
-    training = chained_texts(0, 300) + ODD_TEXTS
+    training = CRAFTED_TEXTS + chained_texts(0, 300) + ODD_TEXTS
     texts = mixed_texts() | dict(enumerate(training[:20] + chained_texts(1, 20), start=1000))
     KneserNeyModel.train(untidy(spark, enumerate(training)), str(tmp_path), order)
     model, plain = KneserNeyModel.load(str(tmp_path)), PlainModel(training, order)
@@ -119,5 +127,25 @@ def test_arrays_in_a_remote_store_are_fetched_and_then_mapped(spark, tmp_path, m
     )
     hashes = np.sort(arrays.mix(np.arange(1, 101, dtype=np.uint64)))
     table = hash_arrays.HashArrays("far://counts", shard_bits=0, width=1)
-    table.write(0, hashes[::2], np.arange(1, 51)[None])
+    (tmp_path / "drafts").mkdir()
+    table.write("far://drafts", 0, hashes[::2], np.arange(1, 51)[None])
+    table.bind("far://drafts", 0)
     assert table.lookup(hashes[:6]).tolist() == [[1, 0, 2, 0, 3, 0]]
+
+
+@pytest.mark.parametrize("shard_bits", [0, 7, 13])
+def test_a_lookup_takes_a_few_steps_however_many_shards_there_are(tmp_path, shard_bits):
+    hashes = np.sort(arrays.mix(np.arange(1, 140_001, dtype=np.uint64)))
+    counts = np.stack([np.arange(140_000), np.arange(140_000) % 7 + 1]) * (np.arange(140_000) % 2)
+    stored, table = hashes[1::2], hash_arrays.HashArrays(f"{tmp_path}/counts", shard_bits, width=2)
+    bounds = np.searchsorted(hash_arrays.shard_of(stored, shard_bits), range(2**shard_bits + 1))
+    drafts = tmp_path / "drafts"
+    drafts.mkdir()
+    for shard, own in enumerate(map(slice, bounds, bounds[1:])):
+        table.write(str(drafts), shard, stored[own], counts[:, 1::2][:, own])
+    for volume in range(table.volumes):
+        table.bind(str(drafts), volume)
+
+    hash_arrays._mapped.cache_clear()
+    assert np.array_equal(table.lookup(hashes[::-1]), counts[:, ::-1])
+    assert sum(hash_arrays._mapped.cache_info()[:2]) <= 16
