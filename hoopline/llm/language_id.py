@@ -29,9 +29,7 @@ UNDETERMINED = "und"
 # The bounded sample that a model is fitted on.
 TEXTS_PER_LANGUAGE = 1000
 LANDMARKS_PER_LANGUAGE = 96
-MAX_LANGUAGES = 1000
-
-# More landmarks are not chosen, whatever the number of languages, as each task holds them all.
+MAX_TEXTS = 200_000
 MAX_LANDMARKS = 2048
 
 _LETTER = r"\p{L}"
@@ -97,19 +95,28 @@ class LanguageModel:
         texts_per_language: int = TEXTS_PER_LANGUAGE,
         landmarks_per_language: int = LANDMARKS_PER_LANGUAGE,
         ridge: float = 0.1,
+        max_texts: int = MAX_TEXTS,
+        max_landmarks: int = MAX_LANDMARKS,
     ) -> LanguageModel:
         """Learn from `text` and `lang`, on the `texts_per_language` texts with the smallest hashes.
 
+        Two totals bound the sample, however many labels there are. Languages enter it from the most
+        frequent on, as long as `max_texts` has room for `texts_per_language` more; by default the
+        model thus learns up to 200. If their landmarks would exceed `max_landmarks`, they share
+        that number equally. A task holds all landmarks, and 256 kB of weights per language.
+
         Rows without a language or a letter are ignored, and repeated ones count once. If no row
         is left, the model knows no language.
         """
         prepare_workers(labelled.sparkSession)
-        sample = materialize(_sample(labelled, texts_per_language), "language-sample")
+        texts_per_language = min(texts_per_language, max_texts)
+        room = min(max_texts // texts_per_language, max_landmarks)
+        sample = materialize(_sample(labelled, texts_per_language, room), "language-sample")
         languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
         if not languages:
             return cls(kernel, (), np.zeros((1 << kernel.bits, 0), np.float32))
 
-        each = min(landmarks_per_language, MAX_LANDMARKS // len(languages))
+        each = min(landmarks_per_language, max_landmarks // len(languages))
         landmarks = _Landmarks.of(sample.where(F.col("rank") <= each), kernel)
         gram, moments = _normal_equations(sample, kernel, landmarks, languages)
         coefficients, *_ = np.linalg.lstsq(gram + ridge * landmarks.gram(), moments, rcond=1e-10)
@@ -205,8 +212,8 @@ def _norms(bitmaps: np.ndarray) -> np.ndarray:
     return np.sqrt([[np.count_nonzero(row)] for row in bitmaps])
 
 
-def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
-    """Each language's distinct texts with the smallest hashes, numbered in `rank`.
+def _sample(labelled: DataFrame, texts_per_language: int, languages: int) -> DataFrame:
+    """For the most frequent `languages`, the distinct texts with the smallest hashes, by `rank`.
 
     The languages are counted first, so that only about twice the sample has to be ranked.
     """
@@ -215,9 +222,7 @@ def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     rows = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
-    sizes = sizes.limit(MAX_LANGUAGES + 1).toArrow()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang holds more than {MAX_LANGUAGES} languages")
+    sizes = sizes.orderBy(F.desc("texts"), "lang").limit(languages).toArrow()
 
     sized = rows.join(F.broadcast(spark.createDataFrame(sizes)), "lang")
     likely = sized.where(F.col("draw") * F.col("texts") <= 2 * texts_per_language + 100).distinct()

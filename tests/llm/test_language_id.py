@@ -50,6 +50,35 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
     assert fitted.values(texts) == pytest.approx(expected, abs=1e-3)
 
 
+def test_with_few_landmarks_it_is_ridge_regression_on_nystrom_features(spark):
+    rows, kernel = labelled(0, 90, words=4), SpectrumKernel()
+    by_hash = frame(spark, rows).selectExpr("*", "xxhash64(text) AS draw").orderBy("draw").collect()
+    ids = ([row.doc_id for row in by_hash if row.lang == name] for name in SYLLABLES)
+    chosen = [key for own in ids for key in own[:5]]
+    texts = pa.array([text for _, text, _ in rows])
+    presence = kernel.presence(texts).astype(float)
+    presence /= np.linalg.norm(presence, axis=1, keepdims=True)
+    to_landmarks = presence @ presence[chosen].T
+    scales, axes = np.linalg.eigh(to_landmarks[chosen])
+    features = to_landmarks @ axes / np.sqrt(scales)
+    targets = np.array([[language == name for name in SYLLABLES] for *_, language in rows], float)
+    weights = np.linalg.solve(features.T @ features + 0.1 * np.eye(15), features.T @ targets)
+    for bound in ({"landmarks_per_language": 5}, {"max_landmarks": 16}):
+        fitted = LanguageModel.fit(frame(spark, rows), **bound)
+        assert fitted.values(texts) == pytest.approx(features @ weights, abs=1e-3)
+
+
+def test_thousands_of_stray_labels_leave_room_for_the_real_languages(spark):
+    strays = [(key, f"stray {key}", f"label {key}") for key in range(3000)]
+    fitted = LanguageModel.fit(frame(spark, labelled(0, 100) + strays), max_texts=5000)
+    assert len(fitted.languages) == 5 and fitted.languages[:3] == tuple(SYLLABLES)
+
+
+def test_of_languages_that_tie_the_first_by_name_wins(spark):
+    rows = frame(spark, [(1, "the same text", "zz"), (2, "the same text", "mm")])
+    assert {row[-2:] for row in LanguageModel.fit(rows).predict(rows).collect()} == {("mm", 0.5)}
+
+
 def test_a_rare_language_survives_sampling_beside_a_flood_of_copies(spark):
     rows = [*labelled(0, 600), *((key, "tanris mole", "aa") for key in range(3000)), (0, "x", "zz")]
     fitted = LanguageModel.fit(frame(spark, rows), texts_per_language=5)
