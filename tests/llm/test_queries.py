@@ -1,7 +1,10 @@
 """The ready-made queries on the smallest sample table, against plain Python."""
 
 import hashlib
+import math
+import re
 import zlib
+from collections import Counter
 from functools import partial
 from itertools import accumulate
 from statistics import fmean
@@ -9,10 +12,13 @@ from statistics import fmean
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from hoopline.llm import queries
+from hoopline.llm.tokenizing import tokenizer_path
 from tests.compare import run_all
-from tests.llm import test_jaccard_join, test_quality, test_substring_dedup
+from tests.llm import test_jaccard_join, test_kneser_ney, test_quality, test_substring_dedup
+from tests.llm.samples import words_of
 
 # Query: the columns that it starts with.
 COLUMNS = {
@@ -87,6 +93,14 @@ def test_the_language_model_beats_its_base_on_held_out_documents(result):
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
 
 
+def test_language_model_scores_equal_the_textbook_model(result, texts):
+    rows = result(queries.language_model_scores)
+    plain = test_kneser_ney.PlainModel([texts[row.doc_id] for row in rows if not row.held_out], 3)
+    for row in rows:
+        probabilities = map(plain.probability, plain.ngrams(texts[row.doc_id]))
+        assert row.score == pytest.approx(sum(map(math.log10, probabilities)), rel=1e-9)
+
+
 def test_held_out_documents_get_their_language(result, documents):
     rows = result(queries.predicted_languages)
     held_out = [row for row in rows if zlib.crc32(b"%d" % row.doc_id) % 4 == 2]
@@ -116,10 +130,28 @@ def test_packed_pieces_leave_little_padding(result, texts, word_tokenizer, libra
     assert sum(piece.length for piece in pieces) > 0.99 * 4096 * (windows - 1)
 
 
-def test_sentencepiece_ids(result):
-    assert all(row.parity and row.round_trip for row in result(queries.sentencepiece_ids))
+def test_sentencepiece_ids(result, texts):
+    library = SentencePieceProcessor(tokenizer_path(queries.PIECE_MODEL))
+    for row in result(queries.sentencepiece_ids):
+        assert row.parity and row.round_trip and row.ids == library.encode(texts[row.doc_id])
 
 
 def test_quality_verdicts(result, texts):
     expected = [(key, *test_quality.plain_measures(text)) for key, text in texts.items()]
     assert [row[:7] for row in result(queries.quality_verdicts)] == expected
+
+
+def test_kept_documents_equal_a_plain_count_of_each_host_s_lines(result, documents, texts):
+    def lines(key):
+        spelled = filter(None, map(words_of, texts[key].split("\n")))
+        return [(re.sub("[0-9]+", "0", " ".join(line).lower()), len(line)) for line in spelled]
+
+    distinct = {(row["source"], row["text"]): key for key, row in documents.items() if lines(key)}
+    sizes = Counter(host for host, _ in distinct)
+    held = Counter((host, line) for (host, _), key in distinct.items() for line in dict(lines(key)))
+    for row in result(queries.quality_verdicts):
+        host = documents[row.doc_id]["source"]
+        limit = max(4, min(1000, 0.005 * sizes[host]))
+        removed = [words for line, words in lines(row.doc_id) if held[host, line] > limit]
+        assert (row.n_removed_lines, row.n_removed_words) == (len(removed), sum(removed))
+        assert row.kept == (not row.base_failed and 2 * sum(removed) <= row.n_words)
