@@ -6,10 +6,11 @@ window contains one of the earlier document's blocks.
 1. Probe. The blocks are the index. The run of a block's length at every word of every document
    is looked up in it. A run that equals a block other than itself is a *hit*, and so is that block.
 2. Extend. A hit is grown to a full window in each way that it can lie within one, and compared
-   with the hit blocks grown likewise. Overlapping matches join into maximal repeats.
+   with the hit blocks grown likewise. A match goes on word by word for as long as the next window
+   first occurs at the next word of the same source. That is a maximal exact repeat of that source.
 
 A passage shared by n documents has n squared pairs of hit and block. They are never formed: equal
-extensions collapse to their earliest document, which is all that a later one needs to know.
+extensions collapse to their earliest place, which is all that a later one needs to know.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ WINDOW_WORDS = 13
 
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long,"
-    " repeats array<struct<start: long, length: long, first_doc_id: long>>"
+    " repeats array<struct<start: long, length: long, first_doc_id: long, first_start: long>>"
 )
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
@@ -39,7 +40,20 @@ _NO_DOCUMENT = np.iinfo(np.int64).max
 # else, or very many plain runs. Those, like a clash of these short keys, only cost an extension.
 _BLOCK_WEIGHT = 254
 _PROBES = Tally("probes", np.add, np.uint32, np.uint8)
-_EXTENSIONS = Tally("extensions", np.minimum, np.uint64, np.int64)
+_PLACE = np.dtype([("doc_id", np.int64), ("word", np.uint32)])
+
+
+class _EarliestPlaces(Tally):
+    def combine(self, groups: arrays.HashGroups, values: np.ndarray) -> np.ndarray:
+        earliest = np.empty(len(groups.hashes), _PLACE)
+        earliest["doc_id"] = groups.reduce(self.operation, values["doc_id"])
+        is_first = values["doc_id"] == groups.spread(earliest["doc_id"])
+        offered = np.where(is_first, values["word"], np.iinfo(np.uint32).max)
+        earliest["word"] = groups.reduce(self.operation, offered)
+        return earliest
+
+
+_EXTENSIONS = _EarliestPlaces("extensions", np.minimum, np.uint64, _PLACE)
 
 
 def remove_repeats(
@@ -47,10 +61,11 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut out every word in a run of `window` words that a smaller `doc_id` also holds.
 
-    Returns per document the remaining `text`, `n_words` before the cut, `n_removed`, the maximal
-    `repeats` (first word, number of words, and the earliest document with one of their windows)
-    and the columns named in `carry`. Windows are compared by secret hashes, case included, and all
-    documents are judged as they came in. A cut word takes the white space after it along.
+    Returns per document the remaining `text`, `n_words` before the cut, `n_removed`, the `repeats`
+    and the columns named in `carry`. A repeat is `length` words from word `start` on, which stand
+    in `first_doc_id` from word `first_start` on; repeats of different sources may overlap. Windows
+    are compared by secret hashes, case included, and all documents are judged as they came in. A
+    cut word takes the white space after it along; the rest stays as it was.
 
     Repeats within one document stay. A null or empty text gives an empty one with no words, and a
     text shorter than the window is never cut. A carried column named like a result gives way to
@@ -88,13 +103,15 @@ class _Bundle:
         return Question(hashes, hashes, np.where(self.is_block, _BLOCK_WEIGHT, 1))
 
     def extensions(self, answers: pa.Table) -> tuple[np.ndarray, Question]:
-        """The starts of the windows around hits. Those around a block offer their document."""
+        """The starts of the windows around hits. Those around a block offer their place."""
         words = self.words
         hit = _PROBES.totals(self.probes(), answers) > _BLOCK_WEIGHT
         starts = words.window_starts(self.window)
         starts = starts[self._contain(starts, self.starts[hit])]
         has_block = self._contain(starts, self.starts[hit & self.is_block])
-        offered = np.where(has_block, self.ids[words.owners[starts]], _NO_DOCUMENT)
+        offered, owners = np.empty(len(starts), _PLACE), words.owners[starts]
+        offered["doc_id"] = np.where(has_block, self.ids[owners], _NO_DOCUMENT)
+        offered["word"] = (starts - words.bounds[owners]) * has_block
         routes, keys = (words.run_hashes(starts, self.window, seed) for seed in (1, 2))
         return starts, Question(routes, keys, offered)
 
@@ -102,29 +119,31 @@ class _Bundle:
         words = self.words
         starts, question = self.extensions(answers)
         earliest = _EXTENSIONS.totals(question, answers)
-        matched = earliest < self.ids[words.owners[starts]]
-        starts, earliest = starts[matched], earliest[matched]
-
-        opens = np.ones(len(starts), bool)
-        opens[1:] = (np.diff(starts) > self.window) | (np.diff(words.owners[starts]) > 0)
-        first = starts[opens]
-        stop = starts[np.roll(opens, -1)] + self.window
-        owner = words.owners[first]
+        matched = earliest["doc_id"] < self.ids[words.owners[starts]]
+        starts, sources = starts[matched], earliest[matched]
+        steps, source_starts = np.diff(starts), sources["word"].astype(np.int64)
+
+        def stretches(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Join the windows between `breaks`: which open a stretch, its first word and stop."""
+            opens = np.append(True, breaks)[: len(starts)]
+            return opens, starts[opens], starts[np.roll(opens, -1)] + self.window
+
+        other_source = sources["doc_id"][1:] != sources["doc_id"][:-1]
+        opens, first, stop = stretches((steps != 1) | (np.diff(source_starts) != 1) | other_source)
+        own_starts = first - words.bounds[words.owners[first]]
         repeats = pa.StructArray.from_arrays(
-            [
-                first - words.bounds[owner],
-                stop - first,
-                np.minimum.reduceat(earliest, np.flatnonzero(opens)),
-            ],
-            ["start", "length", "first_doc_id"],
+            [own_starts, stop - first, sources["doc_id"][opens], source_starts[opens]],
+            ["start", "length", "first_doc_id", "first_start"],
         )
-        bounds = np.searchsorted(first, words.bounds)
+        repeats = arrays.to_lists(repeats, np.searchsorted(first, words.bounds))
+
+        _, first, stop = stretches((steps > self.window) | (np.diff(words.owners[starts]) > 0))
         return {
             "doc_id": self.ids,
-            "text": self._texts_without(first, stop, owner),
+            "text": self._texts_without(first, stop, words.owners[first]),
             "n_words": words.counts,
-            "n_removed": arrays.sums(stop - first, bounds),
-            "repeats": arrays.to_lists(repeats, bounds),
+            "n_removed": arrays.sums(stop - first, np.searchsorted(first, words.bounds)),
+            "repeats": repeats,
         }
 
     def _contain(self, windows: np.ndarray, blocks: np.ndarray) -> np.ndarray:

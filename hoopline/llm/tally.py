@@ -55,7 +55,7 @@ class Tally:
     name: str
     operation: np.ufunc
     key_type: type
-    value_type: type
+    value_type: type | np.dtype
 
     def requests(self, question: Question, bundle: int, shards: int) -> pa.Table:
         groups = question.groups
@@ -67,7 +67,7 @@ class Tally:
                 "shard": shard[bounds[:-1]],
                 "sender": np.full(len(bounds) - 1, bundle),
                 "keys": arrays.to_binary(keys, bounds),
-                "values": arrays.to_binary(self._combine(groups, question.values), bounds),
+                "values": arrays.to_binary(self.combine(groups, question.values), bounds),
             }
         )
 
@@ -75,7 +75,7 @@ class Tally:
         keys, bounds = arrays.from_binary(requests["keys"], self.key_type)
         values, _ = arrays.from_binary(requests["values"], self.value_type)
         groups = arrays.HashGroups(keys)
-        totals = arrays.to_binary(groups.spread(self._combine(groups, values)), bounds)
+        totals = arrays.to_binary(groups.spread(self.combine(groups, values)), bounds)
         return requests.select(["shard", "sender"]).append_column("totals", totals)
 
     def totals(self, question: Question, answers: pa.Table) -> np.ndarray:
@@ -83,7 +83,7 @@ class Tally:
         own = answers.filter(pc.equal(answers["tally"], self.name)).sort_by("shard")
         return question.groups.spread(arrays.from_binary(own["totals"], self.value_type)[0])
 
-    def _combine(self, groups: arrays.HashGroups, values: np.ndarray) -> np.ndarray:
+    def combine(self, groups: arrays.HashGroups, values: np.ndarray) -> np.ndarray:
         combined = groups.reduce(self.operation, values.astype(np.int64, copy=False))
         return np.minimum(combined, np.iinfo(self.value_type).max).astype(self.value_type)
 

@@ -31,23 +31,28 @@ def test_kept_words_equal_brute_force(spark, window):
     result = by_id(remove_repeats(untidy(spark, texts.items()), window))
     kept = brute_force(texts, window)
     assert {key: words_of(row.text) for key, row in result.items()} == kept
+    words = {key: words_of(text) for key, text in texts.items()}
     for key, row in result.items():
-        assert row.n_words == len(words_of(texts[key])) == len(kept[key]) + row.n_removed
+        assert row.n_words == len(words[key]) == len(kept[key]) + row.n_removed
         assert row.n_removed or row.text == (texts[key] or "")
+        assert len({r.start + i for r in row.repeats for i in range(r.length)}) == row.n_removed
+        for start, length, source, at in row.repeats:
+            passage = words[key][start : start + length]
+            assert source < key and words[source][at : at + length] == passage
 
 
 def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
     rows = [(1, "a b c d e", "en"), (2, "p q r p q r"), (3, " x\ta b\nc d e  y\np q r\n", "de")]
     result = by_id(remove_repeats(frame(spark, rows), window=3, carry=["lang"]))
     assert result[2].text == "p q r p q r"
-    assert result[3] == (3, " x\ty\n", 10, 8, [(1, 5, 1), (7, 3, 2)], "de")
+    assert result[3] == (3, " x\ty\n", 10, 8, [(1, 5, 1, 0), (7, 3, 2, 0)], "de")
 
 
 def test_carried_columns_give_way_to_results_of_their_name(spark):
     rows = frame(spark, [(1, "a b c", "en"), (2, "x a b c", "de")])
     rows = rows.selectExpr("doc_id", "text", "'old' AS N_WORDS", "-1 AS n_removed", "lang")
     result = by_id(remove_repeats(rows, window=3, carry=[*rows.columns, "lang"]))
-    assert result[2] == (2, "x ", 4, 3, [(1, 3, 1)], "de")
+    assert result[2] == (2, "x ", 4, 3, [(1, 3, 1, 0)], "de")
 
 
 def test_a_passage_in_every_document_stays_in_the_first_only(spark):
