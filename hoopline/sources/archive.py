@@ -94,9 +94,15 @@ class RawFiles(FeedFiles):
         reader = self.spark.read.schema(f"body STRING, {to_ddl(self.feed.request)}")
         files = reader.options(basePath=self.folder, pathGlobFilter="*_*_*.json")
         part = "split_part(replace(_metadata.file_name, '.json'), '_', {})".format
+        # Spark takes each escaped byte of a folder's name for a character.
+        request = {
+            name: f"string(encode({name}, 'ISO-8859-1'))" if sql_type == "STRING" else name
+            for name, sql_type in self.feed.request.items()
+        }
         return files.text(paths, wholetext=True).select(
-            "*",
+            "body",
             *named(
+                request,
                 fetched_at=f"""to_timestamp_ntz({part(1)}, "yyyyMMdd'T'HHmmss.SSSSSS")""",
                 fetch_id=f"bigint({part(2)})",
                 http_status=f"int({part(3)})",

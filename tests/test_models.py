@@ -108,6 +108,16 @@ def test_a_forecast_depends_neither_on_its_own_game_nor_on_row_order(spark):
     assert last_forecast(rows) == last_forecast(altered[::-1]) is not None
 
 
+def test_forecasts_do_not_depend_on_the_number_of_shuffle_partitions(spark):
+    def forecasts(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        return by(train_score_model(split_by_time(session, season()), SMALL).forecasts, "game_id")
+
+    assert forecasts(1) == forecasts(7)
+
+
 def test_a_training_row_is_not_encoded_from_its_own_result(spark):
     games = spark.sql(
         """VALUES (1, 'AAA', 'BBB', 160, 'train'), (2, 'CCC', 'BBB', 999, 'test')
