@@ -1,8 +1,8 @@
 """The Spark jobs that grow forests, after PLANET (Panda et al., 2009).
 
-A forest's rows are dealt into *blocks* of bounded size, and a task takes a *tile*: one block and a
-share of the trees. The trees grow level by level. Every tile sums its rows by node, input and bin,
-these histograms meet in shards, and the best cut of each node joins a table of splits.
+A forest's rows are binned and dealt into *blocks* of bounded size, and a task takes a *tile*: one
+block and a share of the trees. The trees grow level by level. Every tile sums its rows by node,
+input and bin, these histograms meet in shards, and each node's best cut joins a table of splits.
 
 If a forest has a single block, its histograms are complete where they are made, and its tiles go on
 to the next level by themselves. The trees are the same either way, and on any cluster.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hoopline.functions.sql import named
 from hoopline.models.histograms import Block, ForestSettings, Histogram, quantile_cuts
-from hoopline.models.trees import SPLIT_COLUMNS, Splits, to_matrix
+from hoopline.models.trees import FIRST_SLOT, SPLIT_COLUMNS, Splits, to_lists, to_matrix
 from hoopline.operators.joins import skew_join, union_all
 from hoopline.operators.ranking import first_per_key
 from hoopline.sources.scratch import materialize, write_down
@@ -34,6 +34,9 @@ BLOCK_ROWS = 1 << 18
 CUT_SAMPLE_ROWS = 10_000
 
 SPLITS = f"forest STRING, {SPLIT_COLUMNS}"
+_CELLS = "forest STRING, tree BIGINT, shard BIGINT, keys BINARY, sums BINARY"
+
+_PACKED_ROWS = 4096
 
 # A task grows as many trees side by side as have about this many rows between them.
 _DRAWS_AT_ONCE = 8_000
@@ -60,23 +63,36 @@ class Growth:
         self.profiles = profiles.select("*", *layout)
 
     def splits(self) -> DataFrame:
-        grown = self._on_tiles("blocks = 1", _grow_whole, SPLITS)
-        return union_all([write_down(grown, "splits"), *self._levels()])
+        """Trees grow on bins, so at the end each threshold becomes the cut above its bin."""
+        whole = self._on_tiles(self._blocks("blocks = 1"), _grow_whole, SPLITS)
+        grown = union_all([whole, *self._levels()])
+        cut = f"if(node > 0 AND input < {FIRST_SLOT}, cuts[int(input)][int(threshold)], threshold)"
+        placed = skew_join(grown, self.profiles, ["forest"]).withColumn("threshold", F.expr(cut))
+        return write_down(placed.select(grown.columns), "splits")
+
+    def _blocks(self, forests: str) -> DataFrame:
+        """The rows of the forests that meet a condition, binned and `packed` by the thousand."""
+        profiles = self.profiles.where(forests)
+        rows = skew_join(self.rows, profiles.select("forest", "blocks"), ["forest"])
+        return self._meet(
+            "block",
+            _pack,
+            "forest STRING, block BIGINT, blocks BIGINT, shares BIGINT, packed BINARY",
+            profile=profiles.selectExpr("*", _each("block", "blocks")),
+            rows=rows.selectExpr("*", "pmod(xxhash64(row_id), blocks) AS block"),
+        )
 
     def _levels(self) -> list[DataFrame]:
         """The splits of the forests with several blocks."""
         if not self.has_large_forest:
             return []
-        roots = self._on_tiles("blocks > 1", _sum_roots, SPLITS)
-        roots = self._meet(["forest", "tree"], _merge_roots, SPLITS, splits=roots)
+        blocks = write_down(self._blocks("blocks > 1"), "blocks")
+        roots = self._on_tiles(blocks, _sum_roots, SPLITS)
+        roots = self._meet("tree", _merge_roots, SPLITS, splits=roots)
         levels = [write_down(roots, "splits")]
         for depth in range(self.settings.max_depth):
-            cells = self._on_tiles(
-                "blocks > 1",
-                partial(_fill_histograms, depth=depth),
-                "forest STRING, tree BIGINT, shard BIGINT, keys BINARY, sums BINARY",
-                union_all(levels),
-            )
+            fill = partial(_fill_histograms, depth=depth)
+            cells = self._on_tiles(blocks, fill, _CELLS, union_all(levels))
             level = write_down(self._best_splits(cells, levels[-1]), "splits")
             if level.isEmpty():
                 break
@@ -85,52 +101,40 @@ class Growth:
 
     def _best_splits(self, cells: DataFrame, parents: DataFrame) -> DataFrame:
         """A tree has as many shards as blocks. Each proposes a cut per node, and the best wins."""
-        shards = self.profiles.selectExpr("*", "explode(sequence(0L, blocks - 1)) AS shard")
         proposals = self._meet(
-            ["forest", "tree", "shard"],
+            f"shard * {self.settings.trees} + tree",
             partial(_propose_splits, settings=self.settings),
             SPLITS,
             cells=cells,
-            profile=skew_join(parents.select("forest", "tree").distinct(), shards, ["forest"]),
-            splits=skew_join(parents, shards.select("forest", "shard"), ["forest"]),
+            splits=self._with_layout(parents).selectExpr("*", _each("shard", "blocks")),
         )
         return first_per_key(proposals, ["forest", "tree", "node"], ["gain DESC", "lot DESC"])
 
     def _on_tiles(
-        self, forests: str, step: Callable, schema: str, splits: DataFrame | None = None
+        self, blocks: DataFrame, step: Callable, schema: str, splits: DataFrame | None = None
     ) -> DataFrame:
-        """Run `step` on each tile of the forests that meet a condition, with its `splits`."""
-        profiles, settings = self.profiles.where(forests), self.settings
-        layout = profiles.drop("cuts")
-        each_block = "explode(sequence(0L, blocks - 1)) AS block"
-        each_share = "explode(sequence(0L, shares - 1)) AS share"
-        own_block = "pmod(xxhash64(row_id), blocks) AS block"
-        parts = {
-            "profile": profiles.selectExpr("*", each_block).selectExpr("*", each_share),
-            "rows": skew_join(self.rows, layout, ["forest"]).selectExpr(
-                *self.rows.columns, own_block, each_share
-            ),
-        }
+        """Run `step` on each tile of `blocks`, which also gets the `splits` of its trees."""
+        parts, settings = {"rows": blocks.selectExpr("*", _each("share", "shares"))}, self.settings
         if splits is not None:
-            parts["splits"] = skew_join(splits, layout, ["forest"]).selectExpr(
-                *splits.columns, each_block, "tree % shares AS share"
-            )
+            own_tiles = (_each("block", "blocks"), "tree % shares AS share")
+            parts["splits"] = self._with_layout(splits).selectExpr("*", *own_tiles)
 
         def on_tile(pieces: Iterator[Parts]) -> Iterator[dict]:
             tile = _gather(pieces)
-            profile = tile["profile"].to_pylist()[0]
-            block = Block(tile.pop("rows"), np.array(profile["cuts"]), settings)
-            return step(block, np.arange(profile["share"], settings.trees, profile["shares"]), tile)
+            packs = (pa.ipc.open_stream(pack.as_buffer()) for pack in tile["rows"]["packed"])
+            block = Block(pa.concat_tables(pack.read_all() for pack in packs), settings)
+            share, shares = (tile["rows"][name][0].as_py() for name in ("share", "shares"))
+            return step(block, np.arange(share, settings.trees, shares), tile)
 
-        return self._meet(["forest", "block", "share"], on_tile, schema, **parts)
+        return self._meet("block * shares + share", on_tile, schema, **parts)
 
-    def _meet(
-        self, key: Sequence[str], step: Callable, schema: str, **parts: DataFrame
-    ) -> DataFrame:
-        """A cogroup of several tables in which both the input and the output come in pieces.
+    def _with_layout(self, splits: DataFrame) -> DataFrame:
+        return skew_join(splits, self.profiles.select("forest", "blocks", "shares"), ["forest"])
+
+    def _meet(self, number: str, step: Callable, schema: str, **parts: DataFrame) -> DataFrame:
+        """A cogroup by `forest` and by SQL for a `number`, whose input and output come in pieces.
 
-        The key starts with `forest`. Its other columns are small numbers, and are dealt to the
-        tasks in turn, because hashing a few of them would leave some tasks with several.
+        A forest's numbers go to the tasks in turn, as hashing a few would give some tasks several.
         """
         names = list(parts)
 
@@ -143,11 +147,13 @@ class Growth:
                 batch = pa.record_batch(columns)
                 yield batch.add_column(0, "forest", pa.repeat(group[0], len(batch)))
 
-        tagged = union_all(parts[name].select(*key, F.struct("*").alias(name)) for name in names)
-        turn = f"hash(forest) + {' * 101 + '.join(key[1:])}"
-        numbered = tagged.selectExpr("*", f"int(pmod({turn}, {self.tasks})) AS task")
-        dealt = numbered.repartitionById(self.tasks, "task")
-        return dealt.groupBy(*key, "task").applyInArrow(run, schema)
+        tagged = union_all(
+            part.selectExpr("forest", f"{number} AS number", f"struct(*) AS `{name}`")
+            for name, part in parts.items()
+        )
+        placed = tagged.selectExpr("*", f"int(pmod(hash(forest) + number, {self.tasks})) AS task")
+        dealt = placed.repartitionById(self.tasks, "task")
+        return dealt.groupBy("forest", "number", "task").applyInArrow(run, schema)
 
 
 def _profiles(rows: DataFrame) -> DataFrame:
@@ -164,11 +170,30 @@ def _profiles(rows: DataFrame) -> DataFrame:
     return sample.groupBy("forest").applyInArrow(profile, schema)
 
 
+def _each(name: str, count: str) -> str:
+    return f"explode(sequence(0L, {count} - 1)) AS {name}"
+
+
 def _gather(pieces: Iterable[Parts]) -> Parts:
     pieces = list(pieces)
     return {name: pa.concat_tables(piece[name] for piece in pieces) for name in pieces[0]}
 
 
+def _pack(pieces: Iterator[Parts]) -> Iterator[dict]:
+    block = _gather(pieces)
+    (profile,) = block["profile"].to_pylist()
+    layout = {name: [profile[name]] for name in ("block", "blocks", "shares")}
+    for start in range(0, len(block["rows"]), _PACKED_ROWS):
+        rows = block["rows"][start : start + _PACKED_ROWS]
+        bins = list(map(np.searchsorted, profile["cuts"], to_matrix(rows["numbers"]).T))
+        binned = rows.select(["row_id", "slots", "targets"])
+        binned = binned.append_column("numbers", to_lists(np.array(bins, np.uint8).T))
+        content = pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, binned.schema) as stream:
+            stream.write_table(binned)
+        yield {**layout, "packed": [content.getvalue().to_pybytes()]}
+
+
 def _grow_whole(block: Block, trees: np.ndarray, tile: Parts) -> Iterator[dict]:
     turns = min(len(trees), len(trees) * len(block.inputs) // _DRAWS_AT_ONCE + 1)
     for some in np.array_split(trees, turns):
@@ -194,7 +219,7 @@ def _fill_histograms(block: Block, trees: np.ndarray, tile: Parts, depth: int) -
         sample, _ = block.bootstrap(np.array([tree]))
         leaves = splits.walk(sample.places, block.inputs, sample.rows)
         sample = sample.moved_to(leaves - 2 * splits.nodes.searchsorted(1 << depth >> 1))
-        for shard, cells in block.histogram(sample).shards(tile["profile"]["blocks"][0].as_py()):
+        for shard, cells in block.histogram(sample).shards(tile["rows"]["blocks"][0].as_py()):
             packed = {name: [values.tobytes()] for name, values in cells._asdict().items()}
             yield {"tree": [tree], "shard": [shard], **packed}
 
@@ -208,7 +233,5 @@ def _propose_splits(pieces: Iterator[Parts], settings: ForestSettings) -> Iterat
             totals.append(Histogram(keys, np.frombuffer(row["sums"]).reshape(-1, len(keys))))
         totals = totals and [Histogram.sum_of(totals)]
         others.append(piece)
-    known = _gather(others)
-    for total in totals:
-        cuts = np.array(known["profile"]["cuts"][0].as_py())
-        yield total.best_splits(Splits.from_table(known["splits"]), cuts, settings)[1].to_columns()
+    parents = Splits.from_table(_gather(others)["splits"])
+    return (total.best_splits(parents, settings)[1].to_columns() for total in totals)

@@ -24,6 +24,7 @@ BINS = 1 << _BIN_BITS
 MAX_DEPTH = 63 - _NODE_SHIFT
 
 _GRID = 2.0**-24
+_CELLS_AT_ONCE = 1 << 15
 
 # A row's weight in a bootstrap sample follows a Poisson distribution with mean 1.
 _POISSON_STEPS = np.cumsum([2**63 / math.e / math.factorial(k) for k in range(12)]).astype(np.int64)
@@ -80,19 +81,17 @@ class Histogram(NamedTuple):
         for number, cells in zip(numbers, np.split(order, firsts[1:])):
             yield number, Histogram(self.keys[cells], self.sums.take(cells, axis=1))
 
-    def best_splits(
-        self, parents: Splits, cuts: np.ndarray, settings: ForestSettings
-    ) -> tuple[np.ndarray, Splits]:
+    def best_splits(self, parents: Splits, settings: ForestSettings) -> tuple[np.ndarray, Splits]:
         """The children of `parents` that a cut improves, and the best cut of each."""
         places, groups = self.keys >> _NODE_SHIFT, self.keys >> _BIN_BITS
         inputs = groups - (places << _NODE_SHIFT - _BIN_BITS)
-        below, totals = _running_sums(self.sums, groups), parents.child_sums.T
-        weights = totals[0][places]
+        running, totals = _running_sums(self.sums, groups), parents.child_sums.T
+        below, weights = next(running), totals[0][places]
         spread = np.zeros(len(places))
-        for part, total in zip(below[1:], totals[1:]):
-            spread += (part * weights - total[places] * below[0]) ** 2
-        rest = weights - below[0]
-        allowed = np.minimum(below[0], rest) >= max(1, settings.min_leaf_rows)
+        for part, total in zip(running, totals[1:]):
+            spread += (part * weights - total[places] * below) ** 2
+        rest = weights - below
+        allowed = np.minimum(below, rest) >= max(1, settings.min_leaf_rows)
         allowed &= inputs != FIRST_SLOT - 1
 
         def draws(purpose: int, cells: np.ndarray | slice) -> np.ndarray:
@@ -102,7 +101,7 @@ class Histogram(NamedTuple):
 
         if settings.input_share < 1:
             allowed &= draws(1, slice(None)) < settings.input_share * 2.0**63
-        gains = allowed * spread / np.maximum(below[0] * rest * weights, 1)
+        gains = allowed * spread / np.maximum(below * rest * weights, 1)
 
         # Small nodes have many equally good cuts, of which a random one is taken.
         tied = _greatest(places, gains)
@@ -112,35 +111,34 @@ class Histogram(NamedTuple):
         best = tied[winners]
 
         children, is_slot = places[best], inputs[best] >= FIRST_SLOT
-        counted = below[:, best].T
+        lower = best[:, None] - np.arange(BINS)
+        same_input = (lower >= 0) & (groups.take(lower, mode="clip") == groups[best, None])
+        counted = np.einsum("snb,nb->ns", self.sums.take(lower, axis=1, mode="clip"), same_input)
         others = parents.child_sums[children] - counted
         return children, Splits(
             trees=parents.trees[children >> 1],
             nodes=2 * parents.nodes[children >> 1] + children % 2,
             inputs=inputs[best],
-            thresholds=np.where(is_slot, 0.5, self._thresholds(best, inputs[best], cuts)),
+            thresholds=np.where(is_slot, 0.5, self._middle_bins(best)),
             gains=gains[best],
             lots=lots[winners],
             left_sums=np.where(is_slot[:, None], others, counted),
             right_sums=np.where(is_slot[:, None], counted, others),
         )
 
-    def _thresholds(self, cells: np.ndarray, inputs: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        """The cut halfway between each cell's bin and the next occupied one."""
-        bins = (self.keys[cells] % BINS + self.keys.take(cells + 1, mode="clip") % BINS - 1) // 2
-        return cuts.take(inputs * cuts.shape[1] + bins, mode="clip")
+    def _middle_bins(self, cells: np.ndarray) -> np.ndarray:
+        """The bin halfway between each cell's own and the next occupied one."""
+        return (self.keys[cells] % BINS + self.keys.take(cells + 1, mode="clip") % BINS - 1) // 2
 
 
 class Block:
-    """Training rows with their inputs in bins. `cuts` has the bounds between an input's bins."""
+    """Training rows whose `numbers` have been replaced by their bins."""
 
-    def __init__(self, rows: pa.Table, cuts: np.ndarray, settings: ForestSettings):
-        self.inputs, self._cuts, self._settings = Inputs.of(rows), cuts, settings
-        self._ids = rows["row_id"].to_numpy()
+    def __init__(self, rows: pa.Table, settings: ForestSettings):
+        self.inputs, self._settings = Inputs.of(rows), settings
+        self._ids, self._bins = rows["row_id"].to_numpy(), self.inputs.numbers.T.copy()
         targets = np.rint(to_matrix(rows["targets"]).T / _GRID) * _GRID
         self._sums = np.vstack([np.ones(len(rows)), targets])
-        bins = np.stack(list(map(np.searchsorted, cuts, self.inputs.numbers.T)))
-        self._cells = bins + BINS * np.arange(len(cuts))[:, None]
 
     def bootstrap(self, trees: np.ndarray, never_empty: bool = False) -> tuple[Sample, Splits]:
         """The samples of `trees`, standing at the splits above their roots.
@@ -155,21 +153,12 @@ class Block:
         return sample, Splits.above_roots(trees, _add_up(places, sample.sums, len(trees)).T)
 
     def histogram(self, sample: Sample) -> Histogram:
-        """Numeric cells are few enough to be looked up in an array; slots have to be sorted."""
-        width = BINS * len(self._cuts)
-        cells = self._cells.take(sample.rows, axis=1) + sample.places * width
-        numbers = np.zeros((sample.places.max(initial=0) + 1) * width, np.intp)
-        numbers[cells] = 1
-        occupied = np.flatnonzero(numbers > 0)
-        numbers[occupied] = np.arange(len(occupied))
-        keys = occupied + occupied // width * ((1 << _NODE_SHIFT) - width)
-        sums = _add_up(numbers[cells], sample.sums, len(occupied))
-
+        """Inputs are taken a few at a time, so that the working arrays stay small."""
+        step = max(1, _CELLS_AT_ONCE // (len(sample.rows) + 1))
+        parts = [self._by_bin(sample, first, step) for first in range(0, len(self._bins), step)]
         slots = self.inputs.slots.T.take(sample.rows, axis=1) + FIRST_SLOT
-        if not slots.size:
-            return Histogram(keys, sums)
-        flags = Histogram.of(sample.places << _NODE_SHIFT | slots << _BIN_BITS, sample.sums)
-        return Histogram(np.append(keys, flags.keys), np.hstack([sums, flags.sums]))
+        parts.append(Histogram.of(sample.places << _NODE_SHIFT | slots << _BIN_BITS, sample.sums))
+        return Histogram(*map(np.hstack, zip(*parts)))
 
     def grow(self, trees: np.ndarray) -> Iterator[Splits]:
         """Each level of `trees`, if the block holds all rows and so its histograms are complete."""
@@ -178,13 +167,26 @@ class Block:
         for _ in range(self._settings.max_depth):
             sample = sample._replace(places=level.step(sample.places, self.inputs, sample.rows))
             successors = np.full(2 * len(level), -1)
-            children, level = self.histogram(sample).best_splits(level, self._cuts, self._settings)
+            children, level = self.histogram(sample).best_splits(level, self._settings)
             if not len(level):
                 return
             yield level
             successors[children] = np.arange(len(level))
             sample = sample.moved_to(successors[sample.places])
 
+    def _by_bin(self, sample: Sample, first: int, count: int) -> Histogram:
+        """Unlike slots, the bins of `count` numeric inputs are few enough to number in an array."""
+        bins = self._bins[first : first + count].take(sample.rows, axis=1)
+        width = BINS * len(bins)
+        cells = sample.places * width + np.arange(0, width, BINS)[:, None]
+        cells += bins
+        numbers = np.zeros((sample.places.max(initial=0) + 1) * width, np.intp)
+        numbers[cells] = 1
+        occupied = np.flatnonzero(numbers > 0)
+        numbers[occupied] = np.arange(len(occupied))
+        keys = occupied + occupied // width * ((1 << _NODE_SHIFT) - width) + first * BINS
+        return Histogram(keys, _add_up(numbers[cells], sample.sums, len(occupied)))
+
 
 def quantile_cuts(numbers: np.ndarray) -> np.ndarray:
     """Per column, the bounds of bins of about equal size, each halfway between two values."""
@@ -205,12 +207,13 @@ def _add_up(cells: np.ndarray, sums: np.ndarray, count: int) -> np.ndarray:
     return totals
 
 
-def _running_sums(sums: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Cumulative sums that start afresh with each group, and so stay small enough to be exact."""
+def _running_sums(sums: np.ndarray, groups: np.ndarray) -> Iterator[np.ndarray]:
+    """Each row's cumulative sums. They start afresh with each group, and so stay exact."""
     firsts = np.flatnonzero(np.diff(groups, prepend=-1))
-    steps = sums.copy()
-    steps[:, firsts[1:]] -= np.add.reduceat(sums, firsts, axis=1)[:, :-1]
-    return np.cumsum(steps, axis=1, out=steps)
+    for row in sums:
+        steps = row.copy()
+        steps[firsts[1:]] -= np.add.reduceat(row, firsts)[:-1]
+        yield np.cumsum(steps, out=steps)
 
 
 def _greatest(groups: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import pytest
 from hoopline.functions.sql import named
 from hoopline.models import forest
 from hoopline.models.forest import Forests, ForestSettings, as_examples
-from hoopline.models.histograms import Block, quantile_cuts
+from hoopline.models.histograms import Block
 from hoopline.models.trees import Inputs, to_lists, to_matrix
 from tests.builders import by
 from tests.compare import plan_of, settings
@@ -82,7 +82,7 @@ def test_every_node_takes_the_best_cut_and_leaves_give_the_forecasts(table, exam
         check(tree, 2 * number + 1, weights * right, within & right)
 
     for tree in range(3):
-        sample, _ = Block(rows, quantile_cuts(inputs.numbers), SMALL).bootstrap(np.array([tree]))
+        sample, _ = Block(rows, SMALL).bootstrap(np.array([tree]))
         check(tree, 1, np.bincount(sample.rows, sample.sums[0], 300), np.ones(300, bool))
     assert any(node.slot for node in nodes.values())
     scored = by(grown.predict(examples), "row_id")
@@ -90,7 +90,7 @@ def test_every_node_takes_the_best_cut_and_leaves_give_the_forecasts(table, exam
 
 
 def test_samples_are_drawn_like_a_bootstrap_and_differ_between_trees(table):
-    sample, roots = Block(table, np.zeros((3, 31)), SMALL).bootstrap(np.arange(200))
+    sample, roots = Block(table, SMALL).bootstrap(np.arange(200))
     shares = np.bincount(sample.sums[0].astype(int))[1:4] / (200 * 330)
     assert shares == pytest.approx([1 / np.e, 1 / np.e / 2, 1 / np.e / 6], abs=0.01)
     assert roots.right_sums[:, 0].std() == pytest.approx(330**0.5, rel=0.2)
