@@ -125,9 +125,9 @@ class Forests:
         return self.splits.sparkSession.sparkContext.broadcast(_by_forest(self.splits.toArrow()))
 
     def _predict_in_blocks(self, examples: DataFrame) -> DataFrame:
-        """Each partition's rows of one forest are a block, and get a copy of that forest."""
+        """A forest's rows are brought together, and each block of them gets a copy of it."""
         block = f"monotonically_increasing_id() div {BLOCK_ROWS} AS _block"
-        rows = materialize(examples.selectExpr("*", block), "examples")
+        rows = materialize(examples.hint("rebalance", "forest").selectExpr("*", block), "examples")
         key = ["forest", "_block"]
         copies = skew_join(rows.select(key).distinct().toDF(*key), self.splits, ["forest"])
 
