@@ -84,6 +84,13 @@ def predict(store: Store, args: argparse.Namespace) -> DataFrame:
     return forecaster.score(requests, "match_date")
 
 
+def explain(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Split the forecasts for a Parquet table of pairings into what each input contributes."""
+    requests = store.spark.read.schema(MATCHUP_REQUESTS.ddl).parquet(args.requests)
+    forecaster = Forecaster.train(store.team_games.read(), args.season, _forest(args), args.pregame)
+    return forecaster.explain(requests, "match_date")
+
+
 def publish(store: Store, args: argparse.Namespace) -> DataFrame:
     """Publish the six reports as catalog tables, or bring them up to date."""
     root = _reports_root(store)
@@ -175,6 +182,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     correct: (*_FEEDS, "today", "output"),
     repair: ("output",),
     predict: ("requests", *_MODEL, "box-scores", *_JDBC, "output"),
+    explain: ("requests", *_MODEL, *_JDBC, "output"),
     publish: ("today", "season", "latest", "schema", *_JDBC, "output"),
     bucket: ("buckets", "schema", *_JDBC),
     stream: ("job", "archive", "every"),

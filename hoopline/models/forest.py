@@ -6,7 +6,7 @@ mean of training rows, and keeps every linear rule that they all keep, such as m
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from hoopline.functions.sql import named
 from hoopline.models.growth import BLOCK_ROWS, SPLITS, Growth
-from hoopline.models.histograms import ForestSettings
+from hoopline.models.histograms import ForestSettings, bootstrap_weights
 from hoopline.models.trees import FIRST_SLOT, Inputs, Splits, to_lists
 from hoopline.operators.joins import skew_join
 from hoopline.shipping import ship_library
@@ -32,6 +32,9 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 _READ = ("forest", "numbers", "slots")
 
+# What a forest makes of some of its rows: a row of figures for each, or of NaN if it has none.
+Measure = Callable[[Splits, pa.Table], np.ndarray]
+
 
 def as_examples(
     rows: DataFrame, numbers: Iterable[str], targets: Iterable[str] = (), forest: str = "''"
@@ -98,17 +101,37 @@ class Forests:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add `prediction`, an array of the targets, which is null for a row without a forest."""
-        ship_library(examples.sparkSession)
-        if self._broadcast is None:
-            return self._predict_in_blocks(examples)
-        forests = self._broadcast
 
-        @F.arrow_udf("array<double>")
-        def predict(forest: pa.Array, numbers: pa.Array, slots: pa.Array) -> pa.Array:
-            return _predictions(forests.value, pa.table([forest, numbers, slots], _READ))
+        def measure(splits: Splits, rows: pa.Table) -> np.ndarray:
+            return splits.predict(Inputs.of(rows))
 
-        # Keeps Spark from walking the trees once more for a filter on their result.
-        return examples.withColumn("prediction", predict.asNondeterministic()(*_READ))
+        return self._evaluate(examples, "prediction", measure)
+
+    def out_of_bag(self, examples: DataFrame, row_id: str, seed: int) -> DataFrame:
+        """Add `prediction` to the rows that were learned from, by the trees that did not draw them.
+
+        Its error is that on new rows, without any being held out. `row_id` and `seed` must be those
+        of `grow`. It is null for a row that every tree drew.
+        """
+
+        def measure(splits: Splits, rows: pa.Table) -> np.ndarray:
+            ids = rows[row_id].to_numpy()
+            return splits.predict_unseen(
+                Inputs.of(rows), lambda trees, some: bootstrap_weights(seed, trees, ids[some])
+            )
+
+        return self._evaluate(examples, "prediction", measure, row_id)
+
+    def explain(self, examples: DataFrame) -> DataFrame:
+        """Add `contributions`: the parts of `Splits.contributions` in turn, each with all targets.
+
+        They add up to the prediction, and like it are null for a row without a forest.
+        """
+
+        def measure(splits: Splits, rows: pa.Table) -> np.ndarray:
+            return splits.contributions(Inputs.of(rows)).reshape(len(rows), -1)
+
+        return self._evaluate(examples, "contributions", measure)
 
     @property
     def is_empty(self) -> bool:
@@ -124,18 +147,32 @@ class Forests:
             return None
         return self.splits.sparkSession.sparkContext.broadcast(_by_forest(self.splits.toArrow()))
 
-    def _predict_in_blocks(self, examples: DataFrame) -> DataFrame:
+    def _evaluate(self, examples: DataFrame, name: str, measure: Measure, *more: str) -> DataFrame:
+        """Add `measure` as the column `name`. It sees the inputs and the columns `more`."""
+        ship_library(examples.sparkSession)
+        if self._broadcast is None:
+            return self._evaluate_in_blocks(examples, name, measure)
+        forests = self._broadcast
+
+        @F.arrow_udf("array<double>")
+        def evaluate(rows: pa.Array) -> pa.Array:
+            return _measured(forests.value, pa.Table.from_struct_array(rows), measure)
+
+        # Keeps Spark from walking the trees once more for a filter on their result.
+        return examples.withColumn(name, evaluate.asNondeterministic()(F.struct(*_READ, *more)))
+
+    def _evaluate_in_blocks(self, examples: DataFrame, name: str, measure: Measure) -> DataFrame:
         """A forest's rows are brought together, and each block of them gets a copy of it."""
         block = f"monotonically_increasing_id() div {BLOCK_ROWS} AS _block"
         rows = materialize(examples.hint("rebalance", "forest").selectExpr("*", block), "examples")
         key = ["forest", "_block"]
         copies = skew_join(rows.select(key).distinct().toDF(*key), self.splits, ["forest"])
 
-        def predict(block: pa.Table, splits: pa.Table) -> pa.Table:
-            return block.append_column("prediction", _predictions(_by_forest(splits), block))
+        def evaluate(block: pa.Table, splits: pa.Table) -> pa.Table:
+            return block.append_column(name, _measured(_by_forest(splits), block, measure))
 
-        schema = rows.schema.toNullable().add("prediction", ArrayType(DoubleType()))
-        scored = rows.groupBy(key).cogroup(copies.groupBy(key)).applyInArrow(predict, schema)
+        schema = rows.schema.toNullable().add(name, ArrayType(DoubleType()))
+        scored = rows.groupBy(key).cogroup(copies.groupBy(key)).applyInArrow(evaluate, schema)
         return scored.drop("_block")
 
 
@@ -152,11 +189,12 @@ def _by_forest(splits: pa.Table) -> dict[str, Splits]:
     return {name: Splits.from_table(splits.take(own)) for name, own in _groups(splits["forest"])}
 
 
-def _predictions(forests: dict[str, Splits], rows: pa.Table) -> pa.Array:
+def _measured(forests: dict[str, Splits], rows: pa.Table, measure: Measure) -> pa.Array:
     found, places, count = [pa.nulls(1, pa.list_(pa.float64()))], np.zeros(len(rows), np.int64), 1
     for name, own in _groups(rows["forest"]):
         if name in forests:
-            found.append(to_lists(forests[name].predict(Inputs.of(rows.take(own)))))
-            places[own] = count + np.arange(len(own))
+            figures = measure(forests[name], rows.take(own))
+            found.append(to_lists(figures))
+            places[own] = np.where(np.isnan(figures).all(axis=1), 0, count + np.arange(len(own)))
             count += len(own)
     return pa.concat_arrays(found).take(places)

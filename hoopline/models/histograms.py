@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -145,12 +145,13 @@ class Block:
 
         With `never_empty`, a tree that drew no row takes each row once.
         """
-        draws = _draw(self._settings.seed, trees[:, None], self._ids)
-        weights = _POISSON_STEPS.searchsorted(draws)
-        weights[~weights.any(axis=1)] = never_empty
+        weights = bootstrap_weights(self._settings.seed, trees, self._ids)
+        takes_all = ~weights.any(axis=1) & never_empty
+        weights[takes_all] = 1
         places, rows = np.nonzero(weights)
         sample = Sample(rows, self._sums.take(rows, axis=1) * weights[places, rows], places)
-        return sample, Splits.above_roots(trees, _add_up(places, sample.sums, len(trees)).T)
+        roots = Splits.above_roots(trees, _add_up(places, sample.sums, len(trees)).T)
+        return sample, replace(roots, lots=takes_all.astype(np.int64))
 
     def histogram(self, sample: Sample) -> Histogram:
         """Inputs are taken a few at a time, so that the working arrays stay small."""
@@ -188,6 +189,11 @@ class Block:
         return Histogram(keys, _add_up(numbers[cells], sample.sums, len(occupied)))
 
 
+def bootstrap_weights(seed: int, trees: np.ndarray, row_ids: np.ndarray) -> np.ndarray:
+    """How often each tree draws each row. Samples need not be stored, as this gives them again."""
+    return _POISSON_STEPS.searchsorted(_draw(seed, trees[:, None], row_ids))
+
+
 def quantile_cuts(numbers: np.ndarray) -> np.ndarray:
     """Per column, the bounds of bins of about equal size, each halfway between two values."""
     cuts = []

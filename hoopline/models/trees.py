@@ -7,6 +7,7 @@ node 0 sends everything right, so that the root has its sums too.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -45,6 +46,7 @@ class Splits:
     """Splits in order of tree and node. A row goes right if its input exceeds the threshold.
 
     `gains` is the squared error that a split removes, and `lots` decided between equal gains.
+    Above a root, the lot is 1 if the tree drew no row and therefore took each once.
     """
 
     trees: np.ndarray
@@ -98,12 +100,62 @@ class Splits:
 
     def predict(self, inputs: Inputs) -> np.ndarray:
         """Per row, the mean over all trees of the mean targets in its leaf."""
-        tops = np.flatnonzero(self.nodes == 0)
+        parts = [sum(self._means[tree] for tree in leaves) for _, leaves in self._leaves(inputs)]
+        return np.concatenate(parts) / len(self._tops)
+
+    def predict_unseen(
+        self, inputs: Inputs, drawn: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> np.ndarray:
+        """Like `predict`, over the trees that did not learn from the row; NaN if all of them did.
+
+        `drawn(trees, rows)` tells how often each of those trees drew each of those rows.
+        """
         parts = []
-        for rows in np.array_split(np.arange(len(inputs)), len(inputs) * len(tops) // _WALKS + 1):
+        for rows, leaves in self._leaves(inputs):
+            unseen = drawn(self.trees[self._tops], rows) + self.lots[self._tops, None] == 0
+            voters = np.where(unseen.any(axis=0), unseen.sum(axis=0), np.nan)
+            total = sum(self._means[tree] * votes[:, None] for tree, votes in zip(leaves, unseen))
+            parts.append(total / voters[:, None])
+        return np.concatenate(parts)
+
+    def contributions(self, inputs: Inputs) -> np.ndarray:
+        """Each row's forecast in parts: the roots' mean, each numeric input's, and the slots'.
+
+        A step down a tree moves the mean, and that move is credited to the input that was asked.
+        """
+        n_numbers = inputs.numbers.shape[1]
+        credited = np.where(self.nodes > 0, 1 + np.minimum(self.inputs, n_numbers), 0)
+        totals = np.zeros((len(inputs), n_numbers + 2, self._means.shape[1]))
+        for portion in self._portions(inputs):
+            splits, rows = self._tops.repeat(len(portion)), np.tile(portion, len(self._tops))
+            while len(splits):
+                children = self.step(splits, inputs, rows)
+                np.add.at(totals, (rows, credited[splits]), self._moves[children])
+                splits = self._split_of_child[children]
+                rows, splits = rows[splits >= 0], splits[splits >= 0]
+        return totals / len(self._tops)
+
+    def _portions(self, inputs: Inputs) -> list[np.ndarray]:
+        return np.array_split(np.arange(len(inputs)), len(inputs) * len(self._tops) // _WALKS + 1)
+
+    def _leaves(self, inputs: Inputs) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some rows at a time, and for each tree the children in which they end."""
+        tops = self._tops
+        for rows in self._portions(inputs):
             leaves = self.walk(tops.repeat(len(rows)), inputs, np.tile(rows, len(tops)))
-            parts.append(sum(self._means[tree] for tree in leaves.reshape(len(tops), len(rows))))
-        return np.concatenate(parts) / len(tops)
+            yield rows, leaves.reshape(len(tops), len(rows))
+
+    @cached_property
+    def _tops(self) -> np.ndarray:
+        return np.flatnonzero(self.nodes == 0)
+
+    @cached_property
+    def _moves(self) -> np.ndarray:
+        """How far each child's means lie from its parent's. Above a root, they are 0."""
+        parents = np.zeros((len(self), self._means.shape[1]))
+        is_split = self._split_of_child >= 0
+        parents[self._split_of_child[is_split]] = self._means[is_split]
+        return self._means - parents.repeat(2, axis=0)
 
     @cached_property
     def _means(self) -> np.ndarray:

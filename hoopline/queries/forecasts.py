@@ -10,6 +10,7 @@ from hoopline.functions.sql import named
 from hoopline.functions.times import calendar_fields
 from hoopline.models import features, league_models, linear, score_model, studies, tree_tables
 from hoopline.models.forecaster import Forecaster
+from hoopline.models.intervals import COVERAGE, held_out_intervals
 from hoopline.models.training import Training
 from hoopline.operators import form, schedule
 from hoopline.operators.matchups import matchups
@@ -113,6 +114,17 @@ def forecast_box_scores(
     return answers.where("outcome = 'scored'").drop("local_day", "outcome")
 
 
+def explain_forecasts(
+    spark: SparkSession, folder: str, today: date = TODAY, season: int = SEASON
+) -> DataFrame:
+    """For each of today's games, the points that each input adds to the average game's figures."""
+    data = Dataset(spark, folder)
+    fixtures = schedule.fixtures(data.schedule_feed, today)
+    pairings = fixtures.select("game_id", *features.CODE_INPUTS, "local_day")
+    shares = Forecaster.train(data.team_games, season).explain(pairings, "local_day")
+    return shares.drop("local_day")
+
+
 def train_pregame_model(
     spark: SparkSession, folder: str, first_test_day: date = FIRST_TEST_DAY
 ) -> DataFrame:
@@ -125,6 +137,17 @@ def train_pregame_model(
     return tests.selectExpr("game_id", "game_date", train_rows, *TARGETS, *FORECAST_COLUMNS)
 
 
+def forecast_intervals(
+    spark: SparkSession,
+    folder: str,
+    first_test_day: date = FIRST_TEST_DAY,
+    coverage: float = COVERAGE,
+) -> DataFrame:
+    """An interval around each pregame forecast of the later games, and whether it held."""
+    games = features.with_time_split(_pregame(spark, folder), first_test_day)
+    return held_out_intervals(games, coverage)
+
+
 def walk_forward_backtest(
     spark: SparkSession, folder: str, first_month: date = FIRST_BACKTEST_MONTH
 ) -> DataFrame:

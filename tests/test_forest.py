@@ -142,3 +142,53 @@ def test_grouped_forests_learn_an_interaction_and_ignore_test_labels(spark):
     games = scored.select(named(targets, pred_y="prediction[0]", pred_z="prediction[1]")).toPandas()
     for target in targets:
         assert ((games[f"pred_{target}"] - games[target]) ** 2).mean() < games[target].var() / 5
+
+
+def path_of(nodes, tree, inputs):
+    """The nodes that one row passes, from the root to its leaf."""
+    path = [nodes[tree, 1]]
+    while path[-1].gain is not None:
+        path.append(nodes[tree, 2 * path[-1].node + int(goes_right(path[-1], inputs)[0])])
+    return path
+
+
+@pytest.fixture(params=["broadcast", "joined"])
+def either_way(request, grown, monkeypatch):
+    if request.param == "joined":
+        monkeypatch.setattr(forest, "MAX_BROADCAST_BYTES", 0)
+    return Forests(grown.splits)
+
+
+def test_out_of_bag_forecasts_ask_only_the_trees_that_left_a_row_out(table, examples, either_way):
+    rows = table[:300]
+    nodes = by(either_way.nodes().where("forest = 'large'"), "tree", "node")
+    drawn = [set(Block(rows, SMALL).bootstrap(np.array([tree]))[0].rows) for tree in range(3)]
+    scored = by(either_way.out_of_bag(examples, "row_id", SMALL.seed), "row_id")
+    for i, key in enumerate(rows["row_id"].to_pylist()):
+        inputs = Inputs.of(rows[i : i + 1])
+        leaves = [path_of(nodes, t, inputs)[-1].means for t in range(3) if i not in drawn[t]]
+        expected = pytest.approx(np.mean(leaves, axis=0)) if leaves else None
+        assert scored[key].prediction == expected
+    assert 0 < len(set.intersection(*drawn)) < 150
+
+
+def test_a_tree_that_drew_nothing_and_took_every_row_has_none_out_of_bag(examples):
+    single, many = examples.orderBy("row_id").limit(1), ForestSettings(trees=20)
+    scored = Forests.grow(single, "row_id", many).out_of_bag(single, "row_id", many.seed)
+    assert [row.prediction for row in scored.collect()] == [None]
+
+
+def test_contributions_follow_each_path_and_add_up_to_the_forecast(table, examples, either_way):
+    nodes = by(either_way.nodes().where("forest = 'large'"), "tree", "node")
+    explained = by(either_way.predict(either_way.explain(examples)), "row_id")
+    for i, key in enumerate(table["row_id"][:300].to_pylist()):
+        expected = np.zeros((5, 3))
+        for tree in range(3):
+            path = path_of(nodes, tree, Inputs.of(table[i : i + 1]))
+            expected[0] += path[0].means
+            for parent, child in zip(path, path[1:]):
+                part = -1 if parent.input is None else 1 + parent.input
+                expected[part] += np.subtract(child.means, parent.means)
+        parts = np.reshape(explained[key].contributions, (5, 3))
+        assert np.allclose(parts, expected / 3)
+        assert np.allclose(parts.sum(axis=0), explained[key].prediction)
