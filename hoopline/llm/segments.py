@@ -37,14 +37,21 @@ class SegmentCache:
 
     def apply(self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> pa.Array:
         """`data` and `bounds` are the texts' bytes; `cuts[i]` allows a cut after byte `i`."""
+        results, numbers, bounds = self.distinct(data, bounds, cuts)
+        flat, result_bounds = arrays.from_binary(results.take(numbers), np.uint8)
+        return arrays.to_binary(flat, result_bounds[bounds])
+
+    def distinct(
+        self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray
+    ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """A result per distinct segment, each segment's place among them, and the texts' bounds."""
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[1:-1] = cuts
         is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)
         segments = arrays.to_binary(data, edges).dictionary_encode()
-        results = self._look_up(segments.dictionary).take(segments.indices)
-        flat, result_bounds = arrays.from_binary(results, np.uint8)
-        return arrays.to_binary(flat, result_bounds[np.searchsorted(edges, bounds)])
+        results = self._look_up(segments.dictionary)
+        return results, segments.indices.to_numpy(), np.searchsorted(edges, bounds)
 
     def _look_up(self, segments: pa.Array) -> pa.Array:
         if self._segments.nbytes + self._results.nbytes > CAPACITY_BYTES:

@@ -36,8 +36,9 @@ def count_tokens(
     """
     corpus = Corpus.of(documents)
     vocabulary = materialize(piece_counts(corpus, tokenizer), "pre-tokens")
-    # There are no more occurrences than bytes, so this bounds the pre-tokens that are ranked.
-    common = vocabulary.where(F.col("occurrences") * (128.0 * broadcast) >= corpus.n_bytes)
+    (total,) = vocabulary.agg(F.sum("occurrences")).first()
+    # Only so many pre-tokens can have this share of all occurrences, which bounds the ranking.
+    common = vocabulary.where(F.col("occurrences") * (512.0 * broadcast) >= (total or 1))
     short = common.where(F.length("pre_token") <= _LONGEST_BROADCAST_BYTES)
     frequent = short.orderBy(F.desc("occurrences"), "pre_token").limit(broadcast)
     frequent = corpus.spark.sparkContext.broadcast(frequent.drop("occurrences").toArrow())
@@ -59,7 +60,8 @@ def piece_counts(corpus: Corpus, tokenizer: str) -> DataFrame:
 
     def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
         pre_tokens, _ = load_tokenizer(tokenizer).pre_tokenize(texts_of(batch))
-        return pa.record_batch(pre_tokens.value_counts().flatten(), ["pre_token", "occurrences"])
+        occurrences = np.bincount(pre_tokens.indices.to_numpy())
+        return pa.record_batch({"pre_token": pre_tokens.dictionary, "occurrences": occurrences})
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,18 +80,20 @@ def _frequencies(batch: pa.RecordBatch, tokenizer: str, frequent: pa.Table) -> p
     """Per document, a row that has `counted` its frequent pre-tokens and a row for each other."""
     texts, ids = texts_of(batch), batch["doc_id"].to_numpy()
     pre_tokens, bounds = load_tokenizer(tokenizer).pre_tokenize(texts)
-    pieces = arrays.single(frequent["pieces"].take(pc.index_in(pre_tokens, frequent["pre_token"])))
+    distinct, numbers = pre_tokens.dictionary, pre_tokens.indices.to_numpy()
+    known = arrays.single(frequent["pieces"].take(pc.index_in(distinct, frequent["pre_token"])))
     summaries = {
         "doc_id": ids,
         "n_bytes": pc.binary_length(texts).cast(pa.int64()),
-        "counted": arrays.sums(pieces.fill_null(0).to_numpy(), bounds),
+        "counted": arrays.sums(known.fill_null(0).to_numpy()[numbers], bounds),
         # With a frequency of 0 any key will do, and the id spreads these rows over the join.
         "pre_token": arrays.to_binary(ids, np.arange(len(ids) + 1)),
         "frequency": np.zeros(len(ids), np.int64),
     }
-    rare = pa.table({"doc_id": np.repeat(ids, np.diff(bounds)), "pre_token": pre_tokens})
-    rare = rare.filter(pieces.is_null()).group_by(rare.column_names, use_threads=False)
-    rare_ids, rare_tokens, frequency = map(arrays.single, rare.aggregate([([], "count_all")]))
-    zeros = np.zeros(len(rare_ids), np.int64)
-    others = pa.record_batch([rare_ids, zeros, zeros, rare_tokens, frequency], list(summaries))
-    return pa.concat_batches([pa.record_batch(summaries), others])
+    rare = np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False)[numbers])
+    owners = np.searchsorted(bounds, rare, "right") - 1
+    pairs, frequency = np.unique(owners << 32 | numbers[rare], return_counts=True)
+    owners, numbers = np.divmod(pairs, 1 << 32)
+    zeros = np.zeros(len(pairs), np.int64)
+    others = [ids[owners], zeros, zeros, distinct.take(numbers), frequency]
+    return pa.concat_batches([pa.record_batch(summaries), pa.record_batch(others, list(summaries))])

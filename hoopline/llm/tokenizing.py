@@ -65,20 +65,27 @@ class BatchTokenizer:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id` if one is given, and their bounds."""
-        ids = self._apply(self._ids, texts)
+        ids = self._ids.apply(*self._cut(texts))
         if end_id is not None:
             ids = pc.binary_join_element_wise(ids, np.array(end_id, ID_TYPE).tobytes(), b"")
         return arrays.from_binary(ids, ID_TYPE)
 
-    def pre_tokenize(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The strings that the model gets to see, as UTF-8, and their bounds."""
+    def pre_tokenize(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The strings that the model gets to see, as UTF-8, and their bounds.
+
+        Only distinct segments are split and compared; their occurrences are handled as numbers.
+        """
         if not self._plain_specials:
             raise ValueError("Added tokens that depend on their surroundings are not supported")
-        data, bounds = arrays.from_binary(self._apply(self._pre_tokens, texts), np.uint8)
+        joined, segments, bounds = self._pre_tokens.distinct(*self._cut(texts))
+        data, byte_bounds = arrays.from_binary(joined, np.uint8)
         is_separator = data == _SEPARATOR[0]
         ends = np.flatnonzero(is_separator)
         edges = np.append(0, ends - np.arange(len(ends)))
-        return arrays.to_binary(data[~is_separator], edges), np.searchsorted(ends, bounds)
+        strings = arrays.to_binary(data[~is_separator], edges).dictionary_encode()
+        firsts = np.searchsorted(ends, byte_bounds)
+        sizes = np.diff(firsts)[segments]
+        return strings.take(arrays.ranges(firsts[segments], sizes)), arrays.bounds_of(sizes)[bounds]
 
     def count_pieces(self, pre_tokens: pa.Array) -> np.ndarray:
         """The number of tokens that the model makes of each pre-token."""
@@ -87,9 +94,9 @@ class BatchTokenizer:
         counts = (1 if string in self._specials else len(tokenize(string)) for string in strings)
         return np.fromiter(counts, np.int64, len(strings))
 
-    def _apply(self, cache: SegmentCache, texts: pa.Array) -> pa.Array:
+    def _cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data, bounds = arrays.from_binary(texts, np.uint8)
-        return cache.apply(data, bounds, _word_ends(data) & self.cuts_words)
+        return data, bounds, _word_ends(data) & self.cuts_words
 
     def _encode(self, segments: list[str]) -> Iterator[bytes]:
         # Spark runs a task on every core already.
