@@ -23,19 +23,16 @@ from hoopline.llm.workers import prepare_workers, resident
 
 THREADS = 2
 
-# Set on the ids of a segment that the two libraries encode differently.
-_DISPUTED = 1 << 31
-
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
 def encode(documents: DataFrame, model: str, threads: int = THREADS) -> DataFrame:
     """`doc_id`, `n_tokens` and `ids` under the file `model`, without begin or end tokens.
 
-    `parity` says that SentencePiece itself gave the same ids for every word; where it did not, its
-    ids are the ones returned. `round_trip` says that the ids decode to the very text, which fails
-    if the model normalises it or it holds U+2581. A worker encodes on `threads` threads, fixed at
-    its first batch. A null or empty text has no ids. `corpus` covers other odd rows.
+    `parity` says that SentencePiece itself gave the same ids for the whole, uncut text; where it
+    did not, its ids are the ones returned. `round_trip` says that the ids decode to the very text,
+    which fails if the model normalises it or it holds U+2581. A worker uses `threads` threads,
+    fixed at its first batch. A null or empty text has no ids. `corpus` covers other odd rows.
     """
 
     def encode_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -103,9 +100,10 @@ class Codec:
         blank = data == ord(" ")
         cuts = blank[1:] & ~blank[:-1] & (data[:-1] != MARKER.encode()[-1]) & self._splits
         cuts[bounds[bounds >= 2] - 2] = False
-        ids, bounds = arrays.from_binary(self._segments.apply(data, bounds, cuts), np.uint32)
-        parity = arrays.sums(ids >= _DISPUTED, bounds) == 0
-        return (ids & (_DISPUTED - 1)).view(np.int32), bounds, parity
+        encoded, expected = self._segments.apply(data, bounds, cuts), self._expected(texts)
+        parity = pc.equal(encoded, expected)
+        ids, bounds = arrays.from_binary(pc.if_else(parity, encoded, expected), np.int32)
+        return ids, bounds, parity.to_numpy(zero_copy_only=False)
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         ids = np.minimum(ids.view(np.uint32), len(self._surfaces) - 1)
@@ -120,12 +118,13 @@ class Codec:
 
     def _encode_segments(self, segments: list[str]) -> Iterator[bytes]:
         words = [segment[1:] for segment in segments]
-        encodings = self._backend.encode_batch_fast(words, add_special_tokens=False)
-        for encoding, expected in zip(encodings, self._original.encode(words, num_threads=1)):
-            ids = encoding.ids
-            if ids != expected:
-                ids = [number | _DISPUTED for number in expected]
-            yield array("I", ids).tobytes()
+        for encoding in self._backend.encode_batch_fast(words, add_special_tokens=False):
+            yield array("i", encoding.ids).tobytes()
+
+    def _expected(self, texts: pa.Array) -> pa.Array:
+        """SentencePiece gets whole texts, so that a wrong cut between segments shows as well."""
+        ids = map(self._original.encode, arrays.to_objects(texts))
+        return pa.array([array("i", row).tobytes() for row in ids], pa.binary())
 
 
 def _text(content: bytes) -> str:

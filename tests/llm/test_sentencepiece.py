@@ -97,6 +97,15 @@ def test_a_disagreement_is_flagged_and_corrected(model_file):
     assert SentencePieceProcessor(model_file=model_file).decode(ids.tolist()).endswith("Capital")
 
 
+def test_a_wrong_cut_is_flagged_although_every_segment_agrees():
+    content = unigram_model(dummy_prefix=False)
+    codec, original = Codec(content), SentencePieceProcessor(model_proto=content)
+    codec._splits = True
+    ids, bounds, parity = codec.encode(pa.array(["the", "the cat"]))
+    assert parity.tolist() == [True, False]
+    assert ids[bounds[1] :].tolist() == original.encode("the cat")
+
+
 def test_documents_survive_a_round_trip_on_spark(spark, model_file):
     texts, original = mixed_texts(), SentencePieceProcessor(model_file=model_file)
     encoded = encode(untidy(spark, texts.items()), model_file)
