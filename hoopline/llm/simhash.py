@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import repeat
 
@@ -12,11 +13,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopline.functions.sql import named
 from hoopline.llm import arrays, covering
 from hoopline.llm.components import component_roots, with_root
-from hoopline.llm.corpus import Corpus, texts_of
+from hoopline.llm.corpus import Corpus, map_batches, texts_of
 from hoopline.llm.words import Words
-from hoopline.operators.joins import skew_join
+from hoopline.operators.joins import skew_join, union_all
 from hoopline.sources.scratch import write_down
 
 SHINGLE_WORDS = 4
@@ -33,8 +35,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     hash is XXH64, and it votes as often as it occurs; a tied vote gives 0. A shorter text is one
     shingle. A null text, or one without words, has fingerprint 0. `corpus` covers other odd rows.
     """
-    step = partial(_fingerprint_batch, shingle_words=shingle_words)
-    return Corpus.of(documents).map_batches(step, "doc_id long, fingerprint long")
+    return _fingerprints(Corpus.of(documents), shingle_words)
 
 
 def near_duplicates(
@@ -54,6 +55,36 @@ def near_duplicates(
     return skew_join(printed, classes, ["fingerprint"]).select(*printed.columns, "component_id")
 
 
+def deduplicate(
+    documents: DataFrame,
+    seen: DataFrame | None = None,
+    carry: Sequence[str] = (),
+    shingle_words: int = SHINGLE_WORDS,
+    radius: int = RADIUS,
+) -> DataFrame:
+    """`doc_id`, `text` and the columns `carry` of the first of each group of `near_duplicates`.
+
+    `seen` holds the stored `fingerprints` of earlier crawls, whose texts are not read again. A
+    group that is linked to one of them goes entirely, as if the crawls had been one corpus. Their
+    ids are not used and may clash with the new ones, and a null fingerprint is ignored.
+    """
+    corpus = Corpus.of(documents, *carry)
+    members = [_fingerprints(corpus, shingle_words).withColumn("seen", F.lit(False))]
+    if seen is not None:
+        members.append(seen.selectExpr("fingerprint", "true AS seen").dropna())
+    merged = named(doc_id="min(doc_id)", seen="bool_or(seen)")
+    distinct = write_down(union_all(members).groupBy("fingerprint").agg(*merged), "fingerprints")
+    links = covering.connecting_links(distinct.withColumn("id", F.col("fingerprint")), radius)
+    groups = with_root(distinct, component_roots(links), "fingerprint", "root").groupBy("root")
+    firsts = groups.agg(*merged).where("NOT seen").select("doc_id")
+    return corpus.rows.join(firsts, "doc_id", "left_semi")
+
+
+def _fingerprints(corpus: Corpus, shingle_words: int) -> DataFrame:
+    step = partial(_fingerprint_batch, shingle_words=shingle_words)
+    return map_batches(corpus.rows.select("doc_id", "text"), step, "doc_id long, fingerprint long")
+
+
 def _fingerprint_batch(batch: pa.RecordBatch, shingle_words: int) -> pa.RecordBatch:
     hashes, owners = _shingle_hashes(Words(pc.ascii_lower(texts_of(batch))), shingle_words)
     voters = np.bincount(owners, minlength=len(batch))[:, None]

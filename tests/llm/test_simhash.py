@@ -77,9 +77,32 @@ def test_a_tied_vote_is_zero_and_a_text_beyond_a_batch_counts_whole(spark):
     assert result[2].fingerprint % 2**64 == plain_fingerprint(texts[2])
 
 
+def test_a_new_crawl_is_deduplicated_as_if_it_followed_the_earlier_one(spark):
+    rng, texts = random.Random(2), mixed_texts()
+    for first in range(1000, 1100, 20):
+        words = prose(rng, 900).split()
+        for key in range(first, first + 20):
+            words[rng.randrange(len(words))] = f"Edit{key}"
+            texts[key] = " ".join(words)
+    earlier = {1090: f"{texts[1010]} tail", 1091: texts[1030], 1092: None, 1093: prose(rng, 50)}
+    seen = simhash.fingerprints(frame(spark, earlier.items()))
+    seen = seen.union(seen.selectExpr("doc_id", "NULL")).union(seen)
+    documents = untidy(spark, texts.items())
+
+    def firsts(*crawls):
+        prints = {(n, k): plain_fingerprint(t) for n, c in enumerate(crawls) for k, t in c.items()}
+        roots = smallest_reachable(prints, close_pairs(prints, 4)).values()
+        return {key: (key, texts[key], "x") for crawl, key in roots if crawl == len(crawls) - 1}
+
+    assert by_id(simhash.deduplicate(documents, carry=["size"])) == firsts(texts)
+    assert by_id(simhash.deduplicate(documents, seen, ["size"])) == firsts(earlier, texts)
+    assert len(firsts(earlier, texts)) == len(firsts(texts)) - 3
+
+
 def test_no_documents_give_no_rows(no_documents):
     result = simhash.near_duplicates(no_documents)
     assert result.columns == ["doc_id", "fingerprint", "component_id"] and not result.collect()
+    assert not simhash.deduplicate(no_documents, result).collect()
 
 
 @pytest.mark.parametrize("radius", range(5))
