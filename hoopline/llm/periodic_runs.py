@@ -16,15 +16,15 @@ Bands triple in size, and only k-grams that still recur are carried into the nex
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from hoopline.llm import arrays
-from hoopline.llm.corpus import Corpus, texts_of
+from hoopline.llm.corpus import Corpus, other_columns, texts_of
 from hoopline.llm.words import Words
 
 MIN_WORDS = 6
@@ -38,7 +38,10 @@ _RESULT = (
 
 
 def collapse_runs(
-    documents: DataFrame, min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS
+    documents: DataFrame,
+    min_words: int = MIN_WORDS,
+    min_repeats: int = MIN_REPEATS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Cut every run of at least `min_words` words and `min_repeats` periods to its first period.
 
@@ -46,13 +49,25 @@ def collapse_runs(
     by first word, then period. Runs may overlap or lie within each other; a word goes if any run
     holds it after its first period. It takes the white space before it along.
 
+    The columns `carry` follow, so that no join has to bring them back to the texts. One that is
+    named like a column of the result is left out.
+
     Words are compared exactly, case included. A null or empty text gives an empty one without
     runs. `corpus` covers other odd rows.
     """
     if min_repeats < 3:
         raise ValueError("A run needs at least three periods")
-    step = partial(_collapse_batch, min_words=min_words, min_repeats=min_repeats)
-    return Corpus.of(documents).map_batches(step, _RESULT)
+    result = StructType.fromDDL(_RESULT)
+    corpus = Corpus.of(documents, *other_columns(carry, taken=result.names))
+    carried = corpus.rows.schema.fields[2:]
+
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        collapsed = _collapse_batch(batch, min_words, min_repeats)
+        for field in carried:
+            collapsed = collapsed.append_column(field.name, batch[field.name])
+        return collapsed
+
+    return corpus.map_batches(step, StructType([*result, *carried]).toNullable())
 
 
 def find_runs(

@@ -97,3 +97,14 @@ def test_the_first_of_equally_long_runs_is_reported(spark):
 
 def test_no_documents_give_no_rows(no_documents):
     assert loop_report(no_documents).collect() == []
+
+
+def test_carried_columns_stay_with_their_texts_unless_their_names_are_taken(spark):
+    documents = untidy(spark, [(1, "go " * 9 + "on", "en"), (2, None, None), (3, "kurz", "de")])
+    result = collapse_runs(documents, carry=["lang", "n_words", "text", "start", "lang"])
+    assert result.columns == ["doc_id", "text", "n_words", "n_removed", "runs", "lang", "start"]
+    assert by_id(result.drop("runs")) == {
+        1: (1, "go on", 10, 8, "en", "x"),
+        2: (2, "", 0, 0, None, "x"),
+        3: (3, "kurz", 1, 0, "de", "x"),
+    }
