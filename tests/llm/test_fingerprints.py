@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopline.llm import arrays, fingerprints
 from hoopline.llm.fingerprints import Sampler, likeness, with_fingerprints
+from hoopline.llm.words import Words
 from tests.llm.samples import lowered_words, mixed_texts, prose, untidy
 
 
@@ -22,6 +24,36 @@ def test_collision_rate_is_the_generalised_jaccard_similarity(length, vocabulary
     assert np.mean(signatures[0] == signatures[1]) == pytest.approx(expected, abs=0.035)
 
 
+def plain_samples(text, samples):
+    """The published algorithm, term by term in double precision, on the sampler's variates."""
+    tables, best = fingerprints._tables(samples, 0), [(math.inf, None)] * samples
+    for word, weight in Counter(lowered_words(text)).items():
+        hashed = int(Words(pa.array([word])).hashes[0])
+        variates = (table[(hashed >> 11 * n) % 2048].tolist() for n, table in enumerate(tables))
+        for k, (r, beta, *halves) in enumerate(zip(*variates)):
+            t = math.floor(math.log(weight) / r + beta)
+            y = math.exp(r * (t - beta))
+            best[k] = min(best[k], (sum(halves) / (y * math.exp(r)), (word, t)))
+    return [sample for _, sample in best]
+
+
+def test_samples_agree_exactly_where_those_of_the_plain_algorithm_do():
+    rng = random.Random(5)
+    texts = ["", *(prose(rng, rng.randrange(1, 150), vocabulary=25) for _ in range(40))]
+    signatures = Sampler(samples=32).signatures(pa.array(texts))
+    expected = [plain_samples(text, 32) for text in texts]
+    for found, plain in zip(signatures.T.tolist(), zip(*expected)):
+        assert 1 < len(set(found)) == len(set(plain)) == len(set(zip(found, plain))) < len(texts)
+
+
+def test_the_variates_have_the_distributions_that_the_algorithm_needs():
+    rates, shifts, *halves = fingerprints._tables(128, 0)
+    for x in (0.1, 0.5, 1, 2, 4):
+        gamma = pytest.approx(1 - (1 + x) * math.exp(-x), abs=0.005)
+        assert np.mean(rates < x) == gamma and np.mean(sum(halves) < x) == gamma
+        assert np.mean(shifts < x) == pytest.approx(min(x, 1), abs=0.005)
+
+
 def test_fractional_weights_count_in_proportion():
     terms = np.tile(arrays.mix(np.arange(1, 4, dtype=np.uint64)), 2)
     weights = np.array([0.2, 1.5, 0.3, 0.8, 0.5, 0.3])
