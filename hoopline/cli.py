@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from hoopline.models.forecaster import Forecaster
 from hoopline.models.forest import DEFAULT_FOREST, ForestSettings
 from hoopline.plans import daily, due_load, game_load, player_load, reports, upkeep
+from hoopline.plans.bucket_upkeep import update_buckets
 from hoopline.plans.feed_archive import pack_feeds
-from hoopline.plans.game_buckets import GameBuckets
 from hoopline.schemas import CORE_TABLES, MATCHUP_REQUESTS
 from hoopline.session import build_session
 from hoopline.sources.archive import PackedFiles, RawFiles, of_days
@@ -101,9 +101,8 @@ def publish(store: Store, args: argparse.Namespace) -> DataFrame:
 
 
 def bucket(store: Store, args: argparse.Namespace) -> None:
-    """Publish team rows and lines as catalog tables that join by game without a shuffle."""
-    tables = (store.team_games.read(), store.player_games.read())
-    GameBuckets.write(*tables, f"{args.schema}.bucketed_", f"{store.root}/buckets", args.buckets)
+    """Publish or update team rows and lines as tables that join by game without a shuffle."""
+    update_buckets(store, f"{args.schema}.bucketed_", f"{store.root}/buckets", args.buckets)
 
 
 def stream(store: Store, args: argparse.Namespace) -> None:
@@ -148,7 +147,7 @@ _OPTIONS = {
         "default": "tables",
         "help": "one <name>.parquet per feed, JSON by day of arrival, or raw or packed by request",
     },
-    "buckets": {"type": int, "help": "number of buckets; by default that of shuffle partitions"},
+    "buckets": {"type": int, "help": "number of buckets; at first that of shuffle partitions"},
     "archive": {"required": True, "help": "archive of landed JSON files"},
     "job": {"required": True, "choices": list(_STREAMS), "help": "the streaming job"},
     "every": {"help": "keep running at this interval, such as '1 minute'; else catch up and stop"},

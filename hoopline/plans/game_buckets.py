@@ -13,7 +13,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from hoopline.operators import matchups, players
 from hoopline.operators.joins import Join, skew_join, union_all
@@ -26,6 +26,9 @@ MAX_GAME_ROWS = 100_000
 
 TABLES = ("team_games", "player_games", "team_games_crowded", "player_games_crowded")
 
+# The partition column of tables that `bucket_upkeep` keeps current.
+PART = "part"
+
 
 @dataclass(frozen=True)
 class GameBuckets:
@@ -52,16 +55,11 @@ class GameBuckets:
         """
         spark = team_games.sparkSession
         buckets = buckets or parallelism(spark)
-        ids = team_games.select("game_id").union(player_games.select("game_id"))
-        crowded = ids.groupBy("game_id").count().where(f"count > {max_game_rows:d}")
-        crowded = materialize(crowded.select("game_id"), "crowded-games")
+        crowded = materialize(crowded_games(team_games, player_games, max_game_rows), "crowded")
 
         def write_one(name: str, rows: DataFrame) -> None:
-            usual, rest = (skew_join(rows, crowded, ["game_id"], how) for how in ("anti", "semi"))
-            # Buckets hash as shuffles do, so each task fills one file.
-            writer = usual.repartition(buckets, "game_id").write.bucketBy(buckets, "game_id")
-            catalog.publish_layout(spark, writer.sortBy("game_id"), prefix + name, root)
-            catalog.publish(rest, f"{prefix}{name}_crowded", root)
+            for suffix, writer in writers(rows, crowded, buckets).items():
+                catalog.publish_layout(spark, writer, prefix + name + suffix, root)
 
         tables = zip(TABLES, (team_games, player_games))
         run_together(spark, [partial(write_one, name, rows) for name, rows in tables])
@@ -69,7 +67,7 @@ class GameBuckets:
 
     @classmethod
     def open(cls, spark: SparkSession, prefix: str) -> GameBuckets:
-        return cls(*(spark.table(prefix + name) for name in TABLES))
+        return cls(*(spark.table(prefix + name).drop(PART) for name in TABLES))
 
     def matchups(self, season: int | None = None) -> DataFrame:
         return self.by_game(lambda teams, lines, join: matchups.matchups(teams, season))
@@ -87,3 +85,16 @@ class GameBuckets:
         if not all(rows.isEmpty() for rows in crowded):
             parts.append(step(*crowded, skew_join))
         return union_all(parts)
+
+
+def crowded_games(team_games: DataFrame, player_games: DataFrame, max_game_rows: int) -> DataFrame:
+    ids = team_games.select("game_id").union(player_games.select("game_id"))
+    return ids.groupBy("game_id").count().where(f"count > {max_game_rows:d}").select("game_id")
+
+
+def writers(rows: DataFrame, crowded: DataFrame, buckets: int) -> dict[str, DataFrameWriter]:
+    """By the ending of their table's name: for the usual games, and for the `crowded` ones."""
+    usual, rest = (skew_join(rows, crowded, ["game_id"], how) for how in ("anti", "semi"))
+    # Buckets hash as shuffles do, so each task fills one file.
+    bucketed = usual.repartition(buckets, "game_id").write.bucketBy(buckets, "game_id")
+    return {"": bucketed.sortBy("game_id"), "_crowded": rest.write}

@@ -11,6 +11,7 @@ from hoopline.operators import player_rows
 from hoopline.operators.form import FORM_COLUMNS
 from hoopline.operators.joins import union_all
 from hoopline.plans import daily, form_table, game_load, game_replay, player_load, reports
+from hoopline.plans.bucket_upkeep import update_buckets
 from hoopline.plans.due_load import load_due_requests
 from hoopline.plans.feed_archive import pack_feeds
 from hoopline.plans.upkeep import DAY_COLUMNS, update_reports
@@ -175,3 +176,15 @@ def report_days_rewritten(
         rewritten = f"bool_or(contains(file, '/update/{database}.'))"
         days = rows.groupBy("report", "day").agg(*named(row_count="count(*)", rewritten=rewritten))
         return materialize(days, "report-days")
+
+
+def recaps_after_ingest(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """Every game's recap after both loads, from bucketed tables that took in only the new rows."""
+    data = Dataset(spark, folder)
+    store = data.working_copy(TEAM_GAMES, PLAYER_GAMES, LOAD_CURSORS)
+    root = f"{store.root}/buckets"
+    with scratch_database(spark) as database:
+        update_buckets(store, f"{database}.", root)
+        game_load.load_games(store, data.schedule_feed, data.team_box_feed, today)
+        player_load.load_players(store, data.player_box_feed)
+        return materialize(update_buckets(store, f"{database}.", root).recaps(), "recaps")

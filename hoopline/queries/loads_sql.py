@@ -250,12 +250,23 @@ def _report_days(report, rows, day):
     """
 
 
-REPORT_DAYS_REWRITTEN = f"""
+_AFTER_LOADS = f"""
 WITH all_rows AS MATERIALIZED (FROM team_games UNION ALL {INGEST_GAMES}),
 all_lines AS MATERIALIZED (
     FROM player_games UNION ALL FROM ({unstored_lines(pending_boxes("all_rows"))})
-)
+)"""
+
+REPORT_DAYS_REWRITTEN = f"""
+{_AFTER_LOADS}
 {_report_days("training_matchups", teams_sql.TRAINING_MATCHUPS, "game_date")}
 UNION ALL {_report_days("player_game_log", players_sql.PLAYER_GAME_LOG, "game_date")}
 UNION ALL {_report_days("prediction_validation", grades_sql.PREDICTION_VALIDATION, "pred_date")}
 """
+
+RECAPS_AFTER_INGEST = f"""
+{_AFTER_LOADS}
+FROM (
+    WITH team_games AS (FROM all_rows), player_games AS (FROM all_lines)
+    FROM ({players_sql.GAME_RECAPS})
+)
+"""
