@@ -42,8 +42,8 @@ class Bucketed:
         for name in TABLES[:2]:
             rows = getattr(self.tables, name).unionByName(getattr(self.tables, f"{name}_crowded"))
             assert_same_table(rows, getattr(self.store, name).read().drop("player_imported"))
-        listings = (f"SELECT '{t}', part, _metadata.file_path FROM {self.prefix}{t}" for t in TABLES)
-        new = set(self.spark.sql(" UNION ALL ".join(listings)).collect()) - self.files
+        files = (f"SELECT '{t}', part, _metadata.file_path FROM {self.prefix}{t}" for t in TABLES)
+        new = set(self.spark.sql(" UNION ALL ".join(files)).collect()) - self.files
         self.files |= new
         return {table: part for table, part, _ in new}
 
