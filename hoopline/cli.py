@@ -16,6 +16,7 @@ from hoopline.models.forest import DEFAULT_FOREST, ForestSettings
 from hoopline.plans import daily, due_load, game_load, player_load, reports, upkeep
 from hoopline.plans.bucket_upkeep import update_buckets
 from hoopline.plans.feed_archive import pack_feeds
+from hoopline.plans.model_upkeep import MAX_ABSORBED_SHARE, StoredModel
 from hoopline.schemas import CORE_TABLES, MATCHUP_REQUESTS
 from hoopline.session import build_session
 from hoopline.sources.archive import PackedFiles, RawFiles, of_days
@@ -36,7 +37,7 @@ def init(store: Store, args: argparse.Namespace) -> None:
 
 def run(store: Store, args: argparse.Namespace) -> DataFrame:
     """The daily run: load games, train, forecast today's games, load players."""
-    options = {"pregame": args.pregame, "wait_for_pages": args.wait_for_pages}
+    options = {name: getattr(args, name) for name in ("pregame", "wait_for_pages", "keep_model")}
     if args.publish:
         options |= {"reports_root": _reports_root(store), "reports_database": args.schema}
     feeds = _feeds(store, args)
@@ -76,19 +77,23 @@ def repair(store: Store, args: argparse.Namespace) -> DataFrame:
     return player_load.repair_players(store).where("copies > 1")
 
 
+def train(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Bring the store's model up to date, and list its editions with their errors."""
+    model = _stored_model(store, args)
+    model.update(args.absorb)
+    return model.editions().drop("recipe").orderBy("edition", ascending=False)
+
+
 def predict(store: Store, args: argparse.Namespace) -> DataFrame:
-    """Score a Parquet table of pairings, storing nothing."""
+    """Score a Parquet table of pairings, storing no forecast."""
     requests = store.spark.read.schema(MATCHUP_REQUESTS.ddl).parquet(args.requests)
-    options = {"pregame": args.pregame, "box_scores": args.box_scores}
-    forecaster = Forecaster.train(store.team_games.read(), args.season, _forest(args), **options)
-    return forecaster.score(requests, "match_date")
+    return _forecaster(store, args, args.box_scores).score(requests, "match_date")
 
 
 def explain(store: Store, args: argparse.Namespace) -> DataFrame:
     """Split the forecasts for a Parquet table of pairings into what each input contributes."""
     requests = store.spark.read.schema(MATCHUP_REQUESTS.ddl).parquet(args.requests)
-    forecaster = Forecaster.train(store.team_games.read(), args.season, _forest(args), args.pregame)
-    return forecaster.explain(requests, "match_date")
+    return _forecaster(store, args).explain(requests, "match_date")
 
 
 def publish(store: Store, args: argparse.Namespace) -> DataFrame:
@@ -164,6 +169,13 @@ _OPTIONS = {
     },
     "publish": {"action": "store_true", "help": "end by publishing the six reports"},
     "pregame": {"action": "store_true", "help": "train on form before tip-off"},
+    "keep-model": {"action": "store_true", "help": "update and use the store's model"},
+    "edition": {"type": int, "help": "use this edition of the store's model as it is"},
+    "absorb": {
+        "type": float,
+        "default": MAX_ABSORBED_SHARE,
+        "help": "grow the forest afresh once new games exceed this share of those it was grown on",
+    },
     "box-scores": {"action": "store_true", "help": "forecast both box scores as well"},
     "wait-for-pages": {"action": "store_true", "help": "hold the cursor at a missing page"},
     "latest": {"type": int, "help": "count only this many of the season's newest games"},
@@ -171,17 +183,19 @@ _OPTIONS = {
 }
 _JDBC, _FEEDS = ("database", "login"), ("feeds", "layout")
 _MODEL = ("season", "trees", "depth", "leaf-rows", "input-share", "pregame")
+_SCORING = (*_MODEL, "keep-model")
 _COMMANDS: dict[Command, tuple[str, ...]] = {
     init: ("tables", *_JDBC),
-    run: (*_FEEDS, "today", *_MODEL, "wait-for-pages", "publish", "schema", *_JDBC, "output"),
+    run: (*_FEEDS, "today", *_SCORING, "wait-for-pages", "publish", "schema", *_JDBC, "output"),
     sync: (*_FEEDS, "today", *_JDBC, "output"),
     load: (*_FEEDS, "today", *_JDBC, "output"),
     pack: _FEEDS,
     backfill: (*_FEEDS, *_JDBC, "output"),
     correct: (*_FEEDS, "today", "output"),
     repair: ("output",),
-    predict: ("requests", *_MODEL, "box-scores", *_JDBC, "output"),
-    explain: ("requests", *_MODEL, *_JDBC, "output"),
+    train: (*_MODEL, "absorb", *_JDBC, "output"),
+    predict: ("requests", *_SCORING, "edition", "box-scores", *_JDBC, "output"),
+    explain: ("requests", *_SCORING, "edition", *_JDBC, "output"),
     publish: ("today", "season", "latest", "schema", *_JDBC, "output"),
     bucket: ("buckets", "schema", *_JDBC),
     stream: ("job", "archive", "every"),
@@ -224,5 +238,19 @@ def _reports_root(store: Store) -> str:
     return f"{store.root}/reports"
 
 
+def _forecaster(store: Store, args: argparse.Namespace, box_scores: bool = False) -> Forecaster:
+    if not args.keep_model and args.edition is None:
+        options = {"pregame": args.pregame, "box_scores": box_scores}
+        return Forecaster.train(store.team_games.read(), args.season, _forest(args), **options)
+    if box_scores:
+        raise ValueError("The store's model does not forecast box scores")
+    model = _stored_model(store, args)
+    return model.update() if args.edition is None else model.load(args.edition)
+
+
+def _stored_model(store: Store, args: argparse.Namespace) -> StoredModel:
+    return StoredModel(store, args.season, _forest(args), args.pregame)
+
+
 def _forest(args: argparse.Namespace) -> ForestSettings:
     return ForestSettings(args.trees, args.depth, args.leaf_rows, args.input_share)

@@ -13,15 +13,15 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from hoopline.functions.sql import named
 from hoopline.models.growth import BLOCK_ROWS, SPLITS, Growth
 from hoopline.models.histograms import ForestSettings, bootstrap_weights
-from hoopline.models.trees import FIRST_SLOT, Inputs, Splits, to_lists
-from hoopline.operators.joins import skew_join
+from hoopline.models.trees import FIRST_SLOT, Inputs, Splits, to_lists, to_matrix
+from hoopline.operators.joins import skew_join, union_all
 from hoopline.shipping import ship_library
 from hoopline.sources.scratch import materialize
 
@@ -31,6 +31,7 @@ DEFAULT_FOREST = ForestSettings()
 MAX_BROADCAST_BYTES = 64 << 20
 
 _READ = ("forest", "numbers", "slots")
+_NODE, _SUMS = ["forest", "tree", "node"], ["left_sums", "right_sums"]
 
 # What a forest makes of some of its rows: a row of figures for each, or of NaN if it has none.
 Measure = Callable[[Splits, pa.Table], np.ndarray]
@@ -69,8 +70,8 @@ class Forests:
     ) -> Forests:
         """Learn the array `targets`, drawing samples by the integer `row_id`; see `growth`."""
         ship_library(examples.sparkSession)
-        rows = examples.select(*_READ, "targets", F.col(row_id).cast("long").alias("row_id"))
-        return cls(Growth(materialize(rows, "examples"), settings, block_rows).splits())
+        rows = materialize(_to_learn(examples, row_id), "examples")
+        return cls(Growth(rows, settings, block_rows).splits())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forests:
@@ -79,6 +80,28 @@ class Forests:
     def save(self, path: str) -> None:
         self.splits.write.parquet(path)
 
+    def absorb(self, examples: DataFrame, row_id: str, seed: int) -> Forests:
+        """The same splits, with further rows drawn as in `grow` and added to the nodes they reach.
+
+        This takes one pass over the new rows and none over the earlier ones. Sums simply add up,
+        so the rows may come in any portions. Rows without a forest are ignored, and gains stay.
+        """
+        if self.is_empty:
+            return self
+        ship_library(examples.sparkSession)
+        (width,) = self.splits.select(F.size("left_sums")).first()
+
+        def route(block: pa.Table, splits: pa.Table) -> pa.Table:
+            return _routed(block, splits, seed) if len(splits) else splits.select(_NODE + _SUMS)
+
+        schema = self.splits.select(_NODE + _SUMS).schema.toNullable()
+        added = self._blocks(_to_learn(examples, row_id)).applyInArrow(route, schema)
+        merged = {name: f"max({name})" for name in self.splits.columns if name not in _NODE}
+        for name in _SUMS:
+            merged[name] = f"array({', '.join(f'sum({name}[{i}])' for i in range(width))})"
+        splits = union_all([self.splits, added]).groupBy(_NODE).agg(*named(merged))
+        return Forests(materialize(splits.select(self.splits.columns), "splits"))
+
     def pruned(self, trees: int, max_depth: int) -> Forests:
         """The forests that fewer `trees` or less depth would have given: they are part of these."""
         return Forests(self.splits.where(f"tree < {trees:d} AND node < {1 << max_depth}"))
@@ -162,18 +185,37 @@ class Forests:
         return examples.withColumn(name, evaluate.asNondeterministic()(F.struct(*_READ, *more)))
 
     def _evaluate_in_blocks(self, examples: DataFrame, name: str, measure: Measure) -> DataFrame:
+        def evaluate(block: pa.Table, splits: pa.Table) -> pa.Table:
+            figures = _measured(_by_forest(splits), block, measure)
+            return block.drop_columns("_block").append_column(name, figures)
+
+        schema = examples.schema.toNullable().add(name, ArrayType(DoubleType()))
+        return self._blocks(examples).applyInArrow(evaluate, schema)
+
+    def _blocks(self, examples: DataFrame) -> PandasCogroupedOps:
         """A forest's rows are brought together, and each block of them gets a copy of it."""
         block = f"monotonically_increasing_id() div {BLOCK_ROWS} AS _block"
         rows = materialize(examples.hint("rebalance", "forest").selectExpr("*", block), "examples")
         key = ["forest", "_block"]
         copies = skew_join(rows.select(key).distinct().toDF(*key), self.splits, ["forest"])
+        return rows.groupBy(key).cogroup(copies.groupBy(key))
 
-        def evaluate(block: pa.Table, splits: pa.Table) -> pa.Table:
-            return block.append_column(name, _measured(_by_forest(splits), block, measure))
 
-        schema = rows.schema.toNullable().add(name, ArrayType(DoubleType()))
-        scored = rows.groupBy(key).cogroup(copies.groupBy(key)).applyInArrow(evaluate, schema)
-        return scored.drop("_block")
+def _to_learn(examples: DataFrame, row_id: str) -> DataFrame:
+    return examples.select(*_READ, "targets", F.col(row_id).cast("long").alias("row_id"))
+
+
+def _routed(rows: pa.Table, splits: pa.Table, seed: int) -> pa.Table:
+    """The sums that `rows` add to each split that they reach. All belong to one forest."""
+    forest, ids = Splits.from_table(splits), rows["row_id"].to_numpy()
+    sums = forest.routed_sums(
+        Inputs.of(rows),
+        to_matrix(rows["targets"]),
+        lambda trees, some: bootstrap_weights(seed, trees, ids[some]),
+    )
+    left, right = sums[::2], sums[1::2]
+    columns = [splits["forest"], forest.trees, forest.nodes, to_lists(left), to_lists(right)]
+    return pa.table(columns, names=_NODE + _SUMS).filter(left[:, 0] + right[:, 0] > 0)
 
 
 def _groups(forests: pa.ChunkedArray) -> Iterator[tuple[str, np.ndarray]]:

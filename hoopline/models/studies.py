@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from itertools import product
 from statistics import fmean
@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from hoopline.functions.numbers import random_bucket
 from hoopline.functions.sql import named
 from hoopline.functions.times import date_literal
-from hoopline.models.features import INPUTS, form_inputs, with_time_split
+from hoopline.models.features import INPUTS, TEST, TRAIN, form_inputs, with_time_split
 from hoopline.models.forest import DEFAULT_FOREST, Forests, ForestSettings, as_examples
 from hoopline.models.score_model import train_score_model
+from hoopline.models.training import SplitGames
 from hoopline.models.tree_tables import forest_nodes, target_forests
 from hoopline.operators.joins import union_all
+from hoopline.schemas import FORECAST_COLUMNS, TARGETS
 from hoopline.session import run_together, summary_frame
 from hoopline.sources.scratch import materialize
 
@@ -47,6 +49,29 @@ def walk_forward(
     return union_all(run_together(games.sparkSession, [partial(fold, start) for start in starts]))
 
 
+def upkeep_trial(
+    games: DataFrame, first_test_day: date, days: int, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
+    """Forecast the games from `first_test_day` on, once for each kind of `upkeep`.
+
+    The 'frozen' model was grown `days` days earlier. 'absorbed' is that model after taking in the
+    games since, and 'regrown' was grown on all of them. An untrained model's forecasts are null.
+    """
+    games = materialize(with_time_split(games, first_test_day), "backtest")
+    known, grown_on = games.where(TRAIN), first_test_day - timedelta(days)
+    earlier = with_time_split(known.drop("split"), grown_on)
+    steps = [partial(train_score_model, rows, settings) for rows in (earlier, known)]
+    frozen, regrown = (training.model for training in run_together(games.sparkSession, steps))
+    since = SplitGames.of(known.where(f"game_date >= {date_literal(grown_on)}"), TARGETS)
+    models = {"frozen": frozen, "absorbed": frozen.absorb(since, settings.seed), "regrown": regrown}
+    return union_all(
+        model.predict(games.where(TEST)).selectExpr(
+            "game_id", "game_date", f"'{name}' AS upkeep", *TARGETS, *FORECAST_COLUMNS
+        )
+        for name, model in models.items()
+    )
+
+
 def cross_validate(
     games: DataFrame,
     target: str = "home_plusminus",

@@ -135,6 +135,27 @@ class Splits:
                 rows, splits = rows[splits >= 0], splits[splits >= 0]
         return totals / len(self._tops)
 
+    def routed_sums(
+        self,
+        inputs: Inputs,
+        targets: np.ndarray,
+        drawn: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    ) -> np.ndarray:
+        """What further rows add to the `child_sums` on their way down; see `predict_unseen`."""
+        tops, figures = self._tops, np.hstack([np.ones((len(inputs), 1)), targets])
+        totals = np.zeros_like(self.child_sums)
+        for portion in self._portions(inputs):
+            draws = np.maximum(drawn(self.trees[tops], portion), self.lots[tops, None])
+            trees, places = np.nonzero(draws)
+            splits, rows, weights = tops[trees], portion[places], draws[trees, places]
+            while len(splits):
+                children = self.step(splits, inputs, rows)
+                np.add.at(totals, children, figures[rows] * weights[:, None])
+                splits = self._split_of_child[children]
+                moving = splits >= 0
+                splits, rows, weights = splits[moving], rows[moving], weights[moving]
+        return totals
+
     def _portions(self, inputs: Inputs) -> list[np.ndarray]:
         return np.array_split(np.arange(len(inputs)), len(inputs) * len(self._tops) // _WALKS + 1)
 

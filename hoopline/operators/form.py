@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from hoopline.functions.numbers import rounded_ratio
 from hoopline.functions.sql import descending, named
+from hoopline.functions.times import date_literal
 from hoopline.operators.history import Frame, with_history
-from hoopline.operators.joins import skew_join, union_all
+from hoopline.operators.joins import rows_of_games, skew_join, union_all
 from hoopline.operators.ranking import top_per_key
 from hoopline.schemas import SIDES
 from hoopline.settings import FORM_GAMES
+from hoopline.sources.scratch import materialize
 
 # Orders games in time; of two games on one date the greater id is the later.
 GAME_ORDER = ("game_date", "game_id")
@@ -85,6 +87,17 @@ def rolling_form(
     )
 
 
+def rows_behind(team_games: DataFrame, games: DataFrame) -> DataFrame:
+    """The team rows from the first date of `games` on, and each team's last few before that.
+
+    They give the same current form as the whole history, and the same form at and before `games`.
+    """
+    start = date_literal(rows_of_games(team_games, games).agg(F.min("game_date")).first()[0])
+    lead_in = recent_games(team_games.where(f"game_date < {start}")).drop("game_rank")
+    rows = team_games.where(f"game_date >= {start}").unionByName(lead_in)
+    return materialize(rows.drop("player_imported"), "recent-rows")
+
+
 def with_current_form(pairings: DataFrame, form: DataFrame) -> DataFrame:
     """Add both sides' `team_form` to rows that have a `home_code` and a `visitor_code`.
 

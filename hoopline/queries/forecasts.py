@@ -15,10 +15,12 @@ from hoopline.models.training import Training
 from hoopline.operators import form, schedule
 from hoopline.operators.matchups import matchups
 from hoopline.plans.forecast import forecast_games
+from hoopline.plans.game_load import load_games
+from hoopline.plans.model_upkeep import StoredModel
 from hoopline.queries import FIRST_BACKTEST_MONTH, FIRST_TEST_DAY, SEASON, TODAY
 from hoopline.queries.players import player_trend_history
 from hoopline.queries.teams import training_matchups
-from hoopline.schemas import FORECAST_COLUMNS, PREDICTIONS, TARGETS
+from hoopline.schemas import FORECAST_COLUMNS, LOAD_CURSORS, PREDICTIONS, TARGETS, TEAM_GAMES
 from hoopline.session import summary_frame
 from hoopline.sources.dataset import Dataset
 
@@ -102,6 +104,18 @@ def predict_matchups(spark: SparkSession, folder: str, season: int = SEASON) ->
     return forecaster.score(data.matchup_requests, "match_date")
 
 
+def matchups_after_ingest(
+    spark: SparkSession, folder: str, today: date = TODAY, season: int = SEASON
+) -> DataFrame:
+    """A forecast for each requested pairing, once the stored model has taken in the backlog."""
+    data = Dataset(spark, folder)
+    store = data.working_copy(TEAM_GAMES, LOAD_CURSORS)
+    model = StoredModel(store, season)
+    model.update()
+    load_games(store, data.schedule_feed, data.team_box_feed, today)
+    return model.update().score(data.matchup_requests, "match_date")
+
+
 def forecast_box_scores(
     spark: SparkSession, folder: str, today: date = TODAY, season: int = SEASON
 ) -> DataFrame:
@@ -155,6 +169,13 @@ def walk_forward_backtest(
     return studies.walk_forward(_pregame(spark, folder), first_month)
 
 
+def upkeep_backtest(
+    spark: SparkSession, folder: str, first_test_day: date = FIRST_TEST_DAY, days: int = 30
+) -> DataFrame:
+    """Later games forecast by an old forest as it was, after absorbing new games, and regrown."""
+    return studies.upkeep_trial(_pregame(spark, folder), first_test_day, days)
+
+
 def tune_score_model(spark: SparkSession, folder: str) -> DataFrame:
     """Which depth and number of trees forecast the home margin best in cross-validation."""
     return studies.cross_validate(_pregame(spark, folder))

@@ -7,7 +7,7 @@ import pytest
 from hoopline.functions.sql import named
 from hoopline.models import forest
 from hoopline.models.forest import Forests, ForestSettings, as_examples
-from hoopline.models.histograms import Block
+from hoopline.models.histograms import Block, bootstrap_weights
 from hoopline.models.trees import Inputs, to_lists, to_matrix
 from tests.builders import by
 from tests.compare import plan_of, settings
@@ -192,3 +192,36 @@ def test_contributions_follow_each_path_and_add_up_to_the_forecast(table, exampl
         parts = np.reshape(explained[key].contributions, (5, 3))
         assert np.allclose(parts, expected / 3)
         assert np.allclose(parts.sum(axis=0), explained[key].prediction)
+
+
+def test_absorbed_rows_reach_the_nodes_that_a_plain_walk_reaches(table, examples):
+    earlier = Forests.grow(examples.where("row_id < 5e13"), "row_id", SMALL)
+    absorbed = earlier.absorb(examples.where("row_id >= 5e13"), "row_id", SMALL.seed)
+    nodes, visited = by(absorbed.nodes(), "forest", "tree", "node"), set()
+
+    def check(name, rows, tree, number, weights):
+        node, targets = nodes[name, tree, number], to_matrix(rows["targets"])
+        visited.add((name, tree, number))
+        assert node.samples == weights.sum()
+        assert node.means == pytest.approx(weights @ targets / weights.sum())
+        if node.gain is not None:
+            right = goes_right(node, Inputs.of(rows))
+            check(name, rows, tree, 2 * number, weights * ~right)
+            check(name, rows, tree, 2 * number + 1, weights * right)
+
+    for name, rows in (("large", table[:300]), ("small", table[300:])):
+        draws = bootstrap_weights(SMALL.seed, np.arange(SMALL.trees), rows["row_id"].to_numpy())
+        for tree, weights in enumerate(draws):
+            check(name, rows, tree, 1, weights)
+    assert visited == set(nodes)
+    cuts = [set(f.splits.drop("left_sums", "right_sums").collect()) for f in (earlier, absorbed)]
+    assert cuts[0] == cuts[1]
+
+
+def test_absorbing_the_learned_rows_in_blocks_doubles_every_sum(examples, grown, monkeypatch):
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 70)
+    strangers = examples.drop("forest").selectExpr("*", "'unknown' AS forest")
+    doubled = grown.absorb(examples.unionByName(strangers), "row_id", SMALL.seed)
+    once, twice = ([s.left_sums + s.right_sums for s in splits_of(f)] for f in (grown, doubled))
+    assert np.array(twice) == pytest.approx(2 * np.array(once))
+    assert splits_of(grown.absorb(examples.limit(0), "row_id", SMALL.seed)) == splits_of(grown)
