@@ -8,7 +8,12 @@ first, until the next bound is below the k-th best score so far.
 
 The index is a table of *segments*, each a few megabytes of documents with their own vocabulary, so
 no term is hot and terms are compared exactly. Queries visit all segments in blocks of bounded size,
-and only each task's best matches are shuffled. All arithmetic is in integers.
+and only each task's best matches are shuffled. Scores are computed in integers.
+
+An impact depends on the term's count and the document's *damping*, which follows from its length,
+the corpus's average length and the parameters of BM25. A segment keeps counts and lengths, and its
+bounds are widened where the damping has fallen since it was sketched. So crawls are indexed once
+each, and any set of them is searched exactly as one corpus, under any parameters.
 """
 
 from __future__ import annotations
@@ -60,13 +65,14 @@ class Bm25:
     k1_tenths: int = 20
     b_percent: int = 50
 
-    def norms(self, lengths: np.ndarray, n_documents: int, n_terms: int) -> np.ndarray:
-        """Per document, 100 at the average length. The products can exceed 64 bits."""
-        relative = lengths.astype(object) * (self.b_percent * n_documents) // n_terms
-        return 100 - self.b_percent + relative.astype(np.int64)
+    def __post_init__(self) -> None:
+        if self.k1_tenths < 0 or not 0 <= self.b_percent <= 100:
+            raise ValueError("BM25 needs a k1 of at least 0, and a b from 0 to 100 percent")
 
-    def impacts(self, counts: np.ndarray, norms: np.ndarray) -> np.ndarray:
-        return 1_000_000_000 * counts // (1000 * counts + self.k1_tenths * norms)
+    def dampings(self, lengths: np.ndarray, n_documents: int, n_terms: int) -> np.ndarray:
+        """Per document, 1,000 times k1 at the average length. The products can exceed 64 bits."""
+        relative = lengths.astype(object) * (self.b_percent * n_documents) // n_terms
+        return self.k1_tenths * (100 - self.b_percent + relative.astype(np.int64))
 
     @staticmethod
     def weight(holders: int, n_documents: int) -> int:
@@ -81,6 +87,7 @@ class SketchIndex:
     """
 
     segments: DataFrame
+    scoring: Bm25 = Bm25()
 
     @classmethod
     def build(cls, documents: DataFrame, folder: str, scoring: Bm25 = Bm25()) -> SketchIndex:
@@ -90,11 +97,15 @@ class SketchIndex:
         n_documents, n_terms = sizes.agg(F.sum("documents"), F.sum("terms")).first()
         index = partial(_segments, scoring=scoring, n_documents=n_documents, n_terms=n_terms)
         corpus.rows.mapInArrow(index, SEGMENT_SCHEMA).write.options(**_ROW_GROUPS).parquet(folder)
-        return cls.load(corpus.spark, folder)
+        return cls.load(corpus.spark, folder, scoring=scoring)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> SketchIndex:
-        return cls(spark.read.schema(SEGMENT_SCHEMA).parquet(folder))
+    def load(cls, spark: SparkSession, *folders: str, scoring: Bm25 = Bm25()) -> SketchIndex:
+        """The indexes in `folders` as one, ranked by `scoring` whatever they were built with.
+
+        A `doc_id` that several of them hold counts, and may be listed, once for each.
+        """
+        return cls(spark.read.schema(SEGMENT_SCHEMA).parquet(*folders), scoring)
 
     def search(self, queries: DataFrame, k: int = TOP_K) -> DataFrame:
         """For each `query_id` and `text`, the `k` best documents as `rank`, `doc_id` and `score`.
@@ -117,9 +128,11 @@ class SketchIndex:
         terms = _terms(texts_of(queries))
         numbers, vocabulary = terms.numbered()
         owners, numbers = np.divmod(np.unique(terms.owners << 32 | numbers), 1 << 32)
-        block = QueryBlock(
-            queries["doc_id"].to_numpy(), vocabulary, self._weights(vocabulary), owners, numbers
-        )
+        *holders, n_documents, n_terms = self._totals(vocabulary)
+        weights = np.array([Bm25.weight(count, n_documents) for count in holders], np.int64)
+        dampings = partial(self.scoring.dampings, n_documents=n_documents, n_terms=n_terms)
+        ids = queries["doc_id"].to_numpy()
+        block = QueryBlock(ids, vocabulary, weights, owners, numbers, dampings)
         shared = self.segments.sparkSession.sparkContext.broadcast(block)
         found = self.segments.drop("holders").mapInArrow(
             partial(_best_matches, block=shared, k=k), "query_id long, doc_id long, score long"
@@ -132,15 +145,13 @@ class SketchIndex:
         shared.unpersist()
         return matches
 
-    def _weights(self, vocabulary: pa.Array) -> np.ndarray:
-        """The weight of each term, from the segments' vocabularies alone."""
-        counts = self.segments.select("n_documents", "vocabulary", "holders").mapInArrow(
+    def _totals(self, vocabulary: pa.Array) -> list[int]:
+        """The figures of `_count_holders` for the whole index, without reading its entries."""
+        counts = self.segments.select("lengths", "vocabulary", "holders").mapInArrow(
             partial(_count_holders, vocabulary=vocabulary), "term long, holders long"
         )
         totals = dict(counts.groupBy("term").sum("holders").collect())
-        n_documents = totals.get(len(vocabulary), 0)
-        weights = [Bm25.weight(totals.get(term, 0), n_documents) for term in range(len(vocabulary))]
-        return np.array(weights, np.int64)
+        return [totals.get(position, 0) for position in range(len(vocabulary) + 2)]
 
 
 def _terms(texts: pa.Array) -> Words:
@@ -169,21 +180,22 @@ def _segments(
             numbers, vocabulary = terms.numbered()
             rows = (np.cumsum(has_terms) - 1)[terms.owners]
             entries, counts = np.unique(rows * len(vocabulary) + numbers, return_counts=True)
-            norms = scoring.norms(terms.counts[has_terms], n_documents, n_terms)
-            impacts = scoring.impacts(counts, norms[entries // len(vocabulary)])
-            yield Segment.of(ids[part][has_terms], vocabulary, entries, impacts).to_row()
+            doc_ids, lengths = ids[part][has_terms], terms.counts[has_terms]
+            dampings = scoring.dampings(lengths, n_documents, n_terms)
+            yield Segment.of(doc_ids, lengths, dampings, vocabulary, entries, counts).to_row()
 
 
 def _count_holders(
     batches: Iterable[pa.RecordBatch], vocabulary: pa.Array
 ) -> Iterator[pa.RecordBatch]:
-    """How many documents hold each term. The position after the last term counts all documents."""
-    totals = np.zeros(len(vocabulary) + 1, np.int64)
+    """How many documents hold each term. Two more positions count all documents and all terms."""
+    totals = np.zeros(len(vocabulary) + 2, np.int64)
     for row in _rows(batches):
         places = Segment.locate(vocabulary, row["vocabulary"])
         known = np.flatnonzero(places >= 0)
         totals[known] += arrays.from_binary(row["holders"], np.uint16)[0][places[known]]
-        totals[-1] += row["n_documents"][0].as_py()
+        lengths = arrays.from_binary(row["lengths"], np.int64)[0]
+        totals[-2:] += len(lengths), lengths.sum()
     yield pa.record_batch({"term": np.flatnonzero(totals), "holders": totals[totals > 0]})
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,70 +12,92 @@ import pyarrow.compute as pc
 from hoopline.llm import arrays
 
 SEGMENT_SCHEMA = (
-    "n_documents long, doc_ids binary, vocabulary binary, holders binary,"
-    " entries binary, impacts binary, sketches binary"
+    "doc_ids binary, lengths binary, dampings binary, vocabulary binary, holders binary,"
+    " entries binary, counts binary, sketches binary"
 )
 
 # A sketch has this many cells for each distinct term of its segment's average document.
 CELLS_PER_TERM = 6
 
-# Impacts are at most a million, and a cell holds one in a byte, rounded up to a multiple of this.
+# Impacts are at most a million, and a cell holds one in a byte, as the next multiple of this.
 LEVEL = -(-1_000_000 // 255)
 
 # The terms of one query that are looked up at a time.
 _LOOKUPS = 1024
 
+# Keeps a bound above its score whatever floating point rounds away.
+_MARGIN = 1 + 1e-12
+
+
+def impacts(counts: np.ndarray, dampings: np.ndarray) -> np.ndarray:
+    """Of terms that occur `counts` times in documents with those `dampings`."""
+    counts = counts.astype(np.int64, copy=False)
+    return 1_000_000_000 * counts // np.maximum(1000 * counts + dampings, 1)
+
 
 @dataclass(frozen=True)
 class QueryBlock:
-    """Query `ids[owners[i]]` holds the term `vocabulary[terms[i]]`. `weights` has one per term."""
+    """Query `ids[owners[i]]` holds the term `vocabulary[terms[i]]`. `weights` has one per term.
+
+    `dampings` gives those of documents from their lengths, in the corpus that is being searched.
+    """
 
     ids: np.ndarray
     vocabulary: pa.Array
     weights: np.ndarray
     owners: np.ndarray
     terms: np.ndarray
+    dampings: Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Segment:
-    """Documents as sparse vectors of impacts, and their sketches.
+    """Documents as sparse vectors of term counts, and their sketches under `dampings`.
 
     `vocabulary` is one value with all `n_terms` terms, blanks between them. The ascending `entries`
-    are `row * n_terms + term`, each with its impact. `sketches` has a column per document.
+    are `row * n_terms + term`, each with its count. `sketches` has a column per document.
     """
 
     doc_ids: np.ndarray
+    lengths: np.ndarray
+    dampings: np.ndarray
     vocabulary: pa.Array
     n_terms: int
     entries: np.ndarray
-    impacts: np.ndarray
+    counts: np.ndarray
     sketches: np.ndarray
 
     @classmethod
     def of(
-        cls, doc_ids: np.ndarray, terms: pa.Array, entries: np.ndarray, impacts: np.ndarray
+        cls,
+        doc_ids: np.ndarray,
+        lengths: np.ndarray,
+        dampings: np.ndarray,
+        terms: pa.Array,
+        entries: np.ndarray,
+        counts: np.ndarray,
     ) -> Segment:
         rows, numbers = np.divmod(entries, len(terms))
         width = CELLS_PER_TERM * len(entries) // len(doc_ids)
         sketches = np.zeros((len(doc_ids), width), np.uint8)
-        levels = (-(-impacts // LEVEL)).astype(np.uint8)
+        levels = (impacts(counts, dampings[rows]) // LEVEL + 1).astype(np.uint8)
         for cells in _cells(np.arange(len(terms)), width):
             np.maximum.at(sketches.ravel(), rows * width + cells[numbers], levels)
         vocabulary = pc.binary_join(arrays.to_lists(terms, np.array([0, len(terms)])), b" ")
-        entries, impacts = entries.astype(np.uint32), impacts.astype(np.uint32)
-        return cls(doc_ids, vocabulary, len(terms), entries, impacts, sketches.T)
+        entries, counts = entries.astype(np.uint32), counts.astype(np.uint32)
+        return cls(doc_ids, lengths, dampings, vocabulary, len(terms), entries, counts, sketches.T)
 
     def to_row(self) -> pa.RecordBatch:
         holders = np.bincount(self.entries % self.n_terms).astype(np.uint16)
         return pa.record_batch(
             {
-                "n_documents": [len(self.doc_ids)],
                 "doc_ids": [self.doc_ids.tobytes()],
+                "lengths": [self.lengths.tobytes()],
+                "dampings": [self.dampings.tobytes()],
                 "vocabulary": self.vocabulary,
                 "holders": [holders.tobytes()],
                 "entries": [self.entries.tobytes()],
-                "impacts": [self.impacts.tobytes()],
+                "counts": [self.counts.tobytes()],
                 "sketches": [self.sketches.tobytes()],
             }
         )
@@ -87,10 +110,12 @@ class Segment:
         doc_ids = field("doc_ids", np.int64)
         return cls(
             doc_ids,
+            field("lengths", np.int64),
+            field("dampings", np.int64),
             row["vocabulary"],
             np.count_nonzero(field("vocabulary", np.uint8) == ord(" ")) + 1,
             field("entries", np.uint32),
-            field("impacts", np.uint32),
+            field("counts", np.uint32),
             field("sketches", np.uint8).reshape(-1, len(doc_ids)),
         )
 
@@ -103,19 +128,22 @@ class Segment:
         numbers[matches[known]] = known
         return numbers
 
-    def upper_bounds(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def upper_bounds(
+        self, terms: np.ndarray, weights: np.ndarray, dampings: np.ndarray
+    ) -> np.ndarray:
         """For one query, a bound on every document's score that is read from the sketches alone."""
         total = np.zeros(len(self.doc_ids), np.int64)
         for low in range(0, len(terms), _LOOKUPS):
             one, other = _cells(terms[low : low + _LOOKUPS], len(self.sketches))
             levels = np.minimum(self.sketches[one], self.sketches[other])
             total += np.einsum("t,td->d", weights[low : low + _LOOKUPS], levels)
-        return total * LEVEL
+        # Less damping than was sketched raises no impact more than that of a single occurrence.
+        return total * (LEVEL * _MARGIN) * np.maximum((1000 + self.dampings) / (1000 + dampings), 1)
 
-    def impacts_at(self, rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    def counts_at(self, rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
         wanted = (rows * self.n_terms + terms).astype(np.uint32)
         places = np.minimum(self.entries.searchsorted(wanted), len(self.entries) - 1)
-        return self.impacts[places] * (self.entries[places] == wanted)
+        return self.counts[places] * (self.entries[places] == wanted)
 
 
 class Leaders:
@@ -127,14 +155,14 @@ class Leaders:
         self.rescored = 0
 
     def visit(self, segment: Segment) -> None:
-        block = self._block
+        block, dampings = self._block, self._block.dampings(segment.lengths)
         terms = Segment.locate(block.vocabulary, segment.vocabulary)[block.terms]
         known = terms >= 0
         terms, weights = terms[known], block.weights[block.terms[known]]
         spans = np.searchsorted(block.owners[known], np.arange(len(block.ids) + 1))
-        bounds = np.zeros((len(block.ids), len(segment.doc_ids)), np.int64)
+        bounds = np.zeros((len(block.ids), len(segment.doc_ids)))
         for query, own in enumerate(map(slice, spans, spans[1:])):
-            bounds[query] = segment.upper_bounds(terms[own], weights[own])
+            bounds[query] = segment.upper_bounds(terms[own], weights[own], dampings)
 
         descending = np.argsort(-bounds, axis=1)
         for low in range(0, len(segment.doc_ids), self._k):
@@ -146,8 +174,9 @@ class Leaders:
                 break
             sizes = np.diff(spans)[queries]
             picked = arrays.ranges(spans[queries], sizes)
-            impacts = segment.impacts_at(rows[queries, places].repeat(sizes), terms[picked])
-            gains, scores = weights[picked] * impacts, np.zeros(rows.shape, np.int64)
+            holders = rows[queries, places].repeat(sizes)
+            exact = impacts(segment.counts_at(holders, terms[picked]), dampings[holders])
+            gains, scores = weights[picked] * exact, np.zeros(rows.shape, np.int64)
             scores[queries, places] = arrays.sums(gains, arrays.bounds_of(sizes))
             self._admit(scores, segment.doc_ids[rows])
             self.rescored += len(queries)

@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -85,15 +86,49 @@ def test_nothing_to_find_gives_no_rows(spark, tmp_path, texts, queries):
     assert search(index, queries, 5) == []
 
 
-def test_sketches_bound_every_score_and_spare_most_rescoring():
-    draw, vocabulary = np.random.default_rng(0), pa.array([b"t%d" % n for n in range(5000)])
-    impacts = draw.integers(1, 1_000_001, (2000, 5000)) * (draw.random((2000, 5000)) < 0.02)
-    segment = Segment.of(np.arange(2000), vocabulary, np.flatnonzero(impacts), impacts[impacts > 0])
+def test_crawls_indexed_apart_are_searched_as_one_corpus_under_any_parameters(
+    spark, tmp_path, corpus, questions
+):
+    short = {key: text for key, text in corpus.items() if len(text or "") < 200}
+    crawls = {"short": short.items(), "long": corpus.items() - short.items(), "empty": []}
+    for name, rows in crawls.items():
+        SketchIndex.build(frame(spark, rows), str(tmp_path / name))
+    folders = [str(tmp_path / name) for name in crawls]
+    for parameters in ((20, 50), (3, 100), (0, 0)):
+        index = SketchIndex.load(spark, *folders, scoring=Bm25(*parameters))
+        assert search(index, questions, 2) == plain_search(corpus, questions, 2, *parameters)
+    with pytest.raises(ValueError):
+        Bm25(b_percent=101)
+
+
+def rescored_for_top_ten(draw, counts, sketched, searched):
+    """Checks the bounds and the result of one query. Both functions give dampings by length."""
+    vocabulary, lengths = pa.array([b"t%d" % n for n in range(5000)]), counts.sum(axis=1)
+    entries = (np.flatnonzero(counts), counts[counts > 0])
+    segment = Segment.of(np.arange(2000), lengths, sketched(lengths), vocabulary, *entries)
     terms, weights = np.arange(0, 5000, 250), draw.integers(1, 9000, 5000)
-    scores = impacts[:, terms] @ weights[terms]
-    assert (segment.upper_bounds(terms, weights[terms]) >= scores).all()
+    own, dampings = counts[:, terms], searched(lengths)
+    scores = 10**9 * own // (1000 * own + dampings[:, None]) @ weights[terms]
+    assert (segment.upper_bounds(terms, weights[terms], dampings) >= scores).all()
 
-    leaders = Leaders(QueryBlock(np.array([9]), vocabulary, weights, 0 * terms, terms), k=10)
+    block = QueryBlock(np.array([9]), vocabulary, weights, 0 * terms, terms, searched)
+    leaders = Leaders(block, k=10)
     leaders.visit(Segment.from_row(segment.to_row()))
     assert leaders.to_rows()["doc_id"].to_pylist() == np.argsort(-scores)[:10].tolist()
-    assert leaders.rescored < 200
+    return leaders.rescored
+
+
+def test_sketches_bound_every_score_and_spare_most_rescoring():
+    draw, dampings = np.random.default_rng(0), partial(np.full_like, fill_value=10**6)
+    impacts = draw.integers(1, 1_000_001, (2000, 5000)) * (draw.random((2000, 5000)) < 0.02)
+    # The least counts that have these impacts.
+    counts = -(-1000 * impacts // np.maximum(10**6 - impacts, 1))
+    assert rescored_for_top_ten(draw, counts, dampings, dampings) < 200
+
+
+@pytest.mark.parametrize("average", [50, 400, 600, 5000])
+def test_bounds_hold_and_still_prune_after_the_average_length_has_changed(average):
+    draw = np.random.default_rng(0)
+    counts = draw.integers(1, 10, (2000, 5000)) * (draw.random((2000, 5000)) < 0.02)
+    then, now = (partial(Bm25().dampings, n_documents=1, n_terms=n) for n in (500, average))
+    assert rescored_for_top_ten(draw, counts, then, now) < len(counts) / 2
