@@ -3,10 +3,12 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from hoopline.functions.sql import named
 from hoopline.models import forest
 from hoopline.models.forest import Forests, ForestSettings, as_examples
+from hoopline.models.growth import Growth
 from hoopline.models.histograms import Block, bootstrap_weights
 from hoopline.models.trees import Inputs, to_lists, to_matrix
 from tests.builders import by
@@ -103,6 +105,42 @@ def test_the_trees_are_the_same_in_any_blocks_order_and_partitions(spark, exampl
     assert splits_of(in_blocks) == splits_of(grown)
 
 
+@pytest.fixture
+def histogram_bytes(monkeypatch):
+    """The size of each exchange of histograms."""
+    sizes, meet = [], Growth._meet
+
+    def measuring(self, *arguments, **parts):
+        if "cells" in parts:
+            sizes.append(parts["cells"].selectExpr("sum(length(keys) + length(sums))").first()[0])
+        return meet(self, *arguments, **parts)
+
+    monkeypatch.setattr(Growth, "_meet", measuring)
+    return sizes
+
+
+def test_rare_and_common_slots_compete_without_a_cell_being_sent_for_each(spark, histogram_bytes):
+    signal = "if(id % 10 = 0, 40, 0) + if(id % 1000 = 7, 200, 0)"
+    targets = [f"{signal} + pmod(xxhash64({i}, id), 50) / 10" for i in range(33)]
+    slots = F.expr("array(if(id % 10 = 0, 0, id % 1000), 1000 + id)")
+    rows = as_examples(spark.range(4000), ["id % 3"], targets).withColumn("slots", slots)
+    in_blocks = Forests.grow(rows, "id", ForestSettings(2, 2), block_rows=2000)
+    assert 0 < sum(histogram_bytes) < 4000 * 33 * 8 / 4
+    chosen = in_blocks.nodes().where("node <= 2").select("node", "slot")
+    assert set(chosen.collect()) == {(1, 0), (2, 7)}
+    assert splits_of(in_blocks) == splits_of(Forests.grow(rows, "id", ForestSettings(2, 2)))
+
+
+def test_deep_trees_exchange_fewer_bytes_of_histograms_than_the_rows_have(spark, histogram_bytes):
+    inputs = [f"pmod(xxhash64({i}, id), 100)" for i in range(8)]
+    rows = as_examples(spark.range(4000), inputs, [" + ".join(inputs)])
+    in_blocks = Forests.grow(rows, "id", ForestSettings(trees=4), block_rows=3000)
+    assert 0 < sum(histogram_bytes) < 4000 * 9 * 8
+    splits = splits_of(in_blocks)
+    assert max(split.node for split in splits).bit_length() == 10
+    assert splits == splits_of(Forests.grow(rows, "id", ForestSettings(trees=4)))
+
+
 def test_a_pruned_forest_is_the_one_that_smaller_settings_grow(examples, grown):
     smaller = Forests.grow(examples, "row_id", ForestSettings(2, 2, min_leaf_rows=2))
     assert splits_of(grown.pruned(trees=2, max_depth=2)) == splits_of(smaller)
