@@ -57,7 +57,7 @@ def start_team_form(
         columns = named(form.form_aggregates(), recent=_remember(_GAME))
         table.upsert(games.groupBy("team_code").agg(*columns))
 
-    return for_each_batch(team_games, store, table.spec.name, merge, every)
+    return for_each_batch(team_games, store, table.spec.name, merge, every, stateful=False)
 
 
 def start_player_form(
@@ -82,7 +82,7 @@ def start_player_form(
         lines = players.recent_lines(players.kept_lines(known))
         table.upsert(lines.groupBy("player_id").agg(*columns))
 
-    return for_each_batch(player_games, store, table.spec.name, merge, every)
+    return for_each_batch(player_games, store, table.spec.name, merge, every, stateful=False)
 
 
 def _remember(columns: Sequence[str]) -> str:

@@ -8,11 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hoopline.session import run_together
+from hoopline.session import run_together, session_defaults
 from hoopline.settings import SEED
 from hoopline.sources import folders
 from hoopline.sources.scratch import scratch_folder
 
+# Unless it may keep a file open per delivery, a task sorts all of its rows before it writes any.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def replay(
     start_job: Callable[..., StreamingQuery],
@@ -44,5 +47,6 @@ def _pack(table: DataFrame, deliveries: int, seed: int) -> str:
     """Write a table to scratch in one subfolder per delivery."""
     folder = f"{scratch_folder(table.sparkSession, 'parcels')}/rows"
     dealt = table.selectExpr("*", f"floor(rand({seed:d}) * {deliveries:d}) AS delivery")
-    dealt.write.partitionBy("delivery").parquet(folder)
+    with session_defaults(table.sparkSession, _WRITE_UNSORTED):
+        dealt.write.partitionBy("delivery").parquet(folder)
     return folder

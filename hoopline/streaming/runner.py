@@ -27,14 +27,21 @@ def for_each_batch(
     name: str,
     apply: Callable[[DataFrame], object],
     every: str | None,
+    stateful: bool = True,
 ) -> StreamingQuery:
-    """Call `apply`, which must be safe to repeat, on each batch of new or updated rows."""
+    """Call `apply`, which must be safe to repeat, on each batch of new or updated rows.
+
+    A stream that is not `stateful` keeps the session's partitions, so that a larger batch is
+    shuffled to more tasks and not to larger ones.
+    """
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", store.progress_folder(name))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda batch, _: apply(batch))
     )
+    if not stateful:
+        return writer.start()
     # State partitions are never coalesced and each costs a commit per batch, so one per core does.
     partitions = {"spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism)}
     with session_defaults(store.spark, _STATE_ON_DISK | partitions):
