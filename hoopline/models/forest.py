@@ -197,7 +197,11 @@ class Forests:
         block = f"monotonically_increasing_id() div {BLOCK_ROWS} AS _block"
         rows = materialize(examples.hint("rebalance", "forest").selectExpr("*", block), "examples")
         key = ["forest", "_block"]
-        copies = skew_join(rows.select(key).distinct().toDF(*key), self.splits, ["forest"])
+        # Knowing how few the blocks are, Spark joins them to the splits without shuffling those.
+        blocks = materialize(rows.select(key).distinct(), "blocks")
+        # No walk reads the gains or the lots below a root, and they do not compress.
+        unread = {"gain": F.lit(0.0), "lot": F.expr("if(node = 0, lot, 0L)")}
+        copies = skew_join(blocks, self.splits.withColumns(unread), ["forest"])
         return rows.groupBy(key).cogroup(copies.groupBy(key))
 
 

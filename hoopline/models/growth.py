@@ -97,17 +97,24 @@ class Growth:
 
     def splits(self) -> DataFrame:
         """Trees grow on bins, so at the end each threshold becomes the cut above its bin."""
-        grown = union_all([self._small_forests(), *self._large_forests()])
+        grown = [self._small_forests(), *map(self._joined_to_cuts, self._large_forests())]
+        return write_down(union_all(grown), "splits")
+
+    def _joined_to_cuts(self, grown: DataFrame) -> DataFrame:
         cut = f"if(node > 0 AND input < {FIRST_SLOT}, cuts[int(input)][int(threshold)], threshold)"
         placed = skew_join(grown, self.profiles, ["forest"]).withColumn("threshold", F.expr(cut))
-        return write_down(placed.select(grown.columns), "splits")
+        return placed.select(grown.columns)
 
     def _small_forests(self) -> DataFrame:
-        """The splits of the forests with a single block."""
+        """The splits of the forests with a single block.
+
+        They can far outnumber the rows, so they get their cuts where they are made, unshuffled.
+        """
         profiles = self.profiles.where("blocks = 1")
         blocks = self._blocks(profiles.selectExpr("*", "0L AS block"), self._by_id(profiles))
         copies = blocks.selectExpr("*", _each("share", "shares"))
-        return self._on_rows("share", _grow_whole, SPLITS, rows=copies)
+        cuts = profiles.selectExpr("forest", "cuts", _each("share", "shares"))
+        return self._on_rows("share", _grow_whole, SPLITS, rows=copies, profile=cuts)
 
     def _large_forests(self) -> list[DataFrame]:
         """The splits of the forests with several blocks."""
@@ -313,8 +320,9 @@ def _grow_whole(block: Block, parts: Parts) -> Iterator[dict]:
     share, shares = (parts["rows"][name][0].as_py() for name in ("share", "shares"))
     trees = np.arange(share, block.settings.trees, shares)
     turns = min(len(trees), len(trees) * len(block.inputs) // _DRAWS_AT_ONCE + 1)
+    cuts = np.array(parts["profile"]["cuts"][0].as_py())
     for some in np.array_split(trees, turns):
-        yield from map(Splits.to_columns, block.grow(some))
+        yield from (level.at_cuts(cuts).to_columns() for level in block.grow(some))
 
 
 def _sum_roots(block: Block, parts: Parts) -> Iterator[dict]:

@@ -8,7 +8,7 @@ node 0 sends everything right, so that the root has its sums too.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -73,6 +73,12 @@ class Splits:
         plain = (self.trees, self.nodes, self.inputs, self.thresholds, self.gains, self.lots)
         return dict(zip(_NAMES, (*plain, to_lists(self.left_sums), to_lists(self.right_sums))))
 
+    def at_cuts(self, cuts: np.ndarray) -> Splits:
+        """Splits that were grown on bins, with the cut above its bin as each numeric threshold."""
+        numeric, thresholds = (self.nodes > 0) & (self.inputs < FIRST_SLOT), self.thresholds.copy()
+        thresholds[numeric] = cuts[self.inputs[numeric], thresholds[numeric].astype(np.intp)]
+        return replace(self, thresholds=thresholds)
+
     def __len__(self) -> int:
         return len(self.trees)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopline.functions.sql import named
-from hoopline.models import forest
+from hoopline.models import forest, growth
 from hoopline.models.forest import Forests, ForestSettings, as_examples
 from hoopline.models.growth import Growth
 from hoopline.models.histograms import Block, bootstrap_weights
@@ -158,6 +158,24 @@ def test_forests_too_large_to_broadcast_give_the_same_forecasts(
     assert "CoGroups" in plan_of(joined) and by(joined, "row_id") == expected
 
 
+def test_the_splits_of_small_forests_are_shuffled_only_to_meet_the_rows_they_score(
+    spark, examples, monkeypatch
+):
+    def steps(frame):
+        return frame._jdf.queryExecution().executedPlan().toString()
+
+    plans, write = [], growth.write_down
+    monkeypatch.setattr(growth, "write_down", lambda *a: plans.append(steps(a[0])) or write(*a))
+    with settings(spark, autoBroadcastJoinThreshold=-1):
+        forests = Forests.grow(examples, "row_id", ForestSettings(trees=20))
+    assert "Exchange" not in plans[-1].partition("FlatMapGroupsInArrow")[0]
+
+    monkeypatch.setattr(forest, "MAX_BROADCAST_BYTES", 0)
+    asked = as_examples(spark.range(20_000), ["rand(1)", "rand(2)", "rand(3)"], forest="'large'")
+    with settings(spark, autoBroadcastJoinThreshold=10_000):
+        assert steps(forests.predict(asked)).count("Exchange hashpartitioning") == 2
+
+
 def test_a_single_row_gives_every_tree_a_root(examples):
     nodes = Forests.grow(examples.limit(1), "row_id", ForestSettings(trees=20)).nodes()
     assert set(by(nodes.where("samples > 0"), "tree", "node")) == {(n, 1) for n in range(20)}
