@@ -4,9 +4,10 @@ A forest's rows are binned and dealt into *blocks* of bounded size. If it has a
 of a few tasks takes that block and grows a share of the trees.
 
 Otherwise the *tops* of the trees, the nodes with more rows than a block, grow level by level. Every
-block sums its rows by node, input and bin, these histograms meet in shards, and each node's best
-cut joins a table of splits. Further down, histograms would be far larger than the rows they stand
-for. So the rows travel instead, once, to the tasks that finish their nodes; see `bundles`.
+task sums the stored blocks that it reads by node, input and bin, these histograms meet in shards,
+and each node's best cut joins a table of splits. That table is broadcast, so the blocks stay where
+they are. Further down, histograms would be far larger than the rows they stand for. So the rows
+travel instead, once, to the tasks that finish their nodes; see `bundles`.
 
 One-hot slots can be about as many as the rows, and so can their cells. Rows are therefore dealt a
 second time, by slot. Such a block has all rows of its slots, and sends only each node's best cell.
@@ -20,8 +21,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable
 from functools import partial
-from itertools import batched
-from typing import Iterator, Tuple
+from itertools import batched, chain, groupby
+from typing import Iterator, NamedTuple, Tuple
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,9 @@ _PACKED_ROWS = 1 << 14
 _NODES_PER_SHARD = 16
 _HISTOGRAMS_AT_ONCE = 16
 
+# A task sums its blocks for as many trees at a time as have this many large nodes between them.
+_NODES_AT_ONCE = 512
+
 # A slot is common if its rows would fill more than this share of a block.
 _COMMON_SHARE = 1 / 16
 
@@ -77,6 +81,17 @@ Parts = dict[str, pa.Table]
 Batches = Iterator[pa.RecordBatch]
 
 
+class _StoredBlock(NamedTuple):
+    """A block that stays packed until it is needed, so that a task can hold several."""
+
+    packed: bytes
+    by_id: bool
+    settings: ForestSettings
+
+    def unpacked(self) -> Block:
+        return Block(_unpack(self.packed).combine_chunks(), self.settings)
+
+
 class Growth:
     """One fit of stored `rows`, which have `forest`, `row_id`, `numbers`, `slots` and `targets`."""
 
@@ -124,8 +139,8 @@ class Growth:
         places = profiles.selectExpr("*", _each("block", "blocks + slot_blocks"))
         rows = union_all([self._by_id(profiles), self._by_slot(profiles)])
         blocks = write_down(self._blocks(places, rows), "blocks")
-        tops = self._tops(blocks, places)
-        return [tops, self._subtrees(tops, blocks.where(_BY_ID), places.where(_BY_ID))]
+        tops = self._tops(blocks, profiles.select("forest", "common"))
+        return [tops, self._subtrees(tops, blocks.where(_BY_ID))]
 
     def _with_slot_layout(self, profiles: DataFrame) -> DataFrame:
         """Add each forest's `common` slots, and the number of `slot_blocks` for the others."""
@@ -156,35 +171,29 @@ class Growth:
         return rare.selectExpr(*self.rows.columns, "slot", block)
 
     def _blocks(self, places: DataFrame, rows: DataFrame) -> DataFrame:
-        """The `rows`, binned and `packed` by the thousand. `places` has each block's profile."""
+        """The `rows`, binned and `packed` block by block. `places` has each block's profile."""
         schema = "forest STRING, block BIGINT, blocks BIGINT, shares BIGINT, packed BINARY"
         return self._meet("block", _bin_rows, schema, profile=places, rows=rows)
 
-    def _tops(self, blocks: DataFrame, places: DataFrame) -> DataFrame:
+    def _tops(self, blocks: DataFrame, layout: DataFrame) -> DataFrame:
         """The splits above the roots, and those of all nodes with more rows than a block."""
-        roots = self._on_rows("block", _sum_roots, SPLITS, rows=blocks.where(_BY_ID))
+        roots = self._in_place(blocks.where(_BY_ID), _sum_roots, SPLITS)
         levels = [write_down(self._meet("tree", _merge_roots, SPLITS, splits=roots), "splits")]
         has_large_child = f"greatest(left_sums[0], right_sums[0]) > {self.block_rows}"
         for depth in range(self.settings.max_depth):
             if levels[-1].where(has_large_child).isEmpty():
                 break
-            level = self._next_level(union_all(levels), depth, blocks, places)
+            level = self._next_level(union_all(levels), depth, blocks, layout)
             levels.append(write_down(level, "splits"))
         return union_all(levels)
 
     def _next_level(
-        self, tops: DataFrame, depth: int, blocks: DataFrame, places: DataFrame
+        self, tops: DataFrame, depth: int, blocks: DataFrame, layout: DataFrame
     ) -> DataFrame:
         """Each shard of a tree proposes a cut per large node at `depth`, and the best wins."""
         shards = math.ceil(min(1 << depth, self.largest / self.block_rows) / _NODES_PER_SHARD)
-        cells = self._on_rows(
-            "block",
-            partial(_fill_histograms, depth=depth, block_rows=self.block_rows, shards=shards),
-            _CELLS,
-            rows=blocks,
-            splits=_for_each_block(tops, places),
-            layout=places.selectExpr("forest", "block", "common", f"{_BY_ID} AS by_id"),
-        )
+        fill = partial(_fill_histograms, depth=depth, block_rows=self.block_rows, shards=shards)
+        cells = self._in_place(blocks, fill, _CELLS, splits=tops, layout=layout)
         proposals = self._meet(
             f"shard * {self.settings.trees} + tree",
             partial(_propose_splits, settings=self.settings),
@@ -194,23 +203,42 @@ class Growth:
         )
         return first_per_key(proposals, ["forest", "tree", "node"], ["gain DESC", "lot DESC"])
 
-    def _subtrees(self, tops: DataFrame, blocks: DataFrame, places: DataFrame) -> DataFrame:
+    def _subtrees(self, tops: DataFrame, blocks: DataFrame) -> DataFrame:
         """All splits below `tops`. A task takes a bundle of nodes and the rows that reach them."""
         choose = partial(_choose_bundles, block_rows=self.block_rows, work=self.bundle_work)
         bundles = self._on_rows("0L", choose, _BUNDLES, rows=blocks.where("block = 0"), splits=tops)
         bundles = write_down(bundles, "bundles")
-        rows = self._on_rows(
-            "block",
-            _send_rows,
-            _BUNDLED_ROWS,
-            rows=blocks,
-            splits=_for_each_block(tops, places),
-            nodes=_for_each_block(bundles, places),
-        )
+        rows = self._in_place(blocks, _send_rows, _BUNDLED_ROWS, splits=tops, nodes=bundles)
         trees = bundles.select("forest", "tree", "bundle").distinct()
         splits = skew_join(tops, trees, ["forest", "tree"])
         return self._on_rows("bundle", _grow_nodes, SPLITS, rows=rows, splits=splits, nodes=bundles)
 
+    def _in_place(
+        self, blocks: DataFrame, step: Callable, schema: str, **parts: DataFrame
+    ) -> DataFrame:
+        """Run `step` on the stored `blocks` of a forest that one task reads, without a shuffle.
+
+        It also gets that forest's `parts`. They are broadcast, and have a few rows per large node.
+        """
+        names, settings = list(parts), self.settings
+
+        def run(batches: Batches) -> Batches:
+            rows = chain.from_iterable(batch.to_struct_array() for batch in batches)
+            for forest, own in groupby(rows, lambda row: row["forest"]):
+                first = next(own)
+                group = {name: pa.Table.from_struct_array(first[name].values) for name in names}
+                stored = [
+                    _StoredBlock(row["packed"].as_py(), row["by_id"].as_py(), settings)
+                    for row in chain([first], own)
+                ]
+                yield from _of_forest(forest, step(stored, group))
+
+        joined = blocks.selectExpr("forest", "packed", f"{_BY_ID} AS by_id")
+        for name, part in parts.items():
+            listed = part.groupBy("forest").agg(F.collect_list(F.struct(*part.columns)).alias(name))
+            joined = joined.join(F.broadcast(listed), "forest")
+        return joined.mapInArrow(run, schema)
+
     def _on_rows(self, number: str, step: Callable, schema: str, **parts: DataFrame) -> DataFrame:
         """Like `_meet`, for a `step` that takes a `Block` of the packed `rows`, and all parts."""
         settings = self.settings
@@ -236,9 +264,7 @@ class Growth:
                 {name: pa.Table.from_struct_array(batch[name].drop_null()) for name in names}
                 for batch in batches
             )
-            for columns in step(pieces):
-                batch = pa.record_batch(columns)
-                yield batch.add_column(0, "forest", pa.repeat(group[0], len(batch)))
+            yield from _of_forest(group[0], step(pieces))
 
         tagged = union_all(
             part.selectExpr("forest", f"{number} AS number", f"struct(*) AS `{name}`")
@@ -257,14 +283,17 @@ def _profiles(rows: DataFrame) -> DataFrame:
         return sample.drop_columns("numbers")[:1].append_column("cuts", pa.array([cuts]))
 
     sizes = rows.groupBy("forest").agg(*named(size="count(*)", first_id="min(row_id)"))
+    # Knowing how few the forests are, Spark draws the sample before it shuffles any row.
+    sizes = materialize(sizes, "forest-sizes")
     drawn = f"pmod(xxhash64('cuts', row_id), size) < {CUT_SAMPLE_ROWS} OR row_id = first_id"
     sample = skew_join(rows, sizes, ["forest"]).where(drawn).select(*sizes.columns, "numbers")
     schema = "forest STRING, size BIGINT, first_id BIGINT, cuts ARRAY<ARRAY<DOUBLE>>"
     return sample.groupBy("forest").applyInArrow(profile, schema)
 
 
-def _for_each_block(table: DataFrame, places: DataFrame) -> DataFrame:
-    return skew_join(table, places.select("forest", "block"), ["forest"])
+def _of_forest(forest: pa.Scalar, results: Iterable[dict]) -> Batches:
+    for batch in map(pa.record_batch, results):
+        yield batch.add_column(0, "forest", pa.repeat(forest, len(batch)))
 
 
 def _each(name: str, count: str) -> str:
@@ -308,12 +337,15 @@ def _bin_rows(pieces: Iterator[Parts]) -> Iterator[dict]:
     block = _gather(pieces)
     (profile,) = block["profile"].to_pylist()
     layout = {name: [profile[name]] for name in ("block", "blocks", "shares")}
+    portions = []
     for start in range(0, len(block["rows"]), _PACKED_ROWS):
         rows = block["rows"][start : start + _PACKED_ROWS]
         bins = list(map(np.searchsorted, profile["cuts"], to_matrix(rows["numbers"]).T))
         binned = rows.select(["row_id", "slot", "slots", "targets"])
-        binned = binned.append_column("numbers", to_lists(np.array(bins, np.uint8).T))
-        yield {**layout, "packed": [_pack(binned)]}
+        portions.append(binned.append_column("numbers", to_lists(np.array(bins, np.uint8).T)))
+    # As one value, a block stays whole however Spark splits the files that hold it.
+    if portions:
+        yield {**layout, "packed": [_pack(pa.concat_tables(portions))]}
 
 
 def _grow_whole(block: Block, parts: Parts) -> Iterator[dict]:
@@ -325,10 +357,11 @@ def _grow_whole(block: Block, parts: Parts) -> Iterator[dict]:
         yield from (level.at_cuts(cuts).to_columns() for level in block.grow(some))
 
 
-def _sum_roots(block: Block, parts: Parts) -> Iterator[dict]:
-    trees = np.arange(block.settings.trees)
-    sums = np.vstack([block.bootstrap(tree)[1].right_sums for tree in trees[:, None]])
-    yield Splits.above_roots(trees, sums).to_columns()
+def _sum_roots(blocks: list[_StoredBlock], parts: Parts) -> Iterator[dict]:
+    for block in map(_StoredBlock.unpacked, blocks):
+        trees = np.arange(block.settings.trees)
+        sums = np.vstack([block.bootstrap(tree)[1].right_sums for tree in trees[:, None]])
+        yield Splits.above_roots(trees, sums).to_columns()
 
 
 def _merge_roots(pieces: Iterator[Parts]) -> Iterator[dict]:
@@ -340,25 +373,46 @@ def _merge_roots(pieces: Iterator[Parts]) -> Iterator[dict]:
 
 
 def _fill_histograms(
-    block: Block, parts: Parts, depth: int, block_rows: int, shards: int
+    blocks: list[_StoredBlock], parts: Parts, depth: int, block_rows: int, shards: int
 ) -> Iterator[dict]:
-    """The cells of the large nodes at `depth`, which are numbered as children in their tree."""
-    (layout,) = parts["layout"].to_pylist()
-    if layout["by_id"]:
-        is_common = np.isin(block.inputs.slots, layout["common"] or [])
+    """The cells of the large nodes at `depth`, which are numbered as children in their tree.
+
+    Both blocks and large nodes grow in number with the rows, so a task adds up before it sends.
+    """
+    common, trees = parts["layout"]["common"][0].as_py() or [], []
+    for tree, top in _trees(parts["splits"]):
+        due = (top.child_nodes >> depth == 1) & (top.leaf_weights > block_rows)
+        if due.any():
+            trees.append((tree, top, due))
+    most_nodes = max((due.sum() for _, _, due in trees), default=1)
+    for some in batched(trees, max(1, _NODES_AT_ONCE // most_nodes)):
+        totals = {}
+        for stored in blocks:
+            for tree, cells in _block_histograms(stored, some, common):
+                totals[tree] = Histogram.sum_of([totals[tree], cells]) if tree in totals else cells
+        for tree, total in totals.items():
+            for shard, cells in total.shards(shards):
+                yield {"tree": [tree], "shard": [shard], **_pack_cells(cells)}
+
+
+def _block_histograms(
+    stored: _StoredBlock, trees: Iterable[tuple[int, Splits, np.ndarray]], common: list[int]
+) -> Iterator[tuple[int, Histogram]]:
+    """One block's cells for each of `trees`: a number, a top and the children that are due."""
+    block = stored.unpacked()
+    if stored.by_id:
+        is_common = np.isin(block.inputs.slots, common)
         slots = np.where(is_common, block.inputs.slots, -1)[:, is_common.any(axis=0)]
     else:
         slots = block.rows["slot"].to_numpy()[:, None]
-    for tree, top in _trees(parts["splits"]):
-        due = (top.child_nodes >> depth == 1) & (top.leaf_weights > block_rows)
-        if not due.any() or not len((sample := block.descend(top).within(due)).rows):
+    for tree, top, due in trees:
+        sample = block.descend(top).within(due)
+        if not len(sample.rows):
             continue
-        if layout["by_id"]:
-            histogram = block.histogram(sample, slots)
+        if stored.by_id:
+            yield tree, block.histogram(sample, slots)
         else:
-            histogram = Histogram.of_slots(sample, slots).best_slots(top, block.settings)
-        for shard, cells in histogram.shards(shards):
-            yield {"tree": [tree], "shard": [shard], **_pack_cells(cells)}
+            yield tree, Histogram.of_slots(sample, slots).best_slots(top, block.settings)
 
 
 def _propose_splits(pieces: Iterator[Parts], settings: ForestSettings) -> Iterator[dict]:
@@ -389,7 +443,12 @@ def _choose_bundles(block: Block, parts: Parts, block_rows: int, work: float) ->
     }
 
 
-def _send_rows(block: Block, parts: Parts) -> Iterator[dict]:
+def _send_rows(blocks: list[_StoredBlock], parts: Parts) -> Iterator[dict]:
+    for stored in blocks:
+        yield from _bundled_rows(stored.unpacked(), parts)
+
+
+def _bundled_rows(block: Block, parts: Parts) -> Iterator[dict]:
     """Each row once for every bundle with a node that it reaches in a tree that drew it."""
     tops, ids = Splits.from_table(parts["splits"]), block.rows["row_id"].to_numpy()
     bundle_of = np.full(2 * len(tops), -1)
