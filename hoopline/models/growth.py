@@ -63,6 +63,9 @@ _PACKED_ROWS = 1 << 14
 _NODES_PER_SHARD = 16
 _HISTOGRAMS_AT_ONCE = 16
 
+# Every task that reads blocks sends histograms, so there is one per core until each has this many.
+_BLOCKS_PER_TASK = 8
+
 # A task sums its blocks for as many trees at a time as have this many large nodes between them.
 _NODES_AT_ONCE = 512
 
@@ -97,7 +100,7 @@ class Growth:
 
     def __init__(self, rows: DataFrame, settings: ForestSettings, block_rows: int):
         self.rows, self.settings, self.block_rows = rows, settings, block_rows
-        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self.cores = cores = rows.sparkSession.sparkContext.defaultParallelism
         profiles = materialize(_profiles(rows), "forest-profiles")
         total, largest = (n or 1 for n in profiles.selectExpr("sum(size)", "max(size)").first())
         self.largest, self.tasks = largest, 4 * cores + total // block_rows
@@ -139,7 +142,8 @@ class Growth:
         places = profiles.selectExpr("*", _each("block", "blocks + slot_blocks"))
         rows = union_all([self._by_id(profiles), self._by_slot(profiles)])
         blocks = write_down(self._blocks(places, rows), "blocks")
-        tops = self._tops(blocks, profiles.select("forest", "common"))
+        readers = max(self.cores, math.ceil(blocks.count() / _BLOCKS_PER_TASK))
+        tops = self._tops(blocks.coalesce(readers), profiles.select("forest", "common"))
         return [tops, self._subtrees(tops, blocks.where(_BY_ID))]
 
     def _with_slot_layout(self, profiles: DataFrame) -> DataFrame:

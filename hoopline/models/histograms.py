@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,12 @@ MAX_DEPTH = 63 - _NODE_SHIFT
 _GRID = 2.0**-24
 _CELLS_AT_ONCE = 1 << 15
 
+# From this many rows in the average node, two inputs are summed in one pass.
+_CROWDED_NODE_ROWS = 512
+
+# From this many rows in the average cell, subtracting cells is quicker than summing rows.
+_CROWDED_CELL_ROWS = 8
+
 # A row's weight in a bootstrap sample follows a Poisson distribution with mean 1.
 _POISSON_STEPS = np.cumsum([2**63 / math.e / math.factorial(k) for k in range(12)]).astype(np.int64)
 
@@ -55,6 +62,8 @@ class Sample(NamedTuple):
     def moved_to(self, places: np.ndarray) -> Sample:
         """Rows whose new place is negative leave the sample."""
         kept = np.flatnonzero(places >= 0)
+        if len(kept) == len(places):
+            return self._replace(places=places)
         return Sample(self.rows[kept], self.sums.take(kept, axis=1), places[kept])
 
     def within(self, wanted: np.ndarray) -> Sample:
@@ -83,6 +92,21 @@ class Histogram(NamedTuple):
         inputs = slots.T.take(sample.rows, axis=1) + FIRST_SLOT
         return cls.of(sample.places << _NODE_SHIFT | inputs << _BIN_BITS, sample.sums)
 
+    def moved_to(self, places: np.ndarray) -> Histogram:
+        """Each node's cells at its entry in `places`, ordered by key. A negative one drops them."""
+        keys = places[self.keys >> _NODE_SHIFT] << _NODE_SHIFT | self.keys & (1 << _NODE_SHIFT) - 1
+        kept = np.argsort(keys, kind="stable")[np.count_nonzero(keys < 0) :]
+        return Histogram(keys[kept], self.sums.take(kept, axis=1))
+
+    def with_siblings(self, parents: Histogram) -> Histogram:
+        """Add what these nodes leave of their `parents`, which were `moved_to` the siblings."""
+        rest, own = parents.sums.copy(), parents.keys.searchsorted(self.keys ^ 1 << _NODE_SHIFT)
+        for total, part in zip(rest, self.sums):
+            total[own] -= part
+        occupied = np.flatnonzero(rest[0] > 0)
+        siblings = Histogram(parents.keys[occupied], rest.take(occupied, axis=1))
+        return Histogram(*map(np.hstack, zip(self, siblings)))
+
     def best_slots(self, parents: Splits, settings: ForestSettings) -> Histogram:
         """Of the cells `of_slots`, which must be complete, each node's best. No other can win."""
         children, best = self.best_splits(parents, settings)
@@ -176,8 +200,12 @@ class Block:
 
     def histogram(self, sample: Sample, slots: np.ndarray) -> Histogram:
         """Inputs are taken a few at a time, so that the working arrays stay small."""
-        step = max(1, _CELLS_AT_ONCE // (len(sample.rows) + 1))
-        parts = [self._by_bin(sample, first, step) for first in range(0, len(self._bins), step)]
+        nodes = np.flatnonzero(np.bincount(sample.places))
+        if len(sample.rows) > _CROWDED_NODE_ROWS * len(nodes):
+            parts = [self._by_bin_in_pairs(sample, nodes)]
+        else:
+            step = max(1, _CELLS_AT_ONCE // (len(sample.rows) + 1))
+            parts = [self._by_bin(sample, first, step) for first in range(0, len(self._bins), step)]
         return Histogram(*map(np.hstack, zip(*parts, Histogram.of_slots(sample, slots))))
 
     def grow(self, trees: np.ndarray) -> Iterator[Splits]:
@@ -189,9 +217,13 @@ class Block:
 
     def grow_below(self, level: Splits, sample: Sample) -> Iterator[Splits]:
         """The subtrees of those children of `level` at which `sample` stands with all its rows."""
+        cells = successors = None
         while len(sample.rows):
+            if cells and len(sample.rows) * len(self._bins) > _CROWDED_CELL_ROWS * len(cells.keys):
+                cells = self._by_difference(sample, level, cells, successors)
+            else:
+                cells = self.histogram(sample, self.inputs.slots)
             successors = np.full(2 * len(level), -1)
-            cells = self.histogram(sample, self.inputs.slots)
             children, level = cells.best_splits(level, self.settings)
             if not len(level):
                 return
@@ -201,6 +233,40 @@ class Block:
             sample = sample.moved_to(successors[sample.places])
             sample = sample._replace(places=level.step(sample.places, self.inputs, sample.rows))
 
+    def _by_difference(
+        self, sample: Sample, level: Splits, parents: Histogram, splits: np.ndarray
+    ) -> Histogram:
+        """The cells of the children of `level`. Only the lighter child of each split is summed.
+
+        `splits` has, for each node of `parents`, its split in `level`, or -1 if its rows are gone.
+        """
+        left_is_lighter = level.left_sums[:, 0] < level.right_sums[:, 0]
+        is_lighter = np.stack([left_is_lighter, ~left_is_lighter], axis=1).ravel()
+        heavier = np.where(splits < 0, -1, 2 * splits + left_is_lighter[splits])
+        lighter = self.histogram(sample.within(is_lighter), self.inputs.slots)
+        return lighter.with_siblings(parents.moved_to(heavier))
+
+    @cached_property
+    def _bin_pairs(self) -> np.ndarray:
+        """The bins of two inputs as one number. An odd last input is paired with bin 0."""
+        pairs = self._bins[::2].astype(np.uint16) * BINS
+        pairs[: len(self._bins) // 2] += self._bins[1::2]
+        return pairs
+
+    def _by_bin_in_pairs(self, sample: Sample, nodes: np.ndarray) -> Histogram:
+        """Rows are summed in a table for each node and two inputs, whose margins are the cells."""
+        tables, ones = nodes.searchsorted(sample.places) * BINS**2, np.ones(BINS)
+        sums = np.empty((len(sample.sums), len(nodes), 2 * len(self._bin_pairs), BINS))
+        for i, pair in enumerate(self._bin_pairs):
+            entries = tables + pair.take(sample.rows)
+            for total, row in zip(sums, sample.sums):
+                joint = np.bincount(entries, row, len(nodes) * BINS**2).reshape(-1, BINS, BINS)
+                total[:, 2 * i], total[:, 2 * i + 1] = joint @ ones, ones @ joint
+        sums = sums[:, :, : len(self._bins)].reshape(len(sums), -1)
+        keys = (nodes[:, None] << _NODE_SHIFT | np.arange(len(self._bins) * BINS)).ravel()
+        occupied = np.flatnonzero(sums[0] > 0)
+        return Histogram(keys[occupied], sums.take(occupied, axis=1))
+
     def _by_bin(self, sample: Sample, first: int, count: int) -> Histogram:
         """Unlike slots, the bins of `count` numeric inputs are few enough to number in an array."""
         bins = self._bins[first : first + count].take(sample.rows, axis=1)

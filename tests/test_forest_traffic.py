@@ -40,6 +40,14 @@ def test_histograms_are_sent_for_each_task_and_not_for_each_block(spark, shuffle
         assert [table.count() for table in shuffled if "keys" in table.columns] == [3]
 
 
+def test_small_file_splits_do_not_multiply_the_histograms(spark, shuffled):
+    cores = spark.sparkContext.defaultParallelism
+    with settings(spark, files_maxPartitionBytes=1 << 20):
+        Forests.grow(examples(spark, 400 * cores), "id", ForestSettings(3, 1), block_rows=100)
+        (sent,) = [table.count() for table in shuffled if "keys" in table.columns]
+    assert sent == 3 * cores
+
+
 def test_only_the_sample_for_the_cuts_is_shuffled(spark, monkeypatch):
     plans, store = {}, growth.materialize
 
