@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable
 from functools import partial
-from itertools import batched, chain, groupby
+from itertools import batched, chain
 from typing import Iterator, NamedTuple, Tuple
 
 import numpy as np
@@ -87,7 +87,7 @@ Batches = Iterator[pa.RecordBatch]
 class _StoredBlock(NamedTuple):
     """A block that stays packed until it is needed, so that a task can hold several."""
 
-    packed: bytes
+    packed: pa.Buffer
     by_id: bool
     settings: ForestSettings
 
@@ -227,13 +227,15 @@ class Growth:
         names, settings = list(parts), self.settings
 
         def run(batches: Batches) -> Batches:
-            rows = chain.from_iterable(batch.to_struct_array() for batch in batches)
-            for forest, own in groupby(rows, lambda row: row["forest"]):
-                first = next(own)
-                group = {name: pa.Table.from_struct_array(first[name].values) for name in names}
+            # Files are read in order of size, so the blocks of a forest do not arrive together.
+            forests = {}
+            for row in chain.from_iterable(batch.to_struct_array() for batch in batches):
+                forests.setdefault(row["forest"], []).append(row)
+            for forest, own in forests.items():
+                group = {name: pa.Table.from_struct_array(own[0][name].values) for name in names}
                 stored = [
-                    _StoredBlock(row["packed"].as_py(), row["by_id"].as_py(), settings)
-                    for row in chain([first], own)
+                    _StoredBlock(row["packed"].as_buffer(), row["by_id"].as_py(), settings)
+                    for row in own
                 ]
                 yield from _of_forest(forest, step(stored, group))
 
@@ -265,7 +267,7 @@ class Growth:
 
         def run(group: Tuple[pa.Scalar, ...], batches: Batches) -> Batches:
             pieces = (
-                {name: pa.Table.from_struct_array(batch[name].drop_null()) for name in names}
+                {name: pa.Table.from_struct_array(batch[name].flatten()) for name in names}
                 for batch in batches
             )
             yield from _of_forest(group[0], step(pieces))
@@ -276,7 +278,10 @@ class Growth:
         )
         placed = tagged.selectExpr("*", f"int(pmod(hash(forest) + number, {self.tasks})) AS task")
         dealt = placed.repartitionById(self.tasks, "task")
-        return dealt.groupBy("forest", "number", "task").applyInArrow(run, schema)
+        # Arrow batches fill far more slowly with null structs that hold arrays than with no struct.
+        listed = {name: F.expr(f"if(`{name}` IS NULL, array(), array(`{name}`))") for name in names}
+        groups = dealt.withColumns(listed).groupBy("forest", "number", "task")
+        return groups.applyInArrow(run, schema)
 
 
 def _profiles(rows: DataFrame) -> DataFrame:
@@ -317,7 +322,7 @@ def _pack(table: pa.Table, **encoding: bool) -> bytes:
     return content.getvalue().to_pybytes()
 
 
-def _unpack(packed: bytes) -> pa.Table:
+def _unpack(packed: bytes | pa.Buffer) -> pa.Table:
     return pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False)
 
 

@@ -48,6 +48,13 @@ def test_small_file_splits_do_not_multiply_the_histograms(spark, shuffled):
     assert sent == 3 * cores
 
 
+def test_a_task_sends_one_histogram_per_tree_however_its_forests_alternate(spark, shuffled):
+    rows = examples(spark, 3000, forest="id % 3")
+    with settings(spark, files_minPartitionNum=1, files_maxPartitionBytes=1 << 30):
+        Forests.grow(rows, "id", ForestSettings(2, 1), block_rows=100)
+        assert [table.count() for table in shuffled if "keys" in table.columns] == [3 * 2]
+
+
 def test_only_the_sample_for_the_cuts_is_shuffled(spark, monkeypatch):
     plans, store = {}, growth.materialize
 
