Shuffle fewer whole lines in stream_player_form

Symptom: stream_player_form shuffled about twenty times the bytes of its input.
Evidence: Each batch sent all its lines to the join by game, then new and remembered lines by player and game, then again by player: 1,009 MB written and 1,009 MB read for 0.05 GB.
Fix: Lines outside the games' id ranges are dropped before the join, and repeats are settled inside the shuffles by game and by player, so the shuffle between them is gone. Hot games are still split, and no broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 892 -> 1056 s, shuffle 7.70 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.32 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 514 -> 514 MB; at 6 GB of input CPU 4328 -> 4188 s, shuffle 64.07 -> 38.43 GB, spill 0.00 -> 0.00 GB, read 14.41 -> 14.53 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 520 -> 642 MB; with hot keys, at 1 GB of input CPU 811 -> 836 s, shuffle 5.36 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.20 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 453 -> 512 MB.

@@ -12,10 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hoopline.functions.sql import named
+from hoopline.functions.sql import descending, named
 from hoopline.operators import form, players
+from hoopline.operators.joins import in_game_ranges
 from hoopline.plans.form_table import TEAM_FORM
 from hoopline.schemas import PLAYER_GAMES, TEAM_GAMES, TableSpec, to_ddl
+from hoopline.session import session_defaults
+from hoopline.settings import LONG_TREND_GAMES
 from hoopline.sources.parquet_table import ParquetTable
 from hoopline.sources.store import Store
 from hoopline.streaming.runner import for_each_batch
@@ -26,6 +29,13 @@ _LINE = {"game_date": "DATE"} | {
 }
 _PLAYER_MEANS = ("avg_pts_short", "avg_pts_long", "pts_change", "avg_pra_short", "avg_pra_long")
 
+# Steps of the player form share shuffles and sorts. A hot game must be split all the same, and
+# lines that are in order of player already need no hash aggregate, which would sort them again.
+_SHARED_SHUFFLES = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.useObjectHashAggregateExec": "false",
+}
+
 LIVE_TEAM_FORM = TableSpec(
     "live_team_form",
     {**TEAM_FORM.columns, "recent": f"ARRAY<STRUCT<{to_ddl(_GAME)}>>"},
@@ -72,17 +82,40 @@ def start_player_form(
     trend = players.trend_aggregates()
 
     def merge(batch: DataFrame) -> None:
-        known = _with_remembered(players.dated_lines(batch, games), table)
+        dated = players.dated_lines(in_game_ranges(batch, games), games, DataFrame.join)
+        known = _with_remembered(_one_per_game(dated), table)
         columns = named(
             {name: trend[name] for name in ("team_code", *_PLAYER_MEANS)},
             last_game_id="max(game_id) FILTER (WHERE game_rank = 1)",
             games="count(*)",
             recent=_remember(_LINE),
         )
-        lines = players.recent_lines(players.kept_lines(known))
+        lines = players.kept_lines(_of_recent_games(known))
         table.upsert(lines.groupBy("player_id").agg(*columns))
 
-    return for_each_batch(player_games, store, table.spec.name, merge, every, stateful=False)
+    with session_defaults(player_games.sparkSession, _SHARED_SHUFFLES):
+        return for_each_batch(player_games, store, table.spec.name, merge, every, stateful=False)
+
+
+def _one_per_game(dated: DataFrame) -> DataFrame:
+    """Each player's greatest line of a game, found where the join by game has left the lines.
+
+    Unlike a window, an aggregate keeps its map-side step when Spark splits a hot game.
+    """
+    line = f"max(struct({', '.join(PLAYER_GAMES.value_columns)}, game_date))"
+    key = PLAYER_GAMES.key
+    return dated.groupBy(*key).agg(*named(line=line)).select(*key, "line.*")
+
+
+def _of_recent_games(known: DataFrame) -> DataFrame:
+    """The lines of each player's last games, partitioned by player, with their `game_rank`.
+
+    A game has at most two lines in `known`: a new one and a remembered one.
+    """
+    lines = players.recent_lines(known, 2 * LONG_TREND_GAMES).drop("game_rank")
+    window = f"PARTITION BY player_id ORDER BY {', '.join(descending(form.GAME_ORDER))}"
+    ranked = lines.selectExpr("*", f"dense_rank() OVER ({window}) AS game_rank")
+    return ranked.where(f"game_rank <= {LONG_TREND_GAMES}")
 
 
 def _remember(columns: Sequence[str]) -> str:
