@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame
 
 from hoopline.functions.sql import named
 from hoopline.functions.times import date_literal, days_between
-from hoopline.operators import schedule
 from hoopline.operators.joins import union_all
-from hoopline.plans.game_load import ONE_DAY, load_games
-from hoopline.plans.player_load import load_players
+from hoopline.plans.game_load import ONE_DAY, finished_games, load_games
+from hoopline.plans.player_load import load_players, waiting_games
 from hoopline.schemas import TableSpec
-from hoopline.settings import FINISHED
 from hoopline.sources import archive
 from hoopline.sources.feeds import (
     PLAYER_BOX,
@@ -59,14 +57,13 @@ def load_due_requests(store: Store, feeds: Feeds, leagues: DataFrame, today: dat
     due_pages = leagues.select("league").distinct().selectExpr(days, "league")
     pages = _parsed(archive.of_days(feeds.schedule, first, today), SCHEDULE)
 
-    listed = schedule.with_status(schedule.listings(pages, first, today - ONE_DAY), FINISHED)
-    finished = materialize(listed.select("game_id").distinct(), "finished")
+    finished = finished_games(pages, first, today - ONE_DAY)
     team_boxes = _parsed(archive.of_games(feeds.team_boxes, finished), TEAM_BOX)
-    team_rows = load_games(store, pages, team_boxes, today)
+    team_rows = load_games(store, pages, team_boxes, today, finished=finished)
 
-    pending = materialize(store.team_games.pending().select("game_id").distinct(), "pending")
+    pending = waiting_games(store)
     player_boxes = _parsed(archive.of_games(feeds.player_boxes, pending), PLAYER_BOX)
-    lines = load_players(store, player_boxes).lines
+    lines = load_players(store, player_boxes, pending).lines
 
     entries = [
         _entries(SCHEDULE, due_pages, pages, due_pages.limit(0)),
@@ -82,13 +79,15 @@ def _parsed(responses: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _entries(feed: Feed, requests: DataFrame, responses: DataFrame, added: DataFrame) -> DataFrame:
+    """One row per distinct request. Each row in `added` has come from one of the `requests`."""
     subject = list(feed.subject)
-    answered = with_answers(requests, responses, feed)
-    return answered.join(added.groupBy(subject).count(), subject, "left").select(
+    rows = union_all([requests.select(subject), added.selectExpr(*subject, "true AS is_added")])
+    yields = rows.groupBy(subject).agg(*named(count="count(is_added)"))
+    return with_answers(yields, responses, feed).select(
         "outcome", "fetch_id", "records",
         *named(
             feed=f"'{feed.name}'",
             request_key=f"concat_ws('/', {', '.join(subject)})",
-            rows_added="coalesce(count, 0)",
+            rows_added="count",
         ),
     )
