@@ -28,7 +28,7 @@ from hoopline.session import run_together
 from hoopline.settings import FINISHED
 from hoopline.sources.feeds import ARRIVAL, PLAYER_BOX, SCHEDULE, TEAM_BOX, usable_responses
 from hoopline.sources.parquet_table import ParquetTable
-from hoopline.sources.scratch import staged
+from hoopline.sources.scratch import staged, temporary_folder
 from hoopline.sources.store import Store
 from hoopline.streaming.runner import for_each_staged_batch, without_recent_copies
 
@@ -111,7 +111,7 @@ def _merge_games(store: Store, winners: ParquetTable, arrivals: DataFrame) -> No
         table = store.team_games
         earlier = table.provisional(checked.select("game_id"))
         rows = table.superseding(earlier, team_rows.accepted(checked, ()))
-        _store_provisionally(table, rows, checked)
+        _store_provisionally(table, rows, near_games(table.settled(), checked))
 
     with staged(store.spark, games.drop("known"), "winners") as changed:
         played = changed.where("result IS NOT NULL").select("game_id", "result.*", "box.records")
@@ -122,19 +122,22 @@ def _merge_games(store: Store, winners: ParquetTable, arrivals: DataFrame) -> No
 
 
 def _merge_lines(store: Store, checked: DataFrame) -> None:
-    winners, key = store.table(LINE_WINNERS), list(PLAYER_GAMES.key)
-    known = near_games(winners.read(), checked).withColumnRenamed("winner", "known")
+    table, winners, key = store.player_games, store.table(LINE_WINNERS), list(PLAYER_GAMES.key)
     sound = checked.where("reason IS NULL").selectExpr(
         *PLAYER_GAMES.columns, f"struct({_AGE}, record_pos) AS winner"
     )
-    oldest = first_per_key(sound, key, ["winner"]).join(known, key, "left")
     store.table(PLAYER_REJECTS).upsert(player_rows.rejected(checked).distinct())
-    with staged(store.spark, oldest.where("known IS NULL OR winner < known"), "winners") as lines:
-        _store_provisionally(store.player_games, lines.select(*PLAYER_GAMES.columns), lines)
-        winners.upsert(lines.select(*LINE_WINNERS.columns))
-
-
-def _store_provisionally(table: ParquetTable, rows: DataFrame, games: DataFrame) -> None:
-    """Upsert those of `rows`, all of `games`, whose key no other job has stored."""
-    own = not_yet_stored(rows, near_games(table.settled(), games), table.spec.key)
-    table.upsert(own, provisional=True)
+    with staged(store.spark, checked.select("game_id").distinct(), "games") as games:
+        known = near_games(winners.read(), games).withColumnRenamed("winner", "known")
+        settled = near_games(table.settled(), games)
+        oldest = first_per_key(sound, key, ["winner"]).join(known, key, "left")
+        changed = oldest.where("known IS NULL OR winner < known")
+        with staged(store.spark, changed, "winners") as lines:
+            _store_provisionally(table, lines.select(*PLAYER_GAMES.columns), settled)
+            winners.upsert(lines.select(*LINE_WINNERS.columns))
+
+
+def _store_provisionally(table: ParquetTable, rows: DataFrame, settled: DataFrame) -> None:
+    """Upsert those of `rows` whose key is not among the `settled` ones, which other jobs stored."""
+    with temporary_folder(table.spark, "stored-keys") as scratch:
+        table.upsert(not_yet_stored(rows, settled, table.spec.key, scratch), provisional=True)
